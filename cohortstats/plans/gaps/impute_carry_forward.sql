@@ -7,7 +7,7 @@ WITH readings AS (
         coalesce(value, IF(id IS NOT NULL AND waited <= 180 * 86400e6, last(value IGNORE NULLS) OVER in_order, NULL))
             AS filled
     FROM readings
-    WINDOW in_order AS (PARTITION BY id ORDER BY exam_time NULLS LAST, exam_id)
+    WINDOW in_order AS (PARTITION BY id, variable ORDER BY exam_time NULLS LAST, exam_id)
 )
 SELECT
     exam_id,
