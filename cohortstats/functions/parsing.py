@@ -17,9 +17,15 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def is_short_digits(text: Column) -> Column:
+    """Whether the text is one to nine digits. Most readings are, and this is far cheaper than a pattern."""
+    return F.octet_length(text).between(1, 9) & (F.ltrim(text, F.lit("0123456789")) == "")
+
+
 def parse_number(text: Column) -> Column:
     """An ASCII decimal with optional sign, point, exponent and padding, as a finite double."""
-    return F.when(text.rlike(DECIMAL_TEXT), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(is_short_digits(text), number).when(text.rlike(DECIMAL_TEXT), finite(number))
 
 
 def to_number(value: Column, data_type: DataType) -> Column:
@@ -38,8 +44,9 @@ def parse_whole_number(text: Column) -> Column:
 
 def parse_flag(value: Column) -> Column:
     """'true' or 'false' in any case. Unlike a cast, it rejects 'yes', '1' and padded text."""
-    text = F.lower(value.cast("string"))
-    return F.when(text == "false", False).when(text == "true", True)
+    text = value.cast("string")
+    usual_spelling, lower = F.when(text == "FALSE", False).when(text == "TRUE", True), F.lower(text)
+    return usual_spelling.when(lower == "false", False).when(lower == "true", True)
 
 
 def is_missing(value: Column, data_type: DataType, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:

@@ -79,18 +79,20 @@ class Forest:
     """A trained forest, ready to explain rows. ``baseline`` is its prediction when no field is known."""
 
     encoding: Encoding
-    fields: tuple[str, ...]
     baseline: float
     trees: tuple[Split | Leaf, ...]
 
     @classmethod
     def train(
-        cls, frame: DataFrame, encoding: Encoding, outcome: str, path: str, trees: int = 20, depth: int = 6
+        cls, frame: DataFrame, encoding: Encoding, outcome: str, path: str, trees: int = 20, depth: int = 5
     ) -> "Forest":
         """Grow regression trees on a 0/1 outcome, so that predictions are probabilities, and save them.
 
         All trees grow together, which takes one pass per level instead of one per level and tree.
+        With no known outcome at all, the forest predicts one half.
         """
+        if frame.dropna(subset=outcome).isEmpty():
+            return cls(encoding, baseline=0.5, trees=(_leaf(0.5, {}),))
         learner = RandomForestRegressor(numTrees=trees, maxDepth=depth, minInstancesPerNode=10, seed=0)
         learner.fit(encoding.examples(frame, outcome)).write().overwrite().save(child(path, "forest"))
         write_json(frame.sparkSession, child(path, "encoding.json"), asdict(encoding))
@@ -113,15 +115,13 @@ class Forest:
         trees: dict[int, dict[int, Row]] = {}
         for node in sorted(saved.collect()):
             trees.setdefault(node.tree, {})[node.id] = node
-        sources = [feature.field for feature in encoding.features()]
-        fields = tuple(dict.fromkeys(sources))
-        field_of = [fields.index(name) for name in sources]
+        field_of = [encoding.fields.index(feature.field) for feature in encoding.features()]
         baseline = float(np.mean([nodes[0].prediction for nodes in trees.values()]))
-        return cls(encoding, fields, baseline, tuple(_tree(nodes, field_of, 0, {}) for nodes in trees.values()))
+        return cls(encoding, baseline, tuple(_tree(nodes, field_of, 0, {}) for nodes in trees.values()))
 
     def explain(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per row: ``probability``, which is ``baseline`` plus all ``<field>_effect``, and the ``main_field``."""
-        trees, names = self.trees, [f"{name}_effect" for name in self.fields]
+        trees, names = self.trees, [f"{name}_effect" for name in self.encoding.fields]
 
         def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -132,7 +132,7 @@ class Forest:
                 yield pa.record_batch([*batch.columns[:-1], *(totals / len(trees))], names=[*keep, *names])
 
         schema = frame.select(*keep, *[F.lit(0.0).alias(name) for name in names]).schema
-        sizes = [F.struct(F.abs(name).alias("size"), F.lit(field).alias("field")) for name, field in zip(names, self.fields)]
+        sizes = [F.struct(F.abs(name).alias("size"), F.lit(field).alias("field")) for name, field in zip(names, self.encoding.fields)]
         return (
             frame.select(*keep, self.encoding.array().alias("_features"))
             .mapInArrow(attribute, schema)

@@ -67,6 +67,16 @@ class Encoding:
             levels={name: sorted(row.value for row in common if row.variable == name) for name in categories},
         )
 
+    @property
+    def fields(self) -> list[str]:
+        """The encoded fields."""
+        return [*self.ranges, *self.levels]
+
+    @property
+    def width(self) -> int:
+        """The number of features."""
+        return sum(2 + len(bounds) for bounds in self.cutoffs.values()) + sum(map(len, self.levels.values()))
+
     def features(self) -> list[Feature]:
         """All features, in the order of the vector. None is ever null."""
         features = []
@@ -87,14 +97,11 @@ class Encoding:
         """The features as an array of doubles."""
         return F.array(*[feature.value for feature in self.features()])
 
-    def vector(self) -> Column:
-        """The features as an MLlib vector."""
-        return array_to_vector(self.array())
-
-    def examples(self, frame: DataFrame, label: str) -> DataFrame:
-        """The ``features`` and ``label`` of the labelled rows, spread widely enough to keep all cores busy."""
-        rows = frame.select(*self.ranges, *self.levels, column(label).cast("double").alias("label")).dropna(subset="label")
+    def examples(self, frame: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFrame:
+        """The labelled rows as MLlib's ``features`` and ``label``, spread widely enough to keep all cores busy."""
+        target = column(label).cast("double").alias("label")
+        rows = frame.select(*self.fields, *keep, target).dropna(subset="label")
         cores = frame.sparkSession.sparkContext.defaultParallelism
         if rows.rdd.getNumPartitions() < cores:
             rows = rows.repartition(cores)
-        return rows.select(self.vector().alias("features"), "label")
+        return rows.select(array_to_vector(self.array()).alias("features"), "label", *keep)

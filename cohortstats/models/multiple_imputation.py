@@ -101,7 +101,7 @@ class Imputer:
         measurements: Sequence[str],
         categories: Sequence[str],
         row_key: str,
-        completions: int = 10,
+        completions: int = 5,
         seed: int = 0,
     ) -> "Imputer":
         """Fit on the rows with a known 0/1 outcome. Gaps are nulls, and ``row_key`` differs between rows."""

@@ -5,14 +5,17 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cohortstats.functions.columns import column, labelled, literal
+from cohortstats.functions.columns import column, labelled
 from cohortstats.models.encoding import Encoding
 from cohortstats.operators.ranks import rank_sum_tests
+from cohortstats.operators.strata import totals
 from cohortstats.session import run_together
 
 MAX_FOLDS = 100
@@ -20,23 +23,21 @@ MAX_FOLDS = 100
 # The ridge penalty weighs as much as this many rows, so it steadies small samples and fades in large ones.
 _PRIOR_ROWS = 10.0
 
+# Each iteration is a pass over the rows, and on standardised features the loss is flat after a dozen.
+_MAX_ITERATIONS = 15
+
 
 def held_out(key: Column, one_in: int = 5) -> Column:
     """Whether a record belongs to the test set. Going by key keeps a person's repeats on one side."""
     return F.coalesce(key % one_in == 0, F.lit(False))
 
 
-def _score(weights: Sequence[float]) -> Column:
-    """An intercept and slopes applied to the array ``_features``."""
-    intercept, *slopes = weights
-    return F.expr(" + ".join([f"{intercept!r}D", *(f"{slope!r}D * _features[{at}]" for at, slope in enumerate(slopes))]))
-
-
 @dataclass(frozen=True)
 class LinearModel:
     """An encoding, and for each output an intercept followed by a slope per feature.
 
-    Predictions are plain column arithmetic, so they stay in generated code and work on streams.
+    Rows are scored by a matrix product per Arrow batch. Spelled out as column arithmetic, the sums
+    make a generated method too long for the JVM to compile, which is several times slower.
     """
 
     encoding: Encoding
@@ -53,8 +54,14 @@ class LinearModel:
 
     def with_scores(self, frame: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add each output under its name."""
-        scores = {name: _score(weights) for name, weights in zip(names, self.weights, strict=True)}
-        return frame.withColumn("_features", self.encoding.array()).withColumns(scores).drop("_features")
+        weights = np.array(self.weights).reshape(len(names), self.encoding.width + 1)
+
+        @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in names]))
+        def scores(features: pa.Array) -> pa.Array:
+            matrix = features.flatten().to_numpy().reshape(len(features), -1)
+            return pa.StructArray.from_arrays(np.einsum("of,rf->or", weights[:, 1:], matrix) + weights[:, :1], names)
+
+        return frame.withColumn("_scores", scores(self.encoding.array())).select("*", "_scores.*").drop("_scores")
 
     def with_probabilities(self, frame: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add the probability of each class under its name."""
@@ -63,24 +70,29 @@ class LinearModel:
         return odds.withColumns({name: F.col(name) / F.expr(" + ".join(names)) for name in names})
 
 
-def fit_classifier(frame: DataFrame, encoding: Encoding, label: str, classes: int = 2) -> LinearModel:
-    """Logistic regression on the rows whose ``label``, from 0 to ``classes - 1``, is not null.
+def _fit_classes(examples: DataFrame, counts: Mapping[int, int], classes: int, width: int) -> list[list[float]]:
+    """The weights of each class against the first, given how many examples have each label.
 
     A class that never occurs keeps a small probability, so that no outcome is ever called impossible.
     """
-    counts = dict(frame.dropna(subset=label).groupBy(label).count().collect())
     seen, rows = sorted(counts), sum(counts.values())
-    weights = np.zeros((classes, len(encoding.features()) + 1))
+    weights = np.zeros((classes, width + 1))
     if len(seen) > 1:
-        numbered = frame.withColumn(label, F.array_position(F.lit(seen), column(label)) - 1)
-        fit = LogisticRegression(regParam=_PRIOR_ROWS / rows, tol=1e-5).fit(encoding.examples(numbered, label))
+        numbered = examples.withColumn("label", F.array_position(F.lit(seen), F.col("label")) - 1.0)
+        fit = LogisticRegression(regParam=_PRIOR_ROWS / rows, maxIter=_MAX_ITERATIONS).fit(numbered)
         fitted = np.column_stack([fit.interceptVector.toArray(), fit.coefficientMatrix.toArray()])
         # With two classes MLlib gives only the second one's weights, against zeros for the first.
         weights[seen[-len(fitted) :]] = fitted
     for unseen in set(range(classes)) - set(seen) if seen else ():
         weights[unseen] = weights[seen].mean(axis=0)
         weights[unseen, 0] -= np.log(rows + 1)
-    return LinearModel(encoding, weights.tolist())
+    return (weights - weights[0]).tolist()
+
+
+def fit_classifier(frame: DataFrame, encoding: Encoding, label: str, classes: int = 2) -> LinearModel:
+    """Logistic regression on the rows whose ``label``, from 0 to ``classes - 1``, is not null."""
+    counts = dict(frame.dropna(subset=label).groupBy(label).count().collect())
+    return LinearModel(encoding, _fit_classes(encoding.examples(frame, label), counts, classes, encoding.width))
 
 
 def fit_regressor(frame: DataFrame, encoding: Encoding, label: str) -> LinearModel | None:
@@ -95,23 +107,32 @@ def fit_regressor(frame: DataFrame, encoding: Encoding, label: str) -> LinearMod
 def predict_across_folds(frame: DataFrame, encoding: Encoding, outcome: str, fold: str) -> DataFrame:
     """Add each row's ``probability`` under a model that was trained on the other folds only.
 
-    It is null where the other folds lack an outcome. ``frame`` is read once per model, so store it first.
+    ``fold`` is a text column without nulls. The probability is null where the other folds lack an outcome.
     """
-    outcomes = dict(frame.groupBy(fold).agg(F.collect_set(outcome)).take(MAX_FOLDS + 1))
-    if len(outcomes) > MAX_FOLDS:
+    folds = totals(frame, [fold], outcome).take(MAX_FOLDS + 1)
+    if len(folds) > MAX_FOLDS:
         raise ValueError(f"{fold} has more than {MAX_FOLDS} values, and each would need a model")
-    testable = [
-        name for name in outcomes if len({code for other in outcomes if other != name for code in outcomes[other]}) == 2
-    ]
-    trainings = [
-        partial(fit_classifier, frame.where(~column(fold).eqNullSafe(name)), encoding, outcome) for name in testable
-    ]
-    models = run_together(frame.sparkSession, trainings, threads=4)
-    by_fold = {name: model.weights[1] for name, model in zip(testable, models)}
-    terms = " + ".join(f"_weights[{at + 1}] * _features[{at}]" for at in range(len(encoding.features())))
-    return frame.withColumns(
-        {"_features": encoding.array(), "_weights": literal(by_fold, "map<string, array<double>>")[column(fold)]}
-    ).select(*frame.columns, F.expr(f"1 / (1 + exp(-(_weights[0] + {terms}))) AS probability"))
+    own = {name: np.array([rows - cases, cases]) for name, rows, cases in folds}
+    elsewhere = {name: sum(own.values()) - counts for name, counts in own.items()}
+    testable = [name for name, counts in elsewhere.items() if counts.all()]
+    if not testable:
+        return frame.withColumn("probability", F.lit(None).cast("double"))
+
+    examples = encoding.examples(frame, outcome, keep=[fold]).persist()
+
+    def train_without(name: str) -> list[float]:
+        counts = dict(enumerate(elsewhere[name].tolist()))
+        return _fit_classes(examples.where(column(fold) != name), counts, 2, encoding.width)[1]
+
+    try:
+        weights = run_together(frame.sparkSession, [partial(train_without, name) for name in testable], threads=4)
+    finally:
+        examples.unpersist()
+
+    logits = [f"_logit_{place}" for place in range(len(testable))]
+    own_logit = F.coalesce(*[F.when(column(fold) == name, F.col(logit)) for name, logit in zip(testable, logits)])
+    scored = LinearModel(encoding, weights).with_scores(frame, logits)
+    return scored.withColumn("probability", 1 / (1 + F.exp(-own_logit))).drop(*logits)
 
 
 def areas_under_curve(frame: DataFrame, scores: Sequence[str], outcome: str, by: Sequence[str] = ()) -> DataFrame:

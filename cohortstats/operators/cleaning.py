@@ -81,8 +81,8 @@ def fill_value(mean: Column, places: int) -> Column:
     return F.round(F.round(mean, 10), places)
 
 
-def fit_means(observed: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Per mean-filled ``variable``: ``observed_count``, ``missing_count`` and ``fill_value``."""
+def fit_means(observed: DataFrame, rules: CleaningRules, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and mean-filled ``variable``: ``observed_count``, ``missing_count`` and ``fill_value``."""
     entries = {
         name: [
             F.count(column(name)).alias("observed_count"),
@@ -91,7 +91,10 @@ def fit_means(observed: DataFrame, rules: CleaningRules) -> DataFrame:
         ]
         for name in rules.mean_filled
     }
-    return observed.agg(labelled("variable", entries).alias("means")).select(F.inline("means"))
+    means = labelled("variable", entries).cast(
+        "array<struct<variable: string, observed_count: bigint, missing_count: bigint, fill_value: double>>"
+    )
+    return observed.groupBy(*by).agg(means.alias("means")).select(*by, F.inline("means"))
 
 
 def fill_values_of(means: DataFrame) -> FillValues:
@@ -101,7 +104,7 @@ def fill_values_of(means: DataFrame) -> FillValues:
 
 def fit_fill_values(raw: DataFrame, rules: CleaningRules) -> FillValues:
     """Fit the fill values now, for a caller that will run several actions or save them."""
-    return fill_values_of(fit_means(observe(raw, rules), rules)) if rules.mean_filled else {}
+    return fill_values_of(fit_means(observe(raw, rules), rules))
 
 
 def fill_gaps(observed: DataFrame, rules: CleaningRules, fill_values: FillValues | None = None) -> DataFrame:

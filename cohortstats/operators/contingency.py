@@ -21,8 +21,11 @@ CHI_SQUARE_TEST = "Chi-Square"
 
 
 def category_counts(frame: DataFrame, columns: Sequence[str], outcome: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, ``variable`` and ``category``, the ``healthy`` and ``diseased`` rows. Null is a category."""
-    return (
+    """Per group, ``variable`` and ``category``, the ``healthy`` and ``diseased`` rows. Null is a category.
+
+    The counts are computed at once, because everything that is made from them reads them twice.
+    """
+    return checkpoint(
         melt(frame, columns, [*by, outcome], "string")
         .groupBy(*by, "variable", F.col("value").alias("category"))
         .agg(F.count_if(column(outcome) == 0).alias("healthy"), F.count_if(column(outcome) == 1).alias("diseased"))

@@ -9,47 +9,64 @@ from pyspark.sql import functions as F
 
 from cohortstats.functions.bands import CORRELATION_STRENGTH, direction
 from cohortstats.functions.columns import quoted
+from cohortstats.operators.reshape import small_table
 
 NullRule = Literal["zero", "pairwise"]
 
 
-def _sides(a: str, b: str, nulls: NullRule) -> tuple[str, str]:
-    x, y = quoted(a), quoted(b)
-    return (f"IF({y} IS NULL, NULL, {x})", f"IF({x} IS NULL, NULL, {y})") if nulls == "pairwise" else (x, y)
-
-
-def pearson(a: str, b: str, nulls: NullRule = "pairwise") -> Column:
-    """Aggregate two columns into their correlation. Unlike ``corr``, it is null if either is constant."""
-    x, y = _sides(a, b, nulls)
-    ratio = "1D" if a == b else f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+def _pearson(x: str, y: str) -> Column:
+    ratio = "1D" if x == y else f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
     # The range tells a constant column exactly; its variance may hold rounding noise.
-    return F.expr(f"IF(min({x}) < max({x}) AND min({y}) < max({y}), {ratio}, NULL)")
+    return F.expr(f"IF(min({x}) < max({x}) AND min({y}) < max({y}), {ratio}, NULL) AS correlation")
 
 
-def correlations(frame: DataFrame, pairs: Iterable[tuple[str, str]], nulls: NullRule = "pairwise") -> DataFrame:
-    """One row per pair: ``variable_a``, ``variable_b``, ``pair_count`` and ``correlation``.
+def pearson(a: str, b: str) -> Column:
+    """Aggregate the rows that have both columns into their ``correlation``; null if either is constant."""
+    x, y = quoted(a), quoted(b)
+    return _pearson(f"IF({y} IS NULL, NULL, {x})", f"IF({x} IS NULL, NULL, {y})")
 
-    ``nulls='pairwise'`` skips rows that lack either value; ``'zero'`` counts a null as 0. The
-    correlation is null where either variable is constant.
-    """
-    if nulls not in ("zero", "pairwise"):
-        raise ValueError(f"nulls must be 'zero' or 'pairwise', not {nulls!r}")
-    pairs = list(pairs)
+
+def _over_all_rows(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Without gaps, all pairs share each column's spread, which makes one wide aggregate the cheapest plan."""
     names = [quoted(name) for name in dict.fromkeys(name for pair in pairs for name in pair)]
-    default = "0D" if nulls == "zero" else "NULL"
-    doubles = frame.selectExpr(*[f"coalesce(double({name}), {default}) AS {name}" for name in names])
     results = [
         F.struct(
             F.lit(a).alias("variable_a"),
             F.lit(b).alias("variable_b"),
-            F.expr(f"count({_sides(a, b, nulls)[0]}) AS pair_count"),
-            pearson(a, b, nulls).alias("correlation"),
+            F.expr("count(*) AS pair_count"),
+            _pearson(quoted(a), quoted(b)),
         )
         for a, b in pairs
     ]
+    doubles = frame.selectExpr(*[f"coalesce(double({name}), 0D) AS {name}" for name in names])
     return doubles.agg(F.array(*results).alias("pairs")).select(F.inline("pairs"))
 
 
+def _over_complete_pairs(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """With gaps, every pair needs spreads of its own, so the pairs become groups of one narrow aggregate."""
+    points = ", ".join(f"{place}, double({quoted(a)}), double({quoted(b)})" for place, (a, b) in enumerate(pairs))
+    found = (
+        frame.selectExpr(f"stack({len(pairs)}, {points}) AS (pair, x, y)")
+        .dropna()
+        .groupBy("pair")
+        .agg(F.count("*").alias("pair_count"), _pearson("x", "y"))
+    )
+    names = [(place, *pair) for place, pair in enumerate(pairs)]
+    every_pair = small_table(frame.sparkSession, names, "pair int, variable_a string, variable_b string")
+    return every_pair.join(found, "pair", "left").fillna(0, ["pair_count"]).drop("pair")
+
+
+def correlations(frame: DataFrame, pairs: Iterable[tuple[str, str]], nulls: NullRule = "pairwise") -> DataFrame:
+    """One row per pair: ``variable_a``, ``variable_b``, ``pair_count`` and ``correlation``.
+
+    ``nulls='pairwise'`` skips rows that lack either value; ``'zero'`` counts a null as 0. The
+    correlation is null where either variable is constant.
+    """
+    if nulls not in ("zero", "pairwise"):
+        raise ValueError(f"nulls must be 'zero' or 'pairwise', not {nulls!r}")
+    return (_over_all_rows if nulls == "zero" else _over_complete_pairs)(frame, list(pairs))
+
+
 def upper_triangle(frame: DataFrame, columns: Sequence[str], nulls: NullRule = "pairwise") -> DataFrame:
     """The ``correlations`` of every column with itself and with each later one."""
     return correlations(frame, combinations_with_replacement(columns, 2), nulls)

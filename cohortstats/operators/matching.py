@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortstats.functions.columns import column
 from cohortstats.operators.running import numbered
-from cohortstats.sources.workspace import checkpoint
+from cohortstats.sources.workspace import stage
 
 
 def match_in_order(
@@ -17,15 +18,16 @@ def match_in_order(
     Returns the strata and two structs of the ``carry`` columns, ``case`` and ``control``.
     """
     needed = dict.fromkeys([*strata, *order, *carry])
-    sides = checkpoint(people.select(*needed, is_case.alias("_is_case")).dropna(subset="_is_case"))
-    person, case = F.struct(*carry), F.col("_is_case")
+    sides = stage(people.select(*needed, is_case.alias("_is_case")).dropna(subset="_is_case"))
+
+    def member(side: Column) -> Column:
+        return F.struct(*[F.max(F.when(side, column(name))).alias(name) for name in carry])
+
+    case = F.col("_is_case")
     return (
         numbered(sides, [*strata, "_is_case"], order, "_place")
         .groupBy(*strata, "_place")
-        .agg(
-            F.first(F.when(case, person), ignorenulls=True).alias("case"),
-            F.first(F.when(~case, person), ignorenulls=True).alias("control"),
-        )
-        .where(F.col("case").isNotNull() & F.col("control").isNotNull())
-        .drop("_place")
+        .agg(member(case).alias("case"), member(~case).alias("control"), F.count("*").alias("_members"))
+        .where(F.col("_members") == 2)
+        .drop("_place", "_members")
     )

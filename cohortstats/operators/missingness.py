@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortstats.functions.columns import column, labelled, percent
 from cohortstats.functions.parsing import is_missing
-from cohortstats.operators.lookup import join_on_equal
 from cohortstats.operators.strata import totals
+from cohortstats.sources.workspace import checkpoint
 
 
 def _gaps(frame: DataFrame, fields: Sequence[str]) -> dict[str, Column]:
@@ -19,7 +19,7 @@ def _gaps(frame: DataFrame, fields: Sequence[str]) -> dict[str, Column]:
 def missing_by_group(frame: DataFrame, fields: Sequence[str], group: str) -> DataFrame:
     """Per group and field: rows, missing values, and their share there and over all groups."""
     entries = {name: [F.count_if(gap).alias("missing_count")] for name, gap in _gaps(frame, fields).items()}
-    counts = (
+    counts = checkpoint(
         frame.groupBy(group)
         .agg(F.count("*").alias("row_count"), labelled("field_name", entries).alias("fields"))
         .select(group, "row_count", F.inline("fields"))
@@ -27,7 +27,7 @@ def missing_by_group(frame: DataFrame, fields: Sequence[str], group: str) -> Dat
     one_per_field = counts.groupBy("field_name").agg(
         percent(F.sum("missing_count"), F.sum("row_count")).alias("overall_missing_pct")
     )
-    return join_on_equal(counts, F.broadcast(one_per_field), ["field_name"]).select(
+    return counts.join(F.broadcast(one_per_field), "field_name").select(
         group,
         "field_name",
         "row_count",

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortstats.functions.columns import labelled, quoted
+from cohortstats.functions.columns import quoted
 
 MOMENTS_TYPE = "struct<n: bigint, mean: double, variance_pop: double, min: double, max: double>"
 
@@ -51,39 +51,47 @@ def sample_variance(name: str) -> Column:
     return F.expr(f"{name}.variance_pop * try_divide({name}.n, {name}.n - 1)")
 
 
-def column_moments(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and ``variable``, with its ``moments``."""
+def moments_in_order(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group, with the columns' ``moments`` as an array. One aggregate, so it also runs on a stream."""
     doubles = frame.selectExpr(*by, *[f"double({quoted(name)}) AS {quoted(name)}" for name in columns])
-    entries = {name: [moments(name).alias("moments")] for name in columns}
-    summary = doubles.groupBy(*by).agg(labelled("variable", entries).alias("variables"))
-    return summary.select(*by, F.inline("variables"))
+    return doubles.groupBy(*by).agg(F.array(*map(moments, columns)).alias("moments"))
 
 
-def cohort_moments(frame: DataFrame, columns: Sequence[str], outcome: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and ``variable``, with moments of the ``healthy``, the ``diseased`` and both.
+def _variables(columns: Sequence[str]) -> Column:
+    return F.posexplode(F.lit(list(columns))).alias("_place", "variable")
 
-    ``outcome`` is a 0/1 column, and the moments of both are in ``moments``. A cohort without values
-    has n = 0. This is one aggregate, so it can also be kept as the state of a stream.
-    """
+
+def column_moments(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and ``variable``, with its ``moments``."""
+    summary = moments_in_order(frame, columns, by).select("*", _variables(columns))
+    return summary.selectExpr(*by, "variable", "moments[_place] AS moments")
+
+
+def side_by_side(by_outcome: DataFrame, columns: Sequence[str], outcome: str, by: Sequence[str] = ()) -> DataFrame:
+    """Turn ``moments_in_order`` per group and 0/1 outcome into ``cohort_moments``."""
     cohorts = ("healthy", "diseased")
-    split = [
-        f"IF({quoted(outcome)} = {code}, double({quoted(name)}), NULL) AS {cohort}_{place}"
-        for place, name in enumerate(columns)
+    picks = [
+        F.expr(f"first(moments) FILTER (WHERE {quoted(outcome)} = {code}) AS {cohort}")
         for code, cohort in enumerate(cohorts)
     ]
-    entries = {
-        name: [moments(f"{cohort}_{place}").alias(cohort) for cohort in cohorts]
-        for place, name in enumerate(columns)
-    }
+    no_values = f"CAST((0, NULL, NULL, NULL, NULL) AS {MOMENTS_TYPE})"
     return (
-        frame.selectExpr(*by, *split)
-        .groupBy(*by)
-        .agg(labelled("variable", entries).alias("variables"))
-        .select(*by, F.inline("variables"))
+        by_outcome.groupBy(*by)
+        .agg(*picks)
+        .select("*", _variables(columns))
+        .selectExpr(*by, "variable", *[f"coalesce({cohort}[_place], {no_values}) AS {cohort}" for cohort in cohorts])
         .withColumn("moments", merged(*cohorts))
     )
 
 
+def cohort_moments(frame: DataFrame, columns: Sequence[str], outcome: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and ``variable``, with moments of the ``healthy``, the ``diseased`` and both.
+
+    ``outcome`` is a 0/1 column, and the moments of both are in ``moments``. A cohort without values has n = 0.
+    """
+    return side_by_side(moments_in_order(frame, columns, [*by, outcome]), columns, outcome, by)
+
+
 def describe(summary: DataFrame) -> DataFrame:
     """Add n, mean, sample ``std_dev`` and ``variance``, min and max from the column ``moments``."""
     variance = sample_variance("moments")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortstats.operators.lookup import Lookup
-from cohortstats.sources.workspace import checkpoint
+from cohortstats.sources.workspace import stage
 
 BOX_POINTS = 20_000
 
@@ -114,7 +114,7 @@ class _BoxIndex:
         wanted = min(boxes * _SAMPLE_PER_BOX, _SAMPLE_POINTS, count)
         sample = np.array(candidates.select(*axes).sample(wanted / count, seed=0).collect()).reshape(-1, len(axes))
         self.tree = cut_into_boxes(sample, max(int(wanted / boxes), 1))
-        self.boxed = checkpoint(self.route(candidates))
+        self.boxed = stage(self.route(candidates))
 
     def route(self, frame: DataFrame, elsewhere: bool = False) -> DataFrame:
         """Add the ``_box`` of each row; with ``elsewhere``, one row per other box within its ``_radius``."""
@@ -158,11 +158,11 @@ def nearest_neighbours(
     """
     # Of identical candidates only k can matter. Spark applies that limit before it shuffles.
     copy_number = F.row_number().over(Window.partitionBy(*axes).orderBy(key))
-    useful = checkpoint(candidates.withColumn("_copy", copy_number).where(F.col("_copy") <= k).drop("_copy"))
+    useful = stage(candidates.withColumn("_copy", copy_number).where(F.col("_copy") <= k).drop("_copy"))
     index = _BoxIndex(useful, axes, k, box_points)
 
     queries = seekers.select(*axes).distinct().withColumn("_radius", F.lit(float("inf")))
-    at_home = checkpoint(index.search(index.route(queries)))
+    at_home = stage(index.search(index.route(queries)))
     kth_distance = F.when(F.count("distance") == k, F.max("distance")).otherwise(float("inf"))
     bounded = queries.unionByName(at_home, allowMissingColumns=True).groupBy(*axes).agg(kth_distance.alias("_radius"))
     elsewhere = index.search(index.route(bounded, elsewhere=True))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortstats.functions.columns import column, quoted
+from cohortstats.operators.lookup import Lookup
 
 
 def drop_redeliveries(feed: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -24,19 +25,31 @@ def _best_per_key(records: DataFrame, key: str, columns: Sequence[str], *extras:
     return best.selectExpr(quoted(key), *[f"_best.{name}" for name in names], *best.columns[2:])
 
 
+def _split_off_repeats(records: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The keyed records that are known to be alone with their key, and those that must be compared.
+
+    While the repeated keys fit a broadcast, all other records are spared the shuffle.
+    """
+    keyed = records.dropna(subset=key).select(key, *records.drop(key).columns)
+    repeated = Lookup.computed(keyed.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key))
+    if not repeated.small:
+        return keyed.limit(0), keyed
+    return repeated.join(keyed, [key], "left_anti"), repeated.join(keyed, [key], "left_semi")
+
+
 def most_complete(records: DataFrame, key: str) -> DataFrame:
     """For each non-null key, the record with the fewest nulls.
 
     Ties go to the smallest record in column order, null last, so input order never matters.
     """
-    columns = [name for name in records.columns if name != key]
-    return _best_per_key(records.where(column(key).isNotNull()), key, columns)
+    alone, contested = _split_off_repeats(records, key)
+    return alone.union(_best_per_key(contested, key, contested.columns[1:]))
 
 
 def most_complete_with_counts(records: DataFrame, key: str) -> DataFrame:
-    """``most_complete``, with each key's ``row_count`` and its number of different records."""
-    columns = [name for name in records.columns if name != key]
-    versions = records.where(column(key).isNotNull()).groupBy(key, *columns).agg(F.count("*").alias("_copies"))
-    return _best_per_key(
-        versions, key, columns, F.sum("_copies").alias("row_count"), F.count("*").alias("version_count")
-    )
+    """``most_complete``, with each key's ``row_count`` and its ``version_count`` of different records."""
+    alone, contested = _split_off_repeats(records, key)
+    versions = contested.groupBy(*contested.columns).agg(F.count("*").alias("_copies"))
+    counts = F.sum("_copies").alias("row_count"), F.count("*").alias("version_count")
+    best = _best_per_key(versions, key, contested.columns[1:], *counts)
+    return alone.selectExpr("*", "1L AS row_count", "1L AS version_count").union(best)

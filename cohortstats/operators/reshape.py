@@ -56,6 +56,6 @@ def aggregate_levels(
 def with_grand_total(
     frame: DataFrame, levels: Mapping[str, Sequence[str]], *aggregates: Column
 ) -> DataFrame:
-    """``aggregate_levels`` plus one row of level 'all', which is there even for an empty input."""
+    """``aggregate_levels`` plus one row of level 'all', even for an empty input. Reads the frame twice."""
     overall = frame.agg(F.lit("all").alias("level"), *aggregates)
     return aggregate_levels(frame, levels, *aggregates).unionByName(overall, allowMissingColumns=True)

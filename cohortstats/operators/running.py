@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortstats.session import rows_per_task
-from cohortstats.sources.workspace import checkpoint
+from cohortstats.sources.workspace import stage
 
 _GROUP, _RANGE = "_group", "_range"
 
@@ -98,8 +98,8 @@ def _scan_in_ranges(
 ) -> DataFrame:
     folds = {**before, **overall}
     group = F.struct(F.lit(0).alias("all"), *keys)
-    # Range bounds come from a sample, so the checkpoint is what keeps them fixed under retries.
-    ranged = checkpoint(frame.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id()))
+    # Range bounds come from a sample, so storing the rows is what keeps them fixed under retries.
+    ranged = stage(frame.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id()))
 
     # Only the last group of a range can continue in the next, so both broadcasts below hold at most
     # two rows per range.

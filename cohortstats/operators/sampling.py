@@ -9,7 +9,7 @@ from cohortstats.functions.columns import column
 from cohortstats.functions.draws import uniform_draw
 from cohortstats.operators.lookup import Lookup
 from cohortstats.operators.running import numbered
-from cohortstats.sources.workspace import checkpoint
+from cohortstats.sources.workspace import stage
 
 
 def stratified_sample(
@@ -31,7 +31,7 @@ def stratified_sample(
     drawn = quotas.join(frame, strata).withColumn("_draw", uniform_draw(column(row_key), F.lit(seed)))
 
     cutoff = (quota + slack + F.sqrt(slack**2 + 2 * slack * quota)) / size
-    contenders = checkpoint(drawn.where(F.col("_draw") < cutoff))
+    contenders = stage(drawn.where(F.col("_draw") < cutoff))
     filled = contenders.groupBy(*strata, "_quota").count().where(F.col("count") >= quota)
     if filled.count() < quotas.table.count():
         contenders = drawn

@@ -23,7 +23,7 @@ def _prepared(frame: DataFrame, measures: Sequence[str], outcome: Column) -> Dat
 
 def outcome_summary(frame: DataFrame, measures: Sequence[str], outcome: Column) -> DataFrame:
     """Describe each measure's finite values and correlate them with a condition, null being false. One scan."""
-    entries = {name: [moments(name).alias("moments"), pearson(name, _OUTCOME).alias("correlation")] for name in measures}
+    entries = {name: [moments(name).alias("moments"), pearson(name, _OUTCOME)] for name in measures}
     summary = _prepared(frame, measures, outcome).agg(labelled("variable", entries).alias("variables"))
     return describe(summary.select(F.inline("variables"))).select(
         "variable", "n", "mean", "std_dev", "min", "max", "correlation"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortstats.operators.lookup import Lookup, join_on_equal
 from cohortstats.operators.reshape import with_grand_total
 from cohortstats.operators.strata import coarsen, totals
+from cohortstats.sources.workspace import checkpoint
 
 UNREGISTERED = "unregistered"
 
@@ -21,7 +22,7 @@ def with_region(records: DataFrame, register: DataFrame, site: str) -> DataFrame
 def roll_up(site_counts: DataFrame, register: DataFrame, site: str) -> DataFrame:
     """Sum counts per site up to networks, regions and the whole. Registered sites without records count 0."""
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in site_counts.columns if name != site]
-    placed = site_counts.join(register, site, "full").fillna(UNREGISTERED, ["health_region"])
+    placed = checkpoint(site_counts.join(register, site, "full").fillna(UNREGISTERED, ["health_region"]))
     levels = {
         "site": ["health_region", "network", site],
         "network": ["health_region", "network"],
@@ -32,7 +33,7 @@ def roll_up(site_counts: DataFrame, register: DataFrame, site: str) -> DataFrame
 
 def standardized_rates(frame: DataFrame, site: str, strata: Sequence[str], outcome: str) -> DataFrame:
     """Indirect standardisation: each site's cases against those expected from its mix of ``strata``."""
-    cells = totals(frame, [site, *strata], outcome)
+    cells = checkpoint(totals(frame, [site, *strata], outcome))
     pooled = coarsen(cells, strata).selectExpr(*strata, "disease_count / total_count AS rate")
     return (
         join_on_equal(cells, pooled, strata)

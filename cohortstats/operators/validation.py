@@ -26,7 +26,7 @@ def _first_violation(value: Column, data_type: DataType, rule: Row) -> Column:
 
 
 def with_violations(raw: DataFrame, dictionary: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``violations``: for each offending field its ``field_name`` and first ``violation``.
+    """Add ``violations``: for each offending field its ``field_name`` and first ``violation``; null if none.
 
     The dictionary has one row per ``field_name``, with ``is_required``, ``min_value``, ``max_value``
     and ``allowed``. In order, the violations are 'missing', 'not_a_number', 'out_of_range' and
@@ -34,16 +34,13 @@ def with_violations(raw: DataFrame, dictionary: DataFrame, fields: Sequence[str]
     """
     schema = raw.schema
     rules = {rule.field_name: rule for rule in dictionary.where(F.col("field_name").isin(*fields)).collect()}
-    verdicts = [
-        F.struct(
-            F.lit(name).alias("field_name"),
-            _first_violation(column(name), schema[name].dataType, rules[name]).alias("violation"),
-        )
-        for name in fields
-        if name in rules
-    ]
-    checked = F.array(*verdicts).cast("array<struct<field_name: string, violation: string>>")
-    return raw.withColumn("violations", F.filter(checked, lambda verdict: verdict["violation"].isNotNull()))
+    checked = [name for name in fields if name in rules]
+    verdicts = {f"_verdict_{name}": _first_violation(column(name), schema[name].dataType, rules[name]) for name in checked}
+    entries = [F.struct(F.lit(name), column(verdict).alias("violation")) for name, verdict in zip(checked, verdicts)]
+    listed = F.array(*entries).cast("array<struct<field_name: string, violation: string>>")
+    offends = F.coalesce(*map(column, verdicts), F.lit(None)).isNotNull()
+    violations = F.when(offends, F.filter(listed, lambda entry: entry["violation"].isNotNull()))
+    return raw.withColumns(verdicts).withColumn("violations", violations).drop(*verdicts)
 
 
 def check_lines(lines: DataFrame, text: str, columns: Sequence[str], key: str, numbers: Sequence[str]) -> DataFrame:

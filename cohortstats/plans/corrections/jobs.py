@@ -1,20 +1,19 @@
 """Jobs on the changes that were made after the study table was taken."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortstats.functions.dates import utc_period_start
 from cohortstats.heart import HEART
 from cohortstats.operators.changes import deciding_changes, version_history
+from cohortstats.operators.cleaning import fill_gaps, fit_means
 from cohortstats.operators.lookup import Lookup
+from cohortstats.operators.stratification import stratify
 from cohortstats.plans.inputs import raw_patients
-from cohortstats.session import run_together
 from cohortstats.sources.files import child
 from cohortstats.sources.study_table import StudyTable
 from cohortstats.sources.tables import read_table
-from cohortstats.sources.workspace import checkpoint, new_folder, store
+from cohortstats.sources.workspace import new_folder, stage, store
 from cohortstats.streaming.views import RiskLevels
 
 
@@ -67,16 +66,21 @@ def risk_level_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each side is cleaned with its own fill values, and a patient has the level of their highest score.
     """
-    decided = checkpoint(deciding_changes(read_table(spark, data_dir, "patient_changes"), HEART.key, HEART.columns))
+    decided = stage(deciding_changes(read_table(spark, data_dir, "patient_changes"), HEART.key, HEART.fields))
     changed = Lookup.stored(decided.select(HEART.key, F.lit(True).alias("changed")))
     originals = changed.join(raw_patients(spark, data_dir), [HEART.key]).selectExpr(
-        *HEART.columns, "explode(IF(changed, array('before'), array('before', 'after'))) AS side"
+        HEART.key, *HEART.fields, "IF(changed, array('before'), array('before', 'after')) AS sides"
     )
-    records = originals.union(decided.where("NOT is_delete").selectExpr(*HEART.columns, "'after' AS side"))
+    additions = decided.where("NOT is_delete").selectExpr(HEART.key, *HEART.fields, "array('after') AS sides")
+    records = HEART.observe(originals.union(additions)).withColumn("side", F.explode("sides"))
 
     is_before = F.col("side") == "before"
-    old, new = run_together(spark, [partial(HEART.fit, records.where(side)) for side in (is_before, ~is_before)])
-    scored = HEART.score(records, {name: F.when(is_before, old[name]).otherwise(new[name]) for name in old})
+    means = {(row.side, row.variable): row.fill_value for row in fit_means(records, HEART.cleaning, ["side"]).collect()}
+    fill_values = {
+        name: F.when(is_before, means.get(("before", name))).otherwise(means.get(("after", name)))
+        for name in HEART.cleaning.mean_filled
+    }
+    scored = stratify(fill_gaps(records, HEART.cleaning, fill_values), HEART.risk)
     levels = [
         F.coalesce(HEART.risk.levels.label(F.max(F.when(side, F.col("risk_score")))), F.lit("Absent")).alias(name)
         for name, side in (("level_before", is_before), ("level_after", ~is_before))

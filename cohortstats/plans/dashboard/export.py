@@ -1,8 +1,8 @@
 """Exporting a study's dashboard, and running the whole study from its CSV files."""
 
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,68 +10,73 @@ from cohortstats.functions.columns import column
 from cohortstats.functions.parsing import parse_whole_number
 from cohortstats.operators.cleaning import fill_values_of, fit_means
 from cohortstats.operators.profiling import profile, top_values
+from cohortstats.operators.stratification import stratify
 from cohortstats.plans.dashboard.tables import RECORDS_TABLE, Dashboard
 from cohortstats.session import run_together
 from cohortstats.sources.csv import InferredTable, read_csv, write_csv
 from cohortstats.sources.files import child
 from cohortstats.sources.report_folder import write_report
-from cohortstats.sources.workspace import checkpoint, new_folder, store
+from cohortstats.sources.workspace import checkpoint, stage
 from cohortstats.study import Study
 
 
 @dataclass(frozen=True)
-class Export:
-    """What an export made: the ``cleaned`` records, the ``fill_means`` and the thirteen ``tables`` by name."""
+class Report:
+    """A study's ``cleaned`` records, its ``fill_means``, and its thirteen ``tables`` by name."""
 
     cleaned: DataFrame
     fill_means: DataFrame
-    tables: dict[str, DataFrame]
-
-
-def input_signature(fill_means: DataFrame) -> str:
-    """Text that changes with an input's row count, gaps or fill values, at no further scan."""
-    return json.dumps(sorted(fill_means.collect()))
-
-
-def export_dashboard(raw: DataFrame, study: Study, path: str, resume: bool = False) -> Export:
-    """Clean and score raw records, and write the thirteen tables as headed CSV folders below ``path``.
-
-    Earlier output is replaced. With ``resume``, the tables that a stopped export finished are kept,
-    unless the input's signature has changed since.
-    """
-    means = checkpoint(fit_means(study.observe(raw), study.cleaning))
-    fill_values = fill_values_of(means)
-    with Dashboard(study.score(raw, fill_values), study) as dashboard:
-        tables = dashboard.tables()
-        source = input_signature(means)
-        write_report(raw.sparkSession, tables, path, source=source, resume=resume, multi_file=[RECORDS_TABLE])
-    return Export(study.clean(raw, fill_values), means, tables)
-
-
-def run_study(spark: SparkSession, source: str, output: str, study: Study, multi_line: bool = False) -> Export:
+    tables: Mapping[str, DataFrame]
+
+    @classmethod
+    def of(cls, raw: DataFrame, study: Study) -> "Report":
+        """Fit the fill values on raw records. The tables are built when they are asked for."""
+        means = checkpoint(fit_means(study.observe(raw), study.cleaning))
+        cleaned = study.clean(raw, fill_values_of(means))
+        return cls(cleaned, means, Dashboard(stratify(cleaned, study.risk), study, shared=True))
+
+    def export(self, path: str, resume: bool = False, threads: int | None = None) -> "Report":
+        """Write the tables as headed CSV folders below ``path``, all at once or in so many ``threads``.
+
+        Earlier output is replaced. With ``resume``, the tables that a stopped export finished are
+        kept, unless the input's row count, gaps or fill values have changed since.
+        """
+        write_report(
+            self.cleaned.sparkSession,
+            self.tables,
+            path,
+            source=json.dumps(sorted(self.fill_means.collect())),
+            resume=resume,
+            multi_file=[RECORDS_TABLE],
+            threads=threads or len(self.tables),
+        )
+        return self
+
+
+def run_study(spark: SparkSession, source: str, output: str, study: Study, multi_line: bool = False) -> Report:
     """Load the headed CSV files at ``source``, then profile, clean, analyse and export them.
 
     The dashboard goes to ``output``. Its subfolder ``profile`` gets the inferred ``schema``, the raw
     ``columns`` profile, the ``top_values`` and the ``fill_means``.
     """
     # The files are parsed once; every later step reads only its own columns of the Parquet copy.
-    loaded = InferredTable.of(store(read_csv(spark, source, multi_line=multi_line), new_folder(spark, "study-source")))
+    loaded = InferredTable.of(stage(read_csv(spark, source, multi_line=multi_line)))
     raw = loaded.typed()
     records = loaded.typed(keep_text=[study.key, *study.free_text])
     if study.key in records.columns:
         records = records.withColumn(study.key, parse_whole_number(column(study.key)))
 
-    def report(name: str, table: DataFrame) -> None:
+    def deliver(name: str, table: DataFrame) -> None:
         write_csv(table, child(output, "profile", name), single_file=True)
 
-    export, *_ = run_together(
+    report, *_ = run_together(
         spark,
         [
-            partial(export_dashboard, records, study, output),
-            partial(report, "schema", loaded.columns),
-            partial(report, "columns", profile(raw)),
-            partial(report, "top_values", top_values(raw, study.categories)),
+            lambda: Report.of(records, study).export(output),
+            lambda: deliver("schema", loaded.columns),
+            lambda: deliver("columns", profile(raw)),
+            lambda: deliver("top_values", top_values(raw, study.categories)),
         ],
     )
-    report("fill_means", export.fill_means)
-    return export
+    deliver("fill_means", report.fill_means)
+    return report

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortstats.heart import HEART
-from cohortstats.plans.dashboard.export import export_dashboard, run_study
+from cohortstats.plans.dashboard.export import Report, run_study
 from cohortstats.plans.dashboard.tables import Dashboard
 from cohortstats.plans.inputs import raw_patients, scored_patients
 from cohortstats.sources.report_folder import report_contents
@@ -26,14 +26,14 @@ def study_end_to_end(spark: SparkSession, data_dir: str, output: str | None = No
 def export_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all thirteen tables as CSV folders, and return each one's record count and header as read back."""
     output = output or new_folder(spark, "report")
-    export_dashboard(raw_patients(spark, data_dir), HEART, output)
+    Report.of(raw_patients(spark, data_dir), HEART).export(output)
     return report_contents(spark, output).select("table_name", "row_count", "header")
 
 
 def resume_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Finish an export that stopped midway, and return each table's record count and the run that wrote it."""
     output = output or new_folder(spark, "report")
-    export_dashboard(raw_patients(spark, data_dir), HEART, output, resume=True)
+    Report.of(raw_patients(spark, data_dir), HEART).export(output, resume=True)
     return report_contents(spark, output).select("table_name", "row_count", "written_in_run")
 
 

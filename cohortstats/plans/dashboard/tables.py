@@ -3,8 +3,9 @@
 Tables 01 to 12 are views of four small summaries, and each summary takes one scan of a few columns.
 """
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from cohortstats.operators import contingency, correlation, strata
 from cohortstats.operators.mean_tests import T_TEST, t_tests
 from cohortstats.operators.moments import cohort_moments, describe
 from cohortstats.operators.reshape import rounded
+from cohortstats.sources.workspace import checkpoint
 from cohortstats.study import Study
 
 RECORDS_TABLE = "13_full_transformed_data"
@@ -29,70 +31,67 @@ def _columns_by_name(table: DataFrame) -> DataFrame:
     return table.select(*sorted(table.columns))
 
 
-class Dashboard:
-    """The tables of a study's scored records.
+class Dashboard(Mapping[str, DataFrame]):
+    """The tables of a study's scored records: as methods, and as a mapping from their export names.
 
-    Used as a context manager, it caches the summaries so that all tables share them. Otherwise each
-    table is a query of its own that reads only what it needs.
+    With ``shared``, a summary is computed when the first table needs it and then serves the others,
+    also across threads. Otherwise each table is a query of its own that reads only what it needs.
     """
 
-    def __init__(self, scored: DataFrame, study: Study) -> None:
-        self.scored, self.study = scored, study
-        self._finest_strata: DataFrame | None = None
-
-    def __enter__(self) -> "Dashboard":
-        self._finest_strata = self._strata("age_group", self.study.sex, "risk_level", "severity", self.study.outcome)
-        for summary in self._summaries():
-            summary.cache()
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        for summary in self._summaries():
-            summary.unpersist()
-        self._finest_strata = None
-
-    def tables(self) -> dict[str, DataFrame]:
-        """All thirteen tables under their export names, in the column order that the dashboard expects."""
-        return {
-            "01_descriptive_stats": self.descriptive_stats(),
-            "02_categorical_frequencies": self.categorical_frequencies(),
-            "03_correlation_matrix": _columns_by_name(self.correlation_matrix()),
-            "04_target_correlations": _columns_by_name(self.target_correlations()),
-            "05_ttest_results": _columns_by_name(self.ttest_results()),
-            "06_chi_square_results": _columns_by_name(self.chi_square_results()),
-            "07_group_summary": self.group_summary(),
-            "08_risk_by_age_group": self.risk_by_age_group(),
-            "09_risk_by_sex": self.risk_by_sex(),
-            "10_risk_level_distribution": self.risk_level_distribution(),
-            "11_severity_distribution": self.severity_distribution(),
-            "12_age_sex_crosstab": self.age_sex_crosstab(),
-            RECORDS_TABLE: self.scored,
+    def __init__(self, scored: DataFrame, study: Study, shared: bool = False) -> None:
+        self.scored, self.study, self.shared = scored, study, shared
+        self._summaries: dict[str, DataFrame] = {}
+        self._locks = {name: Lock() for name in ("moments", "categories", "correlations", "strata")}
+        # The dashboard expects the columns of tables 03 to 06 in alphabetical order.
+        self._tables = {
+            "01_descriptive_stats": self.descriptive_stats,
+            "02_categorical_frequencies": self.categorical_frequencies,
+            "03_correlation_matrix": lambda: _columns_by_name(self.correlation_matrix()),
+            "04_target_correlations": lambda: _columns_by_name(self.target_correlations()),
+            "05_ttest_results": lambda: _columns_by_name(self.ttest_results()),
+            "06_chi_square_results": lambda: _columns_by_name(self.chi_square_results()),
+            "07_group_summary": self.group_summary,
+            "08_risk_by_age_group": self.risk_by_age_group,
+            "09_risk_by_sex": self.risk_by_sex,
+            "10_risk_level_distribution": self.risk_level_distribution,
+            "11_severity_distribution": self.severity_distribution,
+            "12_age_sex_crosstab": self.age_sex_crosstab,
+            RECORDS_TABLE: lambda: self.scored,
         }
 
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._tables[name]()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
     def descriptive_stats(self) -> DataFrame:
         """Mean, sample spread and range of each measurement."""
         figures = ["mean", "std_dev", "variance", "min", "max"]
-        return rounded(describe(self._moments), {2: figures}).select("variable", *figures)
+        return rounded(describe(self._moments()), {2: figures}).select("variable", *figures)
 
     def categorical_frequencies(self) -> DataFrame:
         """Count and share of every value of each category."""
-        return rounded(contingency.frequencies(self._categories), {2: ["percentage"]})
+        return rounded(contingency.frequencies(self._categories()), {2: ["percentage"]})
 
     def correlation_matrix(self) -> DataFrame:
         """Pearson correlations among the measurements and the outcome, a null counting as 0."""
         variables = [*self.study.measured, self.study.outcome]
-        matrix = rounded(correlation.as_matrix(self._correlations, variables), {4: variables})
+        matrix = rounded(correlation.as_matrix(self._correlations(), variables), {4: variables})
         return _in_order(matrix, F.array_position(F.lit(variables), F.col("variable")))
 
     def target_correlations(self) -> DataFrame:
         """Each measurement's correlation with the outcome, with its strength and direction."""
-        labelled = correlation.with_outcome(self._correlations, self.study.outcome)
+        labelled = correlation.with_outcome(self._correlations(), self.study.outcome)
         return rounded(labelled, {4: ["correlation", "abs_correlation"]})
 
     def ttest_results(self) -> DataFrame:
         """The pooled t-test of each measurement between the healthy and the diseased."""
         means = ["mean_no_disease", "mean_disease", "mean_difference"]
-        tests = t_tests(self._moments).select(
+        tests = t_tests(self._moments()).select(
             "variable",
             F.lit(T_TEST).alias("test_type"),
             *means,
@@ -105,7 +104,7 @@ class Dashboard:
 
     def chi_square_results(self) -> DataFrame:
         """The chi-square test of each tested category against the outcome, with its effect size."""
-        tested = self._categories.where(F.col("variable").isin(*self.study.tested_categories))
+        tested = self._categories().where(F.col("variable").isin(*self.study.tested_categories))
         tests = contingency.chi_square_tests(tested).select(
             "variable",
             F.lit(contingency.CHI_SQUARE_TEST).alias("test_type"),
@@ -147,25 +146,31 @@ class Dashboard:
         table = self._risk_by(*keys).select(*keys, F.col("total_count").alias("count"), "disease_rate_pct")
         return _in_order(table, *keys)
 
-    @cached_property
+    def _summary(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if not self.shared:
+            return build()
+        with self._locks[name]:
+            if name not in self._summaries:
+                self._summaries[name] = checkpoint(build())
+            return self._summaries[name]
+
     def _moments(self) -> DataFrame:
-        return cohort_moments(self.scored, self.study.measured, self.study.outcome)
+        return self._summary("moments", lambda: cohort_moments(self.scored, self.study.measured, self.study.outcome))
 
-    @cached_property
     def _categories(self) -> DataFrame:
-        return contingency.category_counts(self.scored, self.study.categories, self.study.outcome)
+        count = partial(contingency.category_counts, self.scored, self.study.categories, self.study.outcome)
+        return self._summary("categories", count)
 
-    @cached_property
     def _correlations(self) -> DataFrame:
-        return correlation.upper_triangle(self.scored, [*self.study.measured, self.study.outcome], nulls="zero")
+        variables = [*self.study.measured, self.study.outcome]
+        return self._summary("correlations", lambda: correlation.upper_triangle(self.scored, variables, nulls="zero"))
 
     def _strata(self, *keys: str) -> DataFrame:
-        if self._finest_strata is not None:
-            return strata.coarsen(self._finest_strata, keys)
-        return strata.totals(self.scored, keys, self.study.outcome, [*self.study.measured, "risk_score"])
-
-    def _summaries(self) -> list[DataFrame]:
-        return [self._moments, self._categories, self._correlations, self._finest_strata]
+        outcome, measures = self.study.outcome, [*self.study.measured, "risk_score"]
+        if not self.shared:
+            return strata.totals(self.scored, keys, outcome, measures)
+        finest = ["age_group", self.study.sex, "risk_level", "severity", outcome]
+        return strata.coarsen(self._summary("strata", lambda: strata.totals(self.scored, finest, outcome, measures)), keys)
 
     def _significant(self) -> Column:
         return significance(F.col("p_value"), self.study.alpha).alias("significant")

@@ -11,7 +11,7 @@ from cohortstats.operators.ranks import with_percentiles
 from cohortstats.plans.inputs import keyed_patients, observed_exams, observed_patients
 from cohortstats.sources.csv import write_csv
 from cohortstats.sources.tables import read_table
-from cohortstats.sources.workspace import checkpoint, new_folder, store
+from cohortstats.sources.workspace import new_folder, stage, store
 
 
 def measurement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +67,6 @@ def stratified_sample(spark: SparkSession, data_dir: str, output: str | None = N
     raw = keyed_patients(spark, data_dir)
     strata = [HEART.site, "risk_level"]
     sample = sampling.stratified_sample(HEART.score(raw, HEART.fit(raw)), strata, one_in=20, row_key="row_key")
-    drawn = checkpoint(sample.drop("row_key"))
+    drawn = stage(sample.drop("row_key"))
     write_csv(drawn, output or new_folder(spark, "sample"))
     return drawn.select(HEART.key, *strata, "risk_score", HEART.outcome, "weight")

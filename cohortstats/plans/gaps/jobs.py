@@ -1,7 +1,6 @@
 """Jobs on missing values. They start from observed values, in which zeros and unreadable text are gaps."""
 
 import logging
-from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +17,8 @@ from cohortstats.operators.mean_tests import T_TEST, t_tests
 from cohortstats.operators.moments import cohort_moments, describe
 from cohortstats.operators.reshape import rounded, small_table
 from cohortstats.plans.inputs import keyed_patients, observed_exams, observed_patients
-from cohortstats.session import run_together
 from cohortstats.sources import files
-from cohortstats.sources.workspace import checkpoint, new_folder
+from cohortstats.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +81,7 @@ def em_measurement_moments(spark: SparkSession, data_dir: str, output: str | Non
     return small_table(spark, rows, schema)
 
 
-def multiple_imputation_tests(spark: SparkSession, data_dir: str, completions: int = 10) -> DataFrame:
+def multiple_imputation_tests(spark: SparkSession, data_dir: str, completions: int = 5) -> DataFrame:
     """Pool the t-tests and chi-square tests over several completions of all gaps, the diagnosis included.
 
     ``missing_information`` is the share of a test's uncertainty that is due to the gaps.
@@ -99,11 +97,8 @@ def multiple_imputation_tests(spark: SparkSession, data_dir: str, completions: i
         *[F.when(~text.isin(placeholders), text).alias(name) for name, text in texts.items()],
     )
     completed = Imputer.fit(records, outcome, measured, categories, "row_key", completions).complete(records)
-    summaries = (
-        cohort_moments(completed, measured, outcome, ["completion"]),
-        category_counts(completed, categories, outcome, ["completion"]),
-    )
-    moments, counts = run_together(spark, [partial(checkpoint, summary) for summary in summaries])
+    moments = cohort_moments(completed, measured, outcome, ["completion"])
+    counts = category_counts(completed, categories, outcome, ["completion"])
     means = pool_t_tests(t_tests(moments)).withColumn("test_type", F.lit(T_TEST))
     tables = pool_chi_square_tests(chi_square_tests(counts, ["completion"])).withColumn("test_type", F.lit(CHI_SQUARE_TEST))
     return means.unionByName(tables, allowMissingColumns=True).select(

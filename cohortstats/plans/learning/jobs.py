@@ -22,7 +22,9 @@ from cohortstats.plans.inputs import observed_patients, raw_patients
 from cohortstats.sources.csv import write_csv
 from cohortstats.sources.files import child, read_json, write_json
 from cohortstats.sources.tables import read_table
-from cohortstats.sources.workspace import new_folder, store
+from cohortstats.sources.workspace import new_folder, stage, store
+
+CLINICAL_FIELDS = HEART.fields_without(HEART.site, HEART.risk.grade)
 
 
 def _with_split(records: DataFrame) -> DataFrame:
@@ -30,19 +32,28 @@ def _with_split(records: DataFrame) -> DataFrame:
 
 
 def _clinical_encoding(training: DataFrame, *unknown: str) -> Encoding:
-    """Features from all fields but the site, the diagnosis and ``unknown``, with steps at the clinical cut-offs."""
-    fields = HEART.fields_without(HEART.site, HEART.risk.grade, *unknown)
+    """Features from the clinical fields other than ``unknown``, with steps at the study's cut-offs."""
+    fields = [name for name in CLINICAL_FIELDS if name not in unknown]
     cutoffs = {factor.field: [factor.at_least] for factor in HEART.risk.factors if factor.at_least is not None}
     cutoffs[HEART.risk.age] += HEART.risk.age_bands.edges
     numbers = [name for name in fields if name in HEART.measured]
     return Encoding.fit(training, numbers, [name for name in fields if name not in numbers], cutoffs)
 
 
+def _training_set(records: DataFrame, target: Column) -> DataFrame:
+    """The clinical fields and ``target`` of the rows to learn from, parsed once for the several passes of a fit."""
+    return stage(records.where("NOT held_out").select(*CLINICAL_FIELDS, target.alias("target")).dropna(subset="target"))
+
+
+def _known_outcome() -> Column:
+    return F.when(F.col(HEART.risk.grade).isNotNull(), F.col(HEART.outcome))
+
+
 def _classify(raw: DataFrame, target: Column, probabilities: list[str], output: str) -> DataFrame:
     """Learn ``target``, save the model with its fill values, and score every record from what was saved."""
     spark, path = raw.sparkSession, child(output, "model.json")
     fill_values = HEART.fit(raw)
-    training = _with_split(HEART.score(raw, fill_values)).withColumn("target", target).where("NOT held_out")
+    training = _training_set(_with_split(HEART.score(raw, fill_values)), target)
     model = predictors.fit_classifier(training, _clinical_encoding(training), "target", len(probabilities))
     write_json(spark, path, {"fill_values": fill_values, **model.to_json()})
 
@@ -57,8 +68,7 @@ def disease_classifier(spark: SparkSession, data_dir: str, output: str | None =
     Writes the model, the predictions, and their held-out ``quality`` beside that of the risk score.
     """
     output, grade, outcome = output or new_folder(spark, "disease-model"), HEART.risk.grade, HEART.outcome
-    target = F.when(F.col(grade).isNotNull(), F.col(outcome))
-    scored = _classify(raw_patients(spark, data_dir), target, ["p_healthy", "probability"], output)
+    scored = _classify(raw_patients(spark, data_dir), _known_outcome(), ["p_healthy", "probability"], output)
     columns = [HEART.key, grade, "risk_score", "held_out", "probability"]
     predictions = store(scored.select(*columns, outcome), child(output, "predictions"))
 
@@ -96,10 +106,11 @@ def region_cross_validation(spark: SparkSession, data_dir: str, output: str | No
     output, outcome = output or new_folder(spark, "cross-validation"), HEART.outcome
     raw = raw_patients(spark, data_dir)
     graded = HEART.score(raw, HEART.fit(raw)).dropna(subset=HEART.risk.grade)
-    records = with_region(graded, read_table(spark, data_dir, "sites"), HEART.site)
-    scored = predictors.predict_across_folds(records, _clinical_encoding(graded), outcome, "health_region")
-    columns = [HEART.key, "health_region", outcome, "risk_score", "probability"]
-    predictions = store(scored.select(*columns), child(output, "predictions"))
+    columns = [HEART.key, "health_region", outcome, "risk_score"]
+    placed = with_region(graded, read_table(spark, data_dir, "sites"), HEART.site)
+    records = stage(placed.select(*columns, *CLINICAL_FIELDS))
+    scored = predictors.predict_across_folds(records, _clinical_encoding(records), outcome, "health_region")
+    predictions = store(scored.select(*columns, "probability"), child(output, "predictions"))
 
     quality = predictors.areas_under_curve(predictions, ["probability", "risk_score"], outcome, ["health_region"])
     write_csv(quality, child(output, "quality"), single_file=True)
@@ -113,8 +124,8 @@ def learned_imputation(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output or new_folder(spark, "heart-rate-model")
     records = _with_split(observed_patients(spark, data_dir))
-    training = records.where("NOT held_out")
-    model = predictors.fit_regressor(training, _clinical_encoding(training, "thalch"), "thalch")
+    training = _training_set(records, F.col("thalch"))
+    model = predictors.fit_regressor(training, _clinical_encoding(training, "thalch"), "target")
     if model is None:
         scored = records.withColumn("thalch_predicted", F.lit(None).cast("double"))
     else:
@@ -134,8 +145,8 @@ def learned_imputation(spark: SparkSession, data_dir: str, output: str | None =
 
 def _explained(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     records = _with_split(observed_patients(spark, data_dir))
-    training = records.where("NOT held_out").dropna(subset=HEART.risk.grade)
-    forest = Forest.train(training, _clinical_encoding(training), HEART.outcome, child(output, "model"))
+    training = _training_set(records, _known_outcome())
+    forest = Forest.train(training, _clinical_encoding(training), "target", child(output, "model"))
     return forest.explain(records, [HEART.key, HEART.risk.grade, "held_out"])
 
 
@@ -150,6 +161,11 @@ def disease_attribution(spark: SparkSession, data_dir: str, output: str | None =
     return effects
 
 
+def disease_field_importance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rank the clinical fields by how far they move the random forest's probability of disease, on average."""
+    return field_importance(_explained(spark, data_dir, output or new_folder(spark, "attribution")))
+
+
 def principal_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reduce the measurements to uncorrelated components, and store each record's first two scores for plotting."""
     raw = raw_patients(spark, data_dir)
@@ -185,7 +201,7 @@ def similar_patients(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     """For each patient without a diagnosis, find exactly the most similar diagnosed patients at any site."""
     raw, grade = raw_patients(spark, data_dir), F.col(HEART.risk.grade)
     cleaned = HEART.clean(most_complete(raw, HEART.key), HEART.fit(raw))
-    people = store(cleaned.select(HEART.key, grade, *HEART.measured), new_folder(spark, "patients"))
+    people = stage(cleaned.select(HEART.key, grade, *HEART.measured))
     complete = people.dropna(subset=HEART.measured)
     axes = Scaling.fit(complete, HEART.measured).scaled()
     points = complete.withColumns(axes)

@@ -66,7 +66,7 @@ def validate_patients(spark: SparkSession, data_dir: str, output: str | None = N
     stored = write_routed(
         checked,
         output or new_folder(spark, "validation"),
-        F.when(F.size("violations") == 0, "valid").otherwise("quarantine"),
+        F.when(F.col("violations").isNull(), "valid").otherwise("quarantine"),
         {"valid": raw.columns, "quarantine": checked.columns},
     )
     offences = stored["quarantine"].select(F.trim(HEART.site).alias(HEART.site), F.inline("violations"))

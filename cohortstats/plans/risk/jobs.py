@@ -19,7 +19,7 @@ from cohortstats.operators.strata import rates
 from cohortstats.plans.inputs import raw_patients, scored_deliveries, scored_patients
 from cohortstats.sources import files
 from cohortstats.sources.tables import read_table
-from cohortstats.sources.workspace import new_folder, store
+from cohortstats.sources.workspace import new_folder, stage, store
 
 log = logging.getLogger(__name__)
 
@@ -116,11 +116,9 @@ def propensity_matched_effect(spark: SparkSession, data_dir: str, output: str |
     and after matching. The pairs are stored at ``output``.
     """
     exposure, numbers = "fbs", ["age", "trestbps", "chol"]
-    known = HEART.observe(most_complete(raw_patients(spark, data_dir), HEART.key)).dropna(subset=[exposure, HEART.risk.grade])
-    people = store(
-        known.select(HEART.key, F.col(exposure).cast("int"), HEART.outcome, *numbers, HEART.sex),
-        new_folder(spark, "propensity-cohort"),
-    )
+    patients = HEART.observe(most_complete(raw_patients(spark, data_dir), HEART.key))
+    known = patients.dropna(subset=[exposure, HEART.risk.grade])
+    people = stage(known.select(HEART.key, F.col(exposure).cast("int"), HEART.outcome, *numbers, HEART.sex))
     encoding = Encoding.fit(people, numbers, [HEART.sex])
     matched = propensity.match_on_propensity(people, encoding, exposure, HEART.key)
     pairs = store(matched, output or new_folder(spark, "propensity-pairs"))

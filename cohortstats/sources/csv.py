@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortstats.functions.columns import column, labelled
-from cohortstats.functions.parsing import DECIMAL_TEXT
+from cohortstats.functions.parsing import DECIMAL_TEXT, is_short_digits, parse_flag
 from cohortstats.sources.workspace import checkpoint
 
 QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -68,9 +68,11 @@ def _fitting_types(text: Column) -> Column:
         .otherwise(as_double)
     )
     return (
-        F.when(text.rlike(r"\A[+-]?+\d++\z"), whole_bits)
+        # No number starts with a letter, so most values are settled without a pattern.
+        F.when(text >= "A", F.when(parse_flag(text).isNotNull(), as_boolean).otherwise(0))
+        .when(is_short_digits(text), as_int | as_bigint | as_double)
+        .when(text.rlike(r"\A[+-]?+\d++\z"), whole_bits)
         .when(text.rlike(DECIMAL_TEXT), as_double)
-        .when(text.rlike(r"\A(?i:true|false)\z"), as_boolean)
         .when(text.isNotNull(), 0)
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortstats.functions.columns import column
+from cohortstats.operators.lookup import Lookup
 from cohortstats.sources.csv import read_written_csv, write_csv
 from cohortstats.sources.files import child
 
@@ -20,9 +21,9 @@ def _folder_name(site: Column) -> Column:
 
 def write_site_extracts(frame: DataFrame, site: str, path: str) -> None:
     """Replace ``path`` with one folder of headed CSV files per site. Null and empty names share one."""
+    folders = Lookup.computed(frame.select(site).distinct().withColumn(_FOLDER, _folder_name(column(site))))
     # Rebalancing gathers a small site into one file and splits a large one over several tasks.
-    by_site = frame.withColumn(_FOLDER, _folder_name(column(site))).hint("rebalance", _FOLDER)
-    write_csv(by_site, path, folder_by=_FOLDER)
+    write_csv(folders.join(frame, [site]).hint("rebalance", _FOLDER), path, folder_by=_FOLDER)
 
 
 def read_site_extract(spark: SparkSession, path: str, site: str | None, schema: StructType | None = None) -> DataFrame:

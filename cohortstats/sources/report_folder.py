@@ -63,7 +63,7 @@ def write_report(
     def record(finished: Mapping[str, int]) -> None:
         with lock:
             manifest.finished.update(finished)
-            manifest.complete = manifest.finished.keys() >= tables.keys()
+            manifest.complete = all(name in manifest.finished for name in tables)
             files.write_json(spark, files.child(path, MANIFEST), asdict(manifest))
 
     def write(name: str) -> None:

@@ -32,7 +32,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and keep it in the shared folder, for results that are read repeatedly."""
+    """Compute a frame once and keep it in the shared folder, for summaries that are read repeatedly."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
@@ -41,3 +41,8 @@ def store(frame: DataFrame, path: str) -> DataFrame:
     """Write a frame as a Parquet table, replacing an earlier one, and return the stored table."""
     frame.write.parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def stage(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for many rows: as Parquet they are compressed, and readers take only their columns."""
+    return store(frame, new_folder(frame.sparkSession, "stage"))

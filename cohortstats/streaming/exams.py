@@ -15,7 +15,7 @@ from cohortstats.functions.dates import MICROS_PER_HOUR, micros_between, utc_dat
 from cohortstats.heart import EXAMS
 from cohortstats.operators.cleaning import FillValues
 from cohortstats.operators.mean_tests import t_tests
-from cohortstats.operators.moments import cohort_moments
+from cohortstats.operators.moments import moments_in_order, side_by_side
 from cohortstats.operators.reshape import rounded
 from cohortstats.operators.sites import with_region
 from cohortstats.operators.strata import coarsen, rates
@@ -78,12 +78,13 @@ def running_t_tests(feed: DataFrame, study: Study, results: BatchTable, every: s
     """Publish the healthy-versus-diseased t-tests after each batch. Only their moments are kept as state."""
     exams = _each_once(study.observe(feed), [*study.measured, study.outcome])
 
-    def test(cohorts: DataFrame, batch: int) -> DataFrame:
-        return rounded(t_tests(cohorts), {4: ["t_statistic"], 6: ["p_value"]}).select(
+    def test(state: DataFrame, batch: int) -> DataFrame:
+        tests = t_tests(side_by_side(state, study.measured, study.outcome))
+        return rounded(tests, {4: ["t_statistic"], 6: ["p_value"]}).select(
             "variable", "n_no_disease", "n_disease", "mean_no_disease", "mean_disease", "t_statistic", "p_value"
         )
 
-    return publish(cohort_moments(exams, study.measured, study.outcome), results, "complete", every, test)
+    return publish(moments_in_order(exams, study.measured, [study.outcome]), results, "complete", every, test)
 
 
 def patient_state(

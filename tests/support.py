@@ -42,6 +42,12 @@ def stated(name: str, data_dir: str) -> pd.DataFrame:
     return run_sql(statement(name), data_dir).to_pandas()
 
 
+def read_csv_folder(folder: Path) -> pd.DataFrame:
+    """The CSV files of a folder, read without Spark. Only empty fields are missing."""
+    parts = [pd.read_csv(path, keep_default_na=False, na_values=[""]) for path in sorted(folder.glob("*.csv"))]
+    return pd.concat(parts, ignore_index=True)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """The rows, ordered by their exact values first, so that rounding noise cannot reorder them."""
     places = sorted(range(table.num_columns), key=lambda place: pa.types.is_floating(table.schema[place].type))
