@@ -32,6 +32,11 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide((F.col(part) if isinstance(part, str) else part) * 100.0, whole)
 
 
+def round_half_up(value: Column, places: int) -> Column:
+    """Round a computed figure. Summation noise is removed first, so that it cannot tip an exact tie."""
+    return F.round(F.round(value, 10), places)
+
+
 def labelled(label: str, entries: Mapping[str, Iterable[Column]]) -> Column:
     """An array with one struct per entry: its key under ``label``, then its columns.
 

@@ -132,7 +132,10 @@ class Forest:
                 yield pa.record_batch([*batch.columns[:-1], *(totals / len(trees))], names=[*keep, *names])
 
         schema = frame.select(*keep, *[F.lit(0.0).alias(name) for name in names]).schema
-        sizes = [F.struct(F.abs(name).alias("size"), F.lit(field).alias("field")) for name, field in zip(names, self.encoding.fields)]
+        sizes = [
+            F.struct(F.abs(name).alias("size"), F.lit(field).alias("field"))
+            for name, field in zip(names, self.encoding.fields)
+        ]
         return (
             frame.select(*keep, self.encoding.array().alias("_features"))
             .mapInArrow(attribute, schema)

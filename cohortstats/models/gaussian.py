@@ -71,7 +71,8 @@ def pattern_statistics(frame: DataFrame, columns: Sequence[str], fold: Column |
     def array_of(template: str, name: str) -> Column:
         return F.expr(f"array({', '.join(template.format(value) for value in values)}) AS {name}")
 
-    summary = frame.groupBy(pattern_code(columns).alias("code"), (F.lit(0) if fold is None else fold).alias("fold")).agg(
+    keys = pattern_code(columns).alias("code"), F.lit(0 if fold is None else fold).alias("fold")
+    summary = frame.groupBy(*keys).agg(
         F.count("*").alias("rows"),
         array_of("IF(min({0}) = max({0}), min({0}), avg({0}))", "mean"),
         array_of("min({0}) < max({0})", "varies"),
@@ -116,7 +117,7 @@ def fit_gaussian(patterns: Sequence[Pattern], width: int, tolerance: float = 1e-
         slopes, remaining = map(np.array, zip(*map(fit.given, present)))
         expected = fit.mean + np.einsum("pij,pj->pi", slopes, (means - fit.mean) * present)
         mean, covariance = pool(rows, expected, slopes @ covariances @ slopes.transpose(0, 2, 1) + remaining)
-        change = max(np.abs((mean - fit.mean) / unit).max(), np.abs((covariance - fit.covariance) / np.outer(unit, unit)).max())
+        change = np.abs(np.vstack([mean - fit.mean, (covariance - fit.covariance) / unit[:, None]]) / unit).max()
         fit = Gaussian(mean, covariance, bool(change < tolerance and present.any(axis=0).all()), step)
         if change < tolerance:
             break

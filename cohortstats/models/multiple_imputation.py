@@ -113,7 +113,8 @@ class Imputer:
             frame.sparkSession, [lambda: pattern_statistics(known, [outcome, *measurements], fold), counts.collect]
         )
         weights = np.random.default_rng(seed).dirichlet(np.ones(FOLDS), completions) * FOLDS
-        rules = [_measurement_rules(fit_gaussian(_reweighted(patterns, w), len(measurements) + 1, 1e-8)) for w in weights]
+        joints = [fit_gaussian(_reweighted(patterns, each), len(measurements) + 1, tolerance=1e-8) for each in weights]
+        rules = [_measurement_rules(joint) for joint in joints]
 
         levels, shares = {}, {}
         for name in categories:

@@ -145,5 +145,7 @@ def areas_under_curve(frame: DataFrame, scores: Sequence[str], outcome: str, by:
 def squared_errors(frame: DataFrame, predictions: Mapping[str, Column], truth: str) -> DataFrame:
     """Per ``predictor``, its ``mean_squared_error`` over the ``n`` rows that have the truth."""
     errors = {name: F.pow(prediction - column(truth), 2) for name, prediction in predictions.items()}
-    entries = {name: [F.count(error).alias("n"), F.avg(error).alias("mean_squared_error")] for name, error in errors.items()}
+    entries = {
+        name: [F.count(error).alias("n"), F.avg(error).alias("mean_squared_error")] for name, error in errors.items()
+    }
     return frame.agg(labelled("predictor", entries).alias("errors")).select(F.inline("errors"))

@@ -32,7 +32,8 @@ def paule_mandel(effects: DataFrame, tolerance: float = 1e-12, max_steps: int =
 def shrink_rates(group_totals: DataFrame) -> DataFrame:
     """Add ``tau2`` and each group's ``shrunk_rate`` to its ``total_count`` and ``disease_count``."""
     cases, others = F.col("disease_count") + 0.5, F.col("total_count") - F.col("disease_count") + 0.5
-    effects = checkpoint(group_totals.withColumns({"effect": F.log(cases / others), "variance": 1 / cases + 1 / others}))
+    estimates = {"effect": F.log(cases / others), "variance": 1 / cases + 1 / others}
+    effects = checkpoint(group_totals.withColumns(estimates))
     between, mean = paule_mandel(effects)
     log_odds = mean + between / (F.col("variance") + between) * (F.col("effect") - mean)
     return effects.select(

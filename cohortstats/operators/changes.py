@@ -33,6 +33,7 @@ def version_history(changes: DataFrame, key: str, columns: Sequence[str]) -> Dat
         [F.desc(name) for name in CHANGE_ORDER],
         before={"_next": smallest(F.struct(*CHANGE_ORDER, "is_delete")), "_later_versions": versions},
         overall={"_versions": versions},
+        sized_by=changes,
     )
     return ordered.where(~F.col("is_delete")).select(
         "change_id",

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortstats.functions.columns import column, labelled
+from cohortstats.functions.columns import column, labelled, round_half_up
 from cohortstats.functions.parsing import parse_flag, to_number
 
 FillValues = Mapping[str, float | Column | None]
@@ -76,18 +76,13 @@ def observe(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     )
 
 
-def fill_value(mean: Column, places: int) -> Column:
-    """A mean rounded half up. Summation noise is removed first, so that it cannot tip an exact tie."""
-    return F.round(F.round(mean, 10), places)
-
-
 def fit_means(observed: DataFrame, rules: CleaningRules, by: Sequence[str] = ()) -> DataFrame:
     """Per group and mean-filled ``variable``: ``observed_count``, ``missing_count`` and ``fill_value``."""
     entries = {
         name: [
             F.count(column(name)).alias("observed_count"),
             F.count_if(column(name).isNull()).alias("missing_count"),
-            fill_value(F.avg(column(name)), rules.mean_places).alias("fill_value"),
+            round_half_up(F.avg(column(name)), rules.mean_places).alias("fill_value"),
         ]
         for name in rules.mean_filled
     }
@@ -116,7 +111,7 @@ def fill_gaps(observed: DataFrame, rules: CleaningRules, fill_values: FillValues
     means = fill_values
     if means is None:
         means = {
-            name: observed.select(fill_value(F.avg(column(name)), rules.mean_places)).scalar()
+            name: observed.select(round_half_up(F.avg(column(name)), rules.mean_places)).scalar()
             for name in rules.mean_filled
         }
     return fill_numbers(fill_labels(observed, rules.labels), {**means, **rules.sentinels})

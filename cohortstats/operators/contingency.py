@@ -135,7 +135,7 @@ def _judge(tables: DataFrame) -> DataFrame:
     cramers_v = F.expr("coalesce(sqrt(try_divide(chi2_statistic, double(n) * (least(height, width) - 1))), 0D)")
     return (
         tables.withColumn("degrees_of_freedom", F.expr("bigint(height - 1) * (width - 1)"))
-        .withColumn("chi2_statistic", F.when(dof == 0, 0.0).when(dof == 1, F.col("corrected")).otherwise(F.col("plain")))
+        .selectExpr("*", "CASE degrees_of_freedom WHEN 0 THEN 0D WHEN 1 THEN corrected ELSE plain END chi2_statistic")
         .withColumns(
             {
                 "p_value": chi_square_tail(statistic, dof),

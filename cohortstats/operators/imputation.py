@@ -1,8 +1,8 @@
 """Alternatives to one mean for everybody, and a check of how much the choice matters."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortstats.functions.columns import add_all, column, literal
@@ -11,12 +11,13 @@ from cohortstats.operators.cleaning import CleaningRules, fill_gaps, fill_number
 from cohortstats.operators.lookup import Lookup
 from cohortstats.operators.moments import cohort_moments
 from cohortstats.operators.quantiles import cumulate, medians, value_counts
+from cohortstats.operators.records import drop_redeliveries
 from cohortstats.operators.running import largest, running
 from cohortstats.operators.visits import Timeline
 from cohortstats.session import run_together
 
 
-def _fill_and_count(frame: DataFrame, replacements: dict, count_name: str) -> DataFrame:
+def _fill_and_count(frame: DataFrame, replacements: Mapping[str, Column], count_name: str) -> DataFrame:
     filled = add_all((column(name).isNull() & value.isNotNull()).cast("int") for name, value in replacements.items())
     return fill_numbers(frame.withColumn(count_name, filled), replacements)
 
@@ -50,14 +51,15 @@ def carry_forward(visits: DataFrame, columns: Sequence[str], timeline: Timeline,
     """Fill nulls with the person's last earlier reading, if it is at most ``max_days`` old.
 
     Only readings that were really taken are carried. Visits without a person or a time neither give
-    nor take. Adds ``carried_count``.
+    nor take. Returns each visit once, however often it was delivered, with its ``carried_count``.
     """
     last = {name: f"_last_{place}" for place, name in enumerate(columns)}
     readings = {
         last[name]: largest(F.when(column(name).isNotNull(), timeline.stamped(column(name)))) for name in columns
     }
     alone = visits.withColumn("_alone", F.when(~timeline.placed(), column(timeline.visit)))
-    history = running(alone, [timeline.person, "_alone"], timeline.order, before=readings)
+    once = drop_redeliveries(alone, timeline.visit, alone.columns)
+    history = running(once, [timeline.person, "_alone"], timeline.order, before=readings, sized_by=alone)
     replacements = {}
     for name in columns:
         reading = F.col(last[name])

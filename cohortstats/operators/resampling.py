@@ -115,7 +115,9 @@ def deal(generator: np.random.Generator, sizes: np.ndarray, wanted: int) -> np.n
             sizes = half
         else:
             chosen, sizes, wanted = chosen + half, sizes - half, wanted - half.sum()
-    return chosen + generator.multivariate_hypergeometric(sizes, wanted)
+    # Where nearly every value is unique, picking rows is much faster than drawing a count per value.
+    method = "count" if sizes.sum() < 20 * len(sizes) else "marginals"
+    return chosen + generator.multivariate_hypergeometric(sizes, wanted, method=method)
 
 
 def permutation_tests(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortstats.functions.columns import column, literal, quoted
+from cohortstats.functions.columns import column, literal, quoted, round_half_up
 
 
 def melt(frame: DataFrame, columns: Sequence[str], keep: Sequence[str], data_type: str) -> DataFrame:
@@ -31,7 +31,7 @@ def for_every_variable(results: DataFrame, columns: Sequence[str], counts: Seque
 def rounded(frame: DataFrame, places: Mapping[int, Sequence[str]]) -> DataFrame:
     """Round half up, for presentation. ``places`` lists the columns for each number of places."""
     return frame.withColumns(
-        {name: F.round(column(name), digits) for digits, names in places.items() for name in names}
+        {name: round_half_up(column(name), digits) for digits, names in places.items() for name in names}
     )
 
 

@@ -55,15 +55,17 @@ def running(
     order: Sequence[Column | str],
     before: Mapping[str, Fold],
     overall: Mapping[str, Fold] | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add a column for each fold: ``before`` over the group's earlier rows, ``overall`` over all of them.
 
     Rows with equal ``keys`` form a group, null equal to null. ``order`` should be unique within a
-    group. The frame is read twice, once for its keys alone, so checkpoint it if it is costly.
+    group. Measuring the groups reads the keys once more; if the frame is costly, checkpoint it, or
+    pass as ``sized_by`` a cheaper one whose groups are at least as large.
     """
     overall = overall or {}
-    biggest = frame.groupBy(*keys).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0]
-    if (biggest or 0) <= rows_per_task(frame.sparkSession):
+    sizes = (frame if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    if (sizes.agg(F.max("_rows")).first()[0] or 0) <= rows_per_task(frame.sparkSession):
         return _scan(frame, keys, order, before, overall)
     return _scan_in_ranges(frame, keys, order, before, overall)
 

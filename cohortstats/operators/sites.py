@@ -19,6 +19,13 @@ def with_region(records: DataFrame, register: DataFrame, site: str) -> DataFrame
     return regions.join(records, [site]).fillna(UNREGISTERED, ["health_region"])
 
 
+def unregistered(site_counts: DataFrame, register: DataFrame, site: str) -> DataFrame:
+    """The sites that the register lacks, each with the ``registered_name`` that differs only in case, if any."""
+    spellings = register.groupBy(F.lower(site).alias("_folded")).agg(F.min(site).alias("registered_name"))
+    unknown = site_counts.join(register, site, "left_anti").withColumn("_folded", F.lower(site))
+    return unknown.join(spellings, "_folded", "left").drop("_folded")
+
+
 def roll_up(site_counts: DataFrame, register: DataFrame, site: str) -> DataFrame:
     """Sum counts per site up to networks, regions and the whole. Registered sites without records count 0."""
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in site_counts.columns if name != site]

@@ -37,7 +37,8 @@ def distinct_sketches(frame: DataFrame, key: str, by: Sequence[str], precision:
 
     The standard error is 1.04 / sqrt(2 ** precision), which is 0.8% by default.
     """
-    return frame.groupBy(*by).agg(F.count("*").alias("delivery_count"), F.hll_sketch_agg(key, precision).alias("sketch"))
+    sketch = F.hll_sketch_agg(key, precision).alias("sketch")
+    return frame.groupBy(*by).agg(F.count("*").alias("delivery_count"), sketch)
 
 
 def estimate_distinct(sketches: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:

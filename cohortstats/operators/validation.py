@@ -35,7 +35,9 @@ def with_violations(raw: DataFrame, dictionary: DataFrame, fields: Sequence[str]
     schema = raw.schema
     rules = {rule.field_name: rule for rule in dictionary.where(F.col("field_name").isin(*fields)).collect()}
     checked = [name for name in fields if name in rules]
-    verdicts = {f"_verdict_{name}": _first_violation(column(name), schema[name].dataType, rules[name]) for name in checked}
+    verdicts = {
+        f"_verdict_{name}": _first_violation(column(name), schema[name].dataType, rules[name]) for name in checked
+    }
     entries = [F.struct(F.lit(name), column(verdict).alias("violation")) for name, verdict in zip(checked, verdicts)]
     listed = F.array(*entries).cast("array<struct<field_name: string, violation: string>>")
     offends = F.coalesce(*map(column, verdicts), F.lit(None)).isNotNull()

@@ -1,5 +1,6 @@
-"""Following people from one visit to the next."""
+"""Following people from one visit to the next. A visit that was delivered several times counts once."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortstats.functions.columns import column
 from cohortstats.functions.dates import MICROS_PER_DAY, micros_between
+from cohortstats.functions.tails import chi_square_tail
+from cohortstats.operators.records import drop_redeliveries
 from cohortstats.operators.running import largest, running
 
 
@@ -35,11 +38,13 @@ class Timeline:
 def transitions(visits: DataFrame, level: str, timeline: Timeline) -> DataFrame:
     """Per pair of levels at consecutive visits: transitions, distinct people and mean days between."""
     previous = F.col("_previous")
+    placed = visits.where(timeline.placed())
     steps = running(
-        visits.where(timeline.placed()).select(timeline.person, *timeline.order, level),
+        drop_redeliveries(placed, timeline.visit, [timeline.person, timeline.time, level]),
         [timeline.person],
         timeline.order,
         before={"_previous": largest(timeline.stamped(column(level)))},
+        sized_by=placed,
     )
     return (
         steps.where(previous.isNotNull())
@@ -91,3 +96,43 @@ def kaplan_meier(people: DataFrame, group: str) -> DataFrame:
         .withColumn("survival", F.product(1 - F.col("event_count") / F.col("at_risk")).over(by_day))
         .select(group, "day", "at_risk", "event_count", "censored_count", "survival")
     )
+
+
+def log_rank_tests(people: DataFrame, group: str, baseline: str, others: Sequence[str]) -> DataFrame:
+    """Test each of the ``others`` groups in ``days_to_event`` against the ``baseline`` group.
+
+    Returns a group's events, those expected if its curve were the baseline's, the log-rank statistic
+    with its ``p_value``, and Peto's estimate of the ``hazard_ratio``.
+    """
+    is_own, ending = column(group) != baseline, F.col("count")
+    comparisons = F.when(is_own, F.array(column(group))).otherwise(F.lit(list(others)))
+    days = (
+        people.where(column(group).isin(baseline, *others))
+        .groupBy(group, "day")
+        .agg(F.count("*").alias("count"), F.count_if("event").alias("events"))
+        .withColumn("_comparison", F.explode(comparisons))
+        .groupBy("_comparison", "day")
+        .agg(
+            F.sum(ending).alias("ending"),
+            F.sum(ending * is_own.cast("int")).alias("own_ending"),
+            F.sum("events").alias("events"),
+            F.sum(F.col("events") * is_own.cast("int")).alias("own_events"),
+        )
+    )
+    from_day_on = Window.partitionBy("_comparison").orderBy(F.desc("day"))
+    at_risk = F.sum("ending").over(from_day_on)
+    return (
+        days.withColumns({"n": at_risk, "share": F.sum("own_ending").over(from_day_on) / at_risk})
+        .groupBy(F.col("_comparison").alias(group))
+        .agg(
+            F.expr("sum(own_events) AS event_count"),
+            F.expr("sum(events * share) AS expected_count"),
+            F.expr("sum(events * share * (1 - share) * try_divide(n - events, n - 1)) AS variance"),
+        )
+        .selectExpr(
+            "* EXCEPT (variance)",
+            "exp(try_divide(event_count - expected_count, variance)) AS hazard_ratio",
+            "try_divide(pow(event_count - expected_count, 2), variance) AS chi2_statistic",
+        )
+        .withColumn("p_value", chi_square_tail(F.col("chi2_statistic"), F.lit(1)))
+    )

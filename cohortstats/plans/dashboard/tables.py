@@ -170,7 +170,8 @@ class Dashboard(Mapping[str, DataFrame]):
         if not self.shared:
             return strata.totals(self.scored, keys, outcome, measures)
         finest = ["age_group", self.study.sex, "risk_level", "severity", outcome]
-        return strata.coarsen(self._summary("strata", lambda: strata.totals(self.scored, finest, outcome, measures)), keys)
+        cells = self._summary("strata", lambda: strata.totals(self.scored, finest, outcome, measures))
+        return strata.coarsen(cells, keys)
 
     def _significant(self) -> Column:
         return significance(F.col("p_value"), self.study.alpha).alias("significant")

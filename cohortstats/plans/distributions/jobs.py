@@ -8,7 +8,8 @@ from cohortstats.heart import BIN_WIDTHS, EXAMS, HEART
 from cohortstats.operators import quantiles, sampling, sketches
 from cohortstats.operators.drift import population_stability
 from cohortstats.operators.ranks import with_percentiles
-from cohortstats.plans.inputs import keyed_patients, observed_exams, observed_patients
+from cohortstats.operators.records import drop_redeliveries
+from cohortstats.plans.inputs import keyed_patients, observed_deliveries, observed_patients
 from cohortstats.sources.csv import write_csv
 from cohortstats.sources.tables import read_table
 from cohortstats.sources.workspace import new_folder, stage, store
@@ -36,7 +37,8 @@ def peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's exams have drifted from the study table on which the fill values were fitted."""
-    exams = observed_exams(spark, data_dir, [EXAMS.time, *HEART.measured]).dropna(subset=EXAMS.time)
+    dated = observed_deliveries(spark, data_dir).dropna(subset=EXAMS.time)
+    exams = drop_redeliveries(dated, EXAMS.visit, [EXAMS.time, *HEART.measured])
     monthly = exams.withColumn("month_start", utc_period_start(EXAMS.time, "month"))
     return population_stability(observed_patients(spark, data_dir), monthly, HEART.measured, "month_start")
 

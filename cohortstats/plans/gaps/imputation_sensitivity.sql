@@ -11,7 +11,9 @@ WITH readings AS (
     LEFT JOIN readings USING (variable, part)
     WHERE variable <> 'age'
 ), spreads AS (
-    SELECT variable, part, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std_dev FROM samples GROUP BY ALL
+    SELECT variable, part, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std_dev
+    FROM samples
+    GROUP BY ALL
 )
 SELECT variable, part AS method, n, mean, std_dev, round(t, 4) AS t_statistic, round(p, 6) AS p_value
 FROM spreads JOIN (${pooled_t_tests}) USING (variable, part)

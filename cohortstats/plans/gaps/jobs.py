@@ -16,7 +16,7 @@ from cohortstats.operators.contingency import CHI_SQUARE_TEST, category_counts,
 from cohortstats.operators.mean_tests import T_TEST, t_tests
 from cohortstats.operators.moments import cohort_moments, describe
 from cohortstats.operators.reshape import rounded, small_table
-from cohortstats.plans.inputs import keyed_patients, observed_exams, observed_patients
+from cohortstats.plans.inputs import keyed_patients, observed_deliveries, observed_patients
 from cohortstats.sources import files
 from cohortstats.sources.workspace import new_folder
 
@@ -25,7 +25,8 @@ log = logging.getLogger(__name__)
 
 def site_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each field is at each site, beside its completeness in the whole study."""
-    return missingness.missing_by_group(observed_patients(spark, data_dir), HEART.fields_without(HEART.site), HEART.site)
+    fields = HEART.fields_without(HEART.site)
+    return missingness.missing_by_group(observed_patients(spark, data_dir), fields, HEART.site)
 
 
 def missingness_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def impute_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an exam's missing measurements from the same patient's readings of the last 180 days."""
     readings = HEART.cleaning.mean_filled
-    exams = observed_exams(spark, data_dir, [EXAMS.person, EXAMS.time, *readings])
+    exams = observed_deliveries(spark, data_dir).select(EXAMS.visit, EXAMS.person, EXAMS.time, *readings)
     return imputation.carry_forward(exams, readings, EXAMS).drop(EXAMS.time)
 
 
@@ -100,7 +101,8 @@ def multiple_imputation_tests(spark: SparkSession, data_dir: str, completions: i
     moments = cohort_moments(completed, measured, outcome, ["completion"])
     counts = category_counts(completed, categories, outcome, ["completion"])
     means = pool_t_tests(t_tests(moments)).withColumn("test_type", F.lit(T_TEST))
-    tables = pool_chi_square_tests(chi_square_tests(counts, ["completion"])).withColumn("test_type", F.lit(CHI_SQUARE_TEST))
+    crossed = chi_square_tests(counts, ["completion"])
+    tables = pool_chi_square_tests(crossed).withColumn("test_type", F.lit(CHI_SQUARE_TEST))
     return means.unionByName(tables, allowMissingColumns=True).select(
         "variable",
         "test_type",

@@ -14,11 +14,13 @@ WITH readings AS (
         group_count - 1 AS d1,
         n - group_count AS d2,
         sum((group_mean - centre) ** 2) AS between_groups,
-        IF(d1 > 0 AND bool_or(value > group_min), between_groups / d1 / (sum((value - group_mean) ** 2) / d2), NULL) AS f,
+        sum((value - group_mean) ** 2) AS within_groups,
+        IF(d1 > 0 AND bool_or(value > group_min), between_groups / d1 / (within_groups / d2), NULL) AS f,
         IF(min(value) < max(value), between_groups / sum((value - centre) ** 2), NULL) AS eta
     FROM (${measurements})
     LEFT JOIN readings USING (variable)
     GROUP BY variable
 )
-SELECT variable, n, group_count, round(f, 4) AS f_statistic, round(${f_tail}, 6) AS p_value, round(eta, 4) AS eta_squared
+SELECT
+    variable, n, group_count, round(f, 4) AS f_statistic, round(${f_tail}, 6) AS p_value, round(eta, 4) AS eta_squared
 FROM squares

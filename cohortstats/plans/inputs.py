@@ -1,12 +1,9 @@
 """The heart study's tables at the stages that jobs start from."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortstats.heart import HEART
-from cohortstats.operators.records import drop_redeliveries
 from cohortstats.sources.tables import read_table
 
 
@@ -31,9 +28,9 @@ def scored_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return HEART.score(raw_patients(spark, data_dir))
 
 
-def observed_exams(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    """Each follow-up exam once, parsed and trimmed."""
-    return drop_redeliveries(HEART.observe(read_table(spark, data_dir, "exam_feed")), "exam_id", columns)
+def observed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exam feed, redeliveries included, parsed and trimmed."""
+    return HEART.observe(read_table(spark, data_dir, "exam_feed"))
 
 
 def scored_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,11 +90,13 @@ def severity_classifier(spark: SparkSession, data_dir: str, output: str | None =
     chances = [f"p_{name.lower()}" for name in HEART.risk.severities]
     label = F.when(F.col(HEART.risk.grade).isin(*VALID_GRADES), F.col("severity"))
     scored = _classify(raw_patients(spark, data_dir), F.array_position(severities, label) - 1, chances, output)
-    predictions = store(scored.select(HEART.key, label.alias("label"), "held_out", *chances), child(output, "predictions"))
+    columns = [HEART.key, label.alias("label"), "held_out", *chances]
+    predictions = store(scored.select(*columns), child(output, "predictions"))
 
     likeliest = F.get(severities, (F.array_position(F.array(*chances), F.greatest(*chances)) - 1).cast("int"))
     tested = predictions.where("held_out").dropna(subset="label")
-    write_csv(tested.groupBy("label", likeliest.alias("predicted")).count(), child(output, "confusion"), single_file=True)
+    confusion = tested.groupBy("label", likeliest.alias("predicted")).count()
+    write_csv(confusion, child(output, "confusion"), single_file=True)
     return predictions
 
 

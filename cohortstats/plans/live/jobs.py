@@ -94,5 +94,6 @@ def stream_apply_changes(spark: SparkSession, data_dir: str, output: str | None
     table = StudyTable(spark, child(output, "study_table"), HEART.key, HEART.columns)
     totals = SiteTotals(spark, child(output, "site_totals"), HEART, "chol")
     table.create(raw_patients(spark, data_dir))
-    replay(read_table(spark, data_dir, "patient_changes"), lambda changes: apply_changes(changes, table, totals, output))
+    archive = read_table(spark, data_dir, "patient_changes")
+    replay(archive, lambda changes: apply_changes(changes, table, totals, output))
     return totals.published.latest()

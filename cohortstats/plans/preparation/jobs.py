@@ -11,7 +11,7 @@ from cohortstats.operators.validation import check_lines, with_violations
 from cohortstats.plans.inputs import observed_patients, raw_patients, scored_patients
 from cohortstats.sources.csv import load_csv
 from cohortstats.sources.tables import read_table, write_routed
-from cohortstats.sources.uploads import record_lines, write_upload_files
+from cohortstats.sources.uploads import find_resent, record_lines, write_upload_files
 from cohortstats.sources.workspace import new_folder, store
 
 
@@ -46,6 +46,11 @@ def ingest_uploads_validated(spark: SparkSession, data_dir: str, output: str | N
     return verdicts.select("file_id", "line_no", "status", "bad_field", HEART.key)
 
 
+def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find files that a site sent again under a new id, whose records a load would count twice."""
+    return find_resent(read_table(spark, data_dir, "upload_lines"))
+
+
 def profile_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw study table: each column's type, missing values and numeric summary."""
     return profiling.profile(raw_patients(spark, data_dir))

@@ -12,7 +12,7 @@ from cohortstats.models.encoding import Encoding
 from cohortstats.models.logistic import fit_logistic
 from cohortstats.operators import cubes, diagnostics, visits
 from cohortstats.operators.matching import match_in_order
-from cohortstats.operators.records import drop_redeliveries, most_complete
+from cohortstats.operators.records import most_complete
 from cohortstats.operators.reshape import small_table
 from cohortstats.operators.schemes import compare_schemes
 from cohortstats.operators.strata import rates
@@ -85,17 +85,22 @@ def logistic_adjusted_odds(spark: SparkSession, data_dir: str, output: str | Non
 
 def risk_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How patients move between risk levels from one follow-up exam to the next."""
-    exams = drop_redeliveries(scored_deliveries(spark, data_dir), EXAMS.visit, [EXAMS.person, EXAMS.time, "risk_level"])
-    return visits.transitions(exams, "risk_level", EXAMS)
+    return visits.transitions(scored_deliveries(spark, data_dir), "risk_level", EXAMS)
 
 
 def time_to_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kaplan-Meier curves of staying disease-free, by the risk level at a healthy first exam."""
-    # Only first and last exams matter, so redeliveries need not be removed.
     people = visits.days_to_event(scored_deliveries(spark, data_dir), HEART.risk.grade, "risk_level", EXAMS)
     return visits.kaplan_meier(people, "risk_level")
 
 
+def risk_level_log_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether patients who start healthy at a higher risk level are diagnosed sooner than those at the lowest."""
+    people = visits.days_to_event(scored_deliveries(spark, data_dir), HEART.risk.grade, "risk_level", EXAMS)
+    lowest, *higher = HEART.risk.levels.labels
+    return visits.log_rank_tests(people, "risk_level", lowest, higher)
+
+
 def matched_case_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a case-control cohort by pairing diseased with healthy patients of one site, sex and age band."""
     strata, grade = [HEART.site, HEART.sex, "age_group"], F.col(HEART.risk.grade)

@@ -1,20 +1,11 @@
-WITH people AS (
-    SELECT
-        first(risk_level ORDER BY exam_time, exam_id) AS risk_level,
-        bool_or(num > 0) AS event,
-        epoch_us(coalesce(min(exam_time) FILTER (num > 0), max(exam_time))) - epoch_us(min(exam_time)) AS followed
-    FROM (${score_exams})
-    WHERE id IS NOT NULL AND exam_time IS NOT NULL AND num IS NOT NULL
-    GROUP BY id
-    HAVING first(num ORDER BY exam_time, exam_id) = 0
-), days AS (
+WITH days AS (
     SELECT
         risk_level,
         (followed // 86400000000)::INT AS day,
         sum(count(*)) OVER (PARTITION BY risk_level ORDER BY day DESC)::BIGINT AS at_risk,
         count(*) FILTER (event) AS event_count,
         count(*) FILTER (NOT event) AS censored_count
-    FROM people
+    FROM (${followed_patients})
     GROUP BY risk_level, day
 )
 SELECT *, product(1 - event_count / at_risk) OVER (PARTITION BY risk_level ORDER BY day) AS survival FROM days

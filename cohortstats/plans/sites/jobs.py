@@ -42,7 +42,8 @@ def site_chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_standardized_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the sites' disease counts after allowing for their mix of age and sex."""
     observed = observed_patients(spark, data_dir)
-    return rounded(sites.standardized_rates(observed, HEART.site, ["age_group", HEART.sex], HEART.outcome), {4: ["z_score"]})
+    compared = sites.standardized_rates(observed, HEART.site, ["age_group", HEART.sex], HEART.outcome)
+    return rounded(compared, {4: ["z_score"]})
 
 
 def pooled_site_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +76,12 @@ def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates(sites.roll_up(counts, read_table(spark, data_dir, "sites"), HEART.site))
 
 
+def unregistered_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the site names that fall outside every region, and the registered site that each probably means."""
+    counts = totals(observed_patients(spark, data_dir), [HEART.site], HEART.outcome)
+    return sites.unregistered(counts, read_table(spark, data_dir, "sites"), HEART.site)
+
+
 def top_risk_per_site(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Give each site a recall list: its highest-scoring patients among those graded healthy."""
     healthy = scored_patients(spark, data_dir).where(F.col(HEART.risk.grade) == 0)

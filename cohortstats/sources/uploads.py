@@ -1,4 +1,4 @@
-"""Restoring uploaded CSV files from the archive of their lines (``file_id``, ``line_no``, ``line_text``)."""
+"""The archive of uploaded CSV files: one row per ``file_id`` and ``line_no``, with its ``line_text``."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortstats.session import rows_per_task
 from cohortstats.sources import files
+from cohortstats.sources.workspace import checkpoint
 
 HEADER_LINE = 1
 
@@ -43,3 +44,23 @@ def write_upload_files(lines: DataFrame, path: str, columns: Sequence[str], fold
 def file_id_of(file_path: Column) -> Column:
     """The id of the upload that a file written by ``write_upload_files`` belongs to; null for other paths."""
     return F.regexp_extract(file_path, r"/upload=(-?\d+)_[^/]*/[^/]*$", 1).try_cast("bigint")
+
+
+def find_resent(lines: DataFrame) -> DataFrame:
+    """Uploads whose records are, line for line, those of an earlier one, with that ``original_file_id``.
+
+    An upload is reduced to a 128-bit fingerprint as its lines are read, so none is gathered in a task.
+    """
+    fingerprint = ["record_count", "_hash_0", "_hash_1"]
+    hashes = [F.bit_xor(F.xxhash64(F.lit(half), "line_no", "line_text")).alias(f"_hash_{half}") for half in (0, 1)]
+    uploads = checkpoint(
+        record_lines(lines)
+        .groupBy("file_id")
+        .agg(F.min("uploaded_at").alias("uploaded_at"), F.count("*").alias("record_count"), *hashes)
+    )
+    first = F.min_by("file_id", F.struct("uploaded_at", "file_id")).alias("original_file_id")
+    return (
+        uploads.join(uploads.groupBy(*fingerprint).agg(first), fingerprint)
+        .where(F.col("file_id") != F.col("original_file_id"))
+        .select("file_id", "uploaded_at", "record_count", "original_file_id")
+    )

@@ -4,8 +4,6 @@ Every job counts an exam once, however late or often it is delivered. That rules
 the ids seen stay in the state store, which should be RocksDB for a feed of any size.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,19 +18,15 @@ from cohortstats.operators.reshape import rounded
 from cohortstats.operators.sites import with_region
 from cohortstats.operators.strata import coarsen, rates
 from cohortstats.sources.batches import BatchTable, UpsertTable
-from cohortstats.streaming.runner import publish, stream_writer
+from cohortstats.streaming.runner import each_once, publish, stream_writer
 from cohortstats.study import Study
 
 
-def _each_once(exams: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return exams.select(*dict.fromkeys([EXAMS.visit, *columns])).dropDuplicates([EXAMS.visit])
-
-
 def score_and_route(
     feed: DataFrame, study: Study, fill_values: FillValues, register: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Clean and score each exam, add its site's ``health_region``, and append it to a Parquet table."""
-    routed = with_region(study.score(_each_once(feed, feed.columns), fill_values), register, study.site)
+    routed = with_region(study.score(each_once(feed, EXAMS.visit, feed.columns), fill_values), register, study.site)
     return stream_writer(routed, output, every).format("parquet").start(output)
 
 
@@ -71,12 +65,13 @@ def daily_risk_rates(
             counts = coarsen(counts.union(daily.read([batch - 1]).select(*counts.columns)), keys)
         return rates(counts).select(*keys, "total_count", "disease_count", "disease_rate_pct", "late_count")
 
-    return publish(study.score(_each_once(feed, feed.columns), fill_values), daily, "append", every, add_batch)
+    scored = study.score(each_once(feed, EXAMS.visit, feed.columns), fill_values)
+    return publish(scored, daily, "append", every, add_batch)
 
 
 def running_t_tests(feed: DataFrame, study: Study, results: BatchTable, every: str | None = None) -> StreamingQuery:
     """Publish the healthy-versus-diseased t-tests after each batch. Only their moments are kept as state."""
-    exams = _each_once(study.observe(feed), [*study.measured, study.outcome])
+    exams = each_once(study.observe(feed), EXAMS.visit, [*study.measured, study.outcome])
 
     def test(state: DataFrame, batch: int) -> DataFrame:
         tests = t_tests(side_by_side(state, study.measured, study.outcome))
@@ -95,7 +90,7 @@ def patient_state(
     is_high = F.col("risk_level") == study.risk.levels.labels[-1]
     latest = F.max(EXAMS.stamped(F.col("risk_score")))
     state = (
-        _each_once(scored, [EXAMS.person, EXAMS.time, "risk_score", "risk_level"])
+        each_once(scored, EXAMS.visit, [EXAMS.person, EXAMS.time, "risk_score", "risk_level"])
         .groupBy(EXAMS.person)
         .agg(
             F.count("*").alias("exam_count"),
@@ -119,7 +114,7 @@ def quality_alerts(
     readings = list(dict.fromkeys([*study.cleaning.zero_is_missing, watched]))
     exams = F.col("exam_count")
     counts = (
-        _each_once(study.observe(feed), [study.site, "received_at", *readings])
+        each_once(study.observe(feed), EXAMS.visit, [study.site, "received_at", *readings])
         .groupBy(study.site, utc_period_start("received_at", "week").alias("week_start"))
         .agg(
             F.count("*").alias("exam_count"),

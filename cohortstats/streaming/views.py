@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortstats.functions.columns import column
-from cohortstats.operators.cleaning import fill_value, fill_values_of
+from cohortstats.functions.columns import column, round_half_up
+from cohortstats.operators.cleaning import fill_values_of
 from cohortstats.operators.reshape import melt
 from cohortstats.operators.stratification import risk_score
 from cohortstats.sources.batches import BatchTable
@@ -90,7 +90,7 @@ class RiskLevels(IncrementalView):
 
     def summarise(self, tally: DataFrame) -> DataFrame:
         cleaning, risk = self.study.cleaning, self.study.risk
-        mean = fill_value(_mean(F.col("value")), cleaning.mean_places)
+        mean = round_half_up(_mean(F.col("value")), cleaning.mean_places)
         fill_values = fill_values_of(tally.groupBy("variable").agg(mean.alias("fill_value")))
         gaps = {
             name: F.when(F.col(f"lacks_{name}"), F.lit(fill_values.get(name)).cast("double"))

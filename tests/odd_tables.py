@@ -16,12 +16,11 @@ START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 HOT_ID, HOT_SITE = 0, "Big General"
 
 SITES = ["North", "NORTH", " North ", "Ward 2/B", "Zör, East", "Miners' House", "a=b%2F", "..", "007", "NA", "", None]
-DIRTY_NUMBERS = [
-    *("NA", "?", "", " ", "0", "0.0", "-0", "0.5", ".5", "2.", "+212", "212e0", " 240 ", "\t240", "212,5"),
-    *("NaN", "Infinity", "1e999", "212d", "0x1p3", "−" "5", " 240", "٢", "1_0", "-9"),
-]
+DIRTY_NUMBERS = ["NA", "?", "", " ", "0", "0.0", "-0", "0.5", ".5", "2.", "+212", "212e0", " 240 ", "\t240", "212,5"]
+DIRTY_NUMBERS += ["NaN", "Infinity", "1e999", "212d", "0x1p3", "\N{MINUS SIGN}5", "\N{NBSP}240", "٢", "1_0", "-9"]
 FLAGS = ["TRUE", "FALSE", "FALSE", "true", "False", " TRUE", "yes", "1", "NA", "", None]
-NOTES = ['said "no", twice', "a\\b\\", "two\nlines", "cr\rand\r\nlf", " padded\t", "再検", "NA", "None", "007", "#1", "", '"']
+NOTES = ['said "no", twice', '"', "a\\b\\", "two\nlines", "cr\rand\r\nlf", " padded\t", "再検"]
+NOTES += ["NA", "None", "007", "#1", ""]
 
 
 def _record(rng: random.Random) -> dict:
@@ -165,7 +164,8 @@ def odd_rows() -> dict[str, list[dict]]:
 
 def flat_rows() -> dict[str, list[dict]]:
     """Tables on which most statistics are undefined."""
-    same = dict.fromkeys(HEART.columns) | {"age": 50, "sex": "Male", "trestbps": 0, "thalch": 141, "oldpeak": 0.1, "num": 0}
+    recorded = {"age": 50, "sex": "Male", "trestbps": 0, "thalch": 141, "oldpeak": 0.1, "num": 0}
+    same = dict.fromkeys(HEART.columns) | recorded
     records = [{**same, "id": number % 9, "chol": "230.7"} for number in range(42)]
     return _tables(records, [(0.1, None, 0.0, 0.3, None, 1, "O")] * 7, random.Random(2))
 

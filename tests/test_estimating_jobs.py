@@ -5,6 +5,7 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cohortstats.heart import HEART
 from cohortstats.plans.catalog import jobs, statement
@@ -24,7 +25,8 @@ def run(spark, name: str, *arguments: object) -> pd.DataFrame:
 
 def test_site_quantiles_keep_their_rank_error(spark, data_dir):
     result = jobs()["approx_site_quantiles"](spark, data_dir).collect()
-    sql = f"SELECT dataset, variable, list(value ORDER BY value) AS v FROM ({statement('observed_readings')}) GROUP BY ALL"
+    sql = f"""SELECT dataset, variable, list(value ORDER BY value) AS v
+        FROM ({statement('observed_readings')}) GROUP BY ALL"""
     groups = {(row["dataset"], row["variable"]): np.array(row["v"]) for row in run_sql(sql, data_dir).to_pylist()}
 
     assert len(result) == len(groups)
@@ -75,12 +77,10 @@ def test_dominant_values_are_all_found(spark, data_dir):
 def test_sample_takes_a_twentieth_of_every_stratum(spark, data_dir, tmp_path):
     sample = jobs()["stratified_sample"](spark, data_dir, str(tmp_path / "sample"))
     scored = jobs()["stratify_patients"](spark, data_dir)
-    strata = sample.groupBy("dataset", "risk_level").agg({"*": "count", "weight": "sum"})
+    strata = sample.groupBy("dataset", "risk_level").agg(F.count("*").alias("drawn"), F.sum("weight").alias("weight"))
     sql = f"""SELECT dataset, risk_level, (count(*) + 19) // 20 AS drawn, count(*)::DOUBLE AS weight
         FROM ({statement('stratify_patients')}) GROUP BY ALL"""
-    assert_same_rows(
-        strata.selectExpr("dataset", "risk_level", "`count(1)` AS drawn", "`sum(weight)` AS weight"), run_sql(sql, data_dir)
-    )
+    assert_same_rows(strata, run_sql(sql, data_dir))
     assert sample.drop("weight").exceptAll(scored.select(*sample.columns[:-1])).isEmpty()
 
     written = read_csv_folder(tmp_path / "sample")

@@ -24,8 +24,9 @@ def check(spark, function, expected: dict, data_type: str) -> None:
 
 
 def test_only_ascii_decimals_are_numbers(spark):
-    numbers = {"212": 212, "007": 7, "+2.": 2, "-.5": -0.5, "1E3": 1000, " \t1\x0b\n": 1, "1234567890123": 1234567890123}
-    others = ["", " ", ".", "1e", "1,5", "1 2", "NaN", "Infinity", "1e999", "9" * 400, "1d", "0x1p3", "\x011", "٢", None]
+    numbers = {"212": 212, "007": 7, "+2.": 2, "-.5": -0.5, "1E3": 1000, " \t1\x0b\n": 1}
+    numbers |= {"1234567890123": 1234567890123, None: None}
+    others = ["", " ", ".", "1e", "1,5", "1 2", "NaN", "Infinity", "1e999", "9" * 400, "1d", "0x1p3", "\x011", "٢"]
     check(spark, parsing.parse_number, numbers | dict.fromkeys(others), "string")
 
 

@@ -158,7 +158,8 @@ def test_similar_patients_are_the_true_nearest(spark, tables, request):
     points, seeking = pd.DataFrame(standardised(people), people.index), people.num.isna()
     distances = np.linalg.norm(points[seeking].to_numpy()[:, None] - points[~seeking].to_numpy(), axis=2)
 
-    assert list(result.id) == list(people.index[seeking].repeat(5)) and not result.duplicated(["id", "neighbour_id"]).any()
+    assert list(result.id) == list(people.index[seeking].repeat(5))
+    assert not result.duplicated(["id", "neighbour_id"]).any()
     assert np.allclose(result.distance, np.sort(distances)[:, :5].ravel())
     pairs = points.loc[result.id].to_numpy() - points.loc[result.neighbour_id].to_numpy()
     assert np.allclose(result.distance, np.linalg.norm(pairs, axis=1))

@@ -109,7 +109,8 @@ def test_matching_removes_confounding(spark):
 
 def test_a_fold_is_predicted_from_the_other_folds_only(spark):
     # The two folds contradict each other, so a model that never saw a fold gets all of it wrong.
-    frame = spark.range(400).selectExpr("string(id % 2) AS fold", "double(id < 200) AS x", "int(id < 200 = (id % 2 = 0)) AS ill")
+    columns = "string(id % 2) AS fold", "double(id < 200) AS x", "int(id < 200 = (id % 2 = 0)) AS ill"
+    frame = spark.range(400).selectExpr(*columns)
     scored = predict_across_folds(frame, Encoding.fit(frame, ["x"], []), "ill", "fold")
     assert scored.where("abs(probability - ill) > 0.5").count() == 400
 

@@ -46,6 +46,6 @@ def test_rankings_are_cut_before_their_shuffle(spark, sample_dir, plan_of, name)
 
 def test_one_scan_serves_any_number_of_columns(spark, plan_of):
     names = [f"c{place}" for place in range(12)]
-    frame = spark.range(9).selectExpr("int(id % 2) AS ill", *[f"double(id % {len(name) + 2}) AS {name}" for name in names])
+    frame = spark.range(9).selectExpr("int(id % 2) AS ill", *[f"double(id % 4) AS {name}" for name in names])
     for result in (profile(frame), cohort_moments(frame, names, "ill"), upper_triangle(frame, names, "zero")):
         assert plan_of(result).count("Arguments: Range") == 1

@@ -12,6 +12,9 @@ from cohortstats.operators.running import largest, numbered, running, smallest,
 from cohortstats.session import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.support import assert_same_rows, settings
 
+KEYS = strategies.sampled_from(["hot", "hot", "", "z", None])
+VALUES = strategies.none() | strategies.integers(-9, 9)
+
 
 def skewed(spark, rows: int = 6000):
     """Half of the rows have a null key."""
@@ -23,12 +26,7 @@ def largest_partition(frame) -> int:
 
 
 @hypothesis_settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(
-    strategies.lists(
-        strategies.tuples(strategies.sampled_from(["hot", "hot", "", "z", None]), strategies.none() | strategies.integers(-9, 9)),
-        min_size=20,
-    )
-)
+@given(strategies.lists(strategies.tuples(KEYS, VALUES), min_size=20))
 def test_running_in_ranges_equals_a_window(spark, as_if_large, rows):
     frame = small_table(spark, [(*row, turn) for turn, row in enumerate(rows)], "key string, value int, turn int")
     value, group = F.col("value"), Window.partitionBy("key")

@@ -41,7 +41,8 @@ def test_types_are_inferred_from_all_files(spark, tmp_path):
 
 
 def test_uploads_are_restored_in_line_order(spark, tmp_path):
-    lines = small_table(spark, [(7, 3, ' "b" '), (7, 1, "x"), (7, 10, ""), (7, 2, "a")], "file_id long, line_no int, line_text string")
+    rows = [(7, 3, ' "b" '), (7, 1, "x"), (7, 10, ""), (7, 2, "a")]
+    lines = small_table(spark, rows, "file_id long, line_no int, line_text string")
     write_upload_files(lines, str(tmp_path / "files"), ["x"])
     assert [path.read_text() for path in tmp_path.glob("files/upload=7_0/part-*")] == ['x\na\n "b" \n\n']
 

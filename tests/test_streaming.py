@@ -56,7 +56,7 @@ def test_patient_state_after_a_replayed_batch(spark, odd_dir, tmp_path, replay_w
 def test_daily_rates_and_side_table_after_a_crash_between_them(spark, odd_dir, tmp_path, replay_with_crash):
     daily, set_aside = BatchTable(spark, str(tmp_path / "daily")), BatchTable(spark, str(tmp_path / "aside"))
     feed, fill_values = read_table(spark, odd_dir, "exam_feed"), HEART.fit(raw_patients(spark, odd_dir))
-    replay_with_crash(feed, set_aside, lambda stream: exams.daily_risk_rates(stream, HEART, fill_values, daily, set_aside))
+    replay_with_crash(feed, set_aside, lambda rows: exams.daily_risk_rates(rows, HEART, fill_values, daily, set_aside))
 
     assert_same_rows(daily.latest(), run_sql(statement("stream_daily_risk_rates"), odd_dir))
     aside = """SELECT DISTINCT exam_id, IF(exam_time IS NULL, 'undated', 'late') AS reason FROM exam_feed
