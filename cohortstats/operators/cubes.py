@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortstats.functions.columns import column
+from cohortstats.functions.columns import column, quoted
 from cohortstats.operators.reshape import aggregate_levels, melt
 from cohortstats.operators.strata import coarsen, totals
 from cohortstats.sources.workspace import checkpoint
@@ -65,7 +65,8 @@ def frequent_sets(frame: DataFrame, columns: Sequence[str], outcome: str, min_sh
     }
     sets = coarsen(profiles.withColumns(kept), columns)
     for place, name in enumerate(columns, start=1):
-        sets = sets.withColumn(name, F.explode(F.array_distinct(F.array(column(name), F.lit(None)))))
+        value = quoted(name)
+        sets = sets.withColumn(name, F.expr(f"explode(IF({value} IS NULL, array(NULL), array({value}, NULL)))"))
         # Merging every few columns keeps each step's fan-out at 16.
         if place % 4 == 0 or place == len(columns):
             sets = coarsen(sets, columns)

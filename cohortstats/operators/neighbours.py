@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cohortstats.operators.lookup import Lookup
@@ -107,7 +107,7 @@ class _BoxIndex:
     """Candidates stored by box, with the searches that Spark runs on them box by box."""
 
     def __init__(self, candidates: DataFrame, axes: Sequence[str], k: int, box_points: int) -> None:
-        self.axes, self.k = list(axes), k
+        self.axes, self.k, self.box_points = list(axes), k, box_points
         self.carried = [name for name in candidates.columns if name not in axes]
         count = max(candidates.count(), 1)
         boxes = min(count / box_points, _SAMPLE_POINTS / _LEAST_SAMPLE_PER_BOX)
@@ -145,7 +145,22 @@ class _BoxIndex:
             return pd.concat([side.reset_index(drop=True) for side in sides], axis=1).assign(distance=distances[hits])
 
         schema = self.boxed.select(*axes, *carried, F.lit(0.0).alias("distance")).schema
-        return queries.groupBy("_box").cogroup(self.boxed.groupBy("_box")).applyInPandas(search_box, schema)
+        visitors, residents = self._in_shifts(stage(queries))
+        return visitors.cogroup(residents).applyInPandas(search_box, schema)
+
+    def _in_shifts(self, queries: DataFrame) -> tuple[GroupedData, GroupedData]:
+        """Group both sides by box. A crowded box is searched in several shifts, each with a copy of it."""
+        per_box = queries.groupBy("_box").agg(F.ceil(F.count("*") / self.box_points).alias("_shifts"))
+
+        def grouped(side: DataFrame, shift: Column) -> GroupedData:
+            # There are fewer boxes than sampled points, which bounds the broadcast.
+            sized = side.join(F.broadcast(per_box), "_box")
+            return sized.select(*side.columns, shift.alias("_shift")).groupBy("_box", "_shift")
+
+        return (
+            grouped(queries, F.pmod(F.xxhash64(*self.axes), "_shifts")),
+            grouped(self.boxed, F.expr("explode(sequence(0L, _shifts - 1))")),
+        )
 
 
 def nearest_neighbours(

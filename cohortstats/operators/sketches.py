@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from cohortstats.functions.columns import column, labelled, quoted
 from cohortstats.operators.reshape import with_grand_total
 
+# The input tasks' sketches are first merged in this many groups, so that no task reads them all.
+_MERGERS = 512
+
 
 def approximate_quantiles(
     frame: DataFrame,
@@ -64,11 +67,21 @@ def dominant_values(
     # A frequent-items sketch that tracks m values errs by at most 3.5 / m of the rows.
     tracked = math.ceil(3.5 / count_error)
     listed = min(tracked, math.ceil(1 / (min_share - 2 * count_error)))
+    sketches = {name: f"_sketch_{place}" for place, name in enumerate(columns)}
     entries = {
-        name: [F.expr(f"approx_top_k(string({quoted(name)}), {listed}, {tracked}) AS items")] for name in columns
+        name: [F.expr(f"approx_top_k_estimate(approx_top_k_combine({sketch}, {tracked}), {listed}) AS items")]
+        for name, sketch in sketches.items()
     }
+    first_level = [
+        F.expr(f"approx_top_k_accumulate(string({quoted(name)}), {tracked}) AS {sketch}")
+        for name, sketch in sketches.items()
+    ]
     return (
-        frame.agg(F.count("*").alias("row_count"), labelled("column_name", entries).alias("columns"))
+        frame.withColumn("_merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("_merger")
+        .agg(F.count("*").alias("_rows"), *first_level)
+        .groupBy(F.lit("all"))
+        .agg(F.sum("_rows").alias("row_count"), labelled("column_name", entries).alias("columns"))
         .select("row_count", F.inline("columns"))
         .select("row_count", "column_name", F.inline("items"))
         .where(F.col("count") >= (min_share - count_error) * F.col("row_count"))

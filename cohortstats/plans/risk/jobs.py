@@ -128,12 +128,13 @@ def propensity_matched_effect(spark: SparkSession, data_dir: str, output: str |
     matched = propensity.match_on_propensity(people, encoding, exposure, HEART.key)
     pairs = store(matched, output or new_folder(spark, "propensity-pairs"))
 
-    effect = propensity.paired_effect(pairs, HEART.outcome).withColumn("variable", F.lit(HEART.outcome))
+    effect = propensity.paired_effect(pairs, HEART.outcome).select(F.struct("*")).scalar()
     is_covariate = F.col("variable") != HEART.outcome
     comparison = propensity.balance(people, pairs, encoding, exposure, HEART.outcome)
-    return comparison.select(
+    return comparison.withColumn("effect", F.when(~is_covariate, effect)).select(
         "variable",
         F.when(is_covariate, "covariate").otherwise("outcome").alias("role"),
         *comparison.columns[1:],
         F.when(is_covariate, F.abs("smd_after") < propensity.BALANCE_LIMIT).alias("balanced"),
-    ).join(effect, "variable", "left")
+        "effect.*",
+    )

@@ -67,9 +67,11 @@ class StudyTable:
         return self._records_of(changes).withColumn("weight", F.lit(1)).union(removed.withColumn("weight", F.lit(-1)))
 
     def compact(self) -> None:
-        """Write the newest version out in full, so that reading it is a plain scan."""
+        """Write the newest version out in full, so that reading it is a plain scan, unless nothing has changed."""
         version = self.version()
-        self._copies.write(self.read(version), version)
+        _, pending = self._written_up_to(version)
+        if pending is not None and not pending.isEmpty():
+            self._copies.write(self.read(version), version)
 
     def _written_up_to(self, version: int) -> tuple[DataFrame, DataFrame | None]:
         """The last full copy together with every record written since, and the changes since, if any."""

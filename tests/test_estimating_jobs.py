@@ -188,6 +188,7 @@ def test_propensity_pairs_are_balanced_and_disjoint(spark, sample_dir, tmp_path)
     assert result.balanced[["age", "trestbps", "chol", "sex = Male"]].all()
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("tables", ["flat_dir", "empty_dir"])
 def test_undefined_estimates_are_null_and_the_jobs_end(spark, tables, request, tmp_path):
     folder = request.getfixturevalue(tables)

@@ -12,6 +12,7 @@ def check(spark, name, data_dir):
     assert_same_rows(jobs()[name](spark, data_dir), run_sql(statement(name), data_dir))
 
 
+@pytest.mark.exhaustive
 def test_on_sample_tables(spark, name, sample_dir):
     check(spark, name, sample_dir)
 
@@ -20,14 +21,17 @@ def test_on_odd_rows(spark, name, odd_dir):
     check(spark, name, odd_dir)
 
 
+@pytest.mark.exhaustive
 def test_with_plans_for_large_data_under_other_session_settings(spark, name, odd_dir, as_if_large):
     with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}):
         check(spark, name, odd_dir)
 
 
+@pytest.mark.exhaustive
 def test_when_nothing_varies(spark, name, flat_dir):
     check(spark, name, flat_dir)
 
 
+@pytest.mark.exhaustive
 def test_on_empty_tables(spark, name, empty_dir):
     check(spark, name, empty_dir)

@@ -166,6 +166,7 @@ def test_similar_patients_are_the_true_nearest(spark, tables, request):
     assert list(result.neighbour_num) == list(people.num[result.neighbour_id])
 
 
+@pytest.mark.exhaustive
 def test_jobs_end_when_there_is_nothing_to_learn(spark, flat_dir):
     rows = len(stated("clean_patients", flat_dir))
     assert jobs.disease_classifier(spark, flat_dir).where("probability > 0 AND probability < 0.1").count() == rows
@@ -178,6 +179,7 @@ def test_jobs_end_when_there_is_nothing_to_learn(spark, flat_dir):
     assert jobs.disease_field_importance(spark, flat_dir).where("mean_abs_effect = 0").count() == 13
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize(
     "job", [jobs.disease_classifier, jobs.region_cross_validation, jobs.learned_imputation, jobs.disease_attribution]
 )

@@ -123,6 +123,7 @@ def test_study_table_ignores_stale_changes_also_after_compaction(spark, tmp_path
         table.apply(changes(), 3)
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize(
     "job", [merge_patient_changes, refresh_report_incrementally, ingest_uploads_validated, validate_patients]
 )
