@@ -1,27 +1,28 @@
 """Checking records against a data dictionary, and CSV lines against a declared layout."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from cohortstats.functions.columns import column
-from cohortstats.functions.parsing import MISSING_TOKENS, is_missing, parse_number, parse_whole_number, to_number
+from cohortstats.functions.columns import column, literal
+from cohortstats.functions.parsing import MISSING_TOKENS, parse_number, parse_whole_number, to_number
 from cohortstats.sources.csv import QUOTING, text_schema
 
 
-def _first_violation(value: Column, data_type: DataType, rule: Row) -> Column:
-    is_text = data_type.typeName() == "string"
-    if is_text:
-        value = F.trim(value)
-    verdict = F.when(is_missing(value, data_type), F.lit("missing" if rule.is_required else None))
+def _among(text: Column, words: Iterable[str | None]) -> Column:
+    """Like ``isin``, but with generated code that does not grow with the list, so that all rules compile together."""
+    return F.array_contains(literal([word for word in words if word is not None], "array<string>"), text)
+
+
+def _first_violation(value: Column, number: Column, is_text: bool, rule: Row) -> Column:
+    missing = F.coalesce(_among(value, MISSING_TOKENS), F.lit(True)) if is_text else value.isNull()
+    verdict = F.when(missing, F.lit("missing" if rule.is_required else None))
     if rule.min_value is not None or rule.max_value is not None:
-        number = to_number(value, data_type)
         beyond = (number < F.lit(rule.min_value)) | (number > F.lit(rule.max_value))
         verdict = verdict.when(number.isNull(), "not_a_number").when(beyond, "out_of_range")
     if is_text and rule.allowed is not None:
-        verdict = verdict.when(~value.isin([word for word in rule.allowed if word is not None]), "not_allowed")
+        verdict = verdict.when(~_among(value, rule.allowed), "not_allowed")
     return verdict.cast("string")
 
 
@@ -35,14 +36,19 @@ def with_violations(raw: DataFrame, dictionary: DataFrame, fields: Sequence[str]
     schema = raw.schema
     rules = {rule.field_name: rule for rule in dictionary.where(F.col("field_name").isin(*fields)).collect()}
     checked = [name for name in fields if name in rules]
-    verdicts = {
-        f"_verdict_{name}": _first_violation(column(name), schema[name].dataType, rules[name]) for name in checked
-    }
+    prepared, verdicts = {}, {}
+    for name in checked:
+        data_type, value, number = schema[name].dataType, f"_value_{name}", f"_number_{name}"
+        is_text = data_type.typeName() == "string"
+        prepared[value] = F.trim(column(name)) if is_text else column(name)
+        prepared[number] = to_number(column(name), data_type)
+        verdicts[f"_verdict_{name}"] = _first_violation(column(value), column(number), is_text, rules[name])
     entries = [F.struct(F.lit(name), column(verdict).alias("violation")) for name, verdict in zip(checked, verdicts)]
     listed = F.array(*entries).cast("array<struct<field_name: string, violation: string>>")
     offends = F.coalesce(*map(column, verdicts), F.lit(None)).isNotNull()
     violations = F.when(offends, F.filter(listed, lambda entry: entry["violation"].isNotNull()))
-    return raw.withColumns(verdicts).withColumn("violations", violations).drop(*verdicts)
+    judged = raw.withColumns(prepared).withColumns(verdicts)
+    return judged.withColumn("violations", violations).drop(*prepared, *verdicts)
 
 
 def check_lines(lines: DataFrame, text: str, columns: Sequence[str], key: str, numbers: Sequence[str]) -> DataFrame:

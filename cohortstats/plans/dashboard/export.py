@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortstats.functions.columns import column
 from cohortstats.functions.parsing import parse_whole_number
@@ -73,7 +74,7 @@ def run_study(spark: SparkSession, source: str, output: str, study: Study, multi
         spark,
         [
             lambda: Report.of(records, study).export(output),
-            lambda: deliver("schema", loaded.columns),
+            lambda: deliver("schema", loaded.columns.withColumn("column_count", F.lit(len(raw.columns)))),
             lambda: deliver("columns", profile(raw)),
             lambda: deliver("top_values", top_values(raw, study.categories)),
         ],

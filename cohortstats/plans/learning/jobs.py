@@ -65,7 +65,8 @@ def _classify(raw: DataFrame, target: Column, probabilities: list[str], output:
 def disease_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn the probability of disease from the clinical fields, and give it for every record.
 
-    Writes the model, the predictions, and their held-out ``quality`` beside that of the risk score.
+    Writes the model, the predictions, and their held-out ``quality`` beside that of the risk score,
+    whose squared error is taken on its share of the highest possible score.
     """
     output, grade, outcome = output or new_folder(spark, "disease-model"), HEART.risk.grade, HEART.outcome
     scored = _classify(raw_patients(spark, data_dir), _known_outcome(), ["p_healthy", "probability"], output)

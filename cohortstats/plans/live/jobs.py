@@ -95,5 +95,5 @@ def stream_apply_changes(spark: SparkSession, data_dir: str, output: str | None
     totals = SiteTotals(spark, child(output, "site_totals"), HEART, "chol")
     table.create(raw_patients(spark, data_dir))
     archive = read_table(spark, data_dir, "patient_changes")
-    replay(archive, lambda changes: apply_changes(changes, table, totals, output))
+    replay(archive, lambda changes: apply_changes(changes, table, totals, output), stateful=False)
     return totals.published.latest()

@@ -15,11 +15,13 @@ from cohortstats.sources.uploads import find_resent, record_lines, write_upload_
 from cohortstats.sources.workspace import new_folder, store
 
 
-def load_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the uploaded CSV files without a schema, and report each column's inferred type and counts."""
+def load_csv_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the uploaded CSV files as a table with inferred types, and report each column's type and counts."""
     folder = new_folder(spark, "uploads")
     write_upload_files(read_table(spark, data_dir, "upload_lines"), folder, HEART.columns)
-    return load_csv(spark, folder).columns
+    loaded = load_csv(spark, folder)
+    store(loaded.typed(), output or new_folder(spark, "loaded-uploads"))
+    return loaded.columns
 
 
 def ingest_uploads_validated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

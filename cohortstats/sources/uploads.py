@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortstats.session import rows_per_task
+from cohortstats.session import SHUFFLE_PARTITIONS, rows_per_task
 from cohortstats.sources import files
 from cohortstats.sources.workspace import checkpoint
 
@@ -31,7 +31,7 @@ def write_upload_files(lines: DataFrame, path: str, columns: Sequence[str], fold
     (
         headers.unionByName(body)
         # The cost lies in opening files, so the tasks must not be merged for holding few bytes.
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "upload")
+        .repartition(int(spark.conf.get(SHUFFLE_PARTITIONS)), "upload")
         .sortWithinPartitions(*folders, "upload", "line_no")
         .drop("line_no")
         .write.partitionBy(*folders, "upload")

@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortstats.session import SHUFFLE_PARTITIONS, rows_per_task, settings
 from cohortstats.sources import files
 from cohortstats.sources.workspace import new_folder
 
 INSTALMENT = "instalment"
 INSTALMENTS = 3
 
-# Bounds a micro-batch, and with it the rows that any one key can send to a stateful task.
+# Bounds a micro-batch, and with it the work that a failure can lose.
 MAX_BYTES_PER_BATCH = 8 * 2**30
 
+_LEAST_ROWS_PER_STORE = 20_000
+
 
 def with_instalments(archive: DataFrame, position: Column, count: int = INSTALMENTS) -> DataFrame:
     """Add the ``instalment`` of each row, by cutting the range of a numeric position into equal parts."""
@@ -36,14 +39,32 @@ def deliver(spark: SparkSession, staging: str, inbox: str, start: Callable[[], S
         start().awaitTermination()
 
 
-def replay(archive: DataFrame, start: Callable[[DataFrame], StreamingQuery], count: int = INSTALMENTS) -> None:
-    """Feed a Parquet table, in its stored order, to the job that ``start`` begins on a stream of its rows."""
+def _state_partitions(spark: SparkSession, rows: int) -> int:
+    """As many partitions as the rows need, up to the session's. Each commits files in every batch, even if idle."""
+    worthwhile = min(rows // _LEAST_ROWS_PER_STORE + 1, spark.sparkContext.defaultParallelism)
+    return min(max(worthwhile, rows // rows_per_task(spark)), int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def replay(
+    archive: DataFrame, start: Callable[[DataFrame], StreamingQuery], count: int = INSTALMENTS, stateful: bool = True
+) -> None:
+    """Feed a Parquet table, in its stored order, to the job that ``start`` begins on a stream of its rows.
+
+    For a ``stateful`` job, the number of state stores is fitted to the size of the archive.
+    """
     spark = archive.sparkSession
     folder = new_folder(spark, "replay")
     staging, inbox = files.child(folder, "staging"), files.child(folder, "inbox")
-    if archive.isEmpty():
+    rows = archive.count()
+    if not rows:
         archive.write.parquet(files.child(staging, "empty"))
     else:
         with_instalments(archive, F.col("_metadata.row_index"), count).write.parquet(staging, partitionBy=INSTALMENT)
     reader = spark.readStream.schema(archive.schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    deliver(spark, staging, inbox, lambda: start(reader.parquet(inbox, recursiveFileLookup=True)))
+
+    def start_sized() -> StreamingQuery:
+        # A stream copies the session's settings as it starts.
+        with settings(spark, {SHUFFLE_PARTITIONS: str(_state_partitions(spark, rows))} if stateful else {}):
+            return start(reader.parquet(inbox, recursiveFileLookup=True))
+
+    deliver(spark, staging, inbox, start_sized)

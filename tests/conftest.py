@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from cohortstats.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
+from cohortstats.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, settings
 from tests import odd_tables
-from tests.support import settings
 
 
 def pytest_addoption(parser):

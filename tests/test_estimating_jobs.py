@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortstats.heart import HEART
 from cohortstats.plans.catalog import jobs, statement
-from tests.support import assert_same_rows, read_csv_folder, run_sql, settings, stated
+from cohortstats.session import settings
+from tests.support import assert_same_rows, read_csv_folder, run_sql, stated
 
 MEASURED = HEART.measured
 

@@ -11,7 +11,8 @@ from cohortstats.functions import dates, draws, parsing, tails
 from cohortstats.functions.bands import CORRELATION_STRENGTH, Bands, direction, grade_label
 from cohortstats.functions.columns import literal
 from cohortstats.heart import HEART
-from tests.support import settings, values
+from cohortstats.session import settings
+from tests.support import values
 
 
 def evaluate(spark, function, inputs, data_type):

@@ -3,7 +3,8 @@
 import pytest
 
 from cohortstats.plans.catalog import jobs, statement
-from tests.support import assert_same_rows, run_sql, settings
+from cohortstats.session import settings
+from tests.support import assert_same_rows, run_sql
 
 pytestmark = pytest.mark.parametrize("name", [name for name in jobs() if statement(name)])
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cohortstats.operators.lookup import Lookup
 from cohortstats.operators.reshape import small_table
 from cohortstats.operators.running import largest, numbered, running, smallest, total
-from cohortstats.session import BROADCAST_BYTES, ROWS_PER_TASK
-from tests.support import assert_same_rows, settings
+from cohortstats.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
+from tests.support import assert_same_rows
 
 KEYS = strategies.sampled_from(["hot", "hot", "", "z", None])
 VALUES = strategies.none() | strategies.integers(-9, 9)
