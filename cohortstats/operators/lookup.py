@@ -10,10 +10,6 @@ from cohortstats.functions.columns import add_all, column
 from cohortstats.session import broadcast_bytes, rows_per_task
 from cohortstats.sources.workspace import checkpoint
 
-# A key outside the heaviest thousand holds under 0.1% of the rows, and is joined without a salt.
-_SALTED_KEYS = 1000
-_MOST_SALTS = 4096
-
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -60,25 +56,40 @@ class Lookup:
         if rows.isStreaming:
             # A micro-batch has a bounded size, and so has each of its keys.
             return join_on_equal(rows, self.table.hint("merge"), on, how)
-        return _salted_join(rows, self.table, on, how)
+        return salted_join(rows, self.table, on, how)
+
 
+def salted_sides(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], sized_by: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a ``_salt`` that spreads every key which outgrows a task.
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Spread each heavy key over several tasks, and give each of them a copy of its table row."""
+    Each share of such a key gets a copy of its table rows. There is at most one heavy key for every
+    ``rows_per_task`` rows, so their list is that many times shorter than ``rows``.
+    """
     tasks_needed = F.ceil(F.count("*") / rows_per_task(rows.sparkSession))
-    heavy = checkpoint(
-        rows.groupBy(*on)
-        .agg(tasks_needed.alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_SALTED_KEYS)
-    )
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(_MOST_SALTS))
+    sizes = (rows if sized_by is None else sized_by).groupBy(*on).agg(tasks_needed.alias("_salts"))
+    heavy = checkpoint(sizes.where(F.col("_salts") > 1))
+    if heavy.isEmpty():
+        return rows.withColumn("_salt", F.lit(0)), table.withColumn("_salt", F.lit(0))
+    if fits_broadcast(heavy):
+        heavy = F.broadcast(heavy)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_on_equal(side, F.broadcast(heavy), on, "left").withColumn("_salt", salt).drop("_salts")
+        return join_on_equal(side, heavy, on, "left").withColumn("_salt", salt).drop("_salts")
 
+    salts = F.coalesce("_salts", F.lit(1))
     # The partition number splits exact copies too, and a retried task gets the same one.
     left = salted(rows, F.pmod(F.spark_partition_id(), salts))
-    right = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return left, salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", sized_by: DataFrame | None = None
+) -> DataFrame:
+    """A shuffle join on shared columns, however skewed the keys of ``rows``. Null equals null.
+
+    The keys are counted first; if ``rows`` is costly, pass as ``sized_by`` a cheaper frame with the same keys.
+    """
+    left, right = salted_sides(rows, table, on, sized_by)
     return join_on_equal(left, right.hint("merge"), [*on, "_salt"], how).drop("_salt")

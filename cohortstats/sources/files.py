@@ -12,7 +12,7 @@ def child(path: str, *names: str) -> str:
     return "/".join([str(path).rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -20,13 +20,13 @@ def _resolve(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -34,21 +34,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, if they are not there yet."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is still free."""
-    file_system, location = _resolve(spark, source)
-    if exists(spark, target) or not file_system.rename(location, _resolve(spark, target)[1]):
+    file_system, location = resolve(spark, source)
+    if exists(spark, target) or not file_system.rename(location, resolve(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small JSON file through a rename, so that readers never see half of it."""
     hadoop = spark._jvm.org.apache.hadoop.fs
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     draft = hadoop.Path(location.getParent(), f"_draft-{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
@@ -63,7 +63,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

@@ -1,14 +1,24 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of an executor."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortstats.sources.files import child
+from cohortstats.sources.files import child, resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+P = ParamSpec("P")
+Result = TypeVar("Result", DataFrame, None)
+
+# The scratch folders that were made under the innermost function that is ``releasing``.
+_made: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("made", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, or else the context's checkpoint folder.
@@ -18,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="cohortstats-")
     if context.getCheckpointDir() is None:
@@ -27,14 +37,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for an output that stays."""
     return child(shared_folder(spark), f"{label}-{uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, for files that go when the ``releasing`` function around it ends."""
+    return _note_made(spark, new_folder(spark, label))
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, for summaries that are read repeatedly."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    kept = frame.checkpoint()
+    for folder in _folders_read(kept):
+        _note_made(frame.sparkSession, folder)
+    return kept
 
 
 def store(frame: DataFrame, path: str) -> DataFrame:
@@ -45,4 +63,54 @@ def store(frame: DataFrame, path: str) -> DataFrame:
 
 def stage(frame: DataFrame) -> DataFrame:
     """Like ``checkpoint``, for many rows: as Parquet they are compressed, and readers take only their columns."""
-    return store(frame, new_folder(frame.sparkSession, "stage"))
+    return store(frame, scratch_folder(frame.sparkSession, "stage"))
+
+
+def releasing(function: Callable[P, Result]) -> Callable[P, Result]:
+    """Make a function delete the checkpoints and scratch folders that it made, except those its result reads.
+
+    The result is a DataFrame or None. What it still reads passes to the ``releasing`` caller, if any.
+    """
+
+    @wraps(function)
+    def scoped(*arguments: P.args, **options: P.kwargs) -> Result:
+        made, result = [], None
+        outer = _made.set(made)
+        try:
+            result = function(*arguments, **options)
+            return result
+        finally:
+            _made.reset(outer)
+            needed = _folders_read(result) if made and result is not None else []
+            for spark, folder in made:
+                file_system, location = resolve(spark, folder)
+                if any(location.getName() in path.split("/") for path in needed):
+                    _note_made(spark, folder)
+                else:
+                    file_system.delete(location, True)
+
+    return scoped
+
+
+def _note_made(spark: SparkSession, folder: str) -> str:
+    if (made := _made.get()) is not None:
+        made.append((spark, folder))
+    return folder
+
+
+def _folders_read(frame: DataFrame) -> list[str]:
+    """The paths of the tables and checkpoints that a frame reads, in subqueries too."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    def is_a(node, kind: str) -> bool:
+        return node.getClass().getSimpleName() == kind
+
+    plan, paths = frame._jdf.queryExecution().analyzed(), []
+    for leaf in (leaf for part in [plan, *items(plan.subqueriesAll())] for leaf in items(part.collectLeaves())):
+        if is_a(leaf, "LogicalRDD"):
+            paths += items(leaf.rdd().getCheckpointFile().toList())
+        elif is_a(leaf, "LogicalRelation") and is_a(leaf.relation(), "HadoopFsRelation"):
+            paths += [root.toString() for root in items(leaf.relation().location().rootPaths())]
+    return paths
