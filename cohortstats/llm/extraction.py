@@ -37,24 +37,33 @@ def verdict(tree: Split | bool, features: Mapping[str, Column]) -> Column:
     return F.when(at_most, verdict(tree.at_most, features)).otherwise(verdict(tree.above, features))
 
 
-def grow_tree(names: Sequence[str], values: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -> Split | bool:
-    """Split greedily by Gini impurity. Ties go to the earlier feature and the lower threshold."""
+def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[int, float] | None:
+    """The feature and threshold that lower Gini impurity most. Ties go to the earlier feature, then the lower cut."""
     rows, positives = len(labels), labels.sum()
     best, least = None, positives * (rows - positives) / max(rows, 1)
-    for place in range(len(names) if depth else 0):
-        order = np.argsort(values[:, place], kind="stable")
-        ordered, left, left_rows = values[order, place], np.cumsum(labels[order])[:-1], np.arange(1, rows)
+    for place, feature in enumerate(values.T):
+        order = np.argsort(feature, kind="stable")
+        ordered, left, left_rows = feature[order], np.cumsum(labels[order])[:-1], np.arange(1, rows)
         right, right_rows = positives - left, rows - left_rows
         impurity = left * (left_rows - left) / left_rows + right * (right_rows - right) / right_rows
         impurity[(ordered[:-1] == ordered[1:]) | (np.minimum(left_rows, right_rows) < min_leaf)] = np.inf
         if impurity.min(initial=np.inf) < least - 1e-9:
             cut = impurity.argmin()
             best, least = (place, float(ordered[cut] + ordered[cut + 1]) / 2), impurity[cut]
-    if best is None:
-        return bool(2 * positives >= rows)
-    low = values[:, best[0]] <= best[1]
-    at_most, above = (grow_tree(names, values[side], labels[side], depth - 1, min_leaf) for side in (low, ~low))
-    return at_most if at_most == above else Split(names[best[0]], best[1], at_most, above)
+    return best
+
+
+def grow_tree(
+    names: Sequence[str], values: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int, first: Sequence[str] = ()
+) -> Split | bool:
+    """Split on the 0/1 features in ``first`` for as long as they vary, and from there on greedily."""
+    given = ((place, 0.5) for place in map(names.index, first) if len(np.unique(values[:, place])) > 1)
+    cut = depth and (next(given, None) or _best_cut(values, labels, min_leaf))
+    if not cut:
+        return bool(2 * labels.sum() >= len(labels))
+    low = values[:, cut[0]] <= cut[1]
+    at_most, above = (grow_tree(names, values[side], labels[side], depth - 1, min_leaf, first) for side in (low, ~low))
+    return at_most if at_most == above else Split(names[cut[0]], cut[1], at_most, above)
 
 
 def _marks_article(blocks: Column) -> Column:
@@ -70,7 +79,7 @@ def _features(blocks: Column, place: Column, marks_article: Column) -> dict[str,
         "page_marks_article": marks_article,
         "is_heading": block["kind"] == "heading",
         "is_paragraph": block["kind"] == "paragraph",
-        "next_in_article": F.get(blocks, place + 1)["region"] == "article",
+        "next_is_heading": F.get(blocks, place + 1)["kind"] == "heading",
     }
     for prefix, step in (("", 0), ("previous_", -1), ("next_", 1)):
         other = F.get(blocks, place + step)
@@ -80,7 +89,7 @@ def _features(blocks: Column, place: Column, marks_article: Column) -> dict[str,
 
 
 def labelled_blocks(spark: SparkSession) -> DataFrame:
-    """The built-in training table: the blocks of a dozen made-up pages in common layouts, labelled by hand."""
+    """The built-in training table: the blocks of sixteen made-up pages in common layouts, labelled by hand."""
     lines = csv.DictReader(files(__package__).joinpath("labelled_blocks.csv").read_text().splitlines())
     rows = [
         {name: int(value) if value.isdigit() else value for name, value in line.items()} | {"position": position}
@@ -90,12 +99,13 @@ def labelled_blocks(spark: SparkSession) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.inline(literal(rows, f"array<struct<{fields}>>")))
 
 
-def fit_block_tree(labelled: DataFrame, sample_rows: int = 100_000, depth: int = 8, min_leaf: int = 2) -> Split | bool:
+def fit_block_tree(labelled: DataFrame, sample_rows: int = 100_000, depth: int = 8, min_leaf: int = 3) -> Split | bool:
     """Learn a tree from a table like ``labelled_blocks``, on at most ``sample_rows`` examples.
 
     Each page is shown twice: as it is, and without its regions, from which the tree learns to judge
-    pages whose markup says nothing. Blocks without a label serve only as neighbours, and a table
-    without any gives a tree that keeps everything.
+    pages whose markup says nothing. Its top levels part the regions, so that what it learns about one
+    is never applied to another. Blocks without a label serve only as neighbours, and a table without
+    any gives a tree that keeps everything.
     """
     block = F.struct("position", "kind", "region", "words", "linked_words", "is_content")
     pages = labelled.groupBy("page").agg(F.sort_array(F.collect_list(block)).alias("blocks"))
@@ -111,7 +121,8 @@ def fit_block_tree(labelled: DataFrame, sample_rows: int = 100_000, depth: int =
         .limit(sample_rows)
     )
     table = np.array([row.example for row in examples.collect()]).reshape(-1, len(features) + 1)
-    return grow_tree(list(features), table[:, :-1], table[:, -1], depth, min_leaf)
+    regions = "in_article", "in_furniture", "page_marks_article"
+    return grow_tree(list(features), table[:, :-1], table[:, -1], depth, min_leaf, first=regions)
 
 
 def page_blocks(source: Column) -> Column:
