@@ -6,9 +6,9 @@ that is BPE by rank. The model is written straight from the vocabulary; nothing
 """
 
 import base64
+import codecs
 import struct
-from collections.abc import Sequence
-from itertools import chain
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -23,8 +23,8 @@ from cohortstats.llm.texts import Worker, in_slices, text_of
 from cohortstats.llm.word_cache import SPLIT_PATTERN, WordCache
 
 # Byte b stands as U+0100 + b, which is never white space or a control character.
-_BYTE_TO_CHARACTER = {byte: 0x100 + byte for byte in range(256)}
-_CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
+_CHARACTERS = "".join(chr(0x100 + byte) for byte in range(256))
+_BYTE_OF_CHARACTER = {ord(character): byte for byte, character in enumerate(_CHARACTERS)}
 
 # Field numbers and enumeration values of sentencepiece's model format.
 _PIECES, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
@@ -43,7 +43,7 @@ def read_ranks(path: str) -> list[bytes]:
 
 
 def _as_piece(token: bytes) -> str:
-    return token.decode("latin-1").translate(_BYTE_TO_CHARACTER)
+    return codecs.charmap_decode(token, "strict", _CHARACTERS)[0]
 
 
 def _varint(number: int) -> bytes:
@@ -89,19 +89,17 @@ def encoder(model: bytes) -> Worker:
     whole = {piece: [rank] for rank, piece in enumerate(pieces)}
     split = regex.compile(SPLIT_PATTERN).findall
 
-    def encode_words(words: list[str]) -> list[list[int]]:
-        pre_tokens = [[_as_piece(match.encode()) for match in split(word)] for word in words]
-        flat = list(chain.from_iterable(pre_tokens))
+    def encode_pre_tokens(passages: list[str]) -> Iterator[list[int]]:
+        pre_tokens = [_as_piece(match.encode()) for passage in passages for match in split(passage)]
         # A pre-token that is a token stays one, even if no order of merges would reach it.
-        ids = map(whole.get, flat, processor.encode(flat, num_threads=1))
-        return [[token for _ in parts for token in next(ids)] for parts in pre_tokens]
+        return map(whole.get, pre_tokens, processor.encode(pre_tokens, num_threads=1))
 
-    return WordCache(encode_words)
+    return WordCache(encode_pre_tokens, list(map(len, pieces)))
 
 
 def decoder(model: bytes) -> Worker:
     """A function from an array of id lists to the bytes that they stand for."""
-    tokens = pa.array([piece.translate(_CHARACTER_TO_BYTE).encode("latin-1") for piece in _load(model)[1]])
+    tokens = pa.array([piece.translate(_BYTE_OF_CHARACTER).encode("latin-1") for piece in _load(model)[1]])
 
     def decode_ids(ids: pa.ListArray) -> pa.Array:
         offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0))])

@@ -51,8 +51,7 @@ def _splits_at_spaces(definition: dict) -> bool:
     """Whether a tokenizer is plain byte-level BPE, whose tokens a ``WordCache`` reproduces."""
     splitter = definition["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    reaching = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
-    return plain and not reaching and not definition["normalizer"] and not definition["model"].get("dropout")
+    return plain and not definition["normalizer"] and not definition["model"].get("dropout")
 
 
 def _cutter(definition: str, by_word: bool, length: int, end_id: int) -> Worker:
@@ -65,7 +64,9 @@ def _cutter(definition: str, by_word: bool, length: int, end_id: int) -> Worker:
     def encode(texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    cache = WordCache(encode)
+    cache = WordCache(encode, [len(tokenizer.id_to_token(n) or "") for n in range(tokenizer.get_vocab_size())])
+    # These are matched before a text is split, so the texts around one are encoded whole.
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def pieces(document: pa.ListScalar) -> list[tuple]:
         ids = np.append(document.values.to_numpy(), end_id).astype("<u4")
@@ -73,7 +74,9 @@ def _cutter(definition: str, by_word: bool, length: int, end_id: int) -> Worker:
         return [(start, len(part), len(ids), part.tobytes()) for start, part in parts]
 
     def cut(texts: pa.Array) -> list:
-        return list(map(pieces, cache(texts) if by_word else pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))))
+        strings = texts.to_pylist()
+        is_plain = by_word and not any(token in string for token in added for string in strings)
+        return list(map(pieces, cache(texts) if is_plain else pa.array(encode(strings), pa.list_(pa.int32()))))
 
     return cut
 

@@ -1,6 +1,7 @@
-"""Tokenising texts by encoding each distinct word only once."""
+"""Tokenising texts with a byte-level vocabulary by encoding each distinct word only once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -8,49 +9,70 @@ import pyarrow as pa
 # The pattern by which byte-level BPE vocabularies split a text before they merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_IDS = pa.list_(pa.int32())
-_WHITE_SPACE = filter(str.isspace, map(chr, range(0x3001)))
-_MAY_END_WHITE_SPACE = np.isin(np.arange(256), [character.encode()[-1] for character in _WHITE_SPACE])
+_WORDS_PER_PASSAGE, _PASSAGES_PER_CALL = 128, 256
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before the spaces that follow a visible character; also give where each text's words start.
+def _cut_table() -> np.ndarray:
+    """For each pair of bytes: whether no match of the pattern reaches across them or looks beyond the first.
 
-    No match of ``SPLIT_PATTERN`` reaches across such a cut or looks beyond it, so a text's tokens are
-    those of its words. The texts must not be null, and no bytes are copied.
+    That holds from a visible character to ASCII white space, and from an ASCII letter to any other ASCII.
     """
+    codes = np.arange(256)
+    may_end_space = np.isin(codes, [space.encode()[-1] for space in map(chr, range(0x3001)) if space.isspace()])
+    is_space, is_letter = (np.array([test(bytes([code])) for code in codes]) for test in (bytes.isspace, bytes.isalpha))
+    return (np.outer(~may_end_space, is_space) | np.outer(is_letter, (codes < 128) & ~is_letter)).ravel()
+
+
+_MAY_CUT = _cut_table()
+
+
+def _laid_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of texts that are not null, where each starts and the last ends, and where they may be cut."""
     texts = texts.cast(pa.large_string())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = texts.buffers()[2] or pa.py_buffer(b"")
-    content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-    is_cut = np.zeros(len(content) + 1, bool)
-    before_space = np.flatnonzero(content[1:] == ord(" "))
-    is_cut[before_space + 1] = ~_MAY_END_WHITE_SPACE[content[before_space]]
-    is_cut[bounds - bounds[0]] = True
-    cuts = np.flatnonzero(is_cut) + bounds[0]
-    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
-    return words, np.searchsorted(cuts, bounds)
+    content = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    may_cut = np.zeros(len(content) + 1, bool)
+    may_cut[1:-1] = _MAY_CUT.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+    return content, bounds - bounds[0], may_cut
+
+
+def _strings(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
 
 
 class WordCache:
-    """Turns texts into ids through ``encode``, which gives the ids of each word in a list.
+    """Gives the same ids as ``encode`` does for whole texts, but calls it only for the words that are new.
 
-    It remembers up to ``capacity`` words. When it is full it keeps the half that it met first, which
-    are mostly the common ones.
+    ``token_bytes`` holds the length of each token. The cache remembers up to ``capacity`` words; when
+    it is full it keeps the half that it met first, which are mostly the common ones.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], capacity: int = 500_000) -> None:
-        self.encode, self.capacity = encode, capacity
-        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+    def __init__(
+        self, encode: Callable[[list[str]], Iterable[list[int]]], token_bytes: list[int], capacity: int = 500_000
+    ) -> None:
+        self.encode, self.token_bytes, self.capacity = encode, np.array(token_bytes), capacity
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if len(self.words) > self.capacity:
             self.words, self.ids = self.words[: self.capacity // 2], self.ids[: self.capacity // 2]
-        words, firsts = split_words(texts)
-        known = len(self.words)
-        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
+        content, bounds, is_cut = _laid_out(texts)
+        is_cut[bounds] = True
+        cuts, known = np.flatnonzero(is_cut), len(self.words)
+        coded = pa.concat_arrays([self.words, _strings(content, cuts)]).dictionary_encode()
         self.words = coded.dictionary
-        new = (self.words[first : first + 4096].to_pylist() for first in range(known, len(self.words), 4096))
-        self.ids = pa.concat_arrays([self.ids, *(pa.array(self.encode(some), _IDS) for some in new)])
+        if len(self.words) > known:
+            self.ids = pa.concat_arrays([self.ids, self._encoded(self.words[known:])])
         by_word = self.ids.take(coded.indices[known:])
-        return pa.ListArray.from_arrays(by_word.offsets.take(firsts), by_word.values)
+        return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(cuts, bounds)), by_word.values)
+
+    def _encoded(self, words: pa.Array) -> pa.ListArray:
+        """Encode words in passages, joined where they cannot affect each other, and part the ids by their lengths."""
+        content, bounds, may_cut = _laid_out(words)
+        starts_passage = ~may_cut[bounds]
+        starts_passage[::_WORDS_PER_PASSAGE] = True
+        passages = _strings(content, bounds[starts_passage]).to_pylist()
+        calls = (passages[first : first + _PASSAGES_PER_CALL] for first in range(0, len(passages), _PASSAGES_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(chain.from_iterable(map(self.encode, calls))), np.int32)
+        return pa.ListArray.from_arrays(np.searchsorted(np.cumsum(self.token_bytes[ids]), bounds, "right"), ids)
