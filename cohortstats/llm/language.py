@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cohortstats.functions.columns import column
 from cohortstats.llm.crf import FEATURE_BITS, Chains, Crf, fit_crf
 from cohortstats.llm.texts import in_slices, text_of, with_fields
+from cohortstats.llm.words import Words
 from cohortstats.operators.lookup import Lookup
 
 UNDETERMINED = "und"
@@ -29,62 +30,35 @@ _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _RUN_WORDS, _CHAIN_RUNS, _BATCH_RUNS = 20, 4, 1000
 
 
-@dataclass(frozen=True)
-class Words:
-    """The words of some texts: each one's text, its place there in code points, and its ``spelling`` as UTF-32."""
-
-    row: np.ndarray
-    start: np.ndarray
-    end: np.ndarray
-    spelling: pa.DictionaryArray
-
-    @classmethod
-    def of(cls, texts: Sequence[str]) -> "Words":
-        """Find the words. A text without a letter has none."""
-        texts = [text if any(map(str.isalpha, text)) else "" for text in texts]
-        points = np.frombuffer(f" {' '.join(texts)} ".encode("utf-32-le"), np.uint32)
-        folded = np.zeros(points.max() + 1, np.uint32)
-        folded[points] = 1
-        folded[folded > 0] = [_folded(chr(point)) for point in np.flatnonzero(folded)]
-        points = folded.take(points)
-
-        inside = points > 0
-        start, end = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T
-        offsets = 4 * np.concatenate([[0], np.cumsum(end - start)])
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(points[inside])]
-        spelling = pa.Array.from_buffers(pa.large_binary(), len(start), buffers).dictionary_encode()
-        text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-        row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, text_starts)))
-        return cls(row, start - text_starts[row], end - text_starts[row], spelling)
-
-    def chains(self, lexicon: Mapping[str, int], rows_per_chain: int = 1) -> Chains:
-        """The words as chains, with the features of each distinct spelling."""
-        distinct = self.spelling.dictionary
-        owners, hashes = zip(*_spelling_features(distinct), *_lexicon_features(distinct, lexicon))
-        buckets = [
-            ((values + np.uint32(template)) * _HASH_MULTIPLIER) >> np.uint32(32 - FEATURE_BITS)
-            for template, values in enumerate(hashes)
-        ]
-        return Chains(
-            kind=self.spelling.indices.to_numpy(),
-            ends_chain=np.diff(self.row // rows_per_chain, append=-1) != 0,
-            kinds=len(distinct),
-            feature_kind=np.concatenate(owners),
-            feature=np.concatenate(buckets, dtype=np.intp),
-        )
+def _folded(character: str) -> str:
+    return character.lower()[0] if unicodedata.category(character)[0] in "LM" else ""
+
 
+def _words(texts: Sequence[str]) -> Words:
+    """The words of some texts. A text without a letter has none."""
+    return Words.of([text if any(map(str.isalpha, text)) else "" for text in texts], _folded)
 
-def _folded(character: str) -> int:
-    """The lower-case code point of a letter or mark, and 0 for anything else."""
-    return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else 0
+
+def _chains(words: Words, lexicon: Mapping[str, int], rows_per_chain: int = 1) -> Chains:
+    """The words as chains, with the features of each distinct spelling."""
+    owners, hashes = zip(*_spelling_features(*words.letters()), *_lexicon_features(words.spelling.dictionary, lexicon))
+    buckets = [
+        ((values + np.uint32(template)) * _HASH_MULTIPLIER) >> np.uint32(32 - FEATURE_BITS)
+        for template, values in enumerate(hashes)
+    ]
+    return Chains(
+        kind=words.spelling.indices.to_numpy(),
+        ends_chain=np.diff(words.row // rows_per_chain, append=-1) != 0,
+        kinds=len(words.spelling.dictionary),
+        feature_kind=np.concatenate(owners),
+        feature=np.concatenate(buckets, dtype=np.intp),
+    )
 
 
-def _spelling_features(words: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+def _spelling_features(letters: np.ndarray, bounds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each length of n-gram, prefix and suffix: the words that have one, and its hash."""
-    bounds = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1) // 4
-    letters = np.frombuffer(words.buffers()[2], np.uint32, bounds[-1])
     lengths = np.diff(bounds)
-    owner = np.repeat(np.arange(len(words)), lengths)
+    owner = np.repeat(np.arange(len(lengths)), lengths)
     remaining = bounds[owner + 1] - np.arange(len(letters))
 
     features, hashes = [], np.zeros(len(letters), np.uint32)
@@ -121,11 +95,11 @@ class LanguageModel:
 
     def label(self, texts: pa.Array) -> list[tuple]:
         """The fields of ``identify_language`` for each text."""
-        words = Words.of(texts.to_pylist())
+        words = _words(texts.to_pylist())
         counts = np.bincount(words.row, minlength=len(texts)).tolist()
         if not self.languages or not any(counts):
             return [(UNDETERMINED, 0.0, count, []) for count in counts]
-        chains = words.chains(self.lexicon)
+        chains = _chains(words, self.lexicon)
         marginals = self.crf.marginals(chains)
         expected = np.array([np.bincount(words.row, chances, len(texts)) for chances in marginals])
 
@@ -187,12 +161,16 @@ def _balanced_excerpts(labelled: DataFrame, rows: int, characters: int) -> DataF
 
 def _common_words(labelled: DataFrame, per_language: int) -> DataFrame:
     """Each word that is among the commonest of some language, with the sorted list of those languages."""
-    words = F.explode(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), 0))
+    words = F.explode(F.regexp_extract_all(F.lower("run"), F.lit(r"[\p{L}\p{M}]+"), 0))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    # Splitting at spaces is cheap, and the pattern is then matched once per distinct run.
     return (
-        labelled.select("lang", words.alias("word"))
-        .groupBy("lang", F.lower("word").alias("word"))
+        labelled.select("lang", F.explode_outer(F.split("text", " ")).alias("run"))
+        .groupBy("lang", "run")
         .count()
+        .select("lang", words.alias("word"), "count")
+        .groupBy("lang", "word")
+        .agg(F.sum("count").alias("count"))
         .withColumn("rank", rank)
         .where(F.col("rank") <= per_language)
         .groupBy("word")
@@ -216,9 +194,9 @@ def _code_switched(
     batches = []
     for first in range(0, len(runs), _BATCH_RUNS):
         texts, labels = zip(*runs[first : first + _BATCH_RUNS])
-        words = Words.of(texts)
+        words = _words(texts)
         if len(words.row):
-            batches.append((words.chains(lexicon, _CHAIN_RUNS), np.array(labels)[words.row]))
+            batches.append((_chains(words, lexicon, _CHAIN_RUNS), np.array(labels)[words.row]))
     return batches
 
 
