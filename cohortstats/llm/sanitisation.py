@@ -8,16 +8,18 @@ Probabilities are shares of all documents of the corpus.
 
 import re
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortstats.llm.identifiers import Span, canonical, find_identifiers
 from cohortstats.llm.texts import in_slices, text_of, unused_name, with_fields
+from cohortstats.llm.words import Words
 from cohortstats.operators.lookup import Lookup, salted_join
 from cohortstats.sources.workspace import releasing, stage
 
@@ -80,12 +82,20 @@ class Policy:
 
     def document_counts(self, texts: pa.Array) -> pa.Array:
         """In how many of the texts each term occurs. The first text carries the counts of them all."""
-        counts = Counter()
-        for text in texts.to_pylist():
-            counts.update(self.implied(_TERM.findall(text)))
-        columns = [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())]
-        offsets = [0] + [len(counts)] * len(texts)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["term", "docs"]))
+        words = Words.of(texts.to_pylist(), lambda character: character if _TERM.match(character) else "")
+        implied = pa.array(
+            [
+                [term, *self.generalisations(term)] if term.isdecimal() or term in self.broader else (term,)
+                for term in map(str.lower, words.vocabulary())
+            ],
+            pa.list_(pa.string()),
+        )
+        terms = implied.values.dictionary_encode()
+        found = pa.ListArray.from_arrays(implied.offsets, terms.indices).take(words.spelling.indices)
+        pairs = np.sort(found.values.to_numpy().astype(np.int64) * len(texts) + words.row[found.value_parent_indices()])
+        counts = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // len(texts))
+        entries = pa.StructArray.from_arrays([terms.dictionary, counts], ["term", "docs"])
+        return pa.ListArray.from_arrays([0] + [len(entries)] * len(texts), entries)
 
     def rewrite(self, text: str, revealing: Collection[str]) -> tuple[str, list[Span]]:
         """A text without its entities and revealing terms, and the spans of the original that were replaced."""
