@@ -69,7 +69,7 @@ def salted_sides(
     """
     tasks_needed = F.ceil(F.count("*") / rows_per_task(rows.sparkSession))
     sizes = (rows if sized_by is None else sized_by).groupBy(*on).agg(tasks_needed.alias("_salts"))
-    heavy = checkpoint(sizes.where(F.col("_salts") > 1))
+    heavy = checkpoint(sizes.where(F.col("_salts") > 1).repartition(1))
     if heavy.isEmpty():
         return rows.withColumn("_salt", F.lit(0)), table.withColumn("_salt", F.lit(0))
     if fits_broadcast(heavy):
