@@ -11,6 +11,8 @@ from cohortstats.session import broadcast_bytes, rows_per_task
 from cohortstats.sources.workspace import checkpoint
 
 _ROW_OVERHEAD_BYTES = 32
+# Heavy keys are known by a hash into this many buckets, which bounds their list to about 20 MB.
+_KEY_BUCKETS = 2**20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -59,29 +61,43 @@ class Lookup:
         return salted_join(rows, self.table, on, how)
 
 
-def salted_sides(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], sized_by: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a join with a ``_salt`` that spreads every key which outgrows a task.
+@dataclass(frozen=True)
+class HeavyKeys:
+    """The keys whose rows outgrow a task, as a bounded table of hash ``buckets`` and the ``_tasks`` that they need.
 
-    Each share of such a key gets a copy of its table rows. There is at most one heavy key for every
-    ``rows_per_task`` rows, so their list is that many times shorter than ``rows``.
+    There may be any number of such keys. A light one that shares a bucket is split too, which does no harm.
     """
-    tasks_needed = F.ceil(F.count("*") / rows_per_task(rows.sparkSession))
-    sizes = (rows if sized_by is None else sized_by).groupBy(*on).agg(tasks_needed.alias("_salts"))
-    heavy = checkpoint(sizes.where(F.col("_salts") > 1).repartition(1))
-    if heavy.isEmpty():
-        return rows.withColumn("_salt", F.lit(0)), table.withColumn("_salt", F.lit(0))
-    if fits_broadcast(heavy):
-        heavy = F.broadcast(heavy)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_on_equal(side, heavy, on, "left").withColumn("_salt", salt).drop("_salts")
+    bucket: Column
+    buckets: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str]) -> "HeavyKeys | None":
+        """Count the rows of every key, within tasks first. None if no key is heavy."""
+        keys = [column(field.name).try_cast(field.dataType) for field in rows.select(*on).schema]
+        bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_KEY_BUCKETS))
+        sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).alias("_tasks"))
+        heavy = sizes.where(F.col("_tasks") > 1).select(bucket.alias("_bucket"), "_tasks").repartition(1)
+        buckets = checkpoint(heavy.groupBy("_bucket").agg(F.sum("_tasks").alias("_tasks")))
+        return None if buckets.isEmpty() else cls(bucket, buckets)
 
-    salts = F.coalesce("_salts", F.lit(1))
+    def with_tasks(self, frame: DataFrame) -> DataFrame:
+        """Add the ``_tasks`` of each row's key, 1 if it is light, without a shuffle."""
+        joined = frame.join(F.broadcast(self.buckets), self.bucket == F.col("_bucket"), "left")
+        return joined.drop("_bucket").withColumn("_tasks", F.coalesce("_tasks", F.lit(1)))
+
+
+def salted_sides(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], sized_by: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a ``_salt`` that spreads every heavy key. Each share gets the key's table rows."""
+    heavy = HeavyKeys.of(rows if sized_by is None else sized_by, on)
+    if heavy is None:
+        return rows.withColumn("_salt", F.lit(0)), table.withColumn("_salt", F.lit(0))
     # The partition number splits exact copies too, and a retried task gets the same one.
-    left = salted(rows, F.pmod(F.spark_partition_id(), salts))
-    return left, salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    left = heavy.with_tasks(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), "_tasks"))
+    right = heavy.with_tasks(table).withColumn("_salt", F.expr("explode(sequence(0L, _tasks - 1))"))
+    return left.drop("_tasks"), right.drop("_tasks")
 
 
 def salted_join(

@@ -1,8 +1,8 @@
 """Running aggregates over ordered groups of any size.
 
-A window gives each group to one task. That is the cheapest plan while groups are small, and
-``running`` uses it after measuring them. Once a group outgrows a task, the rows are cut into ranges
-of the sort order; each range is scanned alone and then corrected by a summary of the other ranges.
+A window gives each group to one task. That is the cheapest plan for a small group, and ``running``
+uses it after measuring them. Only the groups that outgrow a task are cut into ranges of the sort
+order; each range is scanned alone and then corrected by a summary of the other ranges.
 
 Sums, minima and maxima cover the usual window functions: a sum of ones is a row number, and the
 largest earlier ``struct(order..., value)`` is the previous value.
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cohortstats.session import rows_per_task
+from cohortstats.operators.lookup import HeavyKeys
 from cohortstats.sources.workspace import stage
 
 _GROUP, _RANGE = "_group", "_range"
@@ -63,11 +63,14 @@ def running(
     group. Measuring the groups reads the keys once more; if the frame is costly, checkpoint it, or
     pass as ``sized_by`` a cheaper one whose groups are at least as large.
     """
-    overall = overall or {}
-    sizes = (frame if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    if (sizes.agg(F.max("_rows")).first()[0] or 0) <= rows_per_task(frame.sparkSession):
+    overall, heavy = overall or {}, HeavyKeys.of(frame if sized_by is None else sized_by, keys)
+    if heavy is None:
         return _scan(frame, keys, order, before, overall)
-    return _scan_in_ranges(frame, keys, order, before, overall)
+    # Range bounds are estimates, so the ranges are planned half full.
+    ranges = 2 * heavy.buckets.agg(F.sum("_tasks")).first()[0]
+    small, large = (heavy.with_tasks(frame).where(f"_tasks {size}").drop("_tasks") for size in ("= 1", "> 1"))
+    in_ranges = _scan_in_ranges(large, keys, order, before, overall, ranges)
+    return _scan(small, keys, order, before, overall).unionByName(in_ranges)
 
 
 def numbered(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -97,11 +100,12 @@ def _scan_in_ranges(
     order: Sequence[Column | str],
     before: Mapping[str, Fold],
     overall: Mapping[str, Fold],
+    ranges: int,
 ) -> DataFrame:
     folds = {**before, **overall}
     group = F.struct(F.lit(0).alias("all"), *keys)
     # Range bounds come from a sample, so storing the rows is what keeps them fixed under retries.
-    ranged = stage(frame.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id()))
+    ranged = stage(frame.repartitionByRange(ranges, *keys, *order).withColumn(_RANGE, F.spark_partition_id()))
 
     # Only the last group of a range can continue in the next, so both broadcasts below hold at most
     # two rows per range.

@@ -6,11 +6,11 @@ from hypothesis import settings as hypothesis_settings
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cohortstats.operators.lookup import Lookup
+from cohortstats.operators.lookup import Lookup, salted_sides
 from cohortstats.operators.reshape import small_table
 from cohortstats.operators.running import largest, numbered, running, smallest, total
 from cohortstats.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, values
 
 KEYS = strategies.sampled_from(["hot", "hot", "", "z", None])
 VALUES = strategies.none() | strategies.integers(-9, 9)
@@ -48,11 +48,20 @@ def test_running_in_ranges_equals_a_window(spark, as_if_large, rows):
     assert_same_rows(found.withColumn("previous", F.col("previous.value")), expected)
 
 
-def test_a_hot_group_is_numbered_by_several_tasks(spark, as_if_large):
-    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+def test_only_a_hot_group_is_cut_into_ranges_and_each_fits_a_task(spark, as_if_large):
+    with settings(spark, {"spark.sql.shuffle.partitions": "32", ROWS_PER_TASK: "150"}):
         result = numbered(skewed(spark), ["key"], ["id"], "place")
-        assert result.where("key IS NULL AND place = id / 2").count() == 3000
+        assert result.where("place = id DIV IF(key IS NULL, 2, 500)").count() == 6000
         assert largest_partition(result) < 1200
+    ranges = values(spark.read.parquet(*result.inputFiles()).groupBy("_range").count(), "count")
+    assert sum(ranges) == 3000 and max(ranges) <= 150
+
+
+def test_any_number_of_heavy_keys_are_salted(spark):
+    rows, table = spark.range(0, 24_000, 1, 16).selectExpr("id % 1500 AS key"), spark.range(1500).toDF("key")
+    with settings(spark, {ROWS_PER_TASK: "4"}):
+        salted, _ = salted_sides(rows, table, ["key"])
+    assert salted.groupBy("key", "_salt").count().agg(F.max("count")).first()[0] == 4
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
