@@ -5,8 +5,9 @@ The contributions are Shapley values under the trees' own training shares (Lundb
 on which fields on its path a row satisfies, so it is tabulated once and then looked up for each row.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ from cohortstats.functions.columns import add_all, labelled
 from cohortstats.models.encoding import Encoding
 from cohortstats.sources.files import child, read_json, write_json
 
+# MLlib shows a tree's nodes only in its saved form, whose layout is known for these versions of Spark.
+_KNOWN_LAYOUTS = ("3.", "4.0.", "4.1.")
+
 
 @dataclass(frozen=True)
 class Leaf:
@@ -64,14 +68,21 @@ def _tree(nodes: Mapping[int, Row], field_of: Sequence[int], at: int, shares: Ma
     return Split(node.feature, node.threshold, 1 << [*shares, field].index(field), left, right)
 
 
-def _add_contributions(node: Split | Leaf, features: np.ndarray, failed: np.ndarray, totals: np.ndarray) -> None:
+def _add_contributions(
+    node: Split | Leaf, feature: Callable[[int], np.ndarray], failed: np.ndarray, totals: np.ndarray
+) -> None:
     if isinstance(node, Leaf):
         for field, amounts in zip(node.fields, node.table):
             totals[field] += amounts.take(failed)
         return
-    goes_left = features[node.feature] <= node.threshold
-    _add_contributions(node.left, features, failed | ~goes_left * node.bit, totals)
-    _add_contributions(node.right, features, failed | goes_left * node.bit, totals)
+    goes_left = feature(node.feature) <= node.threshold
+    _add_contributions(node.left, feature, failed | ~goes_left * node.bit, totals)
+    _add_contributions(node.right, feature, failed | goes_left * node.bit, totals)
+
+
+def _feature_reader(numbers: np.ndarray, present: np.ndarray) -> Callable[[int], np.ndarray]:
+    """The values of any one feature in an unpacked batch. Only those that a tree asks for are spelled out."""
+    return cache(lambda n: numbers[:, n].copy() if n < numbers.shape[1] else (present == n).any(axis=1))
 
 
 @dataclass(frozen=True)
@@ -101,6 +112,9 @@ class Forest:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """Read a saved encoding and the nodes of its MLlib forest."""
+        version = spark.read.schema("sparkVersion string").json(child(path, "forest", "metadata")).first()[0]
+        if not str(version).startswith(_KNOWN_LAYOUTS):
+            raise ValueError(f"the forest at {path} was saved by Spark {version}, whose layout of trees is not known")
         encoding = Encoding(**read_json(spark, child(path, "encoding.json")))
         saved = spark.read.parquet(child(path, "forest", "data")).selectExpr(
             "treeID AS tree",
@@ -115,20 +129,21 @@ class Forest:
         trees: dict[int, dict[int, Row]] = {}
         for node in sorted(saved.collect()):
             trees.setdefault(node.tree, {})[node.id] = node
-        field_of = [encoding.fields.index(feature.field) for feature in encoding.features()]
+        field_of = list(map(encoding.fields.index, encoding.feature_fields))
         baseline = float(np.mean([nodes[0].prediction for nodes in trees.values()]))
         return cls(encoding, baseline, tuple(_tree(nodes, field_of, 0, {}) for nodes in trees.values()))
 
     def explain(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per row: ``probability``, which is ``baseline`` plus all ``<field>_effect``, and the ``main_field``."""
-        trees, names = self.trees, [f"{name}_effect" for name in self.encoding.fields]
+        trees, layout = self.trees, self.encoding.layout()
+        names = [f"{name}_effect" for name in self.encoding.fields]
 
         def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                features = batch["_features"].flatten().to_numpy().reshape(len(batch), -1).T.copy()
+                feature = _feature_reader(*layout.unpack(batch["_inputs"]))
                 totals = np.zeros((len(names), len(batch)))
                 for tree in trees:
-                    _add_contributions(tree, features, np.zeros(len(batch), dtype=np.intp), totals)
+                    _add_contributions(tree, feature, np.zeros(len(batch), dtype=np.intp), totals)
                 yield pa.record_batch([*batch.columns[:-1], *(totals / len(trees))], names=[*keep, *names])
 
         schema = frame.select(*keep, *[F.lit(0.0).alias(name) for name in names]).schema
@@ -137,7 +152,7 @@ class Forest:
             for name, field in zip(names, self.encoding.fields)
         ]
         return (
-            frame.select(*keep, self.encoding.array().alias("_features"))
+            frame.select(*keep, self.encoding.inputs().alias("_inputs"))
             .mapInArrow(attribute, schema)
             .select(
                 *keep,

@@ -4,12 +4,15 @@ Lloyd's algorithm first converges on a coarse grid summary of the standardised r
 fixed. Passes over the rows themselves then refine the centres until hardly any row changes cluster.
 """
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # The grid spans three standard deviations either way, and has at most this many cells.
 _GRID_REACH, _GRID_CELLS = 3.0, 2**15
 
@@ -61,7 +64,8 @@ def fit_centres(
     """Centres for k clusters of standardised points, or fewer if there are fewer distinct points.
 
     ``start`` numbers a first grouping into at most k parts; no step makes the sum of squares worse
-    than its. In the end, ``settled_share`` of the rows are nearest to the mean of their own cluster.
+    than its. In the end, ``settled_share`` of the rows are nearest to the mean of their own cluster;
+    if ``max_steps`` do not get there, a warning is logged.
     """
     if 2 ** len(axes) > _GRID_CELLS:
         raise ValueError("too many axes for the starting grid")
@@ -82,4 +86,6 @@ def fit_centres(
             if distance < 1e-24:
                 break
             centres, are_means_of_previous = np.vstack([centres, farthest]), False
+    else:
+        log.warning("the clusters had not settled after %d steps", max_steps)
     return centres

@@ -1,23 +1,34 @@
-"""Turning dirty fields into model features that exist for every row."""
+"""Turning dirty fields into model features that exist for every row.
 
+Every value of a category gets a 0/1 feature, however rare it is. Values are known by a hash, which
+bounds the size of a model without leaving any out: the few that collide share a feature.
+"""
+
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortstats.functions.columns import column, quoted
-from cohortstats.operators.profiling import top_values
 from cohortstats.operators.quantiles import exact_quantiles
-from cohortstats.session import run_together
+from cohortstats.operators.records import row_hash
+from cohortstats.operators.reshape import melt
+from cohortstats.session import rows_per_task, run_together
 
 # Numbers are clamped to these quantiles, so that a mistyped reading cannot steer a fit.
 _CLAMP = {"low": 0.005, "median": 0.5, "high": 0.995}
 
-# A category gets features for its most frequent values, unless they are far rarer than the first.
-_MAX_LEVELS, _RAREST_LEVEL = 8, 0.01
+_CODES_PER_FIELD = 2**16
+_NAME_CHARACTERS = 80
+# A small training set is still cut into this many parts, if each gets the rows that make a task worthwhile.
+_FEWEST_PARTS, _WORTHWHILE_ROWS = 8, 20_000
 
 
 class Feature(NamedTuple):
@@ -28,6 +39,52 @@ class Feature(NamedTuple):
     value: Column
 
 
+def _code(field_place: Column, value: Column) -> Column:
+    """The number by which a category's value is known; null for null."""
+    code = field_place * _CODES_PER_FIELD + F.pmod(F.xxhash64(value.cast("string")), F.lit(_CODES_PER_FIELD))
+    return F.when(value.isNotNull(), code)
+
+
+def _levels(frame: DataFrame, categories: Sequence[str]) -> list[tuple[int, str]]:
+    if not categories:
+        return []
+    place = F.array_position(F.lit(list(categories)), F.col("variable")) - 1
+    counted = (
+        melt(frame, categories, [], "string")
+        .dropna()
+        .groupBy("variable", "value")
+        .count()
+        .groupBy(_code(place, F.col("value")))
+        .agg(F.min(F.substring("value", 1, _NAME_CHARACTERS)), F.sum("count"))
+    )
+    return [(code, name) for code, name, _ in sorted(counted.collect(), key=lambda row: (-row[2], row[0]))]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """What a task needs to know about an encoding.
+
+    The features of the numbers come first; ``centre`` and ``unit`` bring each to about the scale of a
+    0/1 feature. Then come those of the values of the ``categories``, in the order of their ``codes``.
+    """
+
+    centre: np.ndarray
+    unit: np.ndarray
+    categories: int
+    codes: pa.Array
+
+    @property
+    def width(self) -> int:
+        """The number of features."""
+        return len(self.unit) + len(self.codes)
+
+    def unpack(self, inputs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+        """From ``Encoding.inputs``: the numbers, and per category the feature that is 1, or ``width`` for none."""
+        numbers = inputs.field("numbers").flatten().to_numpy().reshape(len(inputs), len(self.unit))
+        ranks = pc.index_in(inputs.field("codes").flatten(), self.codes).fill_null(len(self.codes)).to_numpy()
+        return numbers, ranks.reshape(len(inputs), self.categories) + len(self.unit)
+
+
 @dataclass(frozen=True)
 class Encoding:
     """What was learned about the fields. It involves no labels, and is plain JSON through ``asdict``.
@@ -35,12 +92,14 @@ class Encoding:
     Attributes:
         ranges: The lower clamp, median and upper clamp of each number.
         cutoffs: The bounds at which a number also gets a 0/1 step.
-        levels: The values of each category that get a 0/1 feature. All others give zeros.
+        categories: The fields whose values get a feature each. Null and unseen values give zeros.
+        levels: The code and the name of each such value, the most frequent first.
     """
 
     ranges: Mapping[str, Sequence[float]]
     cutoffs: Mapping[str, Sequence[float]]
-    levels: Mapping[str, Sequence[str]]
+    categories: Sequence[str]
+    levels: Sequence[tuple[int, str]]
 
     @classmethod
     def fit(
@@ -51,34 +110,31 @@ class Encoding:
         cutoffs: Mapping[str, Sequence[float]] | None = None,
     ) -> "Encoding":
         """Learn ranges and levels. Both are exact, so the same rows always give the same encoding."""
-        quantiles, frequent = run_together(
+        quantiles, levels = run_together(
             frame.sparkSession,
-            [
-                lambda: exact_quantiles(frame, numbers, _CLAMP).collect(),
-                lambda: top_values(frame, categories, _MAX_LEVELS).collect(),
-            ],
+            [lambda: exact_quantiles(frame, numbers, _CLAMP).collect(), lambda: _levels(frame, categories)],
         )
         ranges = {row.variable: [row.low, row.median, row.high] for row in quantiles}
-        floors = {row.variable: row["count"] * _RAREST_LEVEL for row in frequent if row.rank == 1}
-        common = [row for row in frequent if row.value is not None and row["count"] >= floors[row.variable]]
         return cls(
             ranges={name: ranges.get(name, [0.0, 0.0, 0.0]) for name in numbers},
             cutoffs={name: list((cutoffs or {}).get(name, ())) for name in numbers},
-            levels={name: sorted(row.value for row in common if row.variable == name) for name in categories},
+            categories=list(categories),
+            levels=levels,
         )
 
     @property
     def fields(self) -> list[str]:
         """The encoded fields."""
-        return [*self.ranges, *self.levels]
+        return [*self.ranges, *self.categories]
 
     @property
-    def width(self) -> int:
-        """The number of features."""
-        return sum(2 + len(bounds) for bounds in self.cutoffs.values()) + sum(map(len, self.levels.values()))
+    def feature_fields(self) -> list[str]:
+        """The field of each feature."""
+        of_numbers = [name for name, bounds in self.cutoffs.items() for _ in range(2 + len(bounds))]
+        return of_numbers + [self.categories[code // _CODES_PER_FIELD] for code, _ in self.levels]
 
-    def features(self) -> list[Feature]:
-        """All features, in the order of the vector. None is ever null."""
+    def number_features(self) -> list[Feature]:
+        """The features of the numbers: each one clamped, whether it is missing, and its steps."""
         features = []
         for name, (low, median, high) in self.ranges.items():
             value = quoted(name)
@@ -88,20 +144,48 @@ class Encoding:
                 **{f"{name} >= {bound}": f"IF({value} >= {bound!r}D, 1D, 0D)" for bound in self.cutoffs[name]},
             }
             features += [Feature(name, label, F.expr(formula)) for label, formula in formulas.items()]
-        for name, levels in self.levels.items():
-            text = column(name).cast("string")
-            features += [Feature(name, f"{name} = {level}", text.eqNullSafe(level).cast("double")) for level in levels]
         return features
 
-    def array(self) -> Column:
-        """The features as an array of doubles."""
-        return F.array(*[feature.value for feature in self.features()])
+    def features(self) -> list[Feature]:
+        """All features in order, as columns that are never null."""
+        features = self.number_features()
+        for code, value in self.levels:
+            place = code // _CODES_PER_FIELD
+            name = self.categories[place]
+            present = _code(F.lit(place), column(name)).eqNullSafe(code)
+            features.append(Feature(name, f"{name} = {value}", present.cast("double")))
+        return features
+
+    def layout(self) -> Layout:
+        """The order and scale of the features."""
+        pairs = []
+        for name, (low, median, high) in self.ranges.items():
+            pairs += [(median, (high - low) / 5 or 1.0), *[(0.0, 1.0)] * (1 + len(self.cutoffs[name]))]
+        codes = pa.array([code for code, _ in self.levels], pa.int64())
+        return Layout(*np.array(pairs).reshape(-1, 2).T, len(self.categories), codes)
+
+    def inputs(self) -> Column:
+        """A row in compact form: its ``numbers``, and the ``codes`` of its category values."""
+        numbers = F.array(*[feature.value for feature in self.number_features()]).cast("array<double>")
+        codes = F.array(*[_code(F.lit(place), column(name)) for place, name in enumerate(self.categories)])
+        return F.struct(numbers.alias("numbers"), codes.cast("array<long>").alias("codes"))
 
     def examples(self, frame: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFrame:
-        """The labelled rows as MLlib's ``features`` and ``label``, spread widely enough to keep all cores busy."""
-        target = column(label).cast("double").alias("label")
-        rows = frame.select(*self.fields, *keep, target).dropna(subset="label")
-        cores = frame.sparkSession.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() < cores:
-            rows = rows.repartition(cores)
-        return rows.select(array_to_vector(self.array()).alias("features"), "label", *keep)
+        """The labelled rows as MLlib's sparse ``features`` and ``label``.
+
+        MLlib seeds its sampling per partition, so the rows are dealt and ordered by their content
+        alone. The same rows then give the same model on any cluster.
+        """
+        rows = frame.dropna(subset=label)
+        count = rows.count()
+        needed = math.ceil(count / rows_per_task(frame.sparkSession))
+        parts = max(needed, min(count // _WORTHWHILE_ROWS, _FEWEST_PARTS), 1)
+        content = row_hash(frame)
+        numbers = {f"_number_{place}": feature.value for place, feature in enumerate(self.number_features())}
+        dealt = rows.repartition(parts, content).sortWithinPartitions(content).withColumns(numbers)
+        if self.levels:
+            one_hot = CountVectorizerModel.from_vocabulary([str(code) for code, _ in self.levels], "_codes", "_levels")
+            codes = F.array_compact(self.inputs()["codes"]).cast("array<string>")
+            dealt = one_hot.transform(dealt.withColumn("_codes", codes))
+        assembler = VectorAssembler(inputCols=[*numbers, *["_levels"] * bool(self.levels)], outputCol="features")
+        return assembler.transform(dealt).select("features", column(label).cast("double").alias("label"), *keep)

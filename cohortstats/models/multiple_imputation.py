@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortstats.functions.columns import add_all, column, literal
+from cohortstats.functions.columns import column, literal
 from cohortstats.functions.draws import normal_draw, uniform_draw
 from cohortstats.functions.tails import f_tail, two_sided_t_tail
 from cohortstats.models.gaussian import (
@@ -27,13 +27,15 @@ from cohortstats.models.gaussian import (
     present_in,
 )
 from cohortstats.operators.contingency import category_counts
-from cohortstats.operators.profiling import top_values
+from cohortstats.operators.lookup import Lookup
+from cohortstats.operators.running import running, total
 from cohortstats.session import run_together
+from cohortstats.sources.workspace import checkpoint, stage
 
 FOLDS = 64
 
-# Values rarer than a category's most frequent hundred stay where they were recorded, but are never drawn.
-MAX_LEVELS = 100
+# A value is drawn like a lot, with this many tickets per row. Whole numbers leave no gaps between the values.
+_TICKETS_PER_ROW = 1024
 
 # Jeffreys' prior, so that no value is impossible under either outcome.
 _PRIOR_COUNT = 0.5
@@ -75,14 +77,35 @@ def _measurement_rules(joint: Gaussian) -> list[dict]:
     return rules
 
 
+def _tickets(counts: DataFrame, fold_weights: np.ndarray) -> DataFrame:
+    """Number the tickets of each lottery, which is one ``variable`` in one ``completion`` under one ``_outcome``.
+
+    Each ``category`` holds ``tickets`` of the lottery's ``all_tickets``, starting at ``first``.
+    """
+    weight = literal(fold_weights.T.tolist(), "array<array<double>>")[F.col("fold").cast("int")]
+    tickets = F.round((F.sum(F.col("rows") * F.col("weight")) + _PRIOR_COUNT) * _TICKETS_PER_ROW).cast("long")
+    held = checkpoint(
+        counts.dropna(subset="category")
+        .selectExpr("*", "stack(2, 0, healthy, 1, diseased) AS (_outcome, rows)")
+        .select("*", F.posexplode(weight).alias("completion", "weight"))
+        .groupBy("variable", "completion", "_outcome", "category")
+        .agg(tickets.alias("tickets"))
+    )
+    sums = {"all_tickets": total(F.col("tickets")), "levels": total(F.lit(1))}
+    numbered = running(held, ["variable", "completion", "_outcome"], ["category"], {"first": sums["all_tickets"]}, sums)
+    # With as many blocks of tickets as values, a draw meets two values on average in its block.
+    return checkpoint(numbered.withColumn("block_size", F.expr("all_tickets DIV levels + 1")))
+
+
 @dataclass(frozen=True)
 class Imputer:
-    """The fitted parameters of all completions.
+    """The fitted parameters of all completions. Those of the categories are tables, with any number of values.
 
     Attributes:
         rules: Per completion, the ``_measurement_rules``.
-        levels: The values that can be drawn for each category.
-        shares: Per category, the probabilities of its levels by completion and outcome.
+        lotteries: Per category that has values, completion and outcome: the tickets in all and per block.
+        evidence: Per ``variable``, completion and value, its log likelihood ratio for disease.
+        holders: Per ``variable``, completion, outcome and block, the values that hold its tickets.
     """
 
     outcome: str
@@ -90,8 +113,9 @@ class Imputer:
     row_key: str
     seed: int
     rules: list[list[dict]]
-    levels: Mapping[str, list[str]]
-    shares: Mapping[str, np.ndarray]
+    lotteries: Mapping[str, list]
+    evidence: Lookup
+    holders: Lookup
 
     @classmethod
     def fit(
@@ -107,25 +131,35 @@ class Imputer:
         """Fit on the rows with a known 0/1 outcome. Gaps are nulls, and ``row_key`` differs between rows."""
         fold = F.pmod(F.xxhash64(row_key), F.lit(FOLDS))
         known = frame.dropna(subset=outcome).withColumn("fold", fold)
-        frequent = top_values(known, categories, MAX_LEVELS).selectExpr("variable", "value AS category")
-        counts = category_counts(known, categories, outcome, ["fold"]).join(F.broadcast(frequent), frequent.columns)
-        patterns, cells = run_together(
-            frame.sparkSession, [lambda: pattern_statistics(known, [outcome, *measurements], fold), counts.collect]
-        )
         weights = np.random.default_rng(seed).dirichlet(np.ones(FOLDS), completions) * FOLDS
+        patterns, tickets = run_together(
+            frame.sparkSession,
+            [
+                lambda: pattern_statistics(known, [outcome, *measurements], fold),
+                lambda: _tickets(category_counts(known, categories, outcome, ["fold"]), weights),
+            ],
+        )
         joints = [fit_gaussian(_reweighted(patterns, each), len(measurements) + 1, tolerance=1e-8) for each in weights]
         rules = [_measurement_rules(joint) for joint in joints]
 
-        levels, shares = {}, {}
-        for name in categories:
-            own = [cell for cell in cells if cell.variable == name]
-            levels[name] = sorted({cell.category for cell in own})
-            table = np.zeros((FOLDS, 2, len(levels[name])))
-            for cell in own:
-                table[cell.fold, :, levels[name].index(cell.category)] = cell.healthy, cell.diseased
-            weighted = np.tensordot(weights, table, 1) + _PRIOR_COUNT
-            shares[name] = weighted / weighted.sum(axis=2, keepdims=True)
-        return cls(outcome, tuple(measurements), row_key, seed, rules, levels, shares)
+        sizes = tickets.select("variable", "completion", "_outcome", "all_tickets", "block_size").distinct()
+        lotteries = {
+            name: np.reshape([row[3:] for row in rows], (completions, 2, 2)).tolist()
+            for name, rows in groupby(sorted(sizes.collect()), key=lambda row: row.variable)
+        }
+        ratio = F.expr("sum((2 * _outcome - 1) * ln(tickets / all_tickets)) AS _evidence")
+        evidence = tickets.groupBy("variable", "completion", "category").agg(ratio)
+        holders = tickets.selectExpr(
+            "variable",
+            "completion",
+            "_outcome",
+            "explode(sequence(first DIV block_size, (first + tickets - 1) DIV block_size)) AS _block",
+            "category AS _drawn",
+            "first AS _first",
+            "first + tickets - 1 AS _last",
+        )
+        tables = Lookup.computed(evidence), Lookup.stored(holders)
+        return cls(outcome, tuple(measurements), row_key, seed, rules, lotteries, *tables)
 
     def complete(self, frame: DataFrame) -> DataFrame:
         """Every row once per ``completion``, with its recorded values kept and its gaps drawn."""
@@ -138,32 +172,50 @@ class Imputer:
 
         def dot(weights: Column, inputs: Sequence[Column]) -> Column:
             products = F.zip_with(weights, F.array(F.lit(1.0), *inputs), lambda weight, value: weight * value)
-            return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+            return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
 
+        rows = (
+            frame.withColumn("_pattern", pattern_code(self.measurements))
+            .withColumn("completion", F.explode(F.sequence(F.lit(0), F.lit(len(self.rules) - 1))))
+            .withColumn("_all_evidence", F.lit(0.0))
+        )
+        for name in self.lotteries:
+            rows = self._add_evidence(rows, name)
         log_odds = dot(rule["log_odds"], [F.coalesce(column(name), F.lit(0.0)) for name in self.measurements])
-        log_odds += add_all(self._category_evidence(name) for name in self.levels)
-        drawn_outcome = (uniform_draw(*keys(self.outcome)) < 1 / (1 + F.exp(-log_odds))).cast("int")
+        chance = 1 / (1 + F.exp(-log_odds - F.col("_all_evidence")))
+        drawn_outcome = (uniform_draw(*keys(self.outcome)) < chance).cast("int")
+        rows = rows.withColumn(self.outcome, F.coalesce(outcome, drawn_outcome))
+        for name in self.lotteries:
+            rows = self._draw_category(rows, name, uniform_draw(*keys(name)))
 
         inputs = [outcome, *[F.coalesce(column(name), normal_draw(*keys(name))) for name in self.measurements]]
         draws = {name: dot(rule["draws"][place], inputs) for place, name in enumerate(self.measurements)}
-        draws |= {name: self._draw_category(name, uniform_draw(*keys(name))) for name in self.levels}
+        completed = rows.withColumns({name: F.coalesce(column(name), draw) for name, draw in draws.items()})
+        return completed.select(*frame.columns, "completion")
+
+    def _add_evidence(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add to ``_all_evidence`` the log likelihood ratio for disease that a recorded category carries."""
+        joined = _joined(self.evidence.of_variable(name, {"category": name}), rows, ["completion", name])
+        return joined.withColumn("_all_evidence", F.expr("_all_evidence + coalesce(_evidence, 0D)")).drop("_evidence")
+
+    def _draw_category(self, rows: DataFrame, name: str, draw: Column) -> DataFrame:
+        """Fill a category's gaps: each draws a ticket, and finds its holder among those of its block."""
+        lottery = literal(self.lotteries[name], "array<array<array<long>>>")[F.col("completion")][column(self.outcome)]
+        ticket = F.when(column(name).isNull(), F.least(F.floor(draw * lottery[0]), lottery[0] - 1))
+        drawn = rows.withColumns({"_ticket": ticket, "_size": lottery[1]})
+        drawn = drawn.withColumn("_block", F.expr("_ticket DIV _size"))
+        holders = self.holders.of_variable(name, {"_outcome": self.outcome})
         return (
-            frame.withColumn("_pattern", pattern_code(self.measurements))
-            .withColumn("completion", F.explode(F.sequence(F.lit(0), F.lit(len(self.rules) - 1))))
-            .withColumn(self.outcome, F.coalesce(outcome, drawn_outcome))
-            .withColumns({name: F.coalesce(column(name), draw) for name, draw in draws.items()})
-            .drop("_pattern")
+            _joined(holders, drawn, ["completion", self.outcome, "_block"])
+            .where("_ticket IS NULL OR _ticket BETWEEN _first AND _last")
+            .withColumn(name, F.coalesce(column(name), "_drawn"))
+            .select(*rows.columns)
         )
 
-    def _category_evidence(self, name: str) -> Column:
-        """The log likelihood ratio for disease that a recorded category carries."""
-        ratios = [dict(zip(self.levels[name], np.log(diseased / healthy))) for healthy, diseased in self.shares[name]]
-        return F.coalesce(literal(ratios, "array<map<string, double>>")[F.col("completion")][column(name)], F.lit(0.0))
 
-    def _draw_category(self, name: str, draw: Column) -> Column:
-        bounds = literal(self.shares[name].cumsum(axis=2)[..., :-1].tolist(), "array<array<array<double>>>")
-        passed = F.size(F.filter(bounds[F.col("completion")][column(self.outcome)], lambda bound: bound < draw))
-        return F.get(literal(self.levels[name], "array<string>"), passed)
+def _joined(table: Lookup, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """One of a chain of lookups. A shuffle join reads its rows twice, so they are stored for it."""
+    return table.join(rows if table.small else stage(rows), on)
 
 
 def pool_t_tests(tests: DataFrame) -> DataFrame:

@@ -1,30 +1,20 @@
-"""MLlib classifiers and regressors that score every row, and the measures to judge them by."""
+"""Linear classifiers and regressors that score every row, and the measures to judge them by."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cohortstats.functions.columns import column, labelled
-from cohortstats.models.encoding import Encoding
+from cohortstats.models.encoding import Encoding, Layout
+from cohortstats.models.newton import Fit, Objective, minimise
 from cohortstats.operators.ranks import rank_sum_tests
 from cohortstats.operators.strata import totals
-from cohortstats.session import run_together
-
-MAX_FOLDS = 100
-
-# The ridge penalty weighs as much as this many rows, so it steadies small samples and fades in large ones.
-_PRIOR_ROWS = 10.0
-
-# Each iteration is a pass over the rows, and on standardised features the loss is flat after a dozen.
-_MAX_ITERATIONS = 15
 
 
 def held_out(key: Column, one_in: int = 5) -> Column:
@@ -32,16 +22,26 @@ def held_out(key: Column, one_in: int = 5) -> Column:
     return F.coalesce(key % one_in == 0, F.lit(False))
 
 
+def _scores(layout: Layout, inputs: pa.StructArray, weights: np.ndarray, output: int | np.ndarray) -> np.ndarray:
+    """Each row's score under one row of ``weights``, which ends in a 0 for values without a feature."""
+    numbers, features = layout.unpack(inputs)
+    output = np.broadcast_to(output, len(inputs))
+    of_numbers = np.einsum("rf,rf->r", weights[output, 1 : 1 + numbers.shape[1]], numbers)
+    return weights[output, 0] + of_numbers + weights[output[:, None], features + 1].sum(axis=1)
+
+
 @dataclass(frozen=True)
 class LinearModel:
-    """An encoding, and for each output an intercept followed by a slope per feature.
+    """An encoding, for each output an intercept followed by a slope per feature, and how the fit ended.
 
-    Rows are scored by a matrix product per Arrow batch. Spelled out as column arithmetic, the sums
-    make a generated method too long for the JVM to compile, which is several times slower.
+    Rows are scored per Arrow batch. Spelled out as column arithmetic, the sums make a generated
+    method too long for the JVM to compile, which is several times slower.
     """
 
     encoding: Encoding
     weights: Sequence[Sequence[float]]
+    converged: bool
+    iterations: int
 
     def to_json(self) -> dict:
         """The model as plain data."""
@@ -50,18 +50,17 @@ class LinearModel:
     @classmethod
     def from_json(cls, saved: Mapping) -> "LinearModel":
         """The model that ``to_json`` describes."""
-        return cls(Encoding(**saved["encoding"]), saved["weights"])
+        return cls(Encoding(**saved["encoding"]), saved["weights"], saved["converged"], saved["iterations"])
 
     def with_scores(self, frame: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add each output under its name."""
-        weights = np.array(self.weights).reshape(len(names), self.encoding.width + 1)
+        layout, weights = self.encoding.layout(), np.pad(self.weights, ((0, 0), (0, 1)))
 
         @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in names]))
-        def scores(features: pa.Array) -> pa.Array:
-            matrix = features.flatten().to_numpy().reshape(len(features), -1)
-            return pa.StructArray.from_arrays(np.einsum("of,rf->or", weights[:, 1:], matrix) + weights[:, :1], names)
+        def scores(inputs: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays([_scores(layout, inputs, weights, n) for n in range(len(names))], names)
 
-        return frame.withColumn("_scores", scores(self.encoding.array())).select("*", "_scores.*").drop("_scores")
+        return frame.withColumn("_scores", scores(self.encoding.inputs())).select("*", "_scores.*").drop("_scores")
 
     def with_probabilities(self, frame: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add the probability of each class under its name."""
@@ -70,69 +69,65 @@ class LinearModel:
         return odds.withColumns({name: F.col(name) / F.expr(" + ".join(names)) for name in names})
 
 
-def _fit_classes(examples: DataFrame, counts: Mapping[int, int], classes: int, width: int) -> list[list[float]]:
-    """The weights of each class against the first, given how many examples have each label.
+def _examples(frame: DataFrame, encoding: Encoding, label: Column, *more: Column) -> DataFrame:
+    return frame.where(label.isNotNull()).select(encoding.inputs().alias("inputs"), label.alias("label"), *more)
 
-    A class that never occurs keeps a small probability, so that no outcome is ever called impossible.
-    """
-    seen, rows = sorted(counts), sum(counts.values())
-    weights = np.zeros((classes, width + 1))
-    if len(seen) > 1:
-        numbered = examples.withColumn("label", F.array_position(F.lit(seen), F.col("label")) - 1.0)
-        fit = LogisticRegression(regParam=_PRIOR_ROWS / rows, maxIter=_MAX_ITERATIONS).fit(numbered)
-        fitted = np.column_stack([fit.interceptVector.toArray(), fit.coefficientMatrix.toArray()])
-        # With two classes MLlib gives only the second one's weights, against zeros for the first.
-        weights[seen[-len(fitted) :]] = fitted
-    for unseen in set(range(classes)) - set(seen) if seen else ():
-        weights[unseen] = weights[seen].mean(axis=0)
-        weights[unseen, 0] -= np.log(rows + 1)
-    return (weights - weights[0]).tolist()
+
+def _classifier(encoding: Encoding, fit: Fit) -> LinearModel:
+    weights = np.pad(fit.raw_weights(), ((1, 0), (0, 0)))
+    return LinearModel(encoding, weights.tolist(), fit.converged, fit.iterations)
 
 
 def fit_classifier(frame: DataFrame, encoding: Encoding, label: str, classes: int = 2) -> LinearModel:
-    """Logistic regression on the rows whose ``label``, from 0 to ``classes - 1``, is not null."""
-    counts = dict(frame.dropna(subset=label).groupBy(label).count().collect())
-    return LinearModel(encoding, _fit_classes(encoding.examples(frame, label), counts, classes, encoding.width))
+    """Logistic regression on the rows whose ``label``, from 0 to ``classes - 1``, is not null.
+
+    A class that never occurs keeps a small probability, so that no outcome is ever called impossible.
+    """
+    (fit,) = minimise(_examples(frame, encoding, column(label).cast("double")), Objective(encoding.layout(), classes))
+    return _classifier(encoding, fit)
 
 
 def fit_regressor(frame: DataFrame, encoding: Encoding, label: str) -> LinearModel | None:
-    """Ridge regression on the rows that have the ``label``, from one pass; None if there are none."""
-    rows = frame.dropna(subset=label).count()
-    if not rows:
+    """Ridge regression on the rows that have the ``label``; None if there are none."""
+    mean = frame.agg(F.avg(column(label))).first()[0]
+    if mean is None:
         return None
-    fit = LinearRegression(regParam=_PRIOR_ROWS / rows, solver="normal").fit(encoding.examples(frame, label))
-    return LinearModel(encoding, [[fit.intercept, *fit.coefficients.toArray().tolist()]])
+    (fit,) = minimise(_examples(frame, encoding, column(label) - mean), Objective(encoding.layout(), None))
+    intercept, *slopes = fit.raw_weights()[0].tolist()
+    return LinearModel(encoding, [[intercept + mean, *slopes]], fit.converged, fit.iterations)
 
 
-def predict_across_folds(frame: DataFrame, encoding: Encoding, outcome: str, fold: str) -> DataFrame:
-    """Add each row's ``probability`` under a model that was trained on the other folds only.
+def fit_across_folds(
+    frame: DataFrame, encoding: Encoding, outcome: str, fold: str, together: int = 16
+) -> dict[str, LinearModel]:
+    """For each fold, a classifier that was trained on the other folds only, unless those lack an outcome.
 
-    ``fold`` is a text column without nulls. The probability is null where the other folds lack an outcome.
+    ``fold`` is a text column without nulls. The models share their passes, so many ``together``.
     """
-    folds = totals(frame, [fold], outcome).take(MAX_FOLDS + 1)
-    if len(folds) > MAX_FOLDS:
-        raise ValueError(f"{fold} has more than {MAX_FOLDS} values, and each would need a model")
-    own = {name: np.array([rows - cases, cases]) for name, rows, cases in folds}
-    elsewhere = {name: sum(own.values()) - counts for name, counts in own.items()}
-    testable = [name for name, counts in elsewhere.items() if counts.all()]
-    if not testable:
-        return frame.withColumn("probability", F.lit(None).cast("double"))
+    own = {name: np.array([rows - cases, cases]) for name, rows, cases in totals(frame, [fold], outcome).collect()}
+    overall = sum(own.values())
+    testable = sorted(name for name, counts in own.items() if (overall - counts).all())
+    examples = _examples(frame, encoding, column(outcome).cast("double"), column(fold).alias("fold"))
+    return {
+        fit.left_out: _classifier(encoding, fit)
+        for first in range(0, len(testable), together)
+        for fit in minimise(examples, Objective(encoding.layout(), 2), testable[first : first + together])
+    }
 
-    examples = encoding.examples(frame, outcome, keep=[fold]).persist()
 
-    def train_without(name: str) -> list[float]:
-        counts = dict(enumerate(elsewhere[name].tolist()))
-        return _fit_classes(examples.where(column(fold) != name), counts, 2, encoding.width)[1]
+def predict_across_folds(frame: DataFrame, models: Mapping[str, LinearModel], fold: str) -> DataFrame:
+    """Add each row's ``probability`` under its fold's model from ``fit_across_folds``; null if it has none."""
+    if not models:
+        return frame.withColumn("probability", F.lit(None).cast("double"))
+    encoding, names = next(iter(models.values())).encoding, list(models)
+    layout, weights = encoding.layout(), np.pad([model.weights[1] for model in models.values()], ((0, 0), (0, 1)))
 
-    try:
-        weights = run_together(frame.sparkSession, [partial(train_without, name) for name in testable], threads=4)
-    finally:
-        examples.unpersist()
+    @F.arrow_udf(DoubleType())
+    def log_odds(inputs: pa.Array, folds: pa.Array) -> pa.Array:
+        model = pc.index_in(folds, pa.array(names, folds.type)).fill_null(-1).to_numpy()
+        return pa.array(_scores(layout, inputs, weights, model), mask=model < 0)
 
-    logits = [f"_logit_{place}" for place in range(len(testable))]
-    own_logit = F.coalesce(*[F.when(column(fold) == name, F.col(logit)) for name, logit in zip(testable, logits)])
-    scored = LinearModel(encoding, weights).with_scores(frame, logits)
-    return scored.withColumn("probability", 1 / (1 + F.exp(-own_logit))).drop(*logits)
+    return frame.withColumn("probability", 1 / (1 + F.exp(-log_odds(encoding.inputs(), column(fold)))))
 
 
 def areas_under_curve(frame: DataFrame, scores: Sequence[str], outcome: str, by: Sequence[str] = ()) -> DataFrame:

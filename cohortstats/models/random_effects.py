@@ -1,16 +1,21 @@
 """Shrinking the rates of small groups toward the common rate, on the scale of log odds."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortstats.sources.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 
 def paule_mandel(effects: DataFrame, tolerance: float = 1e-12, max_steps: int = 100) -> tuple[float, float]:
     """The variance between groups and the pooled mean, from each group's ``effect`` and its ``variance``.
 
     The variance is the one at which the weighted sum of squares Q equals its degrees of freedom. 1/Q
     is concave and nearly linear in it, so Newton's method rises to the root in a few aggregates.
+    If ``max_steps`` do not get there, a warning is logged.
     """
     between, mean = 0.0, 0.0
     for _ in range(max_steps):
@@ -26,6 +31,8 @@ def paule_mandel(effects: DataFrame, tolerance: float = 1e-12, max_steps: int =
         if dof == 0 or squares <= dof * (1 + tolerance):
             break
         between += squares / dof * (squares - dof) / (wwee - 2 * shift * wwe + shift**2 * ww)
+    else:
+        log.warning("the variance between groups had not converged after %d steps", max_steps)
     return between, mean
 
 

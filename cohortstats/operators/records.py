@@ -1,11 +1,11 @@
-"""Reducing repeated records to one."""
+"""Recognising repeated records, and reducing them to one."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortstats.functions.columns import quoted
+from cohortstats.functions.columns import column, quoted
 from cohortstats.operators.lookup import Lookup
 
 
@@ -53,3 +53,9 @@ def most_complete_with_counts(records: DataFrame, key: str) -> DataFrame:
     counts = F.sum("_copies").alias("row_count"), F.count("*").alias("version_count")
     best = _best_per_key(versions, key, contested.columns[1:], *counts)
     return alone.selectExpr("*", "1L AS row_count", "1L AS version_count").union(best)
+
+
+def row_hash(frame: DataFrame) -> Column:
+    """A hash of all columns of a row, which also depends on which of them are null."""
+    values = [column(name).cast("string") if "map<" in kind else column(name) for name, kind in frame.dtypes]
+    return F.xxhash64(*[part for value in values for part in (value.isNull(), value)])

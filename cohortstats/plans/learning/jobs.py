@@ -22,7 +22,7 @@ from cohortstats.plans.inputs import observed_patients, raw_patients
 from cohortstats.sources.csv import write_csv
 from cohortstats.sources.files import child, read_json, write_json
 from cohortstats.sources.tables import read_table
-from cohortstats.sources.workspace import new_folder, stage, store
+from cohortstats.sources.workspace import new_folder, releasing, stage, store
 
 CLINICAL_FIELDS = HEART.fields_without(HEART.site, HEART.risk.grade)
 
@@ -41,8 +41,9 @@ def _clinical_encoding(training: DataFrame, *unknown: str) -> Encoding:
 
 
 def _training_set(records: DataFrame, target: Column) -> DataFrame:
-    """The clinical fields and ``target`` of the rows to learn from, parsed once for the several passes of a fit."""
-    return stage(records.where("NOT held_out").select(*CLINICAL_FIELDS, target.alias("target")).dropna(subset="target"))
+    """The key, clinical fields and ``target`` of the rows to learn from, parsed once for the passes of a fit."""
+    rows = records.where("NOT held_out").select(HEART.key, *CLINICAL_FIELDS, target.alias("target"))
+    return stage(rows.dropna(subset="target"))
 
 
 def _known_outcome() -> Column:
@@ -62,6 +63,7 @@ def _classify(raw: DataFrame, target: Column, probabilities: list[str], output:
     return LinearModel.from_json(saved).with_probabilities(records, probabilities)
 
 
+@releasing
 def disease_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn the probability of disease from the clinical fields, and give it for every record.
 
@@ -81,6 +83,7 @@ def disease_classifier(spark: SparkSession, data_dir: str, output: str | None =
     return predictions.select(*columns)
 
 
+@releasing
 def severity_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn how severe the disease is likely to be, and give every record a probability for each grade.
 
@@ -101,10 +104,12 @@ def severity_classifier(spark: SparkSession, data_dir: str, output: str | None =
     return predictions
 
 
+@releasing
 def region_cross_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check that a disease model carries over to unseen sites, by holding out one health region at a time.
 
-    Writes the predictions, and each region's ROC area for the model and the risk score as ``quality``.
+    Writes the predictions, each region's ROC area for the model and the risk score as ``quality``, and
+    whether each model converged as ``fits.json``.
     """
     output, outcome = output or new_folder(spark, "cross-validation"), HEART.outcome
     raw = raw_patients(spark, data_dir)
@@ -112,7 +117,10 @@ def region_cross_validation(spark: SparkSession, data_dir: str, output: str | No
     columns = [HEART.key, "health_region", outcome, "risk_score"]
     placed = with_region(graded, read_table(spark, data_dir, "sites"), HEART.site)
     records = stage(placed.select(*columns, *CLINICAL_FIELDS))
-    scored = predictors.predict_across_folds(records, _clinical_encoding(records), outcome, "health_region")
+    models = predictors.fit_across_folds(records, _clinical_encoding(records), outcome, "health_region")
+    fits = {name: {"converged": model.converged, "iterations": model.iterations} for name, model in models.items()}
+    write_json(spark, child(output, "fits.json"), fits)
+    scored = predictors.predict_across_folds(records, models, "health_region")
     predictions = store(scored.select(*columns, "probability"), child(output, "predictions"))
 
     quality = predictors.areas_under_curve(predictions, ["probability", "risk_score"], outcome, ["health_region"])
@@ -120,6 +128,7 @@ def region_cross_validation(spark: SparkSession, data_dir: str, output: str | No
     return predictions
 
 
+@releasing
 def learned_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict missing peak heart rates from each record's other findings, instead of giving all the same mean.
 
@@ -146,13 +155,18 @@ def learned_imputation(spark: SparkSession, data_dir: str, output: str | None =
     return predictions
 
 
-def _explained(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+def _explained(spark: SparkSession, data_dir: str, output: str | None, model: str | None = None) -> DataFrame:
+    """Every record's effects under the forest saved at ``model``, or else under a new one, saved in ``output``."""
     records = _with_split(observed_patients(spark, data_dir))
-    training = _training_set(records, _known_outcome())
-    forest = Forest.train(training, _clinical_encoding(training), "target", child(output, "model"))
+    if model:
+        forest = Forest.load(spark, model)
+    else:
+        training, output = _training_set(records, _known_outcome()), output or new_folder(spark, "attribution")
+        forest = Forest.train(training, _clinical_encoding(training), "target", child(output, "model"))
     return forest.explain(records, [HEART.key, HEART.risk.grade, "held_out"])
 
 
+@releasing
 def disease_attribution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Explain a random forest's probability of disease for every record, as a sum of one effect per field.
 
@@ -164,11 +178,19 @@ def disease_attribution(spark: SparkSession, data_dir: str, output: str | None =
     return effects
 
 
-def disease_field_importance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rank the clinical fields by how far they move the random forest's probability of disease, on average."""
-    return field_importance(_explained(spark, data_dir, output or new_folder(spark, "attribution")))
+@releasing
+def disease_field_importance(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Rank the clinical fields by how far they move the random forest's probability of disease, on average.
+
+    Given the ``model`` folder of an earlier run or of ``disease_attribution``, it trains nothing, so
+    the same forest can be examined on newer records.
+    """
+    return field_importance(_explained(spark, data_dir, output, model))
 
 
+@releasing
 def principal_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reduce the measurements to uncorrelated components, and store each record's first two scores for plotting."""
     raw = raw_patients(spark, data_dir)
@@ -186,6 +208,7 @@ def principal_components(spark: SparkSession, data_dir: str, output: str | None
     return rounded(small_table(spark, rows, schema), {4: ["loading"]})
 
 
+@releasing
 def patient_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group records into four clusters of similar measurements, and save the scaling and the centres."""
     raw = raw_patients(spark, data_dir)
@@ -200,6 +223,7 @@ def patient_clusters(spark: SparkSession, data_dir: str, output: str | None = No
     return with_nearest(points, list(axes), centres, "cluster").drop(*axes)
 
 
+@releasing
 def similar_patients(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each patient without a diagnosis, find exactly the most similar diagnosed patients at any site."""
     raw, grade = raw_patients(spark, data_dir), F.col(HEART.risk.grade)

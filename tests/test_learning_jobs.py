@@ -1,14 +1,19 @@
 """The learned jobs, judged on held-out rows and against brute force."""
 
 import json
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from cohortstats.heart import HEART
+from cohortstats.models.attribution import Forest
+from cohortstats.models.predictors import LinearModel
 from cohortstats.plans.catalog import statement
+from cohortstats.plans.inputs import observed_patients, raw_patients
 from cohortstats.plans.learning import jobs
 from tests.support import assert_same_rows, read_csv_folder, run_sql, stated
 
@@ -49,8 +54,21 @@ def test_disease_model_beats_the_risk_score_on_held_out_patients(spark, sample_d
     assert ((tested.probability - (tested.num > 0)) ** 2).mean() < lookup_error
     quality = read_csv_folder(tmp_path / "quality").set_index("predictor")
     assert quality.auc.to_dict() == pytest.approx({name: auc(tested[name], tested.num > 0) for name in quality.index})
-    saved = json.loads((tmp_path / "model.json").read_text())["fill_values"]
-    assert saved == stated("imputation_means", sample_dir).set_index("variable").fill_value.to_dict()
+    saved = json.loads((tmp_path / "model.json").read_text())
+    assert saved["fill_values"] == stated("imputation_means", sample_dir).set_index("variable").fill_value.to_dict()
+    assert saved["converged"] and saved["iterations"] > 1
+
+
+def test_a_rare_finding_that_comes_with_disease_raises_its_probability(spark, sample_dir, tmp_path):
+    # The smallest sample has only a dozen such records; this one has 178 among 50,000.
+    data_dir = str(Path(sample_dir).with_name("sf0.01"))
+    jobs.disease_classifier(spark, data_dir, str(tmp_path))
+    saved = json.loads((tmp_path / "model.json").read_text())
+    records = HEART.score(raw_patients(spark, sample_dir), saved["fill_values"])
+    rescanned = records.withColumn("thal", F.explode(F.lit(["mixed defect", "never seen"])))
+    scored = LinearModel.from_json(saved).with_probabilities(rescanned, ["healthy", "ill"])
+    chances = dict(scored.groupBy("thal").avg("ill").collect())
+    assert chances["mixed defect"] > chances["never seen"] + 0.05
 
 
 def test_held_out_labels_never_influence_the_model(spark, odd_dir, tmp_path):
@@ -75,6 +93,7 @@ def test_severity_model_beats_the_shares_per_risk_score(spark, sample_dir, tmp_p
     assert np.allclose(result[CHANCES].sum(axis=1), 1) and (result[CHANCES] >= 0).all(axis=None)
     assert len(own) == len(baseline) and np.log(own).mean() > np.log(baseline).mean()
     assert read_csv_folder(tmp_path / "confusion")["count"].sum() == len(tested)
+    assert json.loads((tmp_path / "model.json").read_text())["converged"]
 
 
 def test_model_carries_over_to_every_large_region(spark, sample_dir, tmp_path):
@@ -82,7 +101,9 @@ def test_model_carries_over_to_every_large_region(spark, sample_dir, tmp_path):
     quality = read_csv_folder(tmp_path / "quality").set_index(["health_region", "predictor"]).auc
 
     assert len(result) == sum(map(len, split_records(sample_dir))) and result.probability.between(0, 1).all()
+    fits = json.loads((tmp_path / "fits.json").read_text())
     for region, rows in result.groupby("health_region"):
+        assert fits[region]["converged"]
         ill = rows.has_heart_disease == 1
         assert quality[region, "probability"] == pytest.approx(auc(rows.probability, ill))
         assert min(ill.sum(), (~ill).sum()) < 100 or auc(rows.probability, ill) > auc(rows.risk_score, ill)
@@ -107,12 +128,18 @@ def test_effects_add_up_to_a_useful_probability(spark, sample_dir, tmp_path):
     effects = result.filter(like="_effect").rename(columns=lambda name: name.removesuffix("_effect"))
     tested, (_, held_out) = result[result.held_out & result.num.notna()], split_records(sample_dir)
 
-    assert np.allclose(result.baseline + effects.sum(axis=1), result.probability)
+    model = str(tmp_path / "model")
+    examples = Forest.load(spark, model).encoding.examples(observed_patients(spark, sample_dir), HEART.outcome)
+    predicted = RandomForestRegressionModel.load(f"{model}/forest").transform(examples).select("prediction").toPandas()
+    assert np.allclose(np.sort(result.baseline + effects.sum(axis=1)), np.sort(predicted.prediction))
     assert (effects.abs().idxmax(axis=1) == result.main_field).all()
     assert auc(tested.probability, tested.num > 0) > auc(held_out.risk_score, held_out.num > 0)
     importance = read_csv_folder(tmp_path / "importance").sort_values("rank").set_index("field_name")
     assert importance.mean_abs_effect.to_dict() == pytest.approx(effects.abs().mean().to_dict())
     assert importance.mean_abs_effect.is_monotonic_decreasing and importance.share.sum() == pytest.approx(1)
+    for options in ({"model": model}, {}):
+        ranked = jobs.disease_field_importance(spark, sample_dir, **options).toPandas().set_index("field_name")
+        assert ranked.mean_abs_effect.to_dict() == pytest.approx(effects.abs().mean().to_dict())
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])

@@ -15,8 +15,11 @@ from cohortstats.models.clustering import fit_centres, with_nearest
 from cohortstats.models.encoding import Encoding
 from cohortstats.models.logistic import fit_logistic
 from cohortstats.models.multiple_imputation import Imputer, pool_chi_square_tests, pool_t_tests
-from cohortstats.models.predictors import predict_across_folds
+from cohortstats.models.newton import Objective, minimise
+from cohortstats.models.predictors import fit_across_folds, fit_classifier, predict_across_folds
+from cohortstats.models.random_effects import paule_mandel
 from cohortstats.operators.reshape import small_table
+from tests.support import assert_same_rows
 
 
 def test_forest_effects_are_the_shapley_values_of_mllib_s_prediction(spark, tmp_path):
@@ -111,10 +114,66 @@ def test_a_fold_is_predicted_from_the_other_folds_only(spark):
     # The two folds contradict each other, so a model that never saw a fold gets all of it wrong.
     columns = "string(id % 2) AS fold", "double(id < 200) AS x", "int(id < 200 = (id % 2 = 0)) AS ill"
     frame = spark.range(400).selectExpr(*columns)
-    scored = predict_across_folds(frame, Encoding.fit(frame, ["x"], []), "ill", "fold")
+    scored = predict_across_folds(frame, fit_across_folds(frame, Encoding.fit(frame, ["x"], []), "ill", "fold"), "fold")
     assert scored.where("abs(probability - ill) > 0.5").count() == 400
 
 
+def test_any_number_of_folds_get_a_model(spark):
+    frame = spark.range(0, 440, 1, 2).selectExpr("string(id % 110) AS fold", "double(id % 7) AS x", "int(id < 99) AS ill")
+    models = fit_across_folds(frame, Encoding.fit(frame, ["x"], []), "ill", "fold", together=60)
+    assert len(models) == 110 and all(model.converged for model in models.values())
+
+
+@pytest.fixture(scope="module")
+def many_kinds(spark):
+    """One kind has nine tenths of the rows. Of the 150 rare ones, every third is always in class 2."""
+    kind = "IF(id < 1800, string(id % 150), 'common')"
+    label = "IF(id < 1800 AND id % 3 = 0, 2, pmod(hash(id), 2)) AS label"
+    frame = spark.range(0, 18_000, 1, 2).selectExpr(f"{kind} AS kind", "double(id % 11) AS x", label)
+    return frame, Encoding.fit(frame, ["x"], ["kind"])
+
+
+def test_every_rare_value_counts_and_the_fit_is_the_optimum(many_kinds):
+    frame, encoding = many_kinds
+    model = fit_classifier(frame, encoding, "label", classes=3)
+    scored = model.with_probabilities(frame, ["p0", "p1", "p2"])
+    assert model.converged and len(encoding.levels) == 151
+    assert scored.where("(label = 2) != (p2 > greatest(p0, p1))").isEmpty()
+
+    examples = frame.select(encoding.inputs().alias("inputs"), F.col("label").cast("double"))
+    (exact,) = minimise(examples, Objective(encoding.layout(), 3, coupled_levels=151))
+    assert exact.iterations < 15 and np.allclose(model.weights[1:], exact.raw_weights(), atol=0.01)
+
+
+def test_fits_that_run_out_of_steps_say_so(spark, many_kinds, caplog):
+    frame, encoding = many_kinds
+    examples = frame.select(encoding.inputs().alias("inputs"), F.col("label").cast("double"))
+    assert not minimise(examples, Objective(encoding.layout(), 3), give_up_after=1)[0].converged
+    fit_centres(frame, ["x"], 2, start=F.expr("int(x < 2)"), max_steps=1)
+    paule_mandel(spark.range(9).selectExpr("double(id) AS effect", "0.1D + id / 9 AS variance"), max_steps=1)
+    assert sum("after 1 steps" in message for message in caplog.messages) == 3
+
+
+def test_a_forest_depends_on_its_rows_and_not_on_their_partitions(spark, many_kinds, tmp_path):
+    frame, encoding = many_kinds
+    frames = {"first": frame, "second": frame.orderBy(F.desc("x")).repartition(5)}
+    forests = [Forest.train(rows, encoding, "label", str(tmp_path / name), 2, 3) for name, rows in frames.items()]
+    assert_same_rows(*(forest.explain(frame.limit(200), []) for forest in forests))
+
+    (metadata,) = (tmp_path / "first" / "forest" / "metadata").glob("part-*")
+    spark.sql("SELECT '9.0.0' AS sparkVersion").write.json(str(metadata.parent), mode="overwrite")
+    with pytest.raises(ValueError, match="saved by Spark 9"):
+        Forest.load(spark, str(tmp_path / "first"))
+
+
+def test_every_value_of_a_category_can_be_drawn(spark):
+    columns = "id AS row", "int(id % 2) AS ill", "double(id % 7) AS a", "IF(id < 1500, string(id % 150), NULL) AS kind"
+    gappy = spark.range(0, 3000, 1, 2).selectExpr(*columns)
+    completed = Imputer.fit(gappy, "ill", ["a"], ["kind"], "row").complete(gappy).where("row >= 1500").toPandas()
+    assert len(completed) == 5 * 1500 and completed.kind.nunique() == 150
+    assert (completed.kind.astype(int) % 2 == completed.ill).mean() > 0.9
+
+
 @pytest.mark.parametrize("distinct", [1, 3, 4, 6])
 def test_every_cluster_is_used_if_there_are_points_enough(spark, distinct):
     points = spark.range(60).selectExpr(f"id % {distinct} / 100 AS x", "0D AS y")
