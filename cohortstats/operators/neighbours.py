@@ -1,12 +1,12 @@
 """Exact nearest neighbours in a few dimensions, as a spatial join.
 
-Space is cut into boxes that hold about equally many candidates. Each query first searches the box
-that it lies in. The k-th distance found there bounds the true one, so the query then visits only the
-other boxes within that distance. Identical points are merged beforehand, on both sides.
+Space is cut into boxes until none holds more candidates than a task should. Each query first
+searches the box that it lies in. The k-th distance found there bounds the true one, so the query then
+visits only the other boxes within that distance. Identical points are merged beforehand, on both sides.
 """
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,14 +14,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from cohortstats.functions.columns import literal
+from cohortstats.functions.draws import uniform_draw
 from cohortstats.operators.lookup import Lookup
+from cohortstats.operators.reshape import small_table
 from cohortstats.sources.workspace import stage
 
 BOX_POINTS = 20_000
 
-# The boxes are cut from a sample of at most this many points, 16 or more for each box.
-_SAMPLE_POINTS = 500_000
-_LEAST_SAMPLE_PER_BOX, _SAMPLE_PER_BOX = 16, 128
+# One round of cutting looks at about this many points, and wants so many for each new box.
+_SAMPLE_POINTS, _SAMPLE_PER_BOX = 500_000, 128
 
 # Inside a task, distances are computed between at most this many queries and points at a time.
 _LEAF_POINTS, _QUERY_CHUNK = 256, 4096
@@ -103,32 +105,83 @@ def _nearest_in_box(queries: np.ndarray, radius: np.ndarray, points: np.ndarray,
     return distances, found
 
 
+def box_of(tree: Cut | int, axes: Sequence[str]) -> Column:
+    """The box that a row lies in, by a walk down a flat copy of the tree."""
+    nodes, depths, flat = [tree], [0], []
+    for place, node in enumerate(nodes):
+        if isinstance(node, Cut):
+            flat.append({"axis": node.axis, "at": node.at, "low": len(nodes)})
+            nodes += [node.low, node.high]
+            depths += [depths[place] + 1] * 2
+        else:
+            flat.append({"box": node})
+    table = literal(flat, "array<struct<axis: int, at: double, low: int, box: long>>")
+
+    def descend(node: Column, _: Column) -> Column:
+        is_high = F.array(*axes)[node["axis"]] >= node["at"]
+        return F.coalesce(table[node["low"] + is_high.cast("int")], node)
+
+    return F.aggregate(F.array_repeat(F.lit(0), depths[-1]), table[0], descend)["box"]
+
+
+def _grafted(tree: Cut | int, subtrees: Mapping[int, Cut | int]) -> Cut | int:
+    if isinstance(tree, Cut):
+        return Cut(tree.axis, tree.at, _grafted(tree.low, subtrees), _grafted(tree.high, subtrees))
+    return subtrees.get(tree, tree)
+
+
+def fit_boxes(
+    points: DataFrame, axes: Sequence[str], box_points: int, sample_points: int = _SAMPLE_POINTS
+) -> Cut | int:
+    """A tree in which no box holds more than ``box_points`` rows. No point may occur more often than that.
+
+    Each round counts the rows of every box, and cuts the fullest ones again from a sample of bounded size.
+    """
+    tree, numbers = 0, itertools.count(1)
+    for turn in itertools.count():
+        boxed = points.select(*axes, box_of(tree, axes).alias("_box"))
+        full = boxed.groupBy("_box").count().where(F.col("count") > box_points).orderBy(F.desc("count"), "_box")
+        sizes = dict(full.take(max(sample_points // (2 * _SAMPLE_PER_BOX), 1)))
+        if not sizes:
+            return tree
+        # Samples err, so the new boxes are planned three quarters full at most.
+        planned = 0.75 * box_points
+        share = min(_SAMPLE_PER_BOX / planned, sample_points / sum(sizes.values()), 1.0)
+        chosen = F.broadcast(small_table(points.sparkSession, zip(sizes), "_box long"))
+        sample = boxed.where(uniform_draw(F.lit(turn), *map(F.col, axes)) < share).join(chosen, "_box").toPandas()
+        sample_per_box = max(int(planned * share), 1)
+        subtrees = {
+            box: cut_into_boxes(rows[list(axes)].to_numpy(), sample_per_box, numbers)
+            for box, rows in sample.groupby("_box")
+        }
+        tree = _grafted(tree, subtrees)
+
+
 class _BoxIndex:
-    """Candidates stored by box, with the searches that Spark runs on them box by box."""
+    """Candidates by box, with the searches that Spark runs on them box by box."""
 
     def __init__(self, candidates: DataFrame, axes: Sequence[str], k: int, box_points: int) -> None:
         self.axes, self.k, self.box_points = list(axes), k, box_points
         self.carried = [name for name in candidates.columns if name not in axes]
-        count = max(candidates.count(), 1)
-        boxes = min(count / box_points, _SAMPLE_POINTS / _LEAST_SAMPLE_PER_BOX)
-        wanted = min(boxes * _SAMPLE_PER_BOX, _SAMPLE_POINTS, count)
-        sample = np.array(candidates.select(*axes).sample(wanted / count, seed=0).collect()).reshape(-1, len(axes))
-        self.tree = cut_into_boxes(sample, max(int(wanted / boxes), 1))
-        self.boxed = stage(self.route(candidates))
-
-    def route(self, frame: DataFrame, elsewhere: bool = False) -> DataFrame:
-        """Add the ``_box`` of each row; with ``elsewhere``, one row per other box within its ``_radius``."""
+        self.tree = fit_boxes(candidates, axes, max(box_points, k))
+        self.boxed = self.at_home(candidates)
+
+    def at_home(self, frame: DataFrame) -> DataFrame:
+        """Add the ``_box`` of each row."""
+        return frame.withColumn("_box", box_of(self.tree, self.axes))
+
+    def elsewhere(self, queries: DataFrame) -> DataFrame:
+        """One row per query and other ``_box`` within its ``_radius``."""
         tree, axes = self.tree, self.axes
 
         def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                radius = batch["_radius"].to_numpy() if elsewhere else None
-                visits = dict(boxes_within(tree, batch[axes].to_numpy(), radius))
+                visits = dict(boxes_within(tree, batch[axes].to_numpy(), batch["_radius"].to_numpy()))
                 if visits:
                     boxes = np.repeat(list(visits), [len(rows) for rows in visits.values()])
                     yield batch.iloc[np.concatenate(list(visits.values()))].assign(_box=boxes)
 
-        return frame.mapInPandas(assign, frame.withColumn("_box", F.lit(0).cast("long")).schema)
+        return queries.mapInPandas(assign, queries.withColumn("_box", F.lit(0).cast("long")).schema)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """For each routed query, its k nearest candidates in that box that lie within its radius."""
@@ -150,11 +203,11 @@ class _BoxIndex:
 
     def _in_shifts(self, queries: DataFrame) -> tuple[GroupedData, GroupedData]:
         """Group both sides by box. A crowded box is searched in several shifts, each with a copy of it."""
-        per_box = queries.groupBy("_box").agg(F.ceil(F.count("*") / self.box_points).alias("_shifts"))
+        shifts = F.ceil(F.count("*") / self.box_points).alias("_shifts")
+        per_box = Lookup.computed(queries.groupBy("_box").agg(shifts))
 
         def grouped(side: DataFrame, shift: Column) -> GroupedData:
-            # There are fewer boxes than sampled points, which bounds the broadcast.
-            sized = side.join(F.broadcast(per_box), "_box")
+            sized = per_box.join(side, ["_box"], "inner")
             return sized.select(*side.columns, shift.alias("_shift")).groupBy("_box", "_shift")
 
         return (
@@ -177,10 +230,10 @@ def nearest_neighbours(
     index = _BoxIndex(useful, axes, k, box_points)
 
     queries = seekers.select(*axes).distinct().withColumn("_radius", F.lit(float("inf")))
-    at_home = stage(index.search(index.route(queries)))
+    at_home = stage(index.search(index.at_home(queries)))
     kth_distance = F.when(F.count("distance") == k, F.max("distance")).otherwise(float("inf"))
     bounded = queries.unionByName(at_home, allowMissingColumns=True).groupBy(*axes).agg(kth_distance.alias("_radius"))
-    elsewhere = index.search(index.route(bounded, elsewhere=True))
+    elsewhere = index.search(index.elsewhere(bounded))
 
     rank = F.row_number().over(Window.partitionBy(*axes).orderBy("distance", key))
     nearest = at_home.unionByName(elsewhere).withColumn("rank", rank).where(F.col("rank") <= k)

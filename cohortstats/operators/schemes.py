@@ -6,7 +6,8 @@ joined to rules, and the generated code does not grow with their number.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,9 +15,7 @@ from pyspark.sql.types import NumericType
 
 from cohortstats.functions.columns import add_all, column, literal
 from cohortstats.operators.strata import rates, totals
-
-# Rules become constants of the query plan.
-MAX_RULES = 10_000
+from cohortstats.sources.workspace import checkpoint
 
 
 def _number_classes(value: Column, rules: Sequence[Row]) -> tuple[Column, list[list[Row]]]:
@@ -41,15 +40,12 @@ def _text_classes(value: Column, rules: Sequence[Row]) -> tuple[Column, list[lis
     return F.coalesce(position, F.lit(0)), [[], *holding]
 
 
-def scheme_scores(frame: DataFrame, rule_table: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def scheme_scores(frame: DataFrame, rules: Sequence[Row], fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per record and ``scheme``, with the ``keep`` columns and the record's ``score``.
 
     A rule on a numeric field holds if ``at_least <= value < below``, a null bound being open; on any
     other field, if the value reads as ``equals_text``. It never holds for null or outside ``fields``.
     """
-    rules = rule_table.take(MAX_RULES + 1)
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"compare at most {MAX_RULES} rules at a time")
     schemes = sorted({rule.scheme for rule in rules})
 
     schema = frame.schema
@@ -71,6 +67,26 @@ def scheme_scores(frame: DataFrame, rule_table: DataFrame, fields: Sequence[str]
     )
 
 
-def compare_schemes(frame: DataFrame, rule_table: DataFrame, fields: Sequence[str], outcome: str) -> DataFrame:
-    """Rows, diseased rows and disease rate at every score of every scheme."""
-    return rates(totals(scheme_scores(frame, rule_table, fields, [outcome]), ["scheme", "score"], outcome))
+def _whole_schemes(rule_table: DataFrame, rules_at_once: int) -> Iterator[list[Row]]:
+    """The rules in one or more chunks of about the given size, with no scheme cut in two."""
+    chunk = []
+    for _, rules in groupby(rule_table.orderBy("scheme").toLocalIterator(), key=lambda rule: rule.scheme):
+        if len(chunk) >= rules_at_once:
+            yield chunk
+            chunk = []
+        chunk.extend(rules)
+    yield chunk
+
+
+def compare_schemes(
+    frame: DataFrame, rule_table: DataFrame, fields: Sequence[str], outcome: str, rules_at_once: int = 2000
+) -> DataFrame:
+    """Rows, diseased rows and disease rate at every score of every scheme.
+
+    Rules become constants of the query plan, so there is one pass over the records per ``rules_at_once``.
+    """
+    counted = None
+    for rules in _whole_schemes(rule_table, rules_at_once):
+        part = totals(scheme_scores(frame, rules, fields, [outcome]), ["scheme", "score"], outcome)
+        counted = part if counted is None else checkpoint(counted).union(part)
+    return rates(counted)

@@ -11,9 +11,10 @@ from cohortstats.operators.cleaning import CleaningRules, clean
 from cohortstats.operators.correlation import correlations
 from cohortstats.operators.mean_tests import t_tests
 from cohortstats.operators.moments import cohort_moments
-from cohortstats.operators.neighbours import nearest_neighbours
+from cohortstats.operators.neighbours import box_of, fit_boxes, nearest_neighbours
 from cohortstats.operators.reshape import small_table
 from cohortstats.operators.sampling import stratified_sample
+from cohortstats.operators.schemes import compare_schemes
 from cohortstats.operators.sketches import dominant_values
 from tests.support import assert_same_rows, by_key, values
 
@@ -108,3 +109,15 @@ def test_neighbours_across_boxes_equal_brute_force(spark, candidates, box_points
     assert list(result.sort_values(["seeker", "rank"]).distance) == pytest.approx(list(expected))
     assert np.allclose(result.distance, np.linalg.norm(points[result.seeker] - points[result.other], axis=1))
     assert not result.duplicated(["seeker", "other"]).any()
+
+
+def test_full_boxes_are_cut_again_when_the_sample_is_too_small(spark):
+    points = spark.range(0, 4000, 1, 2).selectExpr("exp(id % 41 / 4) AS x", "double(id DIV 41) AS y")
+    sizes = values(points.groupBy(box_of(fit_boxes(points, "xy", 12, sample_points=2000), "xy")).count(), "count")
+    assert sum(sizes) == 4000 and max(sizes) <= 12
+
+
+def test_schemes_give_the_same_totals_in_chunks(spark, odd_dir):
+    frame = spark.range(90).selectExpr("double(id) AS age", "IF(id % 4 = 0, 'Male', '') AS sex", "int(id % 2) AS ill")
+    rules = spark.read.parquet(f"{odd_dir}/score_rules.parquet")
+    assert_same_rows(*(compare_schemes(frame, rules, ["age", "sex"], "ill", at_once) for at_once in (1, 100)))
