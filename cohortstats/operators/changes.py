@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortstats.operators.records import drop_redeliveries
-from cohortstats.operators.running import running, smallest, total
+from cohortstats.operators.running import largest, running, smallest, total
+from cohortstats.sources.workspace import stage
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -44,3 +45,26 @@ def version_history(changes: DataFrame, key: str, columns: Sequence[str]) -> Dat
         F.expr("CASE _next.is_delete WHEN true THEN 'withdrawal' WHEN false THEN 'correction' END AS ended_by"),
         *payload,
     )
+
+
+def with_record_in_force(
+    events: DataFrame, time: str, originals: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]
+) -> DataFrame:
+    """Add to each event the ``record`` of its key as it stood at its ``time``.
+
+    That is the latest change up to then, as a struct of its time, id, ``is_delete`` and ``columns``,
+    or else the key's one row in ``originals``, with a null time and id. It is null if there is neither,
+    or if the event lacks a key or a time. Events and records are laid out on one timeline per key, so
+    no event is ever paired with all the changes of its key.
+    """
+    unchanged = originals.select(key, *columns, F.lit(False).alias("is_delete"))
+    versions = drop_redeliveries(changes, "change_id", [key, "changed_at", "is_delete", *columns])
+    records = versions.unionByName(unchanged, allowMissingColumns=True).select(
+        key, F.col("changed_at").alias(time), F.struct(*CHANGE_ORDER, "is_delete", *columns).alias("_record")
+    )
+    timeline, is_event = stage(events.unionByName(records, allowMissingColumns=True)), F.col("_record").isNull()
+    adrift = is_event & (F.col(key).isNull() | F.col(time).isNull())
+    # Events of the same moment are ordered too, so that very many of them can be split between tasks.
+    order = [time, is_event, *events.drop(key, time).columns]
+    linked = running(timeline.where(~adrift), [key], order, before={"record": largest(F.col("_record"))})
+    return linked.where(is_event).unionByName(timeline.where(adrift), allowMissingColumns=True).drop("_record")

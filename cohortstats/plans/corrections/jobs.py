@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortstats.functions.dates import utc_period_start
-from cohortstats.heart import HEART
-from cohortstats.operators.changes import deciding_changes, version_history
+from cohortstats.heart import EXAMS, HEART
+from cohortstats.operators.changes import deciding_changes, version_history, with_record_in_force
 from cohortstats.operators.cleaning import fill_gaps, fit_means
 from cohortstats.operators.lookup import Lookup
+from cohortstats.operators.records import drop_redeliveries, most_complete
 from cohortstats.operators.stratification import stratify
 from cohortstats.plans.inputs import raw_patients
 from cohortstats.sources.files import child
 from cohortstats.sources.study_table import StudyTable
 from cohortstats.sources.tables import read_table
-from cohortstats.sources.workspace import new_folder, stage, store
+from cohortstats.sources.workspace import new_folder, releasing, stage, store
 from cohortstats.streaming.views import RiskLevels
 
+# A version of the quarterly table is written as year, month and six digits that count the quarter's revisions.
+_REVISIONS = 10**6
 
+
+@releasing
 def merge_patient_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply all changes to the stored study table, whatever order they arrived in, and return that table.
 
@@ -29,6 +34,7 @@ def merge_patient_changes(spark: SparkSession, data_dir: str, output: str | None
     return table.read()
 
 
+@releasing
 def patient_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every version of the corrected records, and return the period in which each was valid."""
     history = version_history(read_table(spark, data_dir, "patient_changes"), HEART.key, HEART.columns)
@@ -37,11 +43,12 @@ def patient_version_history(spark: SparkSession, data_dir: str, output: str | No
     )
 
 
+@releasing
 def refresh_report_incrementally(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the risk level table after each quarter's changes, refitting the fill values from stored counts.
 
-    A quarter is one version of the stored table, so a rerun skips the quarters that it already holds.
-    Run it on quarters that have ended.
+    A rerun leaves the quarters that it already holds as they are. Further changes in the newest one
+    revise its report. In an earlier one they are an error, because later reports build on it.
     """
     output = output or new_folder(spark, "quarterly-report")
     table = StudyTable(spark, child(output, "study_table"), HEART.key, HEART.columns)
@@ -53,14 +60,22 @@ def refresh_report_incrementally(spark: SparkSession, data_dir: str, output: str
     quarter = utc_period_start("received_at", "quarter")
     versions = []
     for (start,) in sorted(changes.select(quarter).distinct().collect()):
-        versions.append(start.year * 100 + start.month)
-        table.apply(changes.where(quarter == start), versions[-1])
-        view.refresh(table, versions[-1])
+        batch, first = changes.where(quarter == start), (start.year * 100 + start.month) * _REVISIONS
+        version = table.version(before=first + _REVISIONS)
+        if version < first or not table.holds(batch, version):
+            if version != table.version():
+                raise ValueError(f"the quarter from {start} has new changes, but a later one is published already")
+            version = max(version + 1, first)
+            table.apply(batch, version)
+        view.refresh(table, version)
+        versions.append(version)
 
     reports = view.published.read([0, *versions], with_number=True).where("batch > 0")
-    return reports.selectExpr("make_date(batch DIV 100, batch % 100, 1) AS quarter_start", "* EXCEPT (batch)")
+    start = f"make_date(batch DIV {100 * _REVISIONS}, batch DIV {_REVISIONS} % 100, 1) AS quarter_start"
+    return reports.selectExpr(start, "* EXCEPT (batch)")
 
 
+@releasing
 def risk_level_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the patients that the changes moved between risk levels, into the study or out of it.
 
@@ -87,3 +102,42 @@ def risk_level_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     patients = scored.dropna(subset=HEART.key).groupBy(HEART.key).agg(*levels)
     return patients.groupBy("level_before", "level_after").agg(F.count("*").alias("patient_count"))
+
+
+@releasing
+def link_exams_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each follow-up exam with the patient's study record as it stood at that time.
+
+    The ``status`` is 'unlinkable' without a patient or a time, else 'withdrawn' or 'changed' by the
+    change in force, else 'original' or 'unknown' by the study table. ``newly_diseased`` says that the
+    record was graded healthy and the exam was not; like the record's score, it is null without a record.
+    """
+    raw, grade = raw_patients(spark, data_dir), HEART.risk.grade
+    fill_values = HEART.fit(raw)
+    exams, changes, originals = (
+        HEART.score(rows, fill_values)
+        for rows in (
+            read_table(spark, data_dir, "exam_feed"),
+            read_table(spark, data_dir, "patient_changes"),
+            most_complete(raw, HEART.key),
+        )
+    )
+    once = drop_redeliveries(exams, EXAMS.visit, [EXAMS.person, EXAMS.time, "risk_score", grade])
+    record = F.col("record")
+    status = (
+        F.when(~EXAMS.placed(), "unlinkable")
+        .when(record["is_delete"], "withdrawn")
+        .when(record["change_id"].isNotNull(), "changed")
+        .when(record.isNotNull(), "original")
+        .otherwise("unknown")
+    )
+    newly_diseased = F.coalesce((record[grade] == 0) & (F.col(grade) > 0), F.lit(False))
+    return with_record_in_force(once, EXAMS.time, originals, changes, HEART.key, ["risk_score", grade]).select(
+        EXAMS.visit,
+        HEART.key,
+        status.alias("status"),
+        "record.change_id",
+        "risk_score",
+        F.when(~record["is_delete"], record["risk_score"]).alias("record_risk_score"),
+        F.when(~record["is_delete"], newly_diseased).alias("newly_diseased"),
+    )

@@ -1,12 +1,15 @@
 """Parquet tables that grow by numbered batches.
 
-Each batch is a folder of its own, and counts only once a commit file has been put into it. A job that
-stops midway therefore leaves the table as it was, and a batch that is replayed changes nothing.
+Each batch is a folder of its own, with a commit file that names the batch before it. It counts once
+the table's pointer file names it. A job that stops midway therefore leaves the table as it was, a
+batch that is replayed changes nothing, and finding the recent batches never lists the old ones.
 Superseded batches stay on disk for readers that are still using them.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +18,12 @@ from pyspark.sql.types import StructType
 from cohortstats.sources import files
 
 _PREFIX = "batch="
-_COMMIT_FILE = "_commit.json"
+_COMMIT_FILE, _POINTER_FILE = "_commit.json", "_newest.json"
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """The batches below ``path``. There must be only one writer at a time."""
+    """The batches below ``path``. There must be only one writer at a time, whose numbers rise."""
 
     spark: SparkSession
     path: str
@@ -29,34 +32,58 @@ class BatchTable:
         """Where a batch is stored."""
         return files.child(self.path, f"{_PREFIX}{batch}")
 
+    def newest(self, before: float = math.inf) -> int | None:
+        """The newest committed batch, or the newest before a given number; None if there is none."""
+        return next((batch for batch in self._backwards() if batch < before), None)
+
     def has(self, batch: int) -> bool:
         """Whether a batch is committed."""
-        return files.exists(self.spark, files.child(self.folder(batch), _COMMIT_FILE))
+        return self.newest(before=batch + 1) == batch
 
-    def batches(self) -> list[int]:
-        """The committed batches, in order."""
-        names = files.list_names(self.spark, self.path)
-        return sorted(filter(self.has, (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))))
+    def batches(self, after: float = -math.inf, before: float = math.inf) -> list[int]:
+        """The committed batches, or those strictly between two numbers, in order."""
+        return sorted(batch for batch in takewhile(lambda batch: batch > after, self._backwards()) if batch < before)
 
     def write(self, frame: DataFrame, batch: int) -> None:
         """Store and commit a batch, replacing what a failed attempt left. A committed batch stays as it is."""
         if not self.has(batch):
             frame.write.parquet(self.folder(batch), mode="overwrite")
-            files.write_json(self.spark, files.child(self.folder(batch), _COMMIT_FILE), frame.schema.jsonValue())
+            self.commit(batch, frame.schema)
+
+    def commit(self, batch: int, schema: StructType, **notes: object) -> None:
+        """Make the files in a batch's folder count."""
+        previous = self.newest()
+        if previous is not None and batch <= previous:
+            raise ValueError(f"batch {batch} would precede batch {previous} of {self.path}")
+        notes |= {"schema": schema.jsonValue(), "previous": previous}
+        files.write_json(self.spark, files.child(self.folder(batch), _COMMIT_FILE), notes)
+        files.write_json(self.spark, files.child(self.path, _POINTER_FILE), batch)
+
+    def notes(self, batch: int) -> dict:
+        """What was committed with a batch, including its ``schema`` and the ``previous`` batch."""
+        return files.read_json(self.spark, files.child(self.folder(batch), _COMMIT_FILE))
 
     def read(self, batches: Sequence[int] | None = None, with_number: bool = False) -> DataFrame:
         """The rows of the given committed batches, or of all; ``with_number`` adds their ``batch``."""
         batches = self.batches() if batches is None else batches
         if not batches:
             raise FileNotFoundError(f"no batch has been committed to {self.path}")
-        schema = StructType.fromJson(files.read_json(self.spark, files.child(self.folder(batches[-1]), _COMMIT_FILE)))
+        schema = StructType.fromJson(self.notes(batches[-1])["schema"])
         reader = self.spark.read.schema(schema.add("batch", "long")).option("basePath", self.path)
         rows = reader.parquet(*map(self.folder, batches))
         return rows if with_number else rows.drop("batch")
 
     def latest(self) -> DataFrame:
         """The last batch, for a table in which each batch replaces the one before."""
-        return self.read(self.batches()[-1:])
+        newest = self.newest()
+        return self.read([] if newest is None else [newest])
+
+    def _backwards(self) -> Iterator[int]:
+        pointer = files.child(self.path, _POINTER_FILE)
+        batch = files.read_json(self.spark, pointer) if files.exists(self.spark, pointer) else None
+        while batch is not None:
+            yield batch
+            batch = self.notes(batch)["previous"]
 
 
 @dataclass(frozen=True)
@@ -72,19 +99,22 @@ class UpsertTable(BatchTable):
     def write(self, frame: DataFrame, batch: int) -> None:
         """Insert or replace the rows of ``frame``, which has one row per key."""
         if batch % self.full_every == 0 and (live := self._live_batches()):
-            frame = self._newest(self.read(live, with_number=True).unionByName(frame.withColumn("batch", F.lit(batch))))
+            frame = self._merged(self.read(live, with_number=True).unionByName(frame.withColumn("batch", F.lit(batch))))
         super().write(frame, batch)
 
     def latest(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self.read(self._live_batches(), with_number=True))
+        return self._merged(self.read(self._live_batches(), with_number=True))
 
     def _live_batches(self) -> list[int]:
-        batches = self.batches()
-        last_full = max((batch for batch in batches if batch % self.full_every == 0), default=0)
-        return [batch for batch in batches if batch >= last_full]
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
+        live = []
+        for batch in self._backwards():
+            live.insert(0, batch)
+            if batch % self.full_every == 0:
+                break
+        return live
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != "batch"]
         newest = [F.max_by(name, "batch").alias(name) for name in columns if name not in self.keys]
         return rows.groupBy(*self.keys).agg(*newest).select(*columns)

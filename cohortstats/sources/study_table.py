@@ -1,19 +1,26 @@
 """The stored study table, to which batches of changes are applied.
 
-Applying a batch writes only the changes that take effect, each naming the row version that it
-``replaces``; readers subtract those from the last full copy. The cost of a batch therefore follows
-its own size and not the table's. ``compact`` writes a new full copy.
+Records lie in parts by a hash of their key. A batch reads only the parts that its keys fall into, and
+writes only the rows that it adds and removes. Every few batches those differences are folded into the
+parts that they touched, so neither a batch nor a reader ever depends on the length of the history. A
+withdrawal stays as a marker, so that an older change that comes late is still recognised as stale.
 """
 
 import math
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortstats.operators.changes import CHANGE_ORDER, deciding_changes
 from cohortstats.operators.lookup import Lookup
+from cohortstats.session import rows_per_task
+from cohortstats.sources import files
 from cohortstats.sources.batches import BatchTable
-from cohortstats.sources.files import child
+from cohortstats.sources.workspace import checkpoint, releasing
+
+_PART = "part"
 
 
 class StudyTable:
@@ -22,69 +29,110 @@ class StudyTable:
     Version 0 is the table as created, and each batch of changes makes a higher version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, columns: list[str]) -> None:
-        self.key, self.columns = key, columns
-        self._copies = BatchTable(spark, child(path, "records"))
-        self._changes = BatchTable(spark, child(path, "changes"))
+    def __init__(self, spark: SparkSession, path: str, key: str, columns: list[str], fold_every: int = 8) -> None:
+        self.spark, self.key, self.columns, self.fold_every = spark, key, columns, fold_every
+        self._parts = BatchTable(spark, files.child(path, "records"))
+        self._differences = BatchTable(spark, files.child(path, "changes"))
 
     def create(self, records: DataFrame) -> None:
-        """Store version 0, unless it is there already."""
-        self._copies.write(records.select(*self.columns, F.lit(None).cast("bigint").alias("change_id")), 0)
+        """Store version 0 in parts of about one task's rows, unless it is there already."""
+        if self._parts.newest() is None:
+            parts = max(math.ceil(records.count() / rows_per_task(self.spark)), 1)
+            # No change can reach a record without a key, so those may lie anywhere.
+            part = F.when(F.col(self.key).isNull(), F.spark_partition_id() % parts).otherwise(self._part_of_key(parts))
+            unchanged = "bigint(NULL) AS changed_at", "bigint(NULL) AS change_id", "false AS is_delete"
+            self._write_parts(records.select(*self.columns, *map(F.expr, unchanged), part.alias(_PART)), 0, parts, {})
 
     def version(self, before: float = math.inf) -> int:
         """The newest version, or the newest one before a given one."""
-        return max((batch for batch in self._changes.batches() if batch < before), default=0)
+        return self._differences.newest(before) or 0
 
+    @releasing
     def apply(self, changes: DataFrame, version: int) -> None:
-        """Make a version from a batch of changes; nothing happens if that version exists.
+        """Make a version from a batch of changes. A change takes effect if it is newer than all that its key has seen.
 
-        A change takes effect only if it is newer than all that its key has seen, withdrawals included.
+        Applying a batch again does nothing, but offering other changes under a version that exists is an error.
         """
-        earlier = self._changes.batches()
-        if version in earlier:
-            return
-        if version <= max(earlier, default=0):
+        newest = self.version()
+        if self._differences.has(version):
+            if not self.holds(changes, version):
+                raise ValueError(f"version {version} exists already, without some of these changes")
+        elif version <= newest:
             raise ValueError(f"version {version} would precede the table's newest version")
-        incoming = deciding_changes(changes, self.key, self.columns)
-        known = (self._changes.read(earlier) if earlier else incoming.limit(0)).groupBy(self.key)
-        newest = F.col("_newest")
-        effective = (
-            incoming.join(known.agg(F.max(F.struct(*CHANGE_ORDER)).alias("_newest")), self.key, "left")
-            .where(newest.isNull() | (F.struct(*CHANGE_ORDER) > newest))
-            .select(*incoming.columns, newest["change_id"].alias("replaces"))
-        )
-        self._changes.write(effective, version)
+        else:
+            self._differences.write(self._effect(changes, newest), version)
+            if len(self._unfolded(version)) >= self.fold_every:
+                self.compact()
+
+    def holds(self, changes: DataFrame, version: int) -> bool:
+        """Whether a version already reflects all of some changes."""
+        return self._effect(changes, version).isEmpty()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows at a version, by default the newest."""
-        written, pending = self._written_up_to(self.version() if version is None else version)
-        return written if pending is None else self._replaced_by(pending, written, "left_anti")
+        rows = self._rows(self.version() if version is None else version)
+        return rows.where(~F.col("is_delete")).select(*self.columns, "change_id")
 
     def difference(self, version: int) -> DataFrame:
         """The rows that a version added, with ``weight`` 1, and those that it removed, with -1."""
-        changes = self._changes.read([version])
-        removed = self._replaced_by(changes, self._written_up_to(version - 1)[0], "left_semi")
-        return self._records_of(changes).withColumn("weight", F.lit(1)).union(removed.withColumn("weight", F.lit(-1)))
+        return self._differences.read([version]).where(~F.col("is_delete")).select(*self.columns, "change_id", "weight")
 
+    @releasing
     def compact(self) -> None:
-        """Write the newest version out in full, so that reading it is a plain scan, unless nothing has changed."""
+        """Rewrite the parts that have changed, so that reading the newest version is a plain scan."""
         version = self.version()
-        _, pending = self._written_up_to(version)
-        if pending is not None and not pending.isEmpty():
-            self._copies.write(self.read(version), version)
-
-    def _written_up_to(self, version: int) -> tuple[DataFrame, DataFrame | None]:
-        """The last full copy together with every record written since, and the changes since, if any."""
-        copy = max(batch for batch in self._copies.batches() if batch <= version)
-        since = [batch for batch in self._changes.batches() if copy < batch <= version]
-        if not since:
-            return self._copies.read([copy]), None
-        pending = self._changes.read(since)
-        return self._copies.read([copy]).unionByName(self._records_of(pending)), pending
-
-    def _records_of(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col("is_delete")).select(*self.columns, "change_id")
-
-    def _replaced_by(self, changes: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-        replaced = Lookup.stored(changes.select(self.key, F.col("replaces").alias("change_id")))
-        return replaced.join(rows, [self.key, "change_id"], how)
+        if unfolded := self._unfolded(version):
+            layout, touched = self._layout(version), self._touched(self._differences.read(unfolded))
+            self._write_parts(self._rows(version, touched), version, layout["parts"], layout["owners"])
+
+    def _effect(self, changes: DataFrame, version: int) -> DataFrame:
+        """The rows and markers that some changes would add to a version and remove from it, with their ``weight``."""
+        part = self._part_of_key(self._layout(version)["parts"])
+        time = F.unix_micros(F.col("changed_at").cast("timestamp"))
+        incoming = checkpoint(
+            deciding_changes(changes, self.key, self.columns).withColumns({"changed_at": time, _PART: part})
+        )
+        offers = Lookup.stored(incoming.select(self.key, *[F.col(name).alias(f"_{name}") for name in CHANGE_ORDER]))
+        is_stale = F.expr("struct(changed_at, change_id) >= struct(_changed_at AS changed_at, _change_id AS change_id)")
+        current = self._rows(version, self._touched(incoming))
+        met = checkpoint(offers.join(current, [self.key], "inner").select(*current.columns, is_stale.alias("_stale")))
+        added = incoming.join(met.where("_stale"), self.key, "left_anti").select(*current.columns, F.lit(1))
+        return added.union(met.where("NOT _stale").select(*current.columns, F.lit(-1))).toDF(*current.columns, "weight")
+
+    def _rows(self, version: int, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows and markers of a version, in the given parts or in all."""
+        layout = self._layout(version)
+        folders = [
+            files.child(self._parts.folder(owner), f"{_PART}={part}")
+            for part, owner in layout["owners"].items()
+            if parts is None or int(part) in parts
+        ]
+        schema = StructType.fromJson(layout["schema"])
+        reader = self.spark.read.schema(schema).option("basePath", self._parts.path)
+        rows = reader.parquet(*folders).select(schema.names)
+        if not (unfolded := self._unfolded(version)):
+            return rows
+        recent = self._differences.read(unfolded)
+        removed = Lookup.stored(recent.where("weight < 0").select(self.key, "change_id").distinct())
+        return removed.join(rows.union(recent.where("weight > 0").drop("weight")), [self.key, "change_id"], "left_anti")
+
+    def _write_parts(self, rows: DataFrame, version: int, parts: int, owners: Mapping[str, int]) -> None:
+        """Store whole parts, and note for every part the version that holds its newest copy."""
+        folder = self._parts.folder(version)
+        clustered = rows.hint("rebalance", _PART) if parts > 1 else rows
+        clustered.write.parquet(folder, mode="overwrite", partitionBy=_PART)
+        written = [name.partition("=")[2] for name in files.list_names(self.spark, folder) if name.startswith(_PART)]
+        self._parts.commit(version, rows.schema, parts=parts, owners={**owners, **dict.fromkeys(written, version)})
+
+    def _layout(self, version: int) -> dict:
+        return self._parts.notes(self._parts.newest(before=version + 1))
+
+    def _unfolded(self, version: int) -> list[int]:
+        return self._differences.batches(after=self._parts.newest(before=version + 1), before=version + 1)
+
+    def _part_of_key(self, parts: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(parts)).cast("int")
+
+    @staticmethod
+    def _touched(rows: DataFrame) -> set[int]:
+        return {part for (part,) in rows.select(_PART).distinct().collect()}

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortstats.operators.lookup import Lookup
+from cohortstats.operators.running import running, total
 from cohortstats.session import SHUFFLE_PARTITIONS, rows_per_task, settings
 from cohortstats.sources import files
-from cohortstats.sources.workspace import new_folder
+from cohortstats.sources.workspace import scratch_folder
 
 INSTALMENT = "instalment"
 INSTALMENTS = 3
@@ -30,6 +32,16 @@ def with_instalments(archive: DataFrame, position: Column, count: int = INSTALME
     return archive.withColumn(INSTALMENT, F.floor((place - first) / (last - first + 1) * count))
 
 
+def in_stored_order(archive: DataFrame, count: int = INSTALMENTS) -> DataFrame:
+    """Add the ``instalment`` of each row of a Parquet table, by the path of its file and then its place there."""
+    placed = archive.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    if len(archive.inputFiles()) > 1:
+        starts = running(placed.groupBy("_file").count(), [], ["_file"], before={"_start": total(F.col("count"))})
+        placed = Lookup.computed(starts.drop("count")).join(placed, ["_file"])
+        placed = placed.withColumn("_row", F.expr("_start + _row"))
+    return with_instalments(placed, F.col("_row"), count).select(*archive.columns, INSTALMENT)
+
+
 def deliver(spark: SparkSession, staging: str, inbox: str, start: Callable[[], StreamingQuery]) -> None:
     """Move each folder of ``staging`` whole into ``inbox``, and let the job catch up after each."""
     files.make_folder(spark, inbox)
@@ -53,13 +65,13 @@ def replay(
     For a ``stateful`` job, the number of state stores is fitted to the size of the archive.
     """
     spark = archive.sparkSession
-    folder = new_folder(spark, "replay")
+    folder = scratch_folder(spark, "replay")
     staging, inbox = files.child(folder, "staging"), files.child(folder, "inbox")
     rows = archive.count()
     if not rows:
         archive.write.parquet(files.child(staging, "empty"))
     else:
-        with_instalments(archive, F.col("_metadata.row_index"), count).write.parquet(staging, partitionBy=INSTALMENT)
+        in_stored_order(archive, count).write.parquet(staging, partitionBy=INSTALMENT)
     reader = spark.readStream.schema(archive.schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
 
     def start_sized() -> StreamingQuery:

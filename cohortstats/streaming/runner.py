@@ -1,9 +1,7 @@
 """Starting streams so that they can be stopped at any moment and restarted from saved progress."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -12,18 +10,8 @@ from cohortstats.sources.files import child
 
 
 def each_once(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The first delivery of each non-null ``key``, with ``columns``, across batches and restarts.
-
-    Stateful deduplication has no map-side step, so a storm of copies would reach a single task.
-    Copies within an Arrow batch are therefore dropped before the shuffle.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
-
-    rows = stream.select(*dict.fromkeys([key, *columns]))
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+    """The first delivery of each non-null ``key``, with ``columns``, across batches and restarts."""
+    return stream.select(*dict.fromkeys([key, *columns])).dropDuplicates([key])
 
 
 def stream_writer(stream: DataFrame, output: str, every: str | None) -> DataStreamWriter:

@@ -1,7 +1,8 @@
 """Summaries that follow the stored study table by adding each version's difference.
 
-Their state consists of whole-number counts only. Taking a row out therefore undoes exactly what
-adding it did, which a running sum of doubles would not after a wild value has been corrected.
+Their state consists of whole numbers only: counts, and per binary order of magnitude the sum of the
+values' digits. Taking a row out therefore undoes exactly what adding it did, which a running sum of
+doubles would not after a wild value has been corrected, and the state does not grow with the rows.
 """
 
 from abc import ABC, abstractmethod
@@ -17,6 +18,7 @@ from cohortstats.operators.stratification import risk_score
 from cohortstats.sources.batches import BatchTable
 from cohortstats.sources.files import child
 from cohortstats.sources.study_table import StudyTable
+from cohortstats.sources.workspace import releasing
 from cohortstats.streaming.runner import stream_writer
 from cohortstats.study import Study
 
@@ -25,8 +27,19 @@ def _rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("weight")).otherwise(0))
 
 
-def _mean(value: Column) -> Column:
-    return F.try_divide(F.sum(value * F.col("weight")), _rows_where(value.isNotNull()))
+def _in_whole_numbers(classes: DataFrame) -> DataFrame:
+    """Replace each ``value`` by whole ``units`` of 2 ** ``scale``, times its weight. Null has no scale."""
+    scale = "IF(value IS NULL, NULL, greatest(int(floor(log2(abs(value)))) - 53, -1074))"
+    units = "CAST(coalesce(bigint(value / pow(2, scale)), 0) * weight AS DECIMAL(38, 0))"
+    return classes.withColumn("scale", F.expr(scale)).withColumn("units", F.expr(units)).drop("value")
+
+
+def _mean(fill_value: Column | None = None) -> Column:
+    """The mean of the tallied values, in which gaps are left out or count as ``fill_value``."""
+    amount = F.col("units").cast("double") * F.pow(2, "scale")
+    if fill_value is not None:
+        amount = F.coalesce(amount, fill_value * F.col("weight"))
+    return F.try_divide(F.sum(amount), _rows_where(amount.isNotNull()))
 
 
 class IncrementalView(ABC):
@@ -39,22 +52,25 @@ class IncrementalView(ABC):
 
     @abstractmethod
     def classify(self, records: DataFrame) -> DataFrame:
-        """Reduce raw records to the columns that the summary needs, keeping their ``weight``."""
+        """Reduce raw records to the keys that the summary needs and a ``value``, keeping their ``weight``."""
 
     @abstractmethod
     def summarise(self, tally: DataFrame) -> DataFrame:
         """The summary, from the classes and their summed ``weight``."""
 
+    @releasing
     def refresh(self, table: StudyTable, version: int) -> None:
         """Publish a version. The whole table is counted only if the version before was not."""
         if self.published.has(version):
             return
         previous = table.version(before=version)
         if version > previous and self._tallies.has(previous):
-            classes = self.classify(table.difference(version)).unionByName(self._tallies.read([previous]))
+            classes = _in_whole_numbers(self.classify(table.difference(version)))
+            classes = classes.unionByName(self._tallies.read([previous]))
         else:
-            classes = self.classify(table.read(version).withColumn("weight", F.lit(1)))
-        tally = classes.groupBy(*classes.drop("weight").columns).agg(F.sum("weight").alias("weight"))
+            classes = _in_whole_numbers(self.classify(table.read(version).withColumn("weight", F.lit(1))))
+        sums = [F.sum(name).alias(name) for name in ("weight", "units")]
+        tally = classes.groupBy(*classes.drop("weight", "units").columns).agg(*sums)
         self._tallies.write(tally.where(F.col("weight") != 0), version)
         self.published.write(self.summarise(self._tallies.read([version])), version)
 
@@ -64,14 +80,15 @@ class SiteTotals(IncrementalView):
 
     def classify(self, records: DataFrame) -> DataFrame:
         changed = F.col("change_id").isNotNull().alias("changed")
-        return self.study.observe(records).select(self.study.site, changed, self.study.outcome, self.measure, "weight")
+        value = column(self.measure).alias("value")
+        return self.study.observe(records).select(self.study.site, changed, self.study.outcome, value, "weight")
 
     def summarise(self, tally: DataFrame) -> DataFrame:
         return tally.groupBy(self.study.site).agg(
             F.sum("weight").alias("total_count"),
             _rows_where(F.col("changed")).alias("changed_count"),
             _rows_where(column(self.study.outcome) == 1).alias("disease_count"),
-            _mean(column(self.measure)).alias(self.study.measurements[self.measure]),
+            _mean().alias(self.study.measurements[self.measure]),
         )
 
 
@@ -90,7 +107,7 @@ class RiskLevels(IncrementalView):
 
     def summarise(self, tally: DataFrame) -> DataFrame:
         cleaning, risk = self.study.cleaning, self.study.risk
-        mean = round_half_up(_mean(F.col("value")), cleaning.mean_places)
+        mean = round_half_up(_mean(), cleaning.mean_places)
         fill_values = fill_values_of(tally.groupBy("variable").agg(mean.alias("fill_value")))
         gaps = {
             name: F.when(F.col(f"lacks_{name}"), F.lit(fill_values.get(name)).cast("double"))
@@ -104,7 +121,7 @@ class RiskLevels(IncrementalView):
             .agg(
                 F.sum("weight").alias("total_count"),
                 _rows_where(column(risk.outcome) == 1).alias("disease_count"),
-                _mean(F.coalesce("value", self.measure)).alias(self.study.measurements[self.measure]),
+                _mean(column(self.measure)).alias(self.study.measurements[self.measure]),
             )
         )
 

@@ -10,7 +10,7 @@ from cohortstats.sources.batches import BatchTable, UpsertTable
 from cohortstats.sources.study_table import StudyTable
 from cohortstats.sources.tables import read_table
 from cohortstats.streaming import exams
-from cohortstats.streaming.replay import replay
+from cohortstats.streaming.replay import in_stored_order, replay
 from cohortstats.streaming.views import SiteTotals, apply_changes
 from tests.support import assert_same_rows, run_sql
 
@@ -77,3 +77,9 @@ def test_study_table_and_totals_after_a_crash_between_them(spark, odd_dir, tmp_p
     assert totals.published.batches() == [1, 2, 3]
     assert_same_rows(table.read(), run_sql(statement("merge_patient_changes"), odd_dir))
     assert_same_rows(totals.published.latest(), run_sql(statement("stream_apply_changes"), odd_dir))
+
+
+def test_an_archive_of_several_files_is_replayed_in_its_stored_order(spark, tmp_path):
+    spark.range(0, 90, 1, 4).write.parquet(str(tmp_path / "archive"))
+    instalments = dict(in_stored_order(spark.read.parquet(str(tmp_path / "archive"))).collect())
+    assert instalments == {row: row // 30 for row in range(90)}
