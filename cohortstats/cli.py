@@ -1,4 +1,4 @@
-"""The command line: run the whole study on CSV files, or any single job on a folder of tables."""
+"""The command line: profile CSV files or run the whole study on them, or run any single job on a folder of tables."""
 
 import argparse
 import inspect
@@ -6,10 +6,13 @@ from collections.abc import Sequence
 
 from cohortstats.heart import HEART
 from cohortstats.plans.catalog import jobs
-from cohortstats.plans.dashboard.export import run_study
+from cohortstats.plans.dashboard.export import profile_csv, run_study
 from cohortstats.session import build_session
 from cohortstats.sources.report_folder import report_contents
-from cohortstats.sources.workspace import store
+from cohortstats.sources.workspace import releasing, store
+
+# A profile has a few rows per column, and is shown whole.
+_ALL_ROWS = 2**30
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -19,10 +22,12 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the jobs")
 
+    profile = commands.add_parser("profile", help="show the schema, profile and top values of CSV files")
     study = commands.add_parser("study", help="load, profile, clean, analyse and export CSV files")
-    study.add_argument("source", help="a headed CSV file, or a folder of them")
+    for command in (profile, study):
+        command.add_argument("source", help="a headed CSV file or a folder of them, as a path or URI")
+        command.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
     study.add_argument("output", help="the folder for the dashboard tables")
-    study.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
 
     run = commands.add_parser("run", help="run one job and show its first rows")
     run.add_argument("job", choices=jobs(), metavar="job")
@@ -32,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+@releasing
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     parser = _parser()
@@ -39,6 +45,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         for name, job in jobs().items():
             print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
+    elif options.command == "profile":
+        tables = profile_csv(build_session(options.master), options.source, HEART.categories, options.multi_line)
+        for table in tables.values():
+            table.show(_ALL_ROWS, truncate=False)
     elif options.command == "study":
         spark = build_session(options.master)
         run_study(spark, options.source, options.output, HEART, options.multi_line).fill_means.show()

@@ -76,8 +76,8 @@ def observe(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     )
 
 
-def fit_means(observed: DataFrame, rules: CleaningRules, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and mean-filled ``variable``: ``observed_count``, ``missing_count`` and ``fill_value``."""
+def means_array(rules: CleaningRules) -> Column:
+    """Aggregate observed values into the rows of ``fit_means``, as one array."""
     entries = {
         name: [
             F.count(column(name)).alias("observed_count"),
@@ -86,10 +86,14 @@ def fit_means(observed: DataFrame, rules: CleaningRules, by: Sequence[str] = ())
         ]
         for name in rules.mean_filled
     }
-    means = labelled("variable", entries).cast(
+    return labelled("variable", entries).cast(
         "array<struct<variable: string, observed_count: bigint, missing_count: bigint, fill_value: double>>"
     )
-    return observed.groupBy(*by).agg(means.alias("means")).select(*by, F.inline("means"))
+
+
+def fit_means(observed: DataFrame, rules: CleaningRules, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and mean-filled ``variable``: ``observed_count``, ``missing_count`` and ``fill_value``."""
+    return observed.groupBy(*by).agg(means_array(rules).alias("means")).select(*by, F.inline("means"))
 
 
 def fill_values_of(means: DataFrame) -> FillValues:

@@ -61,12 +61,17 @@ def standardized_rates(frame: DataFrame, site: str, strata: Sequence[str], outco
     )
 
 
-def top_scorers(frame: DataFrame, site: str, key: str, score: str, k: int) -> DataFrame:
-    """Each site's ``k`` people with the highest score, ranked; equal scores go by ascending key."""
-    # Spark applies a limit on a row number inside every partition first, so a large site stays small.
+def top_scorers(frame: DataFrame, site: str, key: str, score: str, k: int, possible_scores: int) -> DataFrame:
+    """Each site's ``k`` people with the highest score, ranked; equal scores go by ascending key.
+
+    A person has at most ``possible_scores`` different ones, so the best k people are among the first
+    k times that many pairs of score and key. Spark applies that limit in every task before it shuffles.
+    """
     ranking = Window.partitionBy(site).orderBy(F.desc(score), key)
     return (
         frame.dropna(subset=key)
+        .select(site, key, score, F.dense_rank().over(ranking).alias("_place"))
+        .where(F.col("_place") <= k * possible_scores)
         .groupBy(site, key)
         .agg(F.max(score).alias(score))
         .select(site, F.row_number().over(ranking).alias("rank"), key, score)

@@ -1,52 +1,71 @@
 """Exporting a study's dashboard, and running the whole study from its CSV files."""
 
-import json
-from collections.abc import Mapping
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortstats.functions.columns import column
 from cohortstats.functions.parsing import parse_whole_number
-from cohortstats.operators.cleaning import fill_values_of, fit_means
+from cohortstats.operators.cleaning import means_array
 from cohortstats.operators.profiling import profile, top_values
+from cohortstats.operators.records import row_hash
+from cohortstats.operators.reshape import small_table
 from cohortstats.operators.stratification import stratify
 from cohortstats.plans.dashboard.tables import RECORDS_TABLE, Dashboard
 from cohortstats.session import run_together
 from cohortstats.sources.csv import InferredTable, read_csv, write_csv
 from cohortstats.sources.files import child
 from cohortstats.sources.report_folder import write_report
-from cohortstats.sources.workspace import checkpoint, stage
+from cohortstats.sources.workspace import stage
 from cohortstats.study import Study
 
+_MEANS = "variable string, observed_count bigint, missing_count bigint, fill_value double"
+
 
 @dataclass(frozen=True)
 class Report:
-    """A study's ``cleaned`` records, its ``fill_means``, and its thirteen ``tables`` by name."""
+    """A study's ``cleaned`` records, its ``fill_means``, and its thirteen ``tables`` by name.
+
+    ``source`` identifies the whole input and the study's rules. ``profile`` holds the tables of
+    ``profile_csv``, if the report was made from files.
+    """
 
     cleaned: DataFrame
     fill_means: DataFrame
     tables: Mapping[str, DataFrame]
+    source: str
+    profile: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def of(cls, raw: DataFrame, study: Study) -> "Report":
-        """Fit the fill values on raw records. The tables are built when they are asked for."""
-        means = checkpoint(fit_means(study.observe(raw), study.cleaning))
-        cleaned = study.clean(raw, fill_values_of(means))
-        return cls(cleaned, means, Dashboard(stratify(cleaned, study.risk), study, shared=True))
+        """Fit the fill values on raw records. The tables are built when they are asked for, from two more scans."""
+        # A sum does not depend on the order of the rows, and unlike an exclusive or it counts repeats.
+        checksum = F.sum(F.col("_hash").cast("decimal(38, 0)"))
+        observed = study.observe(raw.withColumn("_hash", row_hash(raw)))
+        means, content = observed.agg(means_array(study.cleaning), checksum).first()
+        cleaned = study.clean(raw, {mean.variable: mean.fill_value for mean in means})
+        return cls(
+            cleaned,
+            small_table(raw.sparkSession, means, _MEANS),
+            Dashboard(stratify(cleaned, study.risk), study, shared=True),
+            hashlib.sha256(repr((content, raw.dtypes, study)).encode()).hexdigest(),
+        )
 
     def export(self, path: str, resume: bool = False, threads: int | None = None) -> "Report":
         """Write the tables as headed CSV folders below ``path``, all at once or in so many ``threads``.
 
         Earlier output is replaced. With ``resume``, the tables that a stopped export finished are
-        kept, unless the input's row count, gaps or fill values have changed since.
+        kept, unless any value of the input or any rule of the study has changed since.
         """
         write_report(
             self.cleaned.sparkSession,
             self.tables,
             path,
-            source=json.dumps(sorted(self.fill_means.collect())),
+            source=self.source,
             resume=resume,
             multi_file=[RECORDS_TABLE],
             threads=threads or len(self.tables),
@@ -54,30 +73,46 @@ class Report:
         return self
 
 
+def _load(spark: SparkSession, source: str, multi_line: bool) -> InferredTable:
+    """The files are parsed once; every later step reads only its own columns of the Parquet copy."""
+    return InferredTable.of(stage(read_csv(spark, source, multi_line=multi_line)))
+
+
+def _profile(loaded: InferredTable, categories: Sequence[str]) -> dict[str, DataFrame]:
+    return {
+        "schema": loaded.columns.withColumn("column_count", F.lit(len(loaded.text.columns))),
+        "columns": profile(loaded.typed()),
+        "top_values": top_values(loaded.text, categories),
+    }
+
+
+def profile_csv(
+    spark: SparkSession, source: str, categories: Sequence[str], multi_line: bool = False
+) -> dict[str, DataFrame]:
+    """Inspect the headed CSV files at a path or URI, without cleaning or exporting anything.
+
+    Gives their ``schema`` with the row and column counts, the profile of their ``columns``, and the
+    ``top_values`` of those ``categories`` that they have.
+    """
+    return _profile(_load(spark, source, multi_line), categories)
+
+
 def run_study(spark: SparkSession, source: str, output: str, study: Study, multi_line: bool = False) -> Report:
     """Load the headed CSV files at ``source``, then profile, clean, analyse and export them.
 
-    The dashboard goes to ``output``. Its subfolder ``profile`` gets the inferred ``schema``, the raw
-    ``columns`` profile, the ``top_values`` and the ``fill_means``.
+    The dashboard goes to ``output``. Its subfolder ``profile`` gets the tables of ``profile_csv`` and
+    the ``fill_means``. Keys, categories and remarks stay text, so the sites '007' and '7' stay apart.
     """
-    # The files are parsed once; every later step reads only its own columns of the Parquet copy.
-    loaded = InferredTable.of(stage(read_csv(spark, source, multi_line=multi_line)))
-    raw = loaded.typed()
-    records = loaded.typed(keep_text=[study.key, *study.free_text])
+    loaded = _load(spark, source, multi_line)
+    profiled = _profile(loaded, study.categories)
+    records = loaded.typed(keep_text=[study.key, *study.free_text, *study.categories, *study.cleaning.categories])
     if study.key in records.columns:
         records = records.withColumn(study.key, parse_whole_number(column(study.key)))
 
     def deliver(name: str, table: DataFrame) -> None:
         write_csv(table, child(output, "profile", name), single_file=True)
 
-    report, *_ = run_together(
-        spark,
-        [
-            lambda: Report.of(records, study).export(output),
-            lambda: deliver("schema", loaded.columns.withColumn("column_count", F.lit(len(raw.columns)))),
-            lambda: deliver("columns", profile(raw)),
-            lambda: deliver("top_values", top_values(raw, study.categories)),
-        ],
-    )
+    deliveries = [partial(deliver, *entry) for entry in profiled.items()]
+    report, *_ = run_together(spark, [lambda: Report.of(records, study).export(output), *deliveries])
     deliver("fill_means", report.fill_means)
-    return report
+    return replace(report, profile=profiled)

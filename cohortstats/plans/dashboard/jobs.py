@@ -3,26 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortstats.heart import HEART
+from cohortstats.plans.dashboard.consolidation import consolidate
 from cohortstats.plans.dashboard.export import Report, run_study
-from cohortstats.plans.dashboard.tables import Dashboard
+from cohortstats.plans.dashboard.tables import RECORDS_TABLE, Dashboard
 from cohortstats.plans.inputs import raw_patients, scored_patients
+from cohortstats.sources.files import as_uri
 from cohortstats.sources.report_folder import report_contents
 from cohortstats.sources.tables import read_table
-from cohortstats.sources.uploads import write_upload_files
-from cohortstats.sources.workspace import new_folder
+from cohortstats.sources.uploads import restore_uploads
+from cohortstats.sources.workspace import new_folder, releasing
 
 
 def _dashboard(spark: SparkSession, data_dir: str) -> Dashboard:
     return Dashboard(scored_patients(spark, data_dir), HEART)
 
 
+@releasing
 def study_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole study on the uploaded CSV files, and return the cleaned records."""
-    source = new_folder(spark, "uploads")
-    write_upload_files(read_table(spark, data_dir, "upload_lines"), source, HEART.columns)
+    source = restore_uploads(read_table(spark, data_dir, "upload_lines"), HEART.columns)
     return run_study(spark, source, output or new_folder(spark, "study"), HEART).cleaned
 
 
+@releasing
+def consolidate_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the dashboard from one current record per patient, and return those records scored, with their source.
+
+    A patient's latest change comes first, then their last valid upload, then the study table.
+    """
+    uploads = restore_uploads(read_table(spark, data_dir, "upload_lines"), HEART.columns, dated=True)
+    records, changes = raw_patients(spark, data_dir), read_table(spark, data_dir, "patient_changes")
+    output = as_uri(spark, output or new_folder(spark, "consolidated-study"))
+    return consolidate(records, uploads, changes, output, HEART).tables[RECORDS_TABLE]
+
+
+@releasing
 def export_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all thirteen tables as CSV folders, and return each one's record count and header as read back."""
     output = output or new_folder(spark, "report")
@@ -30,6 +45,7 @@ def export_report(spark: SparkSession, data_dir: str, output: str | None = None)
     return report_contents(spark, output).select("table_name", "row_count", "header")
 
 
+@releasing
 def resume_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Finish an export that stopped midway, and return each table's record count and the run that wrote it."""
     output = output or new_folder(spark, "report")
@@ -37,61 +53,73 @@ def resume_report(spark: SparkSession, data_dir: str, output: str | None = None)
     return report_contents(spark, output).select("table_name", "row_count", "written_in_run")
 
 
+@releasing
 def descriptive_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table 01: mean, spread and range of the five measurements."""
     return _dashboard(spark, data_dir).descriptive_stats()
 
 
+@releasing
 def categorical_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table 02: count and share of every value of the six categories, null included."""
     return _dashboard(spark, data_dir).categorical_frequencies()
 
 
+@releasing
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table 03: Pearson correlations among the measurements and the outcome. A missing age counts as 0."""
     return _dashboard(spark, data_dir).correlation_matrix()
 
 
+@releasing
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table 04: how strongly, and in which direction, each measurement goes with disease."""
     return _dashboard(spark, data_dir).target_correlations()
 
 
+@releasing
 def ttest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table 05: whether each measurement's mean differs between the healthy and the diseased."""
     return _dashboard(spark, data_dir).ttest_results()
 
 
+@releasing
 def chi_square_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table 06: whether each clinical category is independent of disease, with an effect size."""
     return _dashboard(spark, data_dir).chi_square_results()
 
 
+@releasing
 def group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table 07: size and mean measurements of the healthy and the diseased. Ungraded records count as healthy."""
     return _dashboard(spark, data_dir).group_summary()
 
 
+@releasing
 def risk_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table 08: disease rate and mean risk score per age band. A missing age falls in the oldest band."""
     return _dashboard(spark, data_dir).risk_by_age_group()
 
 
+@releasing
 def risk_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table 09: disease rate and mean risk score per sex."""
     return _dashboard(spark, data_dir).risk_by_sex()
 
 
+@releasing
 def risk_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table 10: the share of each risk level that has the disease."""
     return _dashboard(spark, data_dir).risk_level_distribution()
 
 
+@releasing
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table 11: size and mean age, blood pressure and cholesterol per severity."""
     return _dashboard(spark, data_dir).severity_distribution()
 
 
+@releasing
 def age_sex_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table 12: disease rate for each age band and sex that occur together."""
     return _dashboard(spark, data_dir).age_sex_crosstab()

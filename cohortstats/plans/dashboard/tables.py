@@ -1,10 +1,9 @@
 """The dashboard's tables, for any study.
 
-Tables 01 to 12 are views of four small summaries, and each summary takes one scan of a few columns.
+Alone, each of the tables 01 to 12 takes one scan of a few columns. Together they share a single scan.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Iterator, Mapping, Sequence
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from cohortstats.operators import contingency, correlation, strata
 from cohortstats.operators.mean_tests import T_TEST, t_tests
 from cohortstats.operators.moments import cohort_moments, describe
 from cohortstats.operators.reshape import rounded
-from cohortstats.sources.workspace import checkpoint
+from cohortstats.operators.summary import Summary
 from cohortstats.study import Study
 
 RECORDS_TABLE = "13_full_transformed_data"
@@ -34,14 +33,14 @@ def _columns_by_name(table: DataFrame) -> DataFrame:
 class Dashboard(Mapping[str, DataFrame]):
     """The tables of a study's scored records: as methods, and as a mapping from their export names.
 
-    With ``shared``, a summary is computed when the first table needs it and then serves the others,
+    With ``shared``, one summary is computed when the first table needs it and then serves the others,
     also across threads. Otherwise each table is a query of its own that reads only what it needs.
     """
 
     def __init__(self, scored: DataFrame, study: Study, shared: bool = False) -> None:
         self.scored, self.study, self.shared = scored, study, shared
-        self._summaries: dict[str, DataFrame] = {}
-        self._locks = {name: Lock() for name in ("moments", "categories", "correlations", "strata")}
+        self._shared_summary: Summary | None = None
+        self._lock = Lock()
         # The dashboard expects the columns of tables 03 to 06 in alphabetical order.
         self._tables = {
             "01_descriptive_stats": self.descriptive_stats,
@@ -146,32 +145,34 @@ class Dashboard(Mapping[str, DataFrame]):
         table = self._risk_by(*keys).select(*keys, F.col("total_count").alias("count"), "disease_rate_pct")
         return _in_order(table, *keys)
 
-    def _summary(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if not self.shared:
-            return build()
-        with self._locks[name]:
-            if name not in self._summaries:
-                self._summaries[name] = checkpoint(build())
-            return self._summaries[name]
+    def _summary(self) -> Summary:
+        with self._lock:
+            if self._shared_summary is None:
+                study, finest = self.study, ["age_group", self.study.sex, "risk_level", "severity"]
+                self._shared_summary = Summary.of(
+                    self.scored, study.categories, finest, study.outcome, study.measured, ["risk_score"]
+                )
+            return self._shared_summary
 
     def _moments(self) -> DataFrame:
-        return self._summary("moments", lambda: cohort_moments(self.scored, self.study.measured, self.study.outcome))
+        if self.shared:
+            return self._summary().cohort_moments()
+        return cohort_moments(self.scored, self.study.measured, self.study.outcome)
 
     def _categories(self) -> DataFrame:
-        count = partial(contingency.category_counts, self.scored, self.study.categories, self.study.outcome)
-        return self._summary("categories", count)
+        if self.shared:
+            return self._summary().category_counts()
+        return contingency.category_counts(self.scored, self.study.categories, self.study.outcome)
 
     def _correlations(self) -> DataFrame:
-        variables = [*self.study.measured, self.study.outcome]
-        return self._summary("correlations", lambda: correlation.upper_triangle(self.scored, variables, nulls="zero"))
+        if self.shared:
+            return self._summary().upper_triangle()
+        return correlation.upper_triangle(self.scored, [*self.study.measured, self.study.outcome], nulls="zero")
 
     def _strata(self, *keys: str) -> DataFrame:
-        outcome, measures = self.study.outcome, [*self.study.measured, "risk_score"]
-        if not self.shared:
-            return strata.totals(self.scored, keys, outcome, measures)
-        finest = ["age_group", self.study.sex, "risk_level", "severity", outcome]
-        cells = self._summary("strata", lambda: strata.totals(self.scored, finest, outcome, measures))
-        return strata.coarsen(cells, keys)
+        if self.shared:
+            return self._summary().totals(keys)
+        return strata.totals(self.scored, keys, self.study.outcome, [*self.study.measured, "risk_score"])
 
     def _significant(self) -> Column:
         return significance(F.col("p_value"), self.study.alpha).alias("significant")

@@ -12,9 +12,10 @@ from cohortstats.operators.records import drop_redeliveries
 from cohortstats.plans.inputs import keyed_patients, observed_deliveries, observed_patients
 from cohortstats.sources.csv import write_csv
 from cohortstats.sources.tables import read_table
-from cohortstats.sources.workspace import new_folder, stage, store
+from cohortstats.sources.workspace import new_folder, releasing, stage, store
 
 
+@releasing
 def measurement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact medians, quartiles and tails of each measurement by outcome, for box plots."""
     observed = observed_patients(spark, data_dir)
@@ -22,11 +23,13 @@ def measurement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("variable", HEART.outcome, "n", *quantiles.BOX_PLOT)
 
 
+@releasing
 def measurement_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binned distributions of each measurement, with disease counts and cumulative shares."""
     return quantiles.histograms(observed_patients(spark, data_dir), BIN_WIDTHS, HEART.outcome)
 
 
+@releasing
 def peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each record's blood pressure, cholesterol and heart rate among people of its age band and sex."""
     peers = ["age_group", HEART.sex]
@@ -35,6 +38,7 @@ def peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(HEART.key, *peers, *percentiles.values())
 
 
+@releasing
 def monthly_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's exams have drifted from the study table on which the fill values were fitted."""
     dated = observed_deliveries(spark, data_dir).dropna(subset=EXAMS.time)
@@ -43,12 +47,14 @@ def monthly_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return population_stability(observed_patients(spark, data_dir), monthly, HEART.measured, "month_start")
 
 
+@releasing
 def approx_site_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick quantiles of every measurement at every site, with a rank error well within 1%."""
     observed = observed_patients(spark, data_dir)
     return sketches.approximate_quantiles(observed, HEART.measured, quantiles.BOX_PLOT, [HEART.site])
 
 
+@releasing
 def approx_distinct_patients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate the different patients examined per site, month and overall, from stored mergeable sketches."""
     site, month = HEART.site, "month_start"
@@ -59,11 +65,13 @@ def approx_distinct_patients(spark: SparkSession, data_dir: str, output: str | N
     return sketches.estimate_distinct(stored, {"site_month": [site, month], "site": [site], "month": [month]})
 
 
+@releasing
 def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot raw values that fill 1% or more of a feed column, such as placeholder ids and zeros."""
     return sketches.dominant_values(read_table(spark, data_dir, "exam_feed"), [EXAMS.person, *HEART.fields])
 
 
+@releasing
 def stratified_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Draw and export a weighted 5% sample of the scored records that covers every site and risk level."""
     raw = keyed_patients(spark, data_dir)

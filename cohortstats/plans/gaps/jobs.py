@@ -18,22 +18,25 @@ from cohortstats.operators.moments import cohort_moments, describe
 from cohortstats.operators.reshape import rounded, small_table
 from cohortstats.plans.inputs import keyed_patients, observed_deliveries, observed_patients
 from cohortstats.sources import files
-from cohortstats.sources.workspace import new_folder
+from cohortstats.sources.workspace import new_folder, releasing
 
 log = logging.getLogger(__name__)
 
 
+@releasing
 def site_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each field is at each site, beside its completeness in the whole study."""
     fields = HEART.fields_without(HEART.site)
     return missingness.missing_by_group(observed_patients(spark, data_dir), fields, HEART.site)
 
 
+@releasing
 def missingness_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields go missing together, at how many sites, and with how much disease."""
     return missingness.missing_patterns(observed_patients(spark, data_dir), HEART.fields, HEART.site, HEART.outcome)
 
 
+@releasing
 def impute_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing measurements with the median of the same site and sex."""
     group, readings = [HEART.site, HEART.sex], HEART.cleaning.mean_filled
@@ -41,6 +44,7 @@ def impute_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputation.fill_group_medians(records, readings, group)
 
 
+@releasing
 def impute_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an exam's missing measurements from the same patient's readings of the last 180 days."""
     readings = HEART.cleaning.mean_filled
@@ -48,6 +52,7 @@ def impute_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputation.carry_forward(exams, readings, EXAMS).drop(EXAMS.time)
 
 
+@releasing
 def imputation_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the t-tests on filled values, available values and complete cases, to see if the choice matters."""
     observed = observed_patients(spark, data_dir)
@@ -57,6 +62,7 @@ def imputation_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releasing
 def em_measurement_moments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maximum-likelihood means and covariances from incomplete records, whose spread mean filling would shrink.
 
@@ -82,6 +88,7 @@ def em_measurement_moments(spark: SparkSession, data_dir: str, output: str | Non
     return small_table(spark, rows, schema)
 
 
+@releasing
 def multiple_imputation_tests(spark: SparkSession, data_dir: str, completions: int = 5) -> DataFrame:
     """Pool the t-tests and chi-square tests over several completions of all gaps, the diagnosis included.
 

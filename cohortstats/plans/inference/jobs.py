@@ -13,12 +13,14 @@ from cohortstats.operators.reshape import rounded
 from cohortstats.operators.screening import outcome_summary, outcome_tests
 from cohortstats.plans.inputs import observed_patients, scored_patients
 from cohortstats.sources.tables import read_table
+from cohortstats.sources.workspace import releasing
 
 LINEITEM_MEASURES = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
 LINEITEM_CATEGORIES = ("l_returnflag", "l_linenumber")
 LINEITEM_OUTCOME = "l_linestatus = 'F'"
 
 
+@releasing
 def cohort_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and variance of each cleaned measurement among the healthy and the diseased."""
     cohorts = moments.cohort_moments(scored_patients(spark, data_dir), HEART.measured, HEART.outcome)
@@ -27,12 +29,14 @@ def cohort_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releasing
 def contingency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed and expected counts of each category by outcome, empty cells included."""
     counts = contingency.category_counts(scored_patients(spark, data_dir), HEART.tested_categories, HEART.outcome)
     return contingency.contingency_cells(counts, HEART.outcome)
 
 
+@releasing
 def category_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strength of association between every two categories, site included."""
     table = contingency.associations(scored_patients(spark, data_dir), HEART.categories)
@@ -40,47 +44,55 @@ def category_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounded(table, {4: figures}).select("variable_a", "variable_b", "n", "degrees_of_freedom", *figures)
 
 
+@releasing
 def severity_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether each cleaned measurement's mean differs across the severity grades."""
     tests = one_way_anova(scored_patients(spark, data_dir), HEART.measured, "severity")
     return rounded(tests, {4: ["f_statistic", "eta_squared"], 6: ["p_value"]})
 
 
+@releasing
 def pairwise_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among all numeric fields from measured values only, skipping incomplete pairs."""
     pairs = combinations(HEART.cleaning.numbers, 2)
     return rounded(correlations(observed_patients(spark, data_dir), pairs), {4: ["correlation"]})
 
 
+@releasing
 def spearman_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank correlations among the measurements and the outcome, which implausible readings cannot distort."""
     return rounded(ranks.spearman(observed_patients(spark, data_dir), [*HEART.measured, HEART.outcome]), {4: ["rho"]})
 
 
+@releasing
 def rank_sum_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the healthy and the diseased without assuming normal readings, with each reading's ROC area."""
     tests = ranks.rank_sum_tests(observed_patients(spark, data_dir), [*HEART.measured, "ca"], HEART.outcome)
     return rounded(tests, {4: ["z_score"], 6: ["p_value"]})
 
 
+@releasing
 def permutation_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each difference between diseased and healthy means by reshuffling the outcomes 999 times."""
     tests = resampling.permutation_tests(observed_patients(spark, data_dir), HEART.measured, HEART.outcome)
     return rounded(tests, {4: ["mean_difference"]})
 
 
+@releasing
 def bootstrap_correlation_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put 95% bootstrap intervals around the dashboard's correlations with disease."""
     scored = scored_patients(spark, data_dir).fillna(0.0, HEART.measured)
     return rounded(resampling.bootstrap_correlations(scored, HEART.measured, HEART.outcome), {4: ["correlation"]})
 
 
+@releasing
 def lineitem_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the amounts of order lines, and correlate each with the line being fulfilled."""
     summary = outcome_summary(read_table(spark, data_dir, "lineitem"), LINEITEM_MEASURES, F.expr(LINEITEM_OUTCOME))
     return rounded(summary, {4: ["correlation"]})
 
 
+@releasing
 def lineitem_outcome_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the amounts and categories of order lines differ between fulfilled lines and others."""
     lines = read_table(spark, data_dir, "lineitem")

@@ -14,16 +14,17 @@ from cohortstats.sources.files import child
 from cohortstats.sources.study_table import StudyTable
 from cohortstats.sources.tables import read_table
 from cohortstats.sources.uploads import write_upload_files
-from cohortstats.sources.workspace import new_folder
+from cohortstats.sources.workspace import new_folder, releasing, scratch_folder
 from cohortstats.streaming import exams
 from cohortstats.streaming.replay import INSTALMENT, deliver, replay, with_instalments
 from cohortstats.streaming.uploads import ingest_uploads
 from cohortstats.streaming.views import SiteTotals, apply_changes
 
 
+@releasing
 def stream_ingest_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the records of each uploaded file to the raw table exactly once, and count them per file."""
-    output, folder = output or new_folder(spark, "raw-uploads"), new_folder(spark, "replay")
+    output, folder = output or new_folder(spark, "raw-uploads"), scratch_folder(spark, "replay")
     staging, inbox = child(folder, "staging"), child(folder, "inbox")
     lines = with_instalments(read_table(spark, data_dir, "upload_lines"), F.col("file_id"))
     write_upload_files(lines, staging, HEART.columns, folders=[INSTALMENT])
@@ -39,6 +40,7 @@ def stream_ingest_uploads(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
+@releasing
 def stream_score_exams(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean, score and route each exam as it arrives, storing it once despite redeliveries and restarts."""
     output = output or new_folder(spark, "scored-exams")
@@ -52,6 +54,7 @@ def stream_score_exams(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+@releasing
 def stream_daily_risk_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep daily disease rates per risk level current, setting aside exams that are undated or over a week late."""
     output = output or new_folder(spark, "daily-rates")
@@ -64,6 +67,7 @@ def stream_daily_risk_rates(spark: SparkSession, data_dir: str, output: str | No
     return daily.latest()
 
 
+@releasing
 def stream_running_ttests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the healthy-versus-diseased t-tests current as exams arrive, without rereading earlier ones."""
     results = BatchTable(spark, output or new_folder(spark, "running-tests"))
@@ -71,6 +75,7 @@ def stream_running_ttests(spark: SparkSession, data_dir: str, output: str | None
     return results.latest()
 
 
+@releasing
 def stream_patient_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain each patient's current and peak risk from exams that arrive out of order."""
     patients = UpsertTable(spark, output or new_folder(spark, "patient-state"), keys=(EXAMS.person,))
@@ -81,6 +86,7 @@ def stream_patient_state(spark: SparkSession, data_dir: str, output: str | None
     return patients.latest()
 
 
+@releasing
 def stream_quality_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count missing readings per site and week, and raise an alert when blood pressures stop coming."""
     weeks = UpsertTable(spark, output or new_folder(spark, "quality-alerts"), keys=(HEART.site, "week_start"))
@@ -88,6 +94,7 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str, output: str | None
     return weeks.latest()
 
 
+@releasing
 def stream_apply_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stream of changes to the stored study table, keeping each site's totals in step."""
     output = output or new_folder(spark, "live-study")

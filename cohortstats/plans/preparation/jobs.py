@@ -8,22 +8,30 @@ from cohortstats.heart import HEART
 from cohortstats.operators import cleaning, profiling
 from cohortstats.operators.records import drop_redeliveries, most_complete_with_counts
 from cohortstats.operators.validation import check_lines, with_violations
+from cohortstats.plans.dashboard.export import profile_csv
 from cohortstats.plans.inputs import observed_patients, raw_patients, scored_patients
 from cohortstats.sources.csv import load_csv
 from cohortstats.sources.tables import read_table, write_routed
-from cohortstats.sources.uploads import find_resent, record_lines, write_upload_files
-from cohortstats.sources.workspace import new_folder, store
+from cohortstats.sources.uploads import find_resent, record_lines, restore_uploads
+from cohortstats.sources.workspace import new_folder, releasing, store
 
 
+@releasing
 def load_csv_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the uploaded CSV files as a table with inferred types, and report each column's type and counts."""
-    folder = new_folder(spark, "uploads")
-    write_upload_files(read_table(spark, data_dir, "upload_lines"), folder, HEART.columns)
-    loaded = load_csv(spark, folder)
+    loaded = load_csv(spark, restore_uploads(read_table(spark, data_dir, "upload_lines"), HEART.columns))
     store(loaded.typed(), output or new_folder(spark, "loaded-uploads"))
     return loaded.columns
 
 
+@releasing
+def profile_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the uploaded CSV files under their inferred types, without cleaning or exporting them."""
+    source = restore_uploads(read_table(spark, data_dir, "upload_lines"), HEART.columns)
+    return profile_csv(spark, source, HEART.categories)["columns"]
+
+
+@releasing
 def ingest_uploads_validated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load uploaded lines against the declared columns, storing good records typed and bad lines in quarantine.
 
@@ -48,21 +56,25 @@ def ingest_uploads_validated(spark: SparkSession, data_dir: str, output: str | N
     return verdicts.select("file_id", "line_no", "status", "bad_field", HEART.key)
 
 
+@releasing
 def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files that a site sent again under a new id, whose records a load would count twice."""
     return find_resent(read_table(spark, data_dir, "upload_lines"))
 
 
+@releasing
 def profile_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw study table: each column's type, missing values and numeric summary."""
     return profiling.profile(raw_patients(spark, data_dir))
 
 
+@releasing
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent raw values of each category."""
     return profiling.top_values(raw_patients(spark, data_dir), HEART.categories)
 
 
+@releasing
 def validate_patients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check raw records against the data dictionary, and count each site's violations per field.
 
@@ -80,32 +92,38 @@ def validate_patients(spark: SparkSession, data_dir: str, output: str | None = N
     return offences.groupBy(*offences.columns).agg(F.count("*").alias("row_count"))
 
 
+@releasing
 def deduplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each patient's most complete raw record, with how many rows and different versions there were."""
     return most_complete_with_counts(raw_patients(spark, data_dir), HEART.key)
 
 
+@releasing
 def imputation_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the four fill values, so that later batches are cleaned the same way."""
     means = cleaning.fit_means(observed_patients(spark, data_dir), HEART.cleaning)
     return store(means, output or new_folder(spark, "fill-means"))
 
 
+@releasing
 def clean_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse flags and numbers, treat impossible zeros as missing, trim categories and fill the gaps."""
     return HEART.clean(raw_patients(spark, data_dir))
 
 
+@releasing
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per field, the values that cleaning dropped, trimmed, filled and left null."""
     return cleaning.audit(raw_patients(spark, data_dir), HEART.cleaning, HEART.fields)
 
 
+@releasing
 def stratify_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table 13: every cleaned record with its outcome, age band, risk score, risk level and severity."""
     return scored_patients(spark, data_dir)
 
 
+@releasing
 def score_exams(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean and score each follow-up exam once, with fill values fitted on the study table and saved."""
     fill_values = cleaning.fill_values_of(imputation_means(spark, data_dir, output))

@@ -8,7 +8,7 @@ SELECT
     CASE
         WHEN bool_and(whole AND TRY_CAST(text AS INT) IS NOT NULL) FILTER (text IS NOT NULL) THEN 'int'
         WHEN bool_and(whole AND TRY_CAST(text AS BIGINT) IS NOT NULL) FILTER (text IS NOT NULL) THEN 'bigint'
-        WHEN bool_and(regexp_full_match(text, ${decimal_pattern})) THEN 'double'
+        WHEN bool_and(regexp_full_match(text, ${double_pattern})) THEN 'double'
         WHEN bool_and(lower(text) IN ('true', 'false')) THEN 'boolean'
         ELSE 'string'
     END AS inferred_type,

@@ -3,7 +3,7 @@ WITH uploads AS (
         file_id, min(uploaded_at) AS uploaded_at, count(*) AS record_count,
         list((line_no, line_text) ORDER BY line_no) AS content
     FROM upload_lines
-    WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
+    WHERE line_no <> 1 AND regexp_matches(line_text, '[^\x00-\x20]')
     GROUP BY file_id
 )
 SELECT

@@ -8,7 +8,7 @@ WITH split AS (
             FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
         ] AS f
     FROM upload_lines
-    WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
+    WHERE line_no <> 1 AND regexp_matches(line_text, '[^\x00-\x20]')
 )
 SELECT
     file_id, line_no, len(f) AS field_count,

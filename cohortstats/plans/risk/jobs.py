@@ -19,7 +19,7 @@ from cohortstats.operators.strata import rates
 from cohortstats.plans.inputs import raw_patients, scored_deliveries, scored_patients
 from cohortstats.sources import files
 from cohortstats.sources.tables import read_table
-from cohortstats.sources.workspace import new_folder, stage, store
+from cohortstats.sources.workspace import new_folder, releasing, stage, store
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +28,7 @@ def _risk_factors() -> dict[str, Column]:
     return {factor.field: factor.present() for factor in HEART.risk.factors}
 
 
+@releasing
 def risk_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute patients and disease rates for every slice by site, age band, sex and risk level."""
     dimensions = [HEART.site, "age_group", HEART.sex, "risk_level"]
@@ -37,29 +38,34 @@ def risk_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releasing
 def frequent_finding_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All combinations of findings that 1% of records share, and how much more often disease comes with each."""
     findings = ["age_group", "cp", "exang", "fbs", "restecg", "sex", "slope", "thal"]
     return cubes.frequent_sets(scored_patients(spark, data_dir), findings, HEART.outcome)
 
 
+@releasing
 def compare_score_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every record under each rival point scheme, and compare disease rates by score."""
     rules = read_table(spark, data_dir, "score_rules")
     return compare_schemes(scored_patients(spark, data_dir), rules, HEART.fields, HEART.outcome)
 
 
+@releasing
 def risk_score_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the risk score as a diagnostic test: sensitivity and specificity at every cut-off, and its ROC area."""
     scored = scored_patients(spark, data_dir)
     return diagnostics.score_thresholds(scored, "risk_score", HEART.risk.top_score, HEART.outcome)
 
 
+@releasing
 def risk_factor_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds of disease with each of the score's risk factors, crude and adjusted for site."""
     return diagnostics.odds_ratios(scored_patients(spark, data_dir), _risk_factors(), HEART.outcome, HEART.site)
 
 
+@releasing
 def logistic_adjusted_odds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each risk factor's odds ratio with the others held constant, to check the score's hand-set points.
 
@@ -83,17 +89,20 @@ def logistic_adjusted_odds(spark: SparkSession, data_dir: str, output: str | Non
     )
 
 
+@releasing
 def risk_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How patients move between risk levels from one follow-up exam to the next."""
     return visits.transitions(scored_deliveries(spark, data_dir), "risk_level", EXAMS)
 
 
+@releasing
 def time_to_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kaplan-Meier curves of staying disease-free, by the risk level at a healthy first exam."""
     people = visits.days_to_event(scored_deliveries(spark, data_dir), HEART.risk.grade, "risk_level", EXAMS)
     return visits.kaplan_meier(people, "risk_level")
 
 
+@releasing
 def risk_level_log_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether patients who start healthy at a higher risk level are diagnosed sooner than those at the lowest."""
     people = visits.days_to_event(scored_deliveries(spark, data_dir), HEART.risk.grade, "risk_level", EXAMS)
@@ -101,6 +110,7 @@ def risk_level_log_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.log_rank_tests(people, "risk_level", lowest, higher)
 
 
+@releasing
 def matched_case_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a case-control cohort by pairing diseased with healthy patients of one site, sex and age band."""
     strata, grade = [HEART.site, HEART.sex, "age_group"], F.col(HEART.risk.grade)
@@ -111,6 +121,7 @@ def matched_case_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releasing
 def propensity_matched_effect(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate the effect of high fasting blood sugar on disease, from patients matched on their propensity for it.
 

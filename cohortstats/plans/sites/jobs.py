@@ -4,23 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortstats.functions.bands import significance
+from cohortstats.functions.columns import labelled
 from cohortstats.heart import HEART
 from cohortstats.models.random_effects import shrink_rates
 from cohortstats.operators import sites
+from cohortstats.operators.anonymity import with_safe_place
 from cohortstats.operators.contingency import category_counts, chi_square_tests
 from cohortstats.operators.drift import distance_from_rest
 from cohortstats.operators.mean_tests import false_discovery_rates, t_tests
 from cohortstats.operators.moments import cohort_moments
 from cohortstats.operators.quantiles import outliers
+from cohortstats.operators.records import most_complete
 from cohortstats.operators.reshape import rounded
 from cohortstats.operators.strata import rates, totals
-from cohortstats.plans.inputs import observed_patients, scored_patients
-from cohortstats.sources.csv import read_written_csv
+from cohortstats.plans.inputs import observed_patients, raw_patients, scored_patients
+from cohortstats.sources.csv import read_written_csv, write_csv
 from cohortstats.sources.extracts import write_site_extracts
+from cohortstats.sources.files import child
 from cohortstats.sources.tables import read_table
-from cohortstats.sources.workspace import new_folder
+from cohortstats.sources.workspace import new_folder, releasing, stage
 
 
+@releasing
 def site_ttests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the t-tests inside every site, controlling the false discovery rate over all of them."""
     keys = [HEART.site, "variable"]
@@ -30,6 +35,7 @@ def site_ttests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounded(judged, {4: ["t_statistic"], 6: ["p_value", "q_value"]})
 
 
+@releasing
 def site_chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chi-square tests inside every site, with the smallest expected count to show thin tables."""
     counts = category_counts(scored_patients(spark, data_dir), HEART.tested_categories, HEART.outcome, [HEART.site])
@@ -39,6 +45,7 @@ def site_chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releasing
 def site_standardized_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the sites' disease counts after allowing for their mix of age and sex."""
     observed = observed_patients(spark, data_dir)
@@ -46,22 +53,26 @@ def site_standardized_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounded(compared, {4: ["z_score"]})
 
 
+@releasing
 def pooled_site_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steady the disease rates of small sites by shrinking them toward the study's, under random effects."""
     return shrink_rates(totals(observed_patients(spark, data_dir), [HEART.site], HEART.outcome))
 
 
+@releasing
 def site_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sites whose readings are distributed unlike everyone else's, before their data is pooled."""
     return distance_from_rest(observed_patients(spark, data_dir), HEART.measured, HEART.site)
 
 
+@releasing
 def site_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List readings more than three interquartile ranges outside their site's quartiles, for it to recheck."""
     found = outliers(observed_patients(spark, data_dir), HEART.measured, [HEART.site], HEART.key)
     return found.select(HEART.key, HEART.site, "variable", "value", "q1", "q3", "side")
 
 
+@releasing
 def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the risk figures up the site register, from site to network, region and whole study."""
     counts = (
@@ -76,19 +87,22 @@ def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates(sites.roll_up(counts, read_table(spark, data_dir, "sites"), HEART.site))
 
 
+@releasing
 def unregistered_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the site names that fall outside every region, and the registered site that each probably means."""
     counts = totals(observed_patients(spark, data_dir), [HEART.site], HEART.outcome)
     return sites.unregistered(counts, read_table(spark, data_dir, "sites"), HEART.site)
 
 
+@releasing
 def top_risk_per_site(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Give each site a recall list: its highest-scoring patients among those graded healthy."""
     healthy = scored_patients(spark, data_dir).where(F.col(HEART.risk.grade) == 0)
-    recall = sites.top_scorers(healthy, HEART.site, HEART.key, "risk_score", k)
+    recall = sites.top_scorers(healthy, HEART.site, HEART.key, "risk_score", k, HEART.risk.top_score + 1)
     return recall.withColumn("risk_level", HEART.risk.levels.label(F.col("risk_score")))
 
 
+@releasing
 def export_site_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the scored records as one CSV extract per site, and return their main columns as read back."""
     output = output or new_folder(spark, "extracts")
@@ -97,3 +111,29 @@ def export_site_extracts(spark: SparkSession, data_dir: str, output: str | None
     return read_written_csv(spark, output, scored.schema).select(
         HEART.key, HEART.site, "cp", "restecg", "chol", "risk_score", "severity", "note"
     )
+
+
+@releasing
+def export_deidentified_extract(
+    spark: SparkSession, data_dir: str, output: str | None = None, group_size: int = 10
+) -> DataFrame:
+    """Release one scored row per patient without id, exact age or note, each among ``group_size`` look-alikes.
+
+    Patients who share their site, age band and sex with too few others are placed by region, then
+    only in the study, and else withheld. Writes the ``records``, and the patients per level as ``summary``.
+    """
+    output, raw = output or new_folder(spark, "deidentified"), raw_patients(spark, data_dir)
+    places, traits = {"site": HEART.site, "region": "health_region", "study": None}, ["age_group", HEART.sex]
+    findings = HEART.fields_without(HEART.risk.age, HEART.sex, HEART.site, HEART.risk.grade)
+    columns = [*traits, *findings, HEART.outcome, "risk_score", "risk_level", "severity"]
+    scored = HEART.score(most_complete(raw, HEART.key), HEART.fit(raw)).select(HEART.site, *columns)
+    people = stage(sites.with_region(scored, read_table(spark, data_dir, "sites"), HEART.site))
+    judged = with_safe_place(people, places, traits, group_size)
+
+    released = judged.dropna(subset="level").select("level", "place", *columns)
+    write_csv(released, child(output, "records"))
+    level = F.coalesce("level", F.lit("withheld"))
+    counts = {name: [F.count_if(level == name).alias("patient_count")] for name in [*places, "withheld"]}
+    summary = judged.agg(labelled("level", counts).alias("levels")).select(F.inline("levels"))
+    write_csv(summary, child(output, "summary"), single_file=True)
+    return released

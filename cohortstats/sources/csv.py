@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortstats.functions.columns import column, labelled
-from cohortstats.functions.parsing import DECIMAL_TEXT, is_short_digits, parse_flag
+from cohortstats.functions.parsing import is_short_digits, parse_flag
 from cohortstats.sources.workspace import checkpoint
 
 QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -19,6 +19,8 @@ RECORDS_PER_FILE = 2_000_000
 
 # One bit per type that a text can fit, narrowest type first.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8}
+# What a column of doubles may hold. Cleaning is stricter, and takes only finite decimals for readings.
+_DOUBLE_TEXT = r"\A\s*+(?:NaN|[+-]?+(?:Inf(?:inity)?+|(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+[dDfF]?+))\s*+\z"
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
@@ -31,9 +33,9 @@ def read_csv(
 ) -> DataFrame:
     """The records of a CSV file, or of all files below a folder.
 
-    Without a schema the columns are text and are named by the header. Blank lines are skipped, short
-    lines are padded with nulls and surplus fields are dropped. ``multi_line`` allows line breaks
-    inside quotes, at the price of one task per file.
+    Without a schema the columns are text and are named by the header. Blank lines, which have no
+    character above the space, are skipped. Short lines are padded with nulls and surplus fields are
+    dropped. ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
     """
     reader = spark.read.options(**DIALECT, multiLine=multi_line, recursiveFileLookup=True)
     return reader.csv(path, schema=schema)
@@ -67,12 +69,13 @@ def _fitting_types(text: Column) -> Column:
         .when(whole.isNotNull(), as_bigint | as_double)
         .otherwise(as_double)
     )
+    named_number = text.startswith("NaN") | text.startswith("Inf")
     return (
-        # No number starts with a letter, so most values are settled without a pattern.
-        F.when(text >= "A", F.when(parse_flag(text).isNotNull(), as_boolean).otherwise(0))
+        # Hardly any number starts with a letter, so most values are settled without a pattern.
+        F.when((text >= "A") & ~named_number, F.when(parse_flag(text).isNotNull(), as_boolean).otherwise(0))
         .when(is_short_digits(text), as_int | as_bigint | as_double)
         .when(text.rlike(r"\A[+-]?+\d++\z"), whole_bits)
-        .when(text.rlike(DECIMAL_TEXT), as_double)
+        .when(text.rlike(_DOUBLE_TEXT), as_double)
         .when(text.isNotNull(), 0)
     )
 

@@ -1,4 +1,8 @@
-"""Folder listings and small metadata files, on whichever file system a path names."""
+"""Folder listings and small metadata files, on whichever file system a path names.
+
+A store needs both of Hadoop's bindings for its scheme, ``fs.<scheme>.impl`` and
+``fs.AbstractFileSystem.<scheme>.impl``, and must be able to rename a small file over another.
+"""
 
 import json
 from typing import Any
@@ -18,6 +22,12 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority spelled out."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = resolve(spark, path)

@@ -2,19 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortstats.session import SHUFFLE_PARTITIONS, rows_per_task
 from cohortstats.sources import files
-from cohortstats.sources.workspace import checkpoint
+from cohortstats.sources.workspace import checkpoint, scratch_folder
 
 HEADER_LINE = 1
+# The columns of ``read_upload_lines`` that put its lines into the order in which they were sent.
+UPLOAD_ORDER = ("uploaded_at", "file_id", "piece", "file_path", "place")
+
+_BLANK_CHARACTERS = "".join(map(chr, range(ord(" ") + 1)))
+# Unicode reserves these code points for never standing in a text.
+_NO_SEPARATOR = "\ufdd0\ufdd1\ufdd2"
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
-    """The lines that hold a record: neither a header nor blank."""
-    return lines.where((F.col("line_no") != HEADER_LINE) & (F.trim("line_text") != ""))
+    """The lines that hold a record: no header, and with some character above the space, as for ``read_csv``."""
+    return lines.where((F.col("line_no") != HEADER_LINE) & (F.ltrim("line_text", F.lit(_BLANK_CHARACTERS)) != ""))
 
 
 def write_upload_files(lines: DataFrame, path: str, columns: Sequence[str], folders: Sequence[str] = ()) -> None:
@@ -41,6 +47,35 @@ def write_upload_files(lines: DataFrame, path: str, columns: Sequence[str], fold
         spark.range(0, 1, 1, 1).select(header).write.text(files.child(path, "no_uploads"))
 
 
+def restore_uploads(lines: DataFrame, columns: Sequence[str], dated: bool = False) -> str:
+    """Write the uploads into a scratch folder, and give its URI. If ``dated``, the paths keep their times too."""
+    spark = lines.sparkSession
+    folder = files.as_uri(spark, scratch_folder(spark, "uploads"))
+    if dated:
+        lines = lines.withColumn("sent", F.unix_micros(F.col("uploaded_at").cast("timestamp")))
+    write_upload_files(lines, folder, columns, folders=["sent"] if dated else [])
+    return folder
+
+
+def read_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The unparsed ``line_text`` of every record in the CSV files below a folder, with its ``UPLOAD_ORDER``.
+
+    A file whose path does not tell when it was sent counts as sent when it was last modified.
+    """
+    reader = spark.read.options(header=True, sep=_NO_SEPARATOR, quote="", recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    sent = F.timestamp_micros(F.regexp_extract(path, r"/sent=(-?\d+)/", 1).try_cast("bigint"))
+    return reader.csv(folder, schema="line_text string").select(
+        F.coalesce(sent, "_metadata.file_modification_time").alias("uploaded_at"),
+        file_id_of(path).alias("file_id"),
+        F.regexp_extract(path, r"/upload=-?\d+_(-?\d+)/", 1).try_cast("bigint").alias("piece"),
+        path,
+        # A task reads a block of a file from its start to its end.
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("place"),
+        "line_text",
+    )
+
+
 def file_id_of(file_path: Column) -> Column:
     """The id of the upload that a file written by ``write_upload_files`` belongs to; null for other paths."""
     return F.regexp_extract(file_path, r"/upload=(-?\d+)_[^/]*/[^/]*$", 1).try_cast("bigint")

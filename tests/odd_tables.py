@@ -94,10 +94,10 @@ def _upload_lines(records: list[dict], rng: random.Random) -> list[dict]:
         shaped = {7: fields[:5], 8: [*fields, "surplus"], 9: [*fields, None], 10: fields[:-1]}.get(number % 23, fields)
         csv.writer(line, quoting=quoting, lineterminator="").writerow(shaped)
         uploads[rng.choice([-3, 1, 2**40])].append(line.getvalue())
-    uploads[1] += ["", "   ", ",,,", *uploads[1][:1]]
+    uploads[1] += ["", "   ", "\t", " \x01\t", ",,,", *uploads[1][:1]]
     uploads[2] = uploads[1]
     return [
-        {"file_id": file_id, "line_no": number, "uploaded_at": START, "line_text": text}
+        {"file_id": file_id, "line_no": number, "uploaded_at": START + timedelta(file_id < 0), "line_text": text}
         for file_id, lines in uploads.items()
         for number, text in reversed(list(enumerate([header, *lines], start=1)))
     ]

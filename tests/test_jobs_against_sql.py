@@ -6,7 +6,17 @@ from cohortstats.plans.catalog import jobs, statement
 from cohortstats.session import settings
 from tests.support import assert_same_rows, run_sql
 
-pytestmark = pytest.mark.parametrize("name", [name for name in jobs() if statement(name)])
+STATED = [name for name in jobs() if statement(name)]
+every_job = pytest.mark.parametrize("name", STATED)
+
+# Between them, these take every plan that there is for hot keys and for tables too large to broadcast.
+ONE_PER_LARGE_PLAN = {
+    "risk_level_transitions",
+    "impute_by_site",
+    "deduplicate_patients",
+    "link_exams_to_records",
+    "stream_score_exams",
+}
 
 
 def check(spark, name, data_dir):
@@ -14,25 +24,31 @@ def check(spark, name, data_dir):
 
 
 @pytest.mark.exhaustive
+@every_job
 def test_on_sample_tables(spark, name, sample_dir):
     check(spark, name, sample_dir)
 
 
+@every_job
 def test_on_odd_rows(spark, name, odd_dir):
     check(spark, name, odd_dir)
 
 
-@pytest.mark.exhaustive
+@pytest.mark.parametrize(
+    "name", [job if job in ONE_PER_LARGE_PLAN else pytest.param(job, marks=pytest.mark.exhaustive) for job in STATED]
+)
 def test_with_plans_for_large_data_under_other_session_settings(spark, name, odd_dir, as_if_large):
     with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}):
         check(spark, name, odd_dir)
 
 
 @pytest.mark.exhaustive
+@every_job
 def test_when_nothing_varies(spark, name, flat_dir):
     check(spark, name, flat_dir)
 
 
 @pytest.mark.exhaustive
+@every_job
 def test_on_empty_tables(spark, name, empty_dir):
     check(spark, name, empty_dir)

@@ -3,11 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from cohortstats.heart import HEART
+from cohortstats.models.encoding import Encoding
+from cohortstats.models.predictors import fit_across_folds
 from cohortstats.operators.correlation import upper_triangle
 from cohortstats.operators.moments import cohort_moments
 from cohortstats.operators.profiling import profile
+from cohortstats.operators.sites import top_scorers
 from cohortstats.plans.catalog import jobs
+from cohortstats.plans.dashboard.export import Report
+from cohortstats.plans.inputs import raw_patients
+from cohortstats.streaming.runner import each_once
 
 
 @pytest.fixture
@@ -41,7 +49,7 @@ def test_tables_read_only_their_columns_and_fit_only_the_means_they_need(spark,
 
 @pytest.mark.parametrize("name", ["top_values", "top_risk_per_site"])
 def test_rankings_are_cut_before_their_shuffle(spark, sample_dir, plan_of, name):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(jobs()[name](spark, sample_dir)))
+    assert re.search(r"(row_number|dense_rank)\(.*\), \d+, Partial", plan_of(jobs()[name](spark, sample_dir)))
 
 
 def test_one_scan_serves_any_number_of_columns(spark, plan_of):
@@ -49,3 +57,33 @@ def test_one_scan_serves_any_number_of_columns(spark, plan_of):
     frame = spark.range(9).selectExpr("int(id % 2) AS ill", *[f"double(id % 4) AS {name}" for name in names])
     for result in (profile(frame), cohort_moments(frame, names, "ill"), upper_triangle(frame, names, "zero")):
         assert plan_of(result).count("Arguments: Range") == 1
+
+
+def test_the_recall_list_shuffles_nothing_before_its_limit(spark, plan_of):
+    frame = spark.range(99).selectExpr("id % 3 AS site", "id % 20 AS person", "id % 5 AS score")
+    steps = re.findall(r"^\(\d+\) (Exchange|WindowGroupLimit)", plan_of(top_scorers(frame, *frame.columns, 2, 5)), re.M)
+    assert steps[:2] == ["WindowGroupLimit", "Exchange"] and steps.count("Exchange") == 1
+
+
+def test_redeliveries_are_dropped_without_python(spark, plan_of):
+    assert not re.search("Python|Arrow", plan_of(each_once(spark.range(9), "id", [])))
+
+
+@pytest.fixture
+def counted(spark):
+    """A column that is true, and an accumulator of the rows on which it was evaluated."""
+    rows = spark.sparkContext.accumulator(0)
+    return F.udf(lambda: rows.add(1) is None, "boolean").asNondeterministic()(), rows
+
+
+def test_an_export_scans_its_source_three_times(spark, odd_dir, counted, tmp_path):
+    (seen, rows), raw = counted, raw_patients(spark, odd_dir)
+    Report.of(raw.where(seen), HEART).export(str(tmp_path))
+    assert rows.value == 3 * raw.count()
+
+
+def test_the_models_of_all_folds_share_their_passes(spark, counted):
+    (seen, rows), columns = counted, ("string(id % 7) AS fold", "double(id % 5) AS x", "int(id % 3 = 0) AS ill")
+    frame = spark.range(0, 100, 1, 2).selectExpr(*columns)
+    models = fit_across_folds(frame.where(seen), Encoding.fit(frame, ["x"], []), "ill", "fold")
+    assert rows.value == 100 * (1 + max(model.iterations for model in models.values()))

@@ -3,7 +3,10 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from cohortstats.heart import HEART
@@ -11,6 +14,7 @@ from cohortstats.operators.reshape import small_table
 from cohortstats.plans.catalog import statement
 from cohortstats.plans.corrections.jobs import merge_patient_changes, refresh_report_incrementally
 from cohortstats.plans.preparation.jobs import ingest_uploads_validated, validate_patients
+from cohortstats.session import ROWS_PER_TASK, settings
 from cohortstats.sources import csv, extracts, report_folder, workspace
 from cohortstats.sources.batches import BatchTable, UpsertTable
 from cohortstats.sources.study_table import StudyTable
@@ -40,6 +44,12 @@ def test_types_are_inferred_from_all_files(spark, tmp_path):
     assert by_key(loaded.typed(), "small")[-(2**31)][1:6] == (2**31, 2.0**63, 2.0, False, "NA")
 
 
+def test_named_and_suffixed_numbers_are_doubles(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b,c,d,e,f\nNaN,Inf,-Infinity,1d,Info,NaNa\n")
+    loaded = csv.load_csv(spark, str(tmp_path)).typed().first()
+    assert list(map(repr, loaded)) == ["nan", "inf", "-inf", "1.0", "'Info'", "'NaNa'"]
+
+
 def test_uploads_are_restored_in_line_order(spark, tmp_path):
     rows = [(7, 3, ' "b" '), (7, 1, "x"), (7, 10, ""), (7, 2, "a")]
     lines = small_table(spark, rows, "file_id long, line_no int, line_text string")
@@ -112,7 +122,9 @@ def test_study_table_ignores_stale_changes_also_after_compaction(spark, tmp_path
     table.apply(changes((10, 5, False, 1, "uno"), (11, 5, True, 2, None), (12, 5, True, 3, None)), 1)
     table.compact()
     table.apply(changes((9, 5, False, 2, "tied"), (13, 4, False, 3, "stale"), (14, 6, False, 1, "eins")), 5)
-    table.apply(changes((15, 9, True, 1, None)), 5)
+    table.apply(changes((14, 6, False, 1, "eins")), 5)
+    with pytest.raises(ValueError, match="exists already"):
+        table.apply(changes((15, 9, True, 1, None)), 5)
     table.apply(changes((16, 7, False, 2, "back"), (14, 6, False, 1, "eins")), 6)
 
     assert texts(table.read(0)) == ["nobody", "one", "one", "two"]
@@ -123,7 +135,46 @@ def test_study_table_ignores_stale_changes_also_after_compaction(spark, tmp_path
         table.apply(changes(), 3)
 
 
-@pytest.mark.exhaustive
+def test_a_batch_reads_only_its_parts_however_many_came_before(spark, tmp_path, monkeypatch):
+    table = StudyTable(spark, str(tmp_path), "id", ["id", "text"], fold_every=5)
+    opened, read_parquet = set(), DataFrameReader.parquet
+    with settings(spark, {ROWS_PER_TASK: "100"}):
+        table.create(spark.range(4000).selectExpr("id", "'original' AS text"))
+
+    def recording(reader, *paths):
+        opened.update(file for path in paths for file in Path(path).rglob("*.parquet"))
+        return read_parquet(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    rows_read, files_read = [], []
+    for version in range(1, 31):
+        opened.clear()
+        change = f"{version}L AS change_id, {version} AS changed_at, false AS is_delete, {version % 20}L AS id"
+        table.apply(spark.sql(f"SELECT {change}, 'changed' AS text"), version)
+        rows_read.append(sum(pq.read_metadata(file).num_rows for file in opened))
+        files_read.append(len(opened))
+
+    assert np.median(rows_read) < 150 and max(rows_read) < 650
+    assert sum(rows_read[20:]) < 1.2 * sum(rows_read[:10]) and sum(files_read[20:]) < 1.5 * sum(files_read[:10])
+    assert dict(table.read().groupBy("text").count().collect()) == {"original": 3980, "changed": 20}
+
+
+def test_a_rerun_revises_the_newest_quarter_and_refuses_news_for_an_earlier_one(spark, odd_dir, tmp_path):
+    changes = spark.read.parquet(f"{odd_dir}/patient_changes.parquet")
+    dated = changes.withColumn("received_at", F.expr("timestamp(IF(change_id < 70, '2024-02-01', '2024-05-01'))"))
+    spark.read.parquet(f"{odd_dir}/patients.parquet").write.parquet(str(tmp_path / "patients.parquet"))
+
+    def refresh(received: str):
+        dated.where(received).write.parquet(str(tmp_path / "patient_changes.parquet"), mode="overwrite")
+        return refresh_report_incrementally(spark, str(tmp_path), str(tmp_path / "report"))
+
+    refresh("change_id BETWEEN 30 AND 100")
+    revised = refresh("change_id >= 30")
+    assert_same_rows(revised, run_sql(statement("refresh_report_incrementally"), str(tmp_path)))
+    with pytest.raises(ValueError, match="2024-01-01 has new changes"):
+        refresh("true")
+
+
 @pytest.mark.parametrize(
     "job", [merge_patient_changes, refresh_report_incrementally, ingest_uploads_validated, validate_patients]
 )
@@ -146,7 +197,8 @@ def test_quarantined_lines_keep_their_text(spark, odd_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "table=quarantine")).select(*lines.columns), lines)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
