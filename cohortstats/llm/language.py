@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortstats.functions.columns import column
@@ -20,6 +20,7 @@ from cohortstats.llm.crf import FEATURE_BITS, Chains, Crf, fit_crf
 from cohortstats.llm.texts import in_slices, text_of, with_fields
 from cohortstats.llm.words import Words
 from cohortstats.operators.lookup import Lookup
+from cohortstats.sources.workspace import stage
 
 UNDETERMINED = "und"
 
@@ -120,13 +121,14 @@ def fit_language_model(
     label: str = "lang",
     sample_rows: int = 2000,
     excerpt_chars: int = 1000,
-    lexicon_words: int = 1000,
+    lexicon_share: float = 1e-4,
 ) -> LanguageModel:
     """Learn from the rows that have a label and a letter. Only these two columns are read.
 
-    Each language's lexicon is its ``lexicon_words`` commonest words, counted over all rows. The field
-    is fitted on a bounded sample: at most ``sample_rows`` distinct excerpts of ``excerpt_chars``,
-    shared evenly among the languages, cut into runs and spliced into code-switched text.
+    A language's lexicon lists the words that make up at least ``lexicon_share`` of it, counted over all
+    rows, which also bounds its size. The field is fitted on a bounded sample: at most ``sample_rows``
+    distinct excerpts of ``excerpt_chars``, shared evenly among the languages, cut into runs and
+    spliced into code-switched text.
     """
     labelled = docs.select(column(label).alias("lang"), column(text).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -136,7 +138,7 @@ def fit_language_model(
     if not languages:
         return LanguageModel((), {}, None)
 
-    listings = sorted(_common_words(labelled.where(F.col("lang").isin(*languages)), lexicon_words).collect())
+    listings = sorted(_common_words(labelled.where(F.col("lang").isin(*languages)), lexicon_share).collect())
     language_sets = {}
     lexicon = {word: language_sets.setdefault(tuple(listers), len(language_sets)) for word, listers in listings}
     return LanguageModel(languages, lexicon, fit_crf(_code_switched(sample, languages, lexicon), len(languages)))
@@ -159,23 +161,22 @@ def _balanced_excerpts(labelled: DataFrame, rows: int, characters: int) -> DataF
     )
 
 
-def _common_words(labelled: DataFrame, per_language: int) -> DataFrame:
-    """Each word that is among the commonest of some language, with the sorted list of those languages."""
+def _common_words(labelled: DataFrame, share: float) -> DataFrame:
+    """Each word that makes up ``share`` of some language's words, with the sorted list of those languages."""
+    # Splitting at ASCII is cheap, and the pattern for all scripts is then matched once per distinct run.
+    runs = F.explode_outer(F.split(F.regexp_replace("text", r"[\x00-\x1F!-@]", " "), " "))
     words = F.explode(F.regexp_extract_all(F.lower("run"), F.lit(r"[\p{L}\p{M}]+"), 0))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    # Splitting at spaces is cheap, and the pattern is then matched once per distinct run.
-    return (
-        labelled.select("lang", F.explode_outer(F.split("text", " ")).alias("run"))
+    counts = stage(
+        labelled.select("lang", runs.alias("run"))
         .groupBy("lang", "run")
         .count()
         .select("lang", words.alias("word"), "count")
         .groupBy("lang", "word")
         .agg(F.sum("count").alias("count"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= per_language)
-        .groupBy("word")
-        .agg(F.sort_array(F.collect_list("lang")))
     )
+    totals = Lookup.computed(counts.groupBy("lang").agg(F.sum("count").alias("total")))
+    common = totals.join(counts, ["lang"]).where(F.col("count") >= share * F.col("total"))
+    return common.groupBy("word").agg(F.sort_array(F.collect_list("lang")))
 
 
 def _code_switched(
