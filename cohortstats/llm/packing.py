@@ -129,7 +129,7 @@ def pack_pieces(pieces: DataFrame, length: int, key: str = "doc_id") -> DataFram
 
 
 def assemble_sequences(packed: DataFrame, length: int, pad_id: int, key: str = "doc_id") -> DataFrame:
-    """One row per sequence: its ``ids``, padded to ``length``, and the id, start, offset and length of its ``pieces``."""
+    """One row per sequence: its ``ids``, padded to ``length``, and where its ``pieces`` lie and come from."""
     parts = F.sort_array(F.collect_list(F.struct("offset", column(key), "start", "length", "ids")))
     content = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (

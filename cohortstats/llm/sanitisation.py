@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortstats.llm.identifiers import Span, canonical, find_identifiers
-from cohortstats.llm.texts import in_slices, text_of, unused_name, with_fields
+from cohortstats.llm.texts import in_slices, text_of
 from cohortstats.llm.words import Words
 from cohortstats.operators.lookup import Lookup, salted_join
 from cohortstats.sources.workspace import releasing, stage
@@ -180,18 +180,19 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text: str = "text") ->
     """
     contexts = stage(entity_contexts(docs, policy, text))
     risky = Lookup.stored(stage(disclosures(docs, contexts, policy, text).select("entity", "term")))
-    key, terms = unused_name(docs, "_text_key"), unused_name(docs, "_revealing")
-    near = contexts.select(F.col("text_key").alias(key), "entity", F.explode("terms").alias("term"))
+    near = contexts.select("text_key", "entity", F.explode("terms").alias("term"))
     by_text = stage(
         risky.join(near, ["entity", "term"], "left_semi")
-        .groupBy(key)
-        .agg(F.concat_ws("\n", F.collect_set("term")).alias(terms))
+        .groupBy("text_key")
+        .agg(F.concat_ws("\n", F.collect_set("term")).alias("revealing"))
     )
 
     def rewrite(rows: pa.Array) -> list:
         pairs = zip(rows.field(0).to_pylist(), rows.field(1).to_pylist())
         return [policy.rewrite(original, set(found.split("\n")) if found else ()) for original, found in pairs]
 
-    joined = Lookup.stored(by_text).join(docs.withColumn(key, F.sha2(text_of(text), 256)), [key])
-    rewritten = in_slices(F.struct(text_of(text).alias("text"), terms), _RESULT, lambda: rewrite)
-    return with_fields(joined, rewritten).drop(key, terms)
+    own = F.struct(docs.drop("sanitised", "spans")["*"]).alias("row")
+    rows = Lookup.stored(by_text).join(docs.select(own, F.sha2(text_of(text), 256).alias("text_key")), ["text_key"])
+    original = F.coalesce(F.col("row")[text], F.lit(""))
+    rewritten = in_slices(F.struct(original, "revealing"), _RESULT, lambda: rewrite)
+    return rows.select("row", rewritten.alias("result")).select("row.*", "result.*")

@@ -29,7 +29,7 @@ def test_furniture_goes_whether_tags_or_classes_mark_it(extract):
 
 
 def test_a_page_without_marks_is_judged_by_words_and_links(extract):
-    page = f"<div>{MENU}</div><h1>A title of some words</h1><div>{FIRST}</div><p>{SECOND}</p>{MENU}<div>© Someone</div>"
+    page = f"<div>{MENU}</div><h1>A title of some words</h1><div>{FIRST}</div><p>{SECOND}</p>{MENU}<div>© Someone"
     assert extract(page) == [f"A title of some words\n\n{FIRST}\n\n{SECOND}"]
 
 

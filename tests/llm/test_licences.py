@@ -9,7 +9,7 @@ from tests.llm.conftest import ODD_TEXTS, prose, write_documents
 from tests.support import by_key
 
 RESERVED = Notice.of("reserved", "All rights reserved", edits=2)
-EDITS = strategies.tuples(strategies.integers(0, 40), strategies.integers(0, 1), strategies.sampled_from(["", *"xé s"]))
+EDITS = strategies.tuples(strategies.integers(0, 40), strategies.integers(0, 1), strategies.text("xé s", max_size=1))
 
 
 @settings(max_examples=300, deadline=None)

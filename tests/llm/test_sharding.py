@@ -36,13 +36,14 @@ def test_a_slot_larger_than_a_shard_gets_one_to_itself():
 
 
 def test_versions_are_kept_and_only_moved_slots_change_shard(spark, tmp_path):
-    records, key, folder = spark.range(3000).selectExpr("id", "id % 97 AS size"), F.col("id"), (tmp_path / "map").as_uri()
+    records = spark.range(3000).selectExpr("id", "id % 97 AS size")
+    key, folder = F.col("id"), (tmp_path / "map").as_uri()
     runs = [shard_records(records, key, F.col("size"), shards, folder, slots=512) for shards in (4, 4, 5)]
     first, second = SlotMap.load(spark, folder, 1), SlotMap.load(spark, folder)
     before, after = (run.toPandas().set_index("id").shard.sort_index() for run in runs[1:])
 
-    assert second.version == 2
-    assert {row.id for row in records_to_move(records, key, first, second).collect()} == set(after.index[before != after])
+    moved = {row.id for row in records_to_move(records, key, first, second).collect()}
+    assert second.version == 2 and moved == set(after.index[before != after])
     with pytest.raises(FileExistsError):
         first.save(spark, folder)
     write_shards(runs[2], str(tmp_path / "shards"))

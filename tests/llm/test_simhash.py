@@ -56,13 +56,15 @@ def test_links_connect_what_all_pairs_would(spark, crowd, distance, bucket_limit
 
 def test_no_bucket_holds_a_whole_crowd(spark):
     nodes = spark.range(600).selectExpr("pmod(xxhash64(id), 4194304) AS fingerprint")
-    sizes = [bucket_members(nodes, 4, limit).groupBy("key").count().agg(F.max("count")).first()[0] for limit in (10**6, 50)]
+    buckets = (bucket_members(nodes, 4, limit).groupBy("key").count() for limit in (10**6, 50))
+    sizes = [counts.agg(F.max("count")).first()[0] for counts in buckets]
     assert sizes[0] == 600 and sizes[1] <= 50
 
 
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(2).sample(range(1000), 200)
-    links = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [(5000, 2000 + n) for n in range(300)] + [(-1, -2)]
+    links = [(max(pair), min(pair)) for pair in zip(path, path[1:])]
+    links += [*((5000, 2000 + n) for n in range(300)), (-1, -2)]
     expected = plain.components({node for link in links for node in link}, links)
     with settings(spark, {ROWS_PER_TASK: "100"}):
         roots = component_roots(small_table(spark, links, "node long, parent long"))
