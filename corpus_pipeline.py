@@ -5,6 +5,8 @@ last return the columns that they were given. Null text counts as empty, a null
 repeated rows one survives, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from cohortstats.llm.language import fit_language_model, keep_identified
 from cohortstats.llm.packing import cut_pieces, pack_pieces
 from cohortstats.llm.sanitisation import sanitise
 from cohortstats.llm.simhash import drop_near_duplicates
+from cohortstats.session import build_session
 from cohortstats.sources.tables import read_table
 from cohortstats.sources.workspace import releasing, stage
 
@@ -70,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, function in STAGES:
         docs = stage(function(spark, docs, sf_dir))
     return docs
+
+
+@releasing
+def main() -> None:
+    """Run the stages from the command line, and keep nothing but their result."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
