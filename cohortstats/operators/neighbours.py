@@ -22,7 +22,7 @@ from cohortstats.sources.workspace import stage
 
 BOX_POINTS = 20_000
 
-# One round of cutting looks at about this many points, and wants so many for each new box.
+# One turn of cutting looks at about this many points, and wants so many for each new box.
 _SAMPLE_POINTS, _SAMPLE_PER_BOX = 500_000, 128
 
 # Inside a task, distances are computed between at most this many queries and points at a time.
@@ -135,7 +135,7 @@ def fit_boxes(
 ) -> Cut | int:
     """A tree in which no box holds more than ``box_points`` rows. No point may occur more often than that.
 
-    Each round counts the rows of every box, and cuts the fullest ones again from a sample of bounded size.
+    Each turn counts the rows of every box, and cuts the fullest ones again from a sample of bounded size.
     """
     tree, numbers = 0, itertools.count(1)
     for turn in itertools.count():

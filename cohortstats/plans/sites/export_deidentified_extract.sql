@@ -1,6 +1,7 @@
 WITH people AS (
     WITH given AS (${deduplicate_patients})
-    SELECT *, coalesce(health_region, 'unregistered') AS region FROM (${scored_by_study}) LEFT JOIN sites USING (dataset)
+    SELECT *, coalesce(health_region, 'unregistered') AS region
+    FROM (${scored_by_study}) LEFT JOIN sites USING (dataset)
 ), by_site AS (
     SELECT *, count(*) OVER (PARTITION BY dataset, age_group, sex) >= 10 AS at_site FROM people
 ), by_region AS (

@@ -54,7 +54,8 @@ def test_a_report_is_tied_to_every_value_of_its_input_but_not_to_their_order(spa
     raw = raw_patients(spark, odd_dir)
     twice = raw.where("id IS NULL")
     others = [raw.withColumn(name, F.lit(None).cast(raw.schema[name].dataType)) for name in ("num", "sex", "note")]
-    sources = [Report.of(rows, HEART).source for rows in (raw, raw.repartition(5), raw.union(twice.union(twice)), *others)]
+    inputs = raw, raw.repartition(5), raw.union(twice.union(twice)), *others
+    sources = [Report.of(rows, HEART).source for rows in inputs]
     assert sources[0] == sources[1] and len(set(sources)) == 5
 
 
@@ -89,7 +90,8 @@ def test_consolidation_quarantines_what_it_leaves_out(spark, odd_dir, tmp_path):
     verdicts = stated("ingest_uploads_validated", odd_dir).status.value_counts().drop("accepted")
 
     assert pd.read_parquet(tmp_path / "quarantine" / "lines").reason.value_counts().to_dict() == verdicts.to_dict()
-    assert len(pd.read_parquet(tmp_path / "quarantine" / "records")) == stated("clean_patients", odd_dir).id.isna().sum()
+    keyless = pd.read_parquet(tmp_path / "quarantine" / "records")
+    assert len(keyless) == stated("clean_patients", odd_dir).id.isna().sum()
     assert len(pd.read_parquet(tmp_path / "consolidated")) == rows
     assert read_csv_folder(tmp_path / "09_risk_by_sex").total_count.sum() == rows
 

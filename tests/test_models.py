@@ -119,7 +119,8 @@ def test_a_fold_is_predicted_from_the_other_folds_only(spark):
 
 
 def test_any_number_of_folds_get_a_model(spark):
-    frame = spark.range(0, 440, 1, 2).selectExpr("string(id % 110) AS fold", "double(id % 7) AS x", "int(id < 99) AS ill")
+    columns = "string(id % 110) AS fold", "double(id % 7) AS x", "int(id < 99) AS ill"
+    frame = spark.range(0, 440, 1, 2).selectExpr(*columns)
     models = fit_across_folds(frame, Encoding.fit(frame, ["x"], []), "ill", "fold", together=60)
     assert len(models) == 110 and all(model.converged for model in models.values())
 
