@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortstats.functions.columns import literal
 from cohortstats.llm.golay import MAX_DISTANCE, bit_patterns, golay_keys
 from cohortstats.operators.lookup import Lookup
+from cohortstats.session import SHUFFLE_PARTITIONS
 from cohortstats.sources.workspace import stage
 
 # A bucket of the limiting size is expected to show this many members in the sample that finds the crowded ones.
@@ -75,7 +76,9 @@ def bucket_members(nodes: DataFrame, distance: int, bucket_limit: int) -> DataFr
     stride = max(bucket_limit // _SAMPLED_MEMBERS, 1)
     sampled = keyed(nodes.where(F.pmod(F.xxhash64("fingerprint"), F.lit(stride)) == 0))
     crowded = stage(sampled.groupBy("key").count().where(F.col("count") * stride > bucket_limit).select("key"))
-    members = keyed(nodes)
+    # A fingerprint grows a hundredfold into its keys, so tasks that were sized by its bytes would be far too large.
+    partitions = int(nodes.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    members = keyed(nodes.select("fingerprint").repartition(partitions, "fingerprint"))
     if crowded.isEmpty():
         return members
 

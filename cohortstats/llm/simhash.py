@@ -18,7 +18,6 @@ from cohortstats.llm.golay import MAX_DISTANCE
 from cohortstats.llm.hamming_join import close_links
 from cohortstats.llm.texts import in_slices, text_of
 from cohortstats.operators.lookup import Lookup, salted_join
-from cohortstats.session import SHUFFLE_PARTITIONS
 from cohortstats.sources.workspace import releasing, stage
 
 SHINGLE_WORDS = 4
@@ -55,13 +54,7 @@ def fingerprint(text: str = "text", shingle_words: int = SHINGLE_WORDS) -> Colum
 
 def _groups(prints: DataFrame, rank: Column, distance: int) -> DataFrame:
     """For each ``fingerprint`` of a stored table: the ``winner``, or least ``rank``, and the ``rows`` of its group."""
-    partitions = int(prints.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    # A fingerprint is small but grows a hundredfold into its keys, so these files must not be merged by size.
-    nodes = stage(
-        prints.groupBy("fingerprint")
-        .agg(F.min(rank).alias("winner"), F.count("*").alias("rows"))
-        .repartition(partitions, "fingerprint")
-    )
+    nodes = stage(prints.groupBy("fingerprint").agg(F.min(rank).alias("winner"), F.count("*").alias("rows")))
     roots = component_roots(close_links(nodes, distance)).toDF("fingerprint", "root")
     rooted = stage(
         nodes.join(roots.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
