@@ -25,10 +25,13 @@ _BLOCKS = {
 }
 
 # What authors call the parts around an article, and the article itself, in classes, ids and roles.
+# The longer names also count inside a compound.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|"
-    r"breadcrumbs?|pagination|masthead|footer|contentinfo|sidebar|complementary|widget|related|share|social|"
-    r"newsletter|subscribe|search|cookies?|consent|notice|alert|popup|modal|comments?|replies)(?![a-z])"
+    r"(?<!has-)(?<!with-)(?<!no-)(?:"
+    r"advert|breadcrumb|comment(?!ar)|consent|cookie|copyright|disclaimer|footer|newsletter|sidebar|sponsor|"
+    r"(?<![a-z])(?:ads?|alert|aside|banner|complementary|contentinfo|foot|login|masthead|menu|modal|nav|navbar|"
+    r"navigation|notice|pagination|popup|promo\w*|recommended|related|replies|search|share|side|signup|social|"
+    r"subscribe|teaser|toolbar|topbar|widget)(?![a-z]))"
 )
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 _ARTICLE_NAME = re.compile(r"(?<![\w-])(?:article|post|entry|story)(?:[-_]*(?:body|content|text))?(?![\w-])")
@@ -45,6 +48,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
+_STRAY_WORDS = 30
 
 
 class _Element(NamedTuple):
@@ -124,6 +128,17 @@ class _Page:
             self.parts, self.linked_words = [], 0
 
 
+def _wrappers(blocks: list[tuple[list[str], int, _Element]]) -> int:
+    """How many levels of furniture only wrap the article, as a form around the whole page does.
+
+    An article inside furniture is taken for the page's own if there is hardly any text outside.
+    """
+    depth = min((element.furniture for _, _, element in blocks if element.centrality), default=0)
+    inside = sum(len(words) for words, _, element in blocks if element.centrality and element.furniture == depth)
+    outside = sum(len(words) - linked for words, linked, element in blocks if element.furniture < depth)
+    return depth if outside < min(inside / 4, _STRAY_WORDS) else 0
+
+
 def text_blocks(source: str) -> list[tuple]:
     """The ``BLOCK_FIELDS`` of each block in page order, with references decoded and white space collapsed.
 
@@ -142,10 +157,8 @@ def text_blocks(source: str) -> list[tuple]:
     page.add_text(source[position:])
     page.end_block()
 
-    # Furniture that wraps an article and everything else on the page, as some forms do, marks nothing.
-    elements = [element for _, _, element in page.blocks]
-    wrappers = min(element.furniture for element in elements) if any(e.centrality for e in elements) else 0
-    central = max([1, *(element.centrality for element in elements if element.furniture == wrappers)])
+    wrappers = _wrappers(page.blocks)
+    central = max([1, *(element.centrality for _, _, element in page.blocks if element.furniture <= wrappers)])
     return [
         (
             " ".join(words),

@@ -33,6 +33,12 @@ def test_a_page_without_marks_is_judged_by_words_and_links(extract):
     assert extract(page) == [f"A title of some words\n\n{FIRST}\n\n{SECOND}"]
 
 
+def test_an_article_inside_furniture_counts_only_if_the_page_has_no_other_text(extract):
+    wrapped = f"<div>Hello</div><div class=sidebar-left><article><p>{FIRST}</article><div id=siteFooter>{ASIDE}</div>"
+    discussed = f"<p>{FIRST}</p><p>{SECOND}</p><div id=commentList>" + f"<article><p>{ASIDE}</article>" * 20
+    assert extract(wrapped, discussed) == [FIRST, f"{FIRST}\n\n{SECOND}"]
+
+
 def test_empty_and_very_long_pages(extract):
     long = "<article>" + "<p>One more." * 20_000
     assert extract(None, "", "<nav>Home</nav>", long) == ["", "", "", "\n\n".join(["One more."] * 20_000)]
