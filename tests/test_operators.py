@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortstats.operators import profiling, resampling
 from cohortstats.operators.cleaning import CleaningRules, clean
-from cohortstats.operators.correlation import correlations
+from cohortstats.operators.contingency import category_counts
+from cohortstats.operators.correlation import correlations, upper_triangle
 from cohortstats.operators.mean_tests import t_tests
 from cohortstats.operators.moments import cohort_moments
 from cohortstats.operators.neighbours import box_of, fit_boxes, nearest_neighbours
@@ -16,6 +17,7 @@ from cohortstats.operators.reshape import small_table
 from cohortstats.operators.sampling import stratified_sample
 from cohortstats.operators.schemes import compare_schemes
 from cohortstats.operators.sketches import dominant_values
+from cohortstats.operators.summary import Summary
 from tests.support import assert_same_rows, by_key, values
 
 
@@ -121,3 +123,16 @@ def test_schemes_give_the_same_totals_in_chunks(spark, odd_dir):
     frame = spark.range(90).selectExpr("double(id) AS age", "IF(id % 4 = 0, 'Male', '') AS sex", "int(id % 2) AS ill")
     rules = spark.read.parquet(f"{odd_dir}/score_rules.parquet")
     assert_same_rows(*(compare_schemes(frame, rules, ["age", "sex"], "ill", at_once) for at_once in (1, 100)))
+
+
+@pytest.mark.parametrize("rows", [0, 1, 300])
+def test_one_shared_scan_gives_what_the_separate_operators_give(spark, rows):
+    measures = {"offset": "1e6 + id % 7", "gappy": "IF(id % 4 = 0, NULL, id)", "constant": "0.1", "absent": "NULL"}
+    numbers = [f"double({formula}) AS {name}" for name, formula in measures.items()]
+    frame = spark.range(rows).selectExpr("nullif(id % 4, 3) AS kind", "int(id % 3 = 0) AS ill", *numbers)
+    summary = Summary.of(frame, ["kind"], ["kind"], "ill", list(measures))
+
+    assert_same_rows(summary.category_counts(), category_counts(frame, ["kind"], "ill"))
+    moments = summary.cohort_moments(), cohort_moments(frame, list(measures), "ill")
+    assert_same_rows(*(table.selectExpr("variable", "inline(array(healthy, diseased, moments))") for table in moments))
+    assert_same_rows(summary.upper_triangle(), upper_triangle(frame, [*measures, "ill"], "zero"))
