@@ -155,4 +155,5 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id").dropna()
     trusted = Lookup.stored(good).join(docs, ["doc_id"], "left_semi")
-    return judge_quality(docs, LikelihoodRatio.fit(trusted, docs)).drop("text")
+    judged = judge_quality(docs, LikelihoodRatio.fit(trusted, docs))
+    return judged.select(*judged.drop("text", "log_ratio").columns, "log_ratio")

@@ -1,102 +1,102 @@
 """Quality rules: counts that expose short and repetitive text, and a likelihood ratio against trusted text.
 
 The ratio follows Xie et al., "Data selection for language models via importance resampling" (2023).
-Words and runs of punctuation, alone and in pairs, are hashed into buckets. One multinomial over the
-buckets is counted on trusted text and one on the raw corpus, and a document scores the mean log
-ratio of its n-grams. Everything here uses built-in functions only.
+Words, pairs of words and the last two characters of each word, which show its punctuation, are hashed
+into buckets. One multinomial over the buckets is counted on trusted text and one on the raw corpus,
+and a document scores the mean log ratio of its n-grams.
+
+Everything here uses built-in functions only. Spark interprets the body of a loop over an array, so
+each word is hashed once and every later loop works on numbers.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortstats.functions.columns import literal
-from cohortstats.llm.texts import bound, text_of, with_fields
+from cohortstats.llm.texts import bound, text_of, unused_name
 
-# Anything beyond ASCII counts as a letter, except the general punctuation and symbols of U+2000 to U+2BFF.
-_TOKEN = r"[\w\x{80}-\x{1FFF}\x{2C00}-\x{10FFFF}]+|[^\s\w\x{80}-\x{1FFF}\x{2C00}-\x{10FFFF}]+"
 _WINDOW_WORDS = 3
 
 
-def _with_equal_neighbour(ordered: Column, part) -> Column:
-    """The items of a sorted array that agree with the one before or after them in some ``part``."""
+def _words(text: Column) -> Column:
+    """The runs between ASCII white space. Splitting at one plain character is far cheaper than at a pattern."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
 
-    def agrees(item: Column, place: Column) -> Column:
-        return (part(F.get(ordered, place - 1)) == part(item)) | (part(F.get(ordered, place + 1)) == part(item))
 
-    return F.filter(ordered, agrees)
+def _from(items: Column, place: int) -> Column:
+    return F.slice(items, place + 1, F.size(items))
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many of the words lie in a window that the text holds more than once.
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.hash(word))
 
-    Sorting numbers, each a window's hash above its place, finds the few suspects. Only those are
-    compared as text, so the count is exact.
-    """
 
-    def window(place: Column) -> list[Column]:
-        return [words[place + step] for step in range(_WINDOW_WORDS)]
+def _extended(ngrams: Column, hashes: Column, length: int) -> Column:
+    """The hashes of the n-grams of a length, each extended by the word after it, if there is one."""
+    return F.zip_with(ngrams, _from(hashes, length), lambda ngram, word: F.hash(ngram, word))
 
-    def spelt(code: Column) -> Column:
-        place = code.bitwiseAND(2**31 - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(place)).alias("text"), place.alias("place"))
 
-    places = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
-    codes = F.sort_array(F.transform(places, lambda n: F.shiftleft(F.xxhash64(*window(n)), 31).bitwiseOR(n)))
-    suspects = bound(codes, lambda ordered: _with_equal_neighbour(ordered, lambda code: F.shiftright(code, 31)))
-    by_text = F.sort_array(F.transform(suspects, spelt))
-    repeats = bound(by_text, lambda ordered: _with_equal_neighbour(ordered, lambda item: item["text"]))
-    covered = F.flatten(F.transform(repeats["place"], lambda n: F.sequence(n, n + _WINDOW_WORDS - 1)))
-    return F.when(F.size(words) > _WINDOW_WORDS, F.size(F.array_distinct(covered))).otherwise(0)
+def _ngrams(words: Column, hashes: Column, pairs: Column) -> Column:
+    return F.concat(hashes, pairs, F.transform(words, lambda word: F.bitwise_not(F.hash(F.substring(word, -2, 2)))))
 
 
-def text_counts(text: Column) -> Column:
-    """A struct of counts over a text's words, which lie between ASCII white space.
+def _equal_neighbours(ordered: Column, same: Callable[[Column, Column], Column]) -> Column:
+    """The pairs of neighbours in a sorted array that are the ``same``, each as an array of two."""
+    return F.array_compact(F.zip_with(ordered, _from(ordered, 1), lambda a, b: F.when(same(a, b), F.array(a, b))))
 
-    ``n_words``; their code points, ``word_chars``; ``n_symbols`` among ``#*$%&|<>``; ``n_dup_lines``,
-    the lines with a word that equal an earlier line; and ``n_repeat_words``, the words in three-word
-    windows that occur more than once.
-    """
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
-    def counts(words: Column) -> Column:
-        values = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-            "n_dup_lines": bound(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-            "n_repeat_words": _repeated_words(words),
-        }
-        return F.struct(*[value.cast("long").alias(name) for name, value in values.items()])
+def _window_codes(hashes: Column, pairs: Column) -> Column:
+    """For each three-word window its hash above its place, as one number, sorted."""
+    windows = F.slice(_extended(pairs, hashes, 2), 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
+    return F.sort_array(F.transform(windows, lambda code, place: F.shiftleft(code.cast("long"), 32).bitwiseOR(place)))
 
-    return bound(F.regexp_extract_all(text, F.lit(r"\S+"), 0), counts)
 
+def _repeated_words(words: Column, suspects: Column) -> Column:
+    """How many words lie in a window that occurs again, given the neighbouring window codes with equal hashes.
 
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    The suspects are compared as text, so the count is exact. Only if hashes collide are they sorted as text.
+    """
+
+    def place(code: Column) -> Column:
+        return code.bitwiseAND(2**31 - 1).cast("int")
 
+    def window(code: Column) -> Column:
+        return F.slice(words, place(code) + 1, _WINDOW_WORDS)
 
-def _buckets(token: Column, following: Column, buckets: int) -> list[Column]:
-    """The buckets of a token and of the pair that it starts. The last token pairs with the end, which is null."""
-    return [F.pmod(code, F.lit(buckets)) for code in (F.hash(token), F.hash(F.lit(2), token, following))]
+    def spelt(code: Column) -> Column:
+        return F.struct(window(code).alias("words"), code.alias("code"))
 
+    def covered(starts: Column) -> Column:
+        reaches = F.zip_with(starts, _from(starts, 1), lambda at, later: F.least(later - at, F.lit(_WINDOW_WORDS)))
+        return F.aggregate(reaches, F.lit(0), lambda total, reach: total + reach)
 
-def bucket_counts(docs: DataFrame, buckets: int, text: str = "text") -> list[int]:
-    """How many n-grams of all texts fall into each bucket. Each task shuffles at most one row per bucket."""
-    tokens = F.col("tokens")
-    pairs = F.arrays_zip(tokens.alias("token"), F.slice(tokens, 2, F.size(tokens)).alias("following"))
+    codes = F.array_distinct(F.flatten(suspects))
+    by_text = bound(
+        F.sort_array(F.transform(codes, spelt)),
+        lambda ordered: F.flatten(_equal_neighbours(ordered, lambda a, b: a["words"] == b["words"]))["code"],
+    )
+    repeats = F.when(F.forall(suspects, lambda pair: window(pair[0]) == window(pair[1])), codes).otherwise(by_text)
+    return bound(F.sort_array(F.transform(repeats, place)), covered)
+
+
+def bucket_counts(docs: DataFrame, bits: int, text: str = "text") -> list[int]:
+    """How many n-grams of all texts fall into each of 2 ** ``bits`` buckets. A task shuffles one row per bucket."""
+    words, hashes = F.col("words"), F.col("hashes")
     counted = (
-        docs.select(_tokens(text_of(text)).alias("tokens"))
-        .select(F.inline_outer(pairs).alias("token", "following"))
-        .where(F.col("token").isNotNull())
-        .select(F.stack(F.lit(2), *_buckets(F.col("token"), F.col("following"), buckets)).alias("bucket"))
-        .groupBy("bucket")
+        docs.select(_words(text_of(text)).alias("words"))
+        .withColumn("hashes", _hashes(words))
+        .select(_ngrams(words, hashes, _extended(hashes, hashes, 1)).alias("ngrams"))
+        # A plain explode would make the optimiser compute the array a second time, to filter out empty ones.
+        .select(F.explode_outer("ngrams").alias("ngram"))
+        .groupBy(F.col("ngram").bitwiseAND(2**bits - 1))
         .count()
     )
     counts = dict(counted.collect())
-    return [counts.get(bucket, 0) for bucket in range(buckets)]
+    return [counts.get(bucket, 0) for bucket in range(2**bits)]
 
 
 @dataclass(frozen=True)
@@ -107,32 +107,24 @@ class LikelihoodRatio:
 
     @classmethod
     def fit(
-        cls, trusted: DataFrame, raw: DataFrame, text: str = "text", buckets: int = 10_000, smoothing: float = 5.0
+        cls, trusted: DataFrame, raw: DataFrame, text: str = "text", bits: int = 13, smoothing: float = 5.0
     ) -> "LikelihoodRatio":
-        """Count both multinomials over all their rows.
+        """Count both multinomials, of 2 ** ``bits`` buckets, over all their rows.
 
         Each bucket gets ``smoothing`` extra trusted n-grams, and the same share of extra raw ones, so
         a bucket that is rare in both weighs nearly nothing. If either side has no text, no bucket does.
         """
-        target, source = (bucket_counts(docs, buckets, text) for docs in (trusted, raw))
+        target, source = (bucket_counts(docs, bits, text) for docs in (trusted, raw))
         if not any(target) or not any(source):
-            return cls((0.0,) * buckets)
+            return cls((0.0,) * 2**bits)
         scale = sum(target) / sum(source)
         return cls(tuple(math.log((t + smoothing) / (r * scale + smoothing)) for t, r in zip(target, source)))
 
-    def score(self, text: Column) -> Column:
-        """The mean weight of a text's n-grams, in nats; 0 if it has none."""
-        weights = literal(self.weights, "array<double>")
-
-        def mean(tokens: Column) -> Column:
-            def add(total: Column, place: Column) -> Column:
-                alone, paired = _buckets(tokens[place], F.get(tokens, place + 1), len(self.weights))
-                return total + weights[alone] + weights[paired]
-
-            total = F.aggregate(F.sequence(F.lit(0), F.size(tokens) - 1), F.lit(0.0), add)
-            return F.when(F.size(tokens) > 0, total / F.size(tokens) / 2).otherwise(0.0)
-
-        return bound(_tokens(text), mean)
+    def score(self, ngrams: Column) -> Column:
+        """The mean weight of an array of hashed n-grams, in nats; 0 if it is empty."""
+        weights, mask = literal(self.weights, "array<double>"), len(self.weights) - 1
+        total = F.aggregate(ngrams, F.lit(0.0), lambda so_far, ngram: so_far + weights[ngram.bitwiseAND(mask)])
+        return total / F.greatest(F.size(ngrams), F.lit(1))
 
 
 def judge_quality(
@@ -143,14 +135,43 @@ def judge_quality(
     max_repeated_percent: int = 50,
     min_log_ratio: float = -0.2,
 ) -> DataFrame:
-    """Add the ``text_counts``, ``base_failed``, the ``log_ratio`` and the verdict ``kept``, without a shuffle.
+    """Add each text's counts, ``base_failed``, its ``log_ratio`` and the verdict ``kept``, without a shuffle.
+
+    Words lie between ASCII white space. The counts are ``n_words``; their code points, ``word_chars``;
+    ``n_symbols`` among ``#*$%&|<>``; ``n_dup_lines``, the lines with a word that equal an earlier line;
+    and ``n_repeat_words``, the words in three-word windows that occur more than once.
 
     A text fails the base rules if it has under ``min_words`` words, as null and empty ones do, or if
     over ``max_repeated_percent`` of them are in repeated windows. Otherwise it is kept when its ratio
     reaches ``min_log_ratio``. Ordinary text scores about 0, and the default drops text whose n-grams
     are on average a fifth less likely in trusted text. Nothing is random, so equal texts get equal verdicts.
     """
-    counted = with_fields(docs, text_counts(text_of(text)).withField("log_ratio", ratio.score(text_of(text))))
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    failed = (words < min_words) | (100 * repeated > max_repeated_percent * words)
-    return counted.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)})
+    stems = ("_words", "_lines", "_hashes", "_pairs", "_ngrams", "_codes", "_suspects")
+    working = [unused_name(docs, stem) for stem in stems]
+    words, lines, hashes, pairs, ngrams, codes, suspects = map(F.col, working)
+    # Each array is used more than once, so the optimiser computes it once per row, as written.
+    arrays = [
+        _words(text_of(text)),
+        F.filter(F.split(text_of(text), "\n"), lambda line: line.rlike(r"\S")),
+        _hashes(words),
+        _extended(hashes, hashes, 1),
+        _ngrams(words, hashes, pairs),
+        _window_codes(hashes, pairs),
+        _equal_neighbours(codes, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0),
+    ]
+    for name, array in zip(working, arrays):
+        docs = docs.withColumn(name, array)
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.regexp_count(text_of(text), F.lit("[#*$%&|<>]")),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _repeated_words(words, suspects),
+    }
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
+    return (
+        docs.withColumns({name: count.cast("long") for name, count in counts.items()})
+        .withColumns({"base_failed": failed, "log_ratio": ratio.score(ngrams)})
+        .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
+        .drop(*working)
+    )
