@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortstats.functions.columns import literal
-from cohortstats.llm.texts import bound, text_of, unused_name
+from cohortstats.llm.texts import bound, text_of, unused_name, with_fields
 
 _WINDOW_WORDS = 3
 
@@ -168,10 +168,9 @@ def judge_quality(
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words, suspects),
     }
+    figures = [count.cast("long").alias(name) for name, count in counts.items()]
+    figures.append(ratio.score(ngrams).alias("log_ratio"))
+    # No filter is pushed through an explode. One that was would have every array above spelled out in its loops.
+    counted = with_fields(docs, F.explode_outer(F.array(F.struct(*figures)))).drop(*working)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
-    return (
-        docs.withColumns({name: count.cast("long") for name, count in counts.items()})
-        .withColumns({"base_failed": failed, "log_ratio": ratio.score(ngrams)})
-        .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
-        .drop(*working)
-    )
+    return counted.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)})

@@ -27,7 +27,8 @@ def test_score_is_the_mean_log_ratio_of_smoothed_counts(documents):
 
 def test_windows_with_equal_hashes_are_still_told_apart(spark, documents):
     words = spark.range(300_000).selectExpr("concat('w', hex(xxhash64(id))) AS word")
-    a, b = words.groupBy(F.hash("word")).agg(F.min("word").alias("a"), F.max("word").alias("b")).where("a < b").first()[1:]
+    by_hash = words.groupBy(F.hash("word")).agg(F.min("word").alias("a"), F.max("word").alias("b"))
+    _, a, b = by_hash.where("a < b").first()
     docs = documents([f"{a} x y {b} x y", f"{a} x y {b} x y {a} x y"])
     assert values(judge_quality(docs, LikelihoodRatio((0.0,))), "n_repeat_words") == [0, 6]
 
@@ -41,3 +42,10 @@ def test_unseen_prose_is_kept_and_junk_is_not(documents):
     tested = documents([prose("fi", 80, "new"), prose("fi", 8000, "new"), junk("new"), prose("fi", 49), "a b c " * 20])
     assert values(judge_quality(tested, LikelihoodRatio.fit(documents(good[:25]), raw)), "kept") == [1, 1, 0, 0, 0]
     assert values(judge_quality(tested, LikelihoodRatio.fit(documents([]), raw)), "kept") == [1, 1, 1, 0, 0]
+
+
+def test_filtering_by_the_verdict_splits_each_text_only_once(spark, odd_corpus, capsys):
+    judged = judge_quality(spark.read.parquet(f"{odd_corpus}/documents.parquet"), LikelihoodRatio((0.0,)))
+    judged.where("kept").explain()
+    # One split is that into lines.
+    assert capsys.readouterr().out.count("split(") == 2
