@@ -10,7 +10,8 @@ from cohortstats.functions.columns import add_all, column
 from cohortstats.session import broadcast_bytes, rows_per_task
 from cohortstats.sources.workspace import checkpoint
 
-_ROW_OVERHEAD_BYTES = 32
+# What a broadcast spends on a row beside its values: a copy of the key, and the slots of the hash table.
+_ROW_OVERHEAD_BYTES = 104
 # Heavy keys are known by a hash into this many buckets, which bounds their list to about 20 MB.
 _KEY_BUCKETS = 2**20
 
