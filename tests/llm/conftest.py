@@ -1,61 +1,10 @@
-"""Small corpora that the tests of the corpus operators share. All texts are made up for the tests."""
-
-import random
+"""The tables that the tests of the corpus operators share."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-DOCUMENTS = pa.schema(
-    [("doc_id", "int64"), ("text", "string"), ("lang", "string"), ("source", "string"), ("n_chars", "int64")]
-)
-
-SYLLABLES = {
-    "fi": ["kaa", "lo", "mi", "nen", "ssa", "tä", "vuo", "ja"],
-    "pl": ["prze", "szcz", "ow", "ył", "ego", "rzy", "nie", "ka"],
-    "ru": ["про", "сто", "ни", "ва", "ло", "жи", "ка", "тель"],
-}
-
-ODD_TEXTS = [
-    None,
-    "",
-    " \t\n",
-    "1234 ... !!!",
-    "a",
-    "two words",
-    "two \t words",
-    "TWO\vWORDS\r\n",
-    "no break and\u0085more   white　 space  ",
-    "İstanbul straße ǅ ́ é 😀 漢字 \x00\x1f\x7f",
-    "it's they'll 'd   spaced\n\n\nlines \n <|endoftext|> end",
-    "x" * 5000,
-    "same line\nsame line\n \n \nsame line",
-]
-
-
-def prose(language: str, words: int, seed: object = 0) -> str:
-    """Invented words of one language."""
-    rng = random.Random(f"{language}{seed}")
-    return " ".join("".join(rng.choices(SYLLABLES[language], k=rng.randint(1, 4))) for _ in range(words))
-
-
-def odd_documents() -> list[tuple]:
-    """Rows of id, text and language: prose, every odd text, a very long one, copies, repeats and nulls."""
-    rows = [(n, prose(language, 80, n), language) for n, language in enumerate([*SYLLABLES] * 12)]
-    rows += [(100 + n, text, None) for n, text in enumerate(ODD_TEXTS)]
-    rows += [(200, prose("fi", 30_000), "fi"), (-5, rows[1][1], None), rows[2], rows[2]]
-    rows += [(300 + n, rows[0][1].replace(" ", "\n ", n % 3), "fi") for n in range(25)]
-    return [*rows, (None, prose("ru", 70, "nameless"), "ru"), (None, prose("pl", 70, "nameless"), "pl"), (None,) * 3]
-
-
-def write_documents(folder, rows: list[tuple]) -> str:
-    """Store rows of id, text and language as the table ``documents``, in three files."""
-    (folder / "documents.parquet").mkdir()
-    records = [dict(zip(DOCUMENTS.names, (*row, "made-up", row[1] and len(row[1]) or 0))) for row in rows]
-    for part in range(3):
-        table = pa.Table.from_pylist(records[part::3], DOCUMENTS)
-        pq.write_table(table, folder / "documents.parquet" / f"{part}.parquet")
-    return str(folder)
+from tests.llm.corpora import DOCUMENTS, odd_documents, write_documents
 
 
 def _write_side_tables(folder, labels: list[tuple], pages: list[tuple]) -> None:

@@ -5,7 +5,7 @@ import pytest
 
 from cohortstats.llm.extraction import Split, extract_main_text, fit_block_tree, grow_tree, labelled_blocks
 from cohortstats.llm.html_blocks import text_blocks
-from tests.llm.conftest import prose
+from tests.llm.corpora import prose
 from tests.support import values
 
 FIRST, SECOND, ASIDE = (prose("fi", 60, seed) for seed in range(3))

@@ -1,5 +1,6 @@
 """The conditional random field against enumeration, and the language model on held-out text."""
 
+import zlib
 from itertools import product
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from cohortstats.llm import crf, jobs
 from cohortstats.llm.language import fit_language_model, identify_language, keep_identified
-from tests.llm.conftest import ODD_TEXTS, SYLLABLES, prose
+from tests.llm.corpora import ODD_TEXTS, SYLLABLES, prose, write_documents
 from tests.support import values
 
 
@@ -88,3 +89,10 @@ def test_held_out_documents_of_the_sample_corpus(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/documents.parquet")
     tested = jobs.document_languages(spark, sample_dir).join(labels, "doc_id").where("held_out").toPandas()
     assert len(tested) > 30 and (tested.lang_pred == tested.lang).mean() > 0.97
+
+
+def test_held_out_labels_are_never_learned(spark, tmp_path):
+    languages = {n: "ru" if zlib.crc32(str(n).encode()) % 4 == 2 else "fi" for n in range(-5, 30)}
+    folder = write_documents(tmp_path, [(n, prose(language, 20, n), language) for n, language in languages.items()])
+    for row in jobs.document_languages(spark, folder).collect():
+        assert (row.held_out, row.lang_pred) == (languages[row.doc_id] == "ru", "fi")

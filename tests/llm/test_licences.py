@@ -5,7 +5,7 @@ from hypothesis import given, settings, strategies
 from cohortstats.llm import jobs
 from cohortstats.llm.licences import Notice, NoticeFinder, find_notices
 from tests.llm import plain
-from tests.llm.conftest import ODD_TEXTS, prose, write_documents
+from tests.llm.corpora import ODD_TEXTS, prose, write_documents
 from tests.support import by_key
 
 RESERVED = Notice.of("reserved", "All rights reserved", edits=2)

@@ -18,7 +18,7 @@ from cohortstats.llm.sanitisation import sanitise
 from cohortstats.llm.sharding import record_size, shard_records
 from cohortstats.sources.tables import read_table
 from cohortstats.sources.workspace import stage
-from tests.llm.conftest import odd_documents, prose, write_documents
+from tests.llm.corpora import odd_documents, prose, write_documents
 
 JOBS = [
     jobs.document_languages,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortstats.llm import jobs, statements
 from cohortstats.llm.quality import LikelihoodRatio, judge_quality
-from tests.llm.conftest import prose
+from tests.llm.corpora import prose
 from tests.support import assert_same_rows, run_sql, values
 
 

@@ -10,7 +10,7 @@ from cohortstats.llm import jobs
 from cohortstats.llm.identifiers import KINDS, find_identifiers
 from cohortstats.llm.sanitisation import Policy, disclosures, entity_contexts, sanitise
 from tests.llm import plain
-from tests.llm.conftest import write_documents
+from tests.llm.corpora import write_documents
 from tests.support import by_key
 
 PARTS = ["a", "Z_", "@", ".", "-", "+", " ", "(", ")", "1", "0255", "256", "4111 1111", "11111111", "b.org", "é", "٣"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortstats.llm import jobs
 from cohortstats.llm.sharding import SlotLoads, SlotMap, records_to_move, shard_records, write_shards
-from tests.llm.conftest import odd_documents
+from tests.llm.corpora import odd_documents
 
 SIZES = np.random.default_rng(0).lognormal(8, 1, 4096).astype(np.int64)
 LOADS = SlotLoads(np.ones_like(SIZES), SIZES)

@@ -15,7 +15,7 @@ from cohortstats.llm.simhash import drop_near_duplicates
 from cohortstats.operators.reshape import small_table
 from cohortstats.session import ROWS_PER_TASK, settings
 from tests.llm import plain
-from tests.llm.conftest import odd_documents, prose
+from tests.llm.corpora import odd_documents, prose
 
 
 def flipped(fingerprint: int, bits) -> int:

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from cohortstats.llm import byte_bpe, jobs
 from cohortstats.llm.packing import assemble_sequences, cut_pieces, first_fit, pack_pieces
 from tests.llm import plain
-from tests.llm.conftest import ODD_TEXTS, odd_documents, prose
+from tests.llm.corpora import ODD_TEXTS, odd_documents, prose
 
 PARTS = [*" \n\t  \x1c'sé1.!漢😀à", "  ", "'ll", "the", "aaaa", " ", "<unk>", "▁"]
 TEXTS = strategies.lists(strategies.lists(strategies.sampled_from(PARTS), max_size=30).map("".join), min_size=1)
