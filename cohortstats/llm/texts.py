@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,6 +17,7 @@ from cohortstats.functions.columns import column
 Worker = Callable[[pa.Array], pa.Array | list]
 
 _SLICE_SIZE = 2**21
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(name: str) -> Column:
@@ -35,9 +36,13 @@ def unused_name(frame: DataFrame, stem: str) -> str:
 def in_slices(values: Column, result_type: str, start_worker: Callable[[], Worker]) -> Column:
     """The column that a worker makes of ``values``. Each task starts one worker.
 
-    Spark sizes its batches by rows. They are cut again by length, so that a worker's memory depends
-    only on the longest single value, which is never cut. A struct counts as long as its first field.
+    A worker gets a few megabytes at a time, so its memory depends only on the longest single value,
+    which is never cut. A struct counts as long as its first field. Spark's own batches are far larger
+    and are held several times over, so unless the session has chosen their size, it is lowered to match.
     """
+    session = SparkSession.active()
+    if session.conf.get(_BATCH_BYTES, None) is None:
+        session.conf.set(_BATCH_BYTES, _SLICE_SIZE)
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
@@ -47,6 +52,7 @@ def in_slices(values: Column, result_type: str, start_worker: Callable[[], Worke
             for part in _slices(batch):
                 result = worker(part)
                 yield pa.array(result, arrow_type) if isinstance(result, list) else result.cast(arrow_type)
+                pa.default_memory_pool().release_unused()
 
     # The marking keeps the optimiser from running the worker a second time for a filter on its result.
     return F.arrow_udf(work, data_type).asNondeterministic()(values)
