@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from cohortstats.functions.columns import column
-from cohortstats.llm.texts import Worker, in_slices, text_of
+from cohortstats.llm.texts import Worker, in_slices, text_of, with_fields
 from cohortstats.llm.word_cache import SPLIT_PATTERN, WordCache
 
 # Byte b stands as U+0100 + b, which is never white space or a control character.
@@ -124,3 +124,13 @@ def decode(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
     is an error.
     """
     return encoded.withColumn("decoded", in_slices(column(ids), "binary", lambda: decoder(model)))
+
+
+def round_trip(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode`` in one step, which spares a second worker and the transfer of the ids to it."""
+
+    def start_worker() -> Worker:
+        to_ids, to_bytes = encoder(model), decoder(model)
+        return lambda texts: pa.StructArray.from_arrays([ids := to_ids(texts), to_bytes(ids)], ["ids", "decoded"])
+
+    return with_fields(docs, in_slices(text_of(text), "ids array<int>, decoded binary", start_worker))

@@ -126,7 +126,7 @@ def document_shards(spark: SparkSession, data_dir: str, output: str | None = Non
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     model = byte_bpe.sentencepiece_model(byte_bpe.read_ranks(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir)))
-    return byte_bpe.decode(byte_bpe.encode(_documents(spark, data_dir), model), model).select(
+    return byte_bpe.round_trip(_documents(spark, data_dir), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -57,6 +57,7 @@ def test_round_trip_of_odd_and_very_long_texts(documents, model, ranks):
     result = byte_bpe.decode(byte_bpe.encode(documents(texts), model), model).toArrow()
     assert result["ids"].to_pylist() == [expected.encode_ordinary(text or "") for text in texts]
     assert result["decoded"].to_pylist() == [(text or "").encode() for text in texts]
+    assert byte_bpe.round_trip(documents(texts), model).toArrow().equals(result)
 
 
 @given(strategies.lists(strategies.integers(1, 16), max_size=80))
