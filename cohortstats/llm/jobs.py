@@ -21,9 +21,8 @@ from cohortstats.llm.sanitisation import sanitise
 from cohortstats.llm.sharding import record_size, shard_records
 from cohortstats.llm.simhash import near_duplicate_groups
 from cohortstats.llm.texts import text_of
-from cohortstats.operators.lookup import Lookup
 from cohortstats.sources.tables import read_table
-from cohortstats.sources.workspace import new_folder, releasing, stage
+from cohortstats.sources.workspace import checkpoint, new_folder, releasing, stage
 
 SHARDS = 24
 SEQUENCE_LENGTH, END_ID = 2048, 1
@@ -150,10 +149,15 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @releasing
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts and verdict. The trusted text is that of the documents labelled as good."""
+def quality_verdicts(spark: SparkSession, data_dir: str, sample_rows: int = 200_000) -> DataFrame:
+    """Each document's counts and verdict.
+
+    The trusted side of the ratio is fitted on the documents labelled as good, at most ``sample_rows``
+    of them, whose ids take about 22 MB as a broadcast. The raw side counts every document.
+    """
     docs = _documents(spark, data_dir)
-    good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id").dropna()
-    trusted = Lookup.stored(good).join(docs, ["doc_id"], "left_semi")
+    good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id").dropna().distinct()
+    chosen = checkpoint(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    trusted = docs.join(F.broadcast(chosen), "doc_id", "left_semi")
     judged = judge_quality(docs, LikelihoodRatio.fit(trusted, docs))
     return judged.select(*judged.drop("text", "log_ratio").columns, "log_ratio")
