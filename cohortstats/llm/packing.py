@@ -20,6 +20,8 @@ from tokenizers import Tokenizer
 from cohortstats.functions.columns import column
 from cohortstats.llm.texts import Worker, in_slices, text_of
 from cohortstats.llm.word_cache import WordCache
+from cohortstats.operators.lookup import Lookup
+from cohortstats.sources.workspace import releasing, stage
 
 _PIECES = "array<struct<start: long, length: long, doc_tokens: long, ids: binary>>"
 # A sequence's id is its group's number, shifted by this many bits, plus its number in the group.
@@ -81,6 +83,23 @@ def _cutter(definition: str, by_word: bool, length: int, end_id: int) -> Worker:
     return cut
 
 
+def _in_groups(rows: DataFrame, group_bytes: int, seed: int) -> DataFrame:
+    """Give each ``id`` and ``text`` a random ``group``. Only hashes and sizes are shuffled to find the repeats."""
+    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "id", "text"))
+    size = F.octet_length("text").cast("long") + 1
+    sizes = stage(drawn.groupBy("draw").agg(F.count("*").alias("rows"), F.sum(size).alias("bytes")))
+    groups = math.ceil((sizes.agg(F.sum("bytes")).first()[0] or 1) / group_bytes)
+    crowded = sizes.where((F.col("rows") > 1) & (F.col("bytes") > group_bytes)).select("draw")
+    if not crowded.isEmpty():
+        crowds = Lookup.computed(crowded)
+        # Sorted, a partition's repeats get the same numbers in whatever order a retry reads them.
+        repeats = crowds.join(drawn, ["draw"], "left_semi").sortWithinPartitions("draw")
+        redrawn = repeats.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))
+        drawn = crowds.join(drawn, ["draw"], "left_anti").unionByName(redrawn)
+    return drawn.select("id", "text", F.pmod("draw", F.lit(groups)).alias("group"))
+
+
+@releasing
 def cut_pieces(
     docs: DataFrame,
     tokenizer_path: str,
@@ -97,16 +116,14 @@ def cut_pieces(
     as little-endian unsigned 32-bit numbers, and a ``group``. The groups hold about ``group_bytes``
     of text each, whatever the size of the corpus. A document's group is a hash of its id, its text
     and ``seed``: copies under different ids and different texts under a null id are spread, and a
-    retry deals alike. A null or empty text is the end id alone, and a repeated row is packed again.
+    retry deals alike. A null or empty text is the end id alone. A repeated row is packed again, and
+    where its repeats would fill more than a group, each is dealt on its own.
     """
     definition = Path(tokenizer_path).read_text("utf-8")
     by_word = _splits_at_spaces(json.loads(definition))
-    size = docs.agg(F.sum(F.octet_length(text_of(text)).cast("long") + 1)).first()[0] or 1
-    group = F.pmod(F.xxhash64(F.lit(seed), column(key), text_of(text)), F.lit(math.ceil(size / group_bytes)))
-    pieces = in_slices(text_of(text), _PIECES, lambda: _cutter(definition, by_word, length, end_id))
-    return docs.select(column(key), group.alias("group"), pieces.alias("pieces")).select(
-        column(key), "group", F.inline("pieces")
-    )
+    rows = _in_groups(docs.select(column(key).alias("id"), text_of(text).alias("text")), group_bytes, seed)
+    pieces = in_slices(F.col("text"), _PIECES, lambda: _cutter(definition, by_word, length, end_id))
+    return rows.withColumn("pieces", pieces).select(F.col("id").alias(key), "group", F.inline("pieces"))
 
 
 def pack_pieces(pieces: DataFrame, length: int, key: str = "doc_id") -> DataFrame:

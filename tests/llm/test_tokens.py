@@ -89,6 +89,18 @@ def test_sequences_are_nearly_full_and_hold_every_id_once(documents, name):
     assert len({sequence.sequence_id >> 32 for sequence in sequences}) > 2
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_the_repeats_of_one_row_are_spread_over_the_groups(request, documents, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    text = prose("fi", 20)
+    rows = [(n, text) for n in range(200)] + [(7, text), (None, text)] * 200
+    path = jobs.tokenizer_file(jobs.PACKING_TOKENIZER)
+    pieces = cut_pieces(documents(rows), path, 2048, end_id=1, group_bytes=30 * len(text.encode())).collect()
+    assert Counter(piece.doc_id for piece in pieces) == Counter(doc_id for doc_id, _ in rows)
+    assert max(Counter(piece.group for piece in pieces).values()) < 60
+
+
 def test_job_packs_every_odd_row(spark, odd_corpus):
     tokenizer, expected = Tokenizer.from_file(jobs.tokenizer_file(jobs.PACKING_TOKENIZER)), Counter()
     for doc_id, text, _ in odd_documents():
