@@ -6,6 +6,7 @@ the records of the slots that changed hands have to move.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -13,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortstats.functions.columns import literal
-from cohortstats.llm.texts import text_of
+from cohortstats.llm.texts import text_of, unused_name
 from cohortstats.operators.running import numbered
 from cohortstats.sources import files
+from cohortstats.sources.workspace import releasing, stage
 
 SLOTS = 8192
 
@@ -113,6 +115,20 @@ class SlotMap:
         return cls(stored["version"], stored["shards"], tuple(stored["owners"]))
 
 
+@releasing
+def with_unique_key(records: DataFrame, key: Column, order: Sequence[str]) -> DataFrame:
+    """Add ``unique_key``, by which the records of one key spread over the slots, however many they are.
+
+    The first of them in the given ``order`` keeps the slot of the plain key, since a hash skips nulls.
+    """
+    name, number, repeat = (unused_name(records, stem) for stem in ("_key", "_number", "_repeat"))
+    # Once stored, a row's number orders it among its exact repeats, so that they too can be cut into ranges.
+    stored = stage(records.withColumns({name: key, number: F.monotonically_increasing_id()}))
+    counted = numbered(stored, [name], [*order, number], repeat)
+    unique = F.struct(F.col(name).alias("key"), F.nullif(F.col(repeat), F.lit(0)).alias("repeat"))
+    return stage(counted.withColumn("unique_key", unique).drop(name, number, repeat))
+
+
 def shard_records(
     records: DataFrame, key: Column, size: Column, shards: int, map_folder: str, slots: int = SLOTS
 ) -> DataFrame:
@@ -120,8 +136,8 @@ def shard_records(
 
     The newest map in ``map_folder`` is rebalanced for these records, or a first one is made, and it
     is saved as a new version if anything changed. A shard's records are ordered by slot and key.
-    Records with equal keys, null ones included, share a slot and take consecutive positions; a key
-    that holds more than a shard's share therefore leaves the shards uneven.
+    Records with equal keys, null ones included, share a slot and take consecutive positions. Where
+    one key may hold more than a shard's share, ``with_unique_key`` keeps the shards even.
     """
     spark = records.sparkSession
     stored = SlotMap.load(spark, map_folder)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortstats.llm import jobs
 from cohortstats.llm.sharding import SlotLoads, SlotMap, records_to_move, shard_records, write_shards
-from tests.llm.corpora import odd_documents
+from cohortstats.session import ROWS_PER_TASK, settings
+from tests.llm.corpora import odd_documents, write_documents
 
 SIZES = np.random.default_rng(0).lognormal(8, 1, 4096).astype(np.int64)
 LOADS = SlotLoads(np.ones_like(SIZES), SIZES)
@@ -56,3 +57,13 @@ def test_job_places_every_odd_row_once(spark, odd_corpus):
     assert sorted(zip(result["size"], result.text_crc32)) == sorted((len(text) + 8, zlib.crc32(text)) for text in texts)
     assert set(result.shard) == set(range(24))
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in result.groupby("shard").slot)
+
+
+@pytest.mark.parametrize("hot_id, rows_per_task", [(7, 100), (None, 500_000)])
+def test_shards_stay_even_when_one_row_is_a_third_of_the_table(spark, tmp_path, hot_id, rows_per_task):
+    rows = [(n, "x" * (n % 90), "en") for n in range(2000)] + [(hot_id, "y" * 45, "en")] * 1000
+    with settings(spark, {ROWS_PER_TASK: str(rows_per_task)}):
+        result = jobs.document_shards(spark, write_documents(tmp_path, rows)).toPandas()
+    totals = result.groupby("shard")["size"].sum()
+    assert len(result) == 3000 and len(totals) == 24 and np.ptp(totals) < 0.02 * totals.mean()
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in result.groupby("shard").slot)
