@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortstats.functions.columns import column, literal
+from cohortstats.functions.columns import add_all, column, literal
 from cohortstats.functions.draws import normal_draw, uniform_draw
 from cohortstats.functions.tails import f_tail, two_sided_t_tail
 from cohortstats.models.gaussian import (
@@ -161,37 +161,54 @@ class Imputer:
         tables = Lookup.computed(evidence), Lookup.stored(holders)
         return cls(outcome, tuple(measurements), row_key, seed, rules, lotteries, *tables)
 
-    def complete(self, frame: DataFrame) -> DataFrame:
-        """Every row once per ``completion``, with its recorded values kept and its gaps drawn."""
-        completion, outcome = F.col("completion"), column(self.outcome)
-        rule_type = "array<array<struct<log_odds: array<double>, draws: array<array<double>>>>>"
-        rule = literal(self.rules, rule_type)[completion][F.col("_pattern")]
+    def complete(self, frame: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+        """Every row once per ``completion``, with its recorded values kept and its gaps drawn.
+
+        Naming ``fields`` leaves out the other measurements and categories, and changes no draw.
+        """
+        modelled = [*self.measurements, *self.lotteries]
+        unwanted = [] if fields is None else [name for name in modelled if name not in fields]
+        completions = F.explode(F.sequence(F.lit(0), F.lit(len(self.rules) - 1)))
+        rows = frame.withColumn("_pattern", pattern_code(self.measurements)).withColumn("completion", completions)
+        # Only the rows without an outcome pass through the lookups of evidence.
+        known = column(self.outcome).isNotNull()
+        rows = self._draw_measurements(rows.where(known).unionByName(self._draw_outcome(rows.where(~known))))
+        rows = rows.select(*frame.drop(*unwanted).columns, "completion")
+        for name in self.lotteries:
+            if name not in unwanted:
+                rows = self._draw_category(rows, name, uniform_draw(*self._keys(name)))
+        return rows
 
-        def keys(name: str) -> tuple[Column, ...]:
-            return column(self.row_key), completion, F.lit(f"{self.seed}/{name}")
+    def _keys(self, name: str) -> tuple[Column, ...]:
+        return column(self.row_key), F.col("completion"), F.lit(f"{self.seed}/{name}")
 
-        def dot(weights: Column, inputs: Sequence[Column]) -> Column:
-            products = F.zip_with(weights, F.array(F.lit(1.0), *inputs), lambda weight, value: weight * value)
-            return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+    def _rule(self, part: str, data_type: str) -> Column:
+        """One part of the rule for a row's completion and pattern."""
+        table = [[rule[part] for rule in rules] for rules in self.rules]
+        return literal(table, f"array<array<{data_type}>>")[F.col("completion")][F.col("_pattern")]
 
-        rows = (
-            frame.withColumn("_pattern", pattern_code(self.measurements))
-            .withColumn("completion", F.explode(F.sequence(F.lit(0), F.lit(len(self.rules) - 1))))
-            .withColumn("_all_evidence", F.lit(0.0))
-        )
+    def _draw_outcome(self, rows: DataFrame) -> DataFrame:
+        """Draw every row's outcome from its posterior, given the recorded fields."""
+        weighed = rows.withColumn("_all_evidence", F.lit(0.0))
         for name in self.lotteries:
-            rows = self._add_evidence(rows, name)
-        log_odds = dot(rule["log_odds"], [F.coalesce(column(name), F.lit(0.0)) for name in self.measurements])
-        chance = 1 / (1 + F.exp(-log_odds - F.col("_all_evidence")))
-        drawn_outcome = (uniform_draw(*keys(self.outcome)) < chance).cast("int")
-        rows = rows.withColumn(self.outcome, F.coalesce(outcome, drawn_outcome))
-        for name in self.lotteries:
-            rows = self._draw_category(rows, name, uniform_draw(*keys(name)))
-
-        inputs = [outcome, *[F.coalesce(column(name), normal_draw(*keys(name))) for name in self.measurements]]
-        draws = {name: dot(rule["draws"][place], inputs) for place, name in enumerate(self.measurements)}
-        completed = rows.withColumns({name: F.coalesce(column(name), draw) for name, draw in draws.items()})
-        return completed.select(*frame.columns, "completion")
+            weighed = self._add_evidence(weighed, name)
+        inputs = [F.coalesce(column(name), F.lit(0.0)) for name in self.measurements]
+        chance = 1 / (1 + F.exp(-_linear(self._rule("log_odds", "array<double>"), inputs) - F.col("_all_evidence")))
+        drawn = (uniform_draw(*self._keys(self.outcome)) < chance).cast("int")
+        return weighed.withColumn(self.outcome, drawn).select(*rows.columns)
+
+    def _draw_measurements(self, rows: DataFrame) -> DataFrame:
+        """Fill the gaps of the measurements jointly, given the outcome and the recorded ones."""
+        noisy = {
+            f"_input_{place}": F.coalesce(column(name), normal_draw(*self._keys(name)))
+            for place, name in enumerate(self.measurements)
+        }
+        inputs = [column(self.outcome), *map(F.col, noisy)]
+        filled = {
+            name: F.coalesce(column(name), _linear(F.col("_draws")[place], inputs))
+            for place, name in enumerate(self.measurements)
+        }
+        return rows.withColumns({**noisy, "_draws": self._rule("draws", "array<array<double>>")}).withColumns(filled)
 
     def _add_evidence(self, rows: DataFrame, name: str) -> DataFrame:
         """Add to ``_all_evidence`` the log likelihood ratio for disease that a recorded category carries."""
@@ -213,6 +230,11 @@ class Imputer:
         )
 
 
+def _linear(weights: Column, inputs: Sequence[Column]) -> Column:
+    """The first weight, plus the others times the inputs. Unlike a loop over arrays, this is compiled."""
+    return add_all(weights[place] * value for place, value in enumerate([F.lit(1.0), *inputs]))
+
+
 def _joined(table: Lookup, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """One of a chain of lookups. A shuffle join reads its rows twice, so they are stored for it."""
     return table.join(rows if table.small else stage(rows), on)

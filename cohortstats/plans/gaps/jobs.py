@@ -17,8 +17,9 @@ from cohortstats.operators.mean_tests import T_TEST, t_tests
 from cohortstats.operators.moments import cohort_moments, describe
 from cohortstats.operators.reshape import rounded, small_table
 from cohortstats.plans.inputs import keyed_patients, observed_deliveries, observed_patients
+from cohortstats.session import run_together
 from cohortstats.sources import files
-from cohortstats.sources.workspace import new_folder, releasing
+from cohortstats.sources.workspace import checkpoint, new_folder, releasing
 
 log = logging.getLogger(__name__)
 
@@ -104,9 +105,14 @@ def multiple_imputation_tests(spark: SparkSession, data_dir: str, completions: i
         *measured,
         *[F.when(~text.isin(placeholders), text).alias(name) for name, text in texts.items()],
     )
-    completed = Imputer.fit(records, outcome, measured, categories, "row_key", completions).complete(records)
-    moments = cohort_moments(completed, measured, outcome, ["completion"])
-    counts = category_counts(completed, categories, outcome, ["completion"])
+    imputer = Imputer.fit(records, outcome, measured, categories, "row_key", completions)
+    moments, counts = run_together(
+        spark,
+        [
+            lambda: checkpoint(cohort_moments(imputer.complete(records, measured), measured, outcome, ["completion"])),
+            lambda: category_counts(imputer.complete(records, categories), categories, outcome, ["completion"]),
+        ],
+    )
     means = pool_t_tests(t_tests(moments)).withColumn("test_type", F.lit(T_TEST))
     crossed = chi_square_tests(counts, ["completion"])
     tables = pool_chi_square_tests(crossed).withColumn("test_type", F.lit(CHI_SQUARE_TEST))

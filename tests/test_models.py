@@ -72,8 +72,13 @@ def test_completions_keep_what_was_recorded_and_restore_what_was_lost(spark):
         "IF(a > 52 AND row % 3 > 0, NULL, b) AS b",
         "IF(row % 2 = 1, NULL, kind) AS kind",
     )
-    completed = Imputer.fit(gappy, "ill", ["a", "b"], ["kind"], "row").complete(gappy).toPandas()
+    imputer = Imputer.fit(gappy, "ill", ["a", "b"], ["kind"], "row")
+    completed, measured, classed = (
+        imputer.complete(gappy, fields).toPandas().sort_values(["row", "completion"], ignore_index=True)
+        for fields in (None, ["a", "b"], ["kind"])
+    )
     recorded = gappy.toPandas().set_index("row")
+    assert measured.equals(completed.drop(columns="kind")) and classed.equals(completed.drop(columns=["a", "b"]))
 
     assert len(completed) == 5 * size and completed.notna().all(axis=None)
     for _, rows in completed.set_index("row").groupby("completion"):
