@@ -8,7 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortstats.llm import jobs
-from cohortstats.llm.sharding import SlotLoads, SlotMap, records_to_move, shard_records, write_shards
+from cohortstats.llm.sharding import (
+    SLOTS,
+    SlotLoads,
+    SlotMap,
+    records_to_move,
+    shard_records,
+    virtual_slot,
+    with_unique_key,
+    write_shards,
+)
 from cohortstats.session import ROWS_PER_TASK, settings
 from tests.llm.corpora import odd_documents, write_documents
 
@@ -51,6 +60,14 @@ def test_versions_are_kept_and_only_moved_slots_change_shard(spark, tmp_path):
     assert list(pd.read_parquet(tmp_path / "shards" / "shard=4").position) == list(range((after == 4).sum()))
 
 
+def test_the_first_record_of_a_key_keeps_its_slot(spark):
+    records = spark.range(60).selectExpr("nullif(id % 20, 0) AS _key", "id AS _number")
+    keyed = with_unique_key(records, F.col("_key"), ["_number"])
+    same_slot = virtual_slot(F.col("unique_key"), SLOTS) == virtual_slot(F.col("_key"), SLOTS)
+    assert keyed.columns == [*records.columns, "unique_key"] and keyed.select("unique_key").distinct().count() == 60
+    assert sorted(row["_number"] for row in keyed.where(same_slot).collect()) == list(range(20))
+
+
 def test_job_places_every_odd_row_once(spark, odd_corpus):
     result = jobs.document_shards(spark, odd_corpus).toPandas()
     texts = [(text or "").encode() for _, text, _ in odd_documents()]
