@@ -6,27 +6,28 @@ PMI(c; t) = log(p(c, t) / (p(c) p(t))). The term is too revealing once PMI(c; t)
 Probabilities are shares of all documents of the corpus.
 """
 
+import math
 import re
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortstats.llm.identifiers import Span, canonical, find_identifiers
 from cohortstats.llm.texts import in_slices, text_of
 from cohortstats.llm.words import Words
-from cohortstats.operators.lookup import Lookup, salted_join
+from cohortstats.operators.lookup import salted_join
+from cohortstats.session import rows_per_task
 from cohortstats.sources.workspace import releasing, stage
 
 PROTECTED, REVEALING = "protected", "term"
 
 _TERM = re.compile(r"\w+")
-_RESULT = "sanitised string, spans array<struct<kind: string, start: int, end: int>>"
+_SPANS = "array<struct<kind: string, start: int, end: int>>"
+_RESULT = f"sanitised string, spans {_SPANS}"
 
 
 @dataclass(frozen=True)
@@ -35,13 +36,12 @@ class Policy:
 
     The entities are all direct identifiers and the lower-case terms in ``protected``. ``alpha`` of 1
     hides only terms that disclose an entity entirely, and larger values hide more. A term occurs with
-    an entity when it stands within ``window`` terms of it, and is judged once it has done so in
-    ``min_contexts`` different surroundings, so that copies of one passage are no evidence.
+    an entity when it stands anywhere in the same document, and is judged once it has done so in
+    ``min_contexts`` different texts, so that copies of one passage are no evidence.
     ``broader`` maps a term to a more general one.
     """
 
     alpha: float = 1.5
-    window: int = 50
     min_contexts: int = 3
     protected: frozenset[str] = frozenset()
     broader: Mapping[str, str] = field(default_factory=dict)
@@ -69,16 +69,11 @@ class Policy:
             spans += [Span(PROTECTED, *word.span()) for word in named]
         return spans
 
-    def contexts(self, text: str) -> list[tuple[str, list[str]]]:
-        """Each entity of a text, with the terms that stand near its mentions."""
+    def context(self, text: str) -> tuple[list[str], list[str]]:
+        """The distinct entities of a text, and the distinct terms of all the rest of it."""
         mentions = self.mentions(text)
-        words = _words(text, mentions) if mentions else []
-        near = defaultdict(set)
-        for mention in mentions:
-            place = bisect_left(words, mention.start, key=re.Match.start)
-            around = words[max(0, place - self.window) : place + self.window]
-            near[canonical(text, mention)].update(word[0] for word in around)
-        return [(entity, sorted(self.implied(terms))) for entity, terms in near.items()]
+        entities = {canonical(text, mention) for mention in mentions}
+        return sorted(entities), sorted(self.implied(word[0] for word in _words(text, mentions)))
 
     def document_counts(self, texts: pa.Array) -> pa.Array:
         """In how many of the texts each term occurs. The first text carries the counts of them all."""
@@ -121,68 +116,127 @@ def _words(text: str, outside: Iterable[Span]) -> list[re.Match]:
     return [*words, *_TERM.finditer(text, position)]
 
 
+def _names_entity(text: Column, policy: Policy) -> Column:
+    def named(texts: pa.Array) -> list:
+        return [bool(policy.mentions(one)) for one in texts.to_pylist()]
+
+    return in_slices(text, "boolean", lambda: named)
+
+
+def _text_key(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256)).alias("text_key")
+
+
 def entity_contexts(docs: DataFrame, policy: Policy, text: str = "text") -> DataFrame:
-    """One row per document and ``entity`` in it, with the ``terms`` near it and a ``text_key`` of the text."""
+    """One row per distinct text with an entity: a ``text_key``, its ``copies``, its ``entities`` and its ``terms``."""
 
     def contexts(texts: pa.Array) -> list:
-        return list(map(policy.contexts, texts.to_pylist()))
+        return list(map(policy.context, texts.to_pylist()))
 
-    found = in_slices(F.col("text"), "array<struct<entity: string, terms: array<string>>>", lambda: contexts)
+    found = in_slices(F.col("text"), "entities array<string>, terms array<string>", lambda: contexts)
     return (
         docs.select(text_of(text).alias("text"))
-        .withColumn("found", found)
-        .where(F.size("found") > 0)
-        .select(F.sha2("text", 256).alias("text_key"), "found")
-        .select("text_key", F.inline("found"))
+        .where(_names_entity(F.col("text"), policy))
+        .groupBy("text")
+        .agg(F.count("*").alias("copies"))
+        .select(_text_key(F.col("text")), "copies", found.alias("found"))
+        .select("text_key", "copies", "found.*")
     )
 
 
-def disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy, text: str = "text") -> DataFrame:
-    """The pairs of ``entity`` and ``term`` over the threshold, with their ``pmi`` and the entity's ``information``.
+def _entity_groups(texts: DataFrame) -> DataFrame:
+    """The ``entities`` of each text in groups that are judged as one, with the ``entity_docs`` of each.
 
-    Both are in bits. ``contexts`` are the stored ``entity_contexts`` of ``docs``. Every count is summed
-    within tasks before it is shuffled, and a mention adds at most two windows of pairs.
+    Those that no other text names have equal counts with every term, so a list of addresses costs no
+    more than one address. Any other entity is a group of its own, and is named in ``shared``.
     """
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("entity_docs"))
-    pairs = stage(
-        contexts.groupBy("entity", "terms")
-        .count()
-        .select("entity", "count", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.sum("count").alias("joint_docs"), F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= policy.min_contexts)
+    mentions = texts.select("text_key", "copies", "parts", F.explode("entities").alias("entity"))
+    totals = mentions.groupBy("entity").agg(F.sum("copies").alias("entity_docs"))
+    return (
+        salted_join(mentions, totals, ["entity"])
+        .withColumn("shared", F.when(F.col("entity_docs") > F.col("copies"), F.col("entity")))
+        .groupBy("text_key", "copies", "parts", "entity_docs", "shared")
+        .agg(F.collect_list("entity").alias("entities"))
     )
+
+
+def _term_counts(docs: DataFrame, policy: Policy, text: str) -> DataFrame:
     counts = in_slices(text_of(text), "array<struct<term: string, docs: long>>", lambda: policy.document_counts)
-    terms = (
+    return (
         docs.select(counts.alias("counts"))
         .select(F.inline("counts"))
         .groupBy("term")
         .agg(F.sum("docs").alias("term_docs"))
     )
-    information = F.log2(F.lit(float(docs.count())) / F.col("entity_docs"))
-    pmi = information + F.log2(F.col("joint_docs") / F.greatest("term_docs", "joint_docs"))
+
+
+def _disclosures_by_text(docs: DataFrame, contexts: DataFrame, policy: Policy, text: str) -> DataFrame:
+    """Each ``term`` of a text that reveals some of its ``entities``, with the ``pmi`` and their ``information``."""
+    total = docs.count()
+    information = F.log2(F.lit(float(total)) / F.col("entity_docs"))
+
+    def pmi(joint: str) -> Column:
+        return information + F.log2(F.col(joint) / F.greatest("term_docs", joint))
+
+    def reveals(joint: str) -> Column:
+        return (pmi(joint) > 0) & (pmi(joint) >= information / policy.alpha)
+
+    # A text with more pairs than a task should make has its terms dealt into parts.
+    parts = F.ceil(F.size("entities").cast("long") * F.size("terms") / rows_per_task(docs.sparkSession))
+    texts = contexts.withColumn("parts", F.greatest(parts, F.lit(1)))
+    groups = stage(_entity_groups(texts))
+
+    # A pair is in no more documents than its entity, so it can pass only if term_docs is at most
+    # entity_docs * 2 ** (IC * (1 - 1 / alpha)). That bound is widest for the most frequent entity.
+    most_docs = groups.agg(F.max("entity_docs")).first()[0] or 1
+    widest = math.ceil(most_docs * (max(total, 1) / most_docs) ** (1 - 1 / policy.alpha))
+    terms = texts.select("text_key", "parts", F.explode("terms").alias("term"))
+    rare = stage(
+        salted_join(terms, _term_counts(docs, policy, text), ["term"])
+        .where(F.coalesce("term_docs", F.lit(0)) <= widest)
+        .groupBy("text_key", F.pmod(F.xxhash64("term"), "parts").alias("part"))
+        .agg(F.collect_list(F.struct("term", "term_docs")).alias("terms"))
+    )
+
+    def pairs(of: Column) -> DataFrame:
+        in_parts = groups.where(of).withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
+        paired = in_parts.join(rare.hint("merge"), ["text_key", "part"]).select(*groups.columns, F.inline("terms"))
+        return paired.where(reveals("entity_docs"))
+
+    alone = pairs(F.col("shared").isNull()).withColumns({"joint_docs": F.col("copies"), "contexts": F.lit(1)})
+    shared = stage(pairs(F.col("shared").isNotNull()))
+    joint = shared.groupBy("shared", "term").agg(F.sum("copies").alias("joint_docs"), F.count("*").alias("contexts"))
     return (
-        salted_join(stage(salted_join(pairs, terms, ["term"])), entities, ["entity"])
-        .select("entity", "term", pmi.alias("pmi"), information.alias("information"))
-        .where((F.col("pmi") > 0) & (F.col("pmi") >= F.col("information") / policy.alpha))
+        alone.unionByName(salted_join(shared, joint, ["shared", "term"]))
+        .where(F.col("contexts") >= policy.min_contexts)
+        .where(reveals("joint_docs"))
+        .select("text_key", "entities", "term", pmi("joint_docs").alias("pmi"), information.alias("information"))
     )
 
 
+def disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy, text: str = "text") -> DataFrame:
+    """The pairs of ``entity`` and ``term`` over the threshold, with their ``pmi`` and the entity's ``information``.
+
+    Both are in bits. ``contexts`` are the stored ``entity_contexts`` of ``docs``. All counts are of whole
+    documents. A term is left unpaired only if it is too common to pass whatever their joint count.
+    """
+    found = _disclosures_by_text(docs, contexts, policy, text)
+    return found.select(F.explode("entities").alias("entity"), "term", "pmi", "information").distinct()
+
+
 @releasing
 def sanitise(docs: DataFrame, policy: Policy = Policy(), text: str = "text") -> DataFrame:
     """Add ``sanitised``, the text without personal data, and the ``spans`` of the original that it replaces.
 
     An entity becomes a placeholder such as ``[EMAIL]``; overlapping ones share the first. A term that
-    stands near an entity which it reveals is replaced throughout that document, by its nearest
+    reveals an entity is replaced throughout every document that holds the entity, by its nearest
     generalisation under the threshold or else by ``[REDACTED]``. Documents without an entity stay as
     they are, and null text becomes empty. Every row counts as a document, and equal texts get equal
     results. An entity that is in every document carries no information, so no term reveals it.
     """
     contexts = stage(entity_contexts(docs, policy, text))
-    risky = Lookup.stored(stage(disclosures(docs, contexts, policy, text).select("entity", "term")))
-    near = contexts.select("text_key", "entity", F.explode("terms").alias("term"))
     by_text = stage(
-        risky.join(near, ["entity", "term"], "left_semi")
+        _disclosures_by_text(docs, contexts, policy, text)
         .groupBy("text_key")
         .agg(F.concat_ws("\n", F.collect_set("term")).alias("revealing"))
     )
@@ -191,8 +245,15 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text: str = "text") ->
         pairs = zip(rows.field(0).to_pylist(), rows.field(1).to_pylist())
         return [policy.rewrite(original, set(found.split("\n")) if found else ()) for original, found in pairs]
 
-    own = F.struct(docs.drop("sanitised", "spans")["*"]).alias("row")
-    rows = Lookup.stored(by_text).join(docs.select(own, F.sha2(text_of(text), 256).alias("text_key")), ["text_key"])
+    # The revealing terms grow with the corpus and cannot be broadcast, so only documents with an entity are joined.
+    rows = docs.select(F.struct(docs.drop("sanitised", "spans")["*"]).alias("row"))
     original = F.coalesce(F.col("row")[text], F.lit(""))
+    named = stage(rows.where(_names_entity(original, policy)).select("row", _text_key(original)))
     rewritten = in_slices(F.struct(original, "revealing"), _RESULT, lambda: rewrite)
-    return rows.select("row", rewritten.alias("result")).select("row.*", "result.*")
+    unchanged = F.struct(original.alias("sanitised"), F.array().cast(_SPANS).alias("spans"))
+    return (
+        rows.where(~_names_entity(original, policy))
+        .select("row", unchanged.alias("result"))
+        .union(salted_join(named, by_text, ["text_key"]).select("row", rewritten.alias("result")))
+        .select("row.*", "result.*")
+    )

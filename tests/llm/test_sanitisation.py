@@ -61,6 +61,18 @@ def test_revealing_terms_are_generalised_or_removed_and_other_documents_stay(doc
     assert texts[4] == CORPUS[4] and texts[13:] == [*CORPUS[13:], ""]
 
 
+FILLER = " ".join(f"word{n}" for n in range(120))
+
+
+def test_a_term_is_counted_and_hidden_however_far_it_stands_from_the_entity(documents):
+    far = [f"Quillfeather {FILLER} word{n} ada@example.org" for n in range(3)]
+    mostly_near = [*(f"word{n} Marwick bob@example.org" for n in range(3)), f"Marwick {FILLER} bob@example.org"]
+    texts = [row.sanitised for row in sorted(sanitise(documents([*far, *mostly_near, *[FILLER] * 57])).collect())]
+
+    assert texts[:3] == [f"[REDACTED] {FILLER} word{n} [EMAIL]" for n in range(3)]
+    assert texts[6:] == [f"[REDACTED] {FILLER} [EMAIL]", *[FILLER] * 57]
+
+
 def test_job_reports_spans_in_code_points(spark, tmp_path):
     text = "😀 a@b.org, 1.2.3.4 or 1.2.3.400; 4111-1111-1111-1111, 4111111111111112, +44 20 7946 0000"
     (row,) = jobs.personal_data(spark, write_documents(tmp_path, [(1, text, None)])).collect()
