@@ -36,13 +36,12 @@ class Policy:
 
     The entities are all direct identifiers and the lower-case terms in ``protected``. ``alpha`` of 1
     hides only terms that disclose an entity entirely, and larger values hide more. A term occurs with
-    an entity when it stands anywhere in the same document, and is judged once it has done so in
-    ``min_contexts`` different texts, so that copies of one passage are no evidence.
+    an entity when it stands anywhere in the same document. Every such pair is judged, even if seen
+    only once: counts cannot tell a unique name from another rare word, so both are hidden.
     ``broader`` maps a term to a more general one.
     """
 
     alpha: float = 1.5
-    min_contexts: int = 3
     protected: frozenset[str] = frozenset()
     broader: Mapping[str, str] = field(default_factory=dict)
 
@@ -203,12 +202,11 @@ def _disclosures_by_text(docs: DataFrame, contexts: DataFrame, policy: Policy, t
         paired = in_parts.join(rare.hint("merge"), ["text_key", "part"]).select(*groups.columns, F.inline("terms"))
         return paired.where(reveals("entity_docs"))
 
-    alone = pairs(F.col("shared").isNull()).withColumns({"joint_docs": F.col("copies"), "contexts": F.lit(1)})
+    alone = pairs(F.col("shared").isNull()).withColumn("joint_docs", F.col("copies"))
     shared = stage(pairs(F.col("shared").isNotNull()))
-    joint = shared.groupBy("shared", "term").agg(F.sum("copies").alias("joint_docs"), F.count("*").alias("contexts"))
+    joint = shared.groupBy("shared", "term").agg(F.sum("copies").alias("joint_docs"))
     return (
         alone.unionByName(salted_join(shared, joint, ["shared", "term"]))
-        .where(F.col("contexts") >= policy.min_contexts)
         .where(reveals("joint_docs"))
         .select("text_key", "entities", "term", pmi("joint_docs").alias("pmi"), information.alias("information"))
     )

@@ -2,6 +2,8 @@
 
 import hashlib
 import math
+import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, strategies
@@ -45,7 +47,9 @@ def test_disclosure_is_the_pointwise_mutual_information(documents):
     docs = documents(CORPUS)
     found = by_key(disclosures(docs, entity_contexts(docs, POLICY), POLICY), "term")
 
-    assert set(found) == {"zorbton", "zorbshire", "1984", "writes", "from", "gives", "tenofovir", "for"}
+    in_several_texts = {"zorbton", "zorbshire", "1984", "writes", "from", "gives", "tenofovir", "for"}
+    in_one_text = {"copied", "footnote", "of", *(f"office{n}" for n in range(4)), *(f"ward{n}" for n in range(3))}
+    assert set(found) == in_several_texts | in_one_text
     assert found["zorbton"].information == pytest.approx(math.log2(64 / 4))
     assert found["zorbton"].pmi == pytest.approx(math.log2((4 / 64) / (4 / 64 * 5 / 64)))
 
@@ -55,9 +59,9 @@ def test_revealing_terms_are_generalised_or_removed_and_other_documents_stay(doc
     request.getfixturevalue(plan)
     texts = [row.sanitised for row in sorted(sanitise(documents([*CORPUS, None]), POLICY).collect())]
 
-    assert texts[0] == "the village office0 198* [REDACTED] [REDACTED] [EMAIL]"
-    assert texts[5] == "the copied footnote of [EMAIL]"
-    assert texts[10] == "the ward0 [REDACTED] [REDACTED] [REDACTED] [PROTECTED]"
+    assert texts[0] == "the village [REDACTED] 198* [REDACTED] [REDACTED] [EMAIL]"
+    assert texts[5] == "the [REDACTED] [REDACTED] [REDACTED] [EMAIL]"
+    assert texts[10] == "the [REDACTED] [REDACTED] [REDACTED] [REDACTED] [PROTECTED]"
     assert texts[4] == CORPUS[4] and texts[13:] == [*CORPUS[13:], ""]
 
 
@@ -73,6 +77,28 @@ def test_a_term_is_counted_and_hidden_however_far_it_stands_from_the_entity(docu
     assert texts[6:] == [f"[REDACTED] {FILLER} [EMAIL]", *[FILLER] * 57]
 
 
+def test_an_entity_in_one_or_two_documents_is_protected(documents):
+    named = ["the Quillfeather ada@example.org", "the Marwick bob@example.org", "Marwick wrote bob@example.org"]
+    texts = [row.sanitised for row in sorted(sanitise(documents([*named, *["the clerk wrote"] * 29])).collect())]
+    assert texts[:3] == ["the [REDACTED] [EMAIL]", "the [REDACTED] [EMAIL]", "[REDACTED] wrote [EMAIL]"]
+
+
+def test_pruning_grouping_and_splitting_lose_no_pair(documents, as_if_large):
+    rng, names, words = random.Random(0), [f"name{n}" for n in range(60)], [f"word{n}" for n in range(300)]
+    corpus = [(rng.sample(names, rng.choice([0, 0, 1, 6])), rng.sample(words, 25)) for _ in range(55)]
+    corpus += corpus[:6]
+    counts = Counter(item for entities, terms in corpus for item in entities + terms)
+    joint = Counter((entity, term) for entities, terms in corpus for entity in entities for term in terms)
+    pmi = {pair: math.log2(len(corpus) * n / counts[pair[0]] / counts[pair[1]]) for pair, n in joint.items()}
+    expected = {pair: bits for pair, bits in pmi.items() if bits >= math.log2(len(corpus) / counts[pair[0]]) / 1.5}
+
+    docs = documents([" ".join(entities + terms) for entities, terms in corpus])
+    policy = Policy(protected=frozenset(names))
+    found = disclosures(docs, entity_contexts(docs, policy), policy).collect()
+    assert 0 < len(found) == len(expected) < len(joint)
+    assert {(row.entity, row.term): row.pmi for row in found} == pytest.approx(expected)
+
+
 def test_job_reports_spans_in_code_points(spark, tmp_path):
     text = "😀 a@b.org, 1.2.3.4 or 1.2.3.400; 4111-1111-1111-1111, 4111111111111112, +44 20 7946 0000"
     (row,) = jobs.personal_data(spark, write_documents(tmp_path, [(1, text, None)])).collect()
