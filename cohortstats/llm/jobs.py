@@ -18,7 +18,7 @@ from cohortstats.llm.licences import find_notices
 from cohortstats.llm.packing import cut_pieces, pack_pieces
 from cohortstats.llm.quality import LikelihoodRatio, judge_quality
 from cohortstats.llm.sanitisation import sanitise
-from cohortstats.llm.sharding import record_size, shard_records, with_unique_key
+from cohortstats.llm.sharding import record_size, shard_records, with_unique_key, write_shards
 from cohortstats.llm.simhash import near_duplicate_groups
 from cohortstats.llm.texts import text_of
 from cohortstats.sources.tables import read_table
@@ -105,17 +105,22 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each document's ``shard``, of nearly equal bytes, and its ``slot`` or position in it.
 
+    The texts are written as shards to a new folder in the shared one, and the result is read from those files.
     The slot map is kept in ``output``, and a later run on the same folder rebalances it. Rows that
     repeat an id, or a text without one, are spread like any others.
     """
-    checksum = F.crc32(text_of("text")).alias("text_crc32")
-    records = _documents(spark, data_dir).select("doc_id", record_size().alias("size"), checksum)
-    keyed = with_unique_key(records, F.coalesce("doc_id", "text_crc32"), records.columns)
-    map_folder = output or new_folder(spark, "slot-map")
-    return shard_records(keyed, F.col("unique_key"), F.col("size"), SHARDS, map_folder).select(
+    size, checksum = record_size().alias("size"), F.crc32(text_of("text")).alias("text_crc32")
+    records = _documents(spark, data_dir).select("doc_id", "text", size, checksum)
+    keyed = with_unique_key(records, F.coalesce("doc_id", "text_crc32"), ["doc_id", "size", "text_crc32"])
+    map_folder, shard_folder = output or new_folder(spark, "slot-map"), new_folder(spark, "shards")
+    sharded = shard_records(keyed, F.col("unique_key"), F.col("size"), SHARDS, map_folder)
+    stored = sharded.select("doc_id", "text", "virtual_slot", "position", "shard")
+    write_shards(stored, shard_folder)
+    written = spark.read.schema(stored.schema).parquet(shard_folder)
+    return written.select(
         "doc_id",
-        "size",
-        "text_crc32",
+        size,
+        checksum,
         F.lit("bytes").alias("law"),
         "shard",
         F.col("position").alias("slot"),

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from cohortstats.functions.columns import literal
 from cohortstats.llm.texts import text_of, unused_name
+from cohortstats.operators.lookup import Lookup
 from cohortstats.operators.running import numbered
+from cohortstats.session import rows_per_task
 from cohortstats.sources import files
 from cohortstats.sources.workspace import releasing, stage
 
@@ -120,13 +122,17 @@ def with_unique_key(records: DataFrame, key: Column, order: Sequence[str]) -> Da
     """Add ``unique_key``, by which the records of one key spread over the slots, however many they are.
 
     The first of them in the given ``order`` keeps the slot of the plain key, since a hash skips nulls.
+    Only the records of repeated keys are stored and sorted for this.
     """
     name, number, repeat = (unused_name(records, stem) for stem in ("_key", "_number", "_repeat"))
+    keyed = records.withColumn(name, key)
+    repeated = Lookup.computed(keyed.groupBy(name).count().where(F.col("count") > 1).select(name))
+    single = repeated.join(keyed, [name], "left_anti").withColumn(repeat, F.lit(0))
     # Once stored, a row's number orders it among its exact repeats, so that they too can be cut into ranges.
-    stored = stage(records.withColumns({name: key, number: F.monotonically_increasing_id()}))
-    counted = numbered(stored, [name], [*order, number], repeat)
+    stored = stage(repeated.join(keyed, [name], "left_semi").withColumn(number, F.monotonically_increasing_id()))
+    counted = stage(numbered(stored, [name], [*order, number], repeat).drop(number))
     unique = F.struct(F.col(name).alias("key"), F.nullif(F.col(repeat), F.lit(0)).alias("repeat"))
-    return stage(counted.withColumn("unique_key", unique).drop(name, number, repeat))
+    return single.union(counted).withColumn("unique_key", unique).drop(name, repeat)
 
 
 def shard_records(
@@ -138,6 +144,7 @@ def shard_records(
     is saved as a new version if anything changed. A shard's records are ordered by slot and key.
     Records with equal keys, null ones included, share a slot and take consecutive positions. Where
     one key may hold more than a shard's share, ``with_unique_key`` keeps the shards even.
+    The partitions of the result are consecutive ranges of shard and position.
     """
     spark = records.sparkSession
     stored = SlotMap.load(spark, map_folder)
@@ -154,10 +161,16 @@ def shard_records(
         filled[owner] += rows
     own = records.drop("virtual_slot", "shard", "position")
     slotted = records.select(F.struct(own["*"]).alias("row"), key.alias("key"), virtual_slot(key, slots).alias("slot"))
-    return numbered(slotted, ["slot"], ["key"], "place").select(
+    slotted = slotted.withColumn("shard", slot_map.shard_of(F.col("key")))
+    if loads.rows.max() <= rows_per_task(spark):
+        # Ranges of whole slots serve the numbering too, so the records move only once.
+        placed = numbered(slotted.repartitionByRange("shard", "slot"), ["shard", "slot"], ["key"], "place")
+    else:
+        placed = numbered(slotted, ["slot"], ["key"], "place").repartitionByRange("shard", "slot", "place")
+    return placed.select(
         "row.*",
         F.col("slot").alias("virtual_slot"),
-        slot_map.shard_of(F.col("key")).alias("shard"),
+        "shard",
         (literal(starts, "array<long>")[F.col("slot")] + F.col("place")).alias("position"),
     )
 
@@ -170,5 +183,4 @@ def records_to_move(records: DataFrame, key: Column, before: SlotMap, after: Slo
 
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write ``shard_records`` to a new folder, as ``shard=<n>`` folders of Parquet files in the order of position."""
-    ordered = sharded.repartitionByRange("shard", "position").sortWithinPartitions("shard", "position")
-    ordered.write.parquet(path, partitionBy="shard")
+    sharded.sortWithinPartitions("shard", "position").write.parquet(path, partitionBy="shard")

@@ -1,6 +1,7 @@
 """Slot maps, their versions, and the shards that they give."""
 
 import zlib
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -76,6 +77,17 @@ def test_job_places_every_odd_row_once(spark, odd_corpus):
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in result.groupby("shard").slot)
 
 
+@pytest.mark.parametrize("rows_per_task", [500_000, 1])
+def test_job_reads_its_result_from_ordered_shards_that_hold_the_texts(spark, tmp_path, rows_per_task):
+    rows = [(n, f"text {n}", "en") for n in range(600)]
+    with settings(spark, {ROWS_PER_TASK: str(rows_per_task), "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = jobs.document_shards(spark, write_documents(tmp_path, rows))
+    (folder,) = {urlparse(path).path.partition("/shard=")[0] for path in result.inputFiles()}
+    written = pd.read_parquet(folder)
+    assert sorted(zip(written.doc_id, written.text)) == [row[:2] for row in rows]
+    assert all(list(own) == list(range(len(own))) for _, own in written.groupby("shard", observed=True).position)
+
+
 @pytest.mark.parametrize("hot_id, rows_per_task", [(7, 100), (None, 500_000)])
 def test_shards_stay_even_when_one_row_is_a_third_of_the_table(spark, tmp_path, hot_id, rows_per_task):
     rows = [(n, "x" * (n % 90), "en") for n in range(2000)] + [(hot_id, "y" * 45, "en")] * 1000
