@@ -14,6 +14,8 @@ from cohortstats.sources.workspace import checkpoint
 _ROW_OVERHEAD_BYTES = 104
 # Heavy keys are known by a hash into this many buckets, which bounds their list to about 20 MB.
 _KEY_BUCKETS = 2**20
+# A key sets one bit in each 64-bit word of one block of a filter. The most blocks take about 20 MB.
+_FILTER_WORDS, _KEYS_PER_BLOCK, _MOST_BLOCKS = 7, 32, 2**18
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -30,6 +32,26 @@ def join_on_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def split_by_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is certainly not in a table, and those whose key may be, without shuffling them.
+
+    The keys are broadcast as a Bloom filter of bounded size, null equal to null. Of the rows without
+    a match, under 1% are in the second part at 8 million keys, and more as the filter fills up.
+    """
+    common = rows.select(*on).union(table.select(*on)).schema
+    hashed = F.xxhash64(*[column(field.name).cast(field.dataType) for field in common])
+    blocks = min(2 ** (table.count() // _KEYS_PER_BLOCK).bit_length(), _MOST_BLOCKS)
+    block = F.expr(f"shiftright(_key_hash, {6 * _FILTER_WORDS}) & {blocks - 1}")
+    bits = {f"_word_{n}": f"shiftleft(1L, int(shiftright(_key_hash, {6 * n}) & 63))" for n in range(_FILTER_WORDS)}
+    words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()]
+    known = checkpoint(table.select(hashed.alias("_key_hash")).groupBy(block.alias("_key_block")).agg(*words))
+
+    probed = rows.withColumn("_key_hash", hashed).join(F.broadcast(known), block == F.col("_key_block"), "left")
+    may_match = F.expr(" AND ".join(f"(coalesce({word}, 0L) & {bit}) != 0" for word, bit in bits.items()))
+    absent, possible = (probed.where(side).drop("_key_hash", *known.columns) for side in (~may_match, may_match))
+    return absent, possible
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table whose size has been measured: broadcast if ``small``, else joined by a salted shuffle."""
@@ -61,6 +83,14 @@ class Lookup:
             return join_on_equal(rows, self.table.hint("merge"), on, how)
         return salted_join(rows, self.table, on, how)
 
+    def sparse_join(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+        """``join`` for rows that are cheap to read again and mostly without a match. Those are never shuffled."""
+        if self.small:
+            return self.join(rows, on, how)
+        absent, possible = split_by_keys(rows, self.table, on)
+        joined = self.join(possible, on, how)
+        return joined if how in ("inner", "left_semi") else joined.unionByName(absent, allowMissingColumns=True)
+
 
 @dataclass(frozen=True)
 class HeavyKeys:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortstats.functions.parsing import parse_whole_number
 from cohortstats.operators.changes import deciding_changes
 from cohortstats.operators.cleaning import coerce_numeric
+from cohortstats.operators.lookup import Lookup
 from cohortstats.operators.records import most_complete
 from cohortstats.operators.validation import check_lines
 from cohortstats.plans.dashboard.export import Report
@@ -35,9 +36,10 @@ def current_records(records: DataFrame, uploaded: DataFrame, changes: DataFrame,
         coerce_numeric(rows, study.cleaning.numbers).withColumn("source", F.lit(name)).select(*columns)
         for name, rows in sources.items()
     )
-    # Each side has a key once, so these joins cannot be skewed, and the large study table takes part in only one.
-    newer = stage(change.union(upload.join(change, study.key, "left_anti")))
-    return newer.union(original.join(newer, study.key, "left_anti")).where(~F.col("is_delete")).drop("is_delete")
+    # Left to itself, Spark judges keys by their share of a compressed file, and would broadcast millions of them.
+    newer = stage(change.union(upload.join(change.hint("merge"), study.key, "left_anti")))
+    untouched = Lookup.stored(newer.select(study.key)).sparse_join(original, [study.key], "left_anti")
+    return newer.union(untouched).where(~F.col("is_delete")).drop("is_delete")
 
 
 def consolidate(records: DataFrame, uploads: str, changes: DataFrame, output: str, study: Study) -> Report:

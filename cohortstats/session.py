@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -59,6 +59,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, list folders in one task per core. By default each gets its own, which the driver must track."""
+    cores = spark.sparkContext.defaultParallelism
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)})
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one key that a single task is given before the key is split."""
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))

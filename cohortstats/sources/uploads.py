@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortstats.session import SHUFFLE_PARTITIONS, rows_per_task
+from cohortstats.session import SHUFFLE_PARTITIONS, few_listing_tasks, rows_per_task
 from cohortstats.sources import files
 from cohortstats.sources.workspace import checkpoint, scratch_folder
 
@@ -65,7 +65,9 @@ def read_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.options(header=True, sep=_NO_SEPARATOR, quote="", recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
     sent = F.timestamp_micros(F.regexp_extract(path, r"/sent=(-?\d+)/", 1).try_cast("bigint"))
-    return reader.csv(folder, schema="line_text string").select(
+    with few_listing_tasks(spark):
+        lines = reader.csv(folder, schema="line_text string")
+    return lines.select(
         F.coalesce(sent, "_metadata.file_modification_time").alias("uploaded_at"),
         file_id_of(path).alias("file_id"),
         F.regexp_extract(path, r"/upload=-?\d+_(-?\d+)/", 1).try_cast("bigint").alias("piece"),
