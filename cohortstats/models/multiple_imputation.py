@@ -40,6 +40,11 @@ _TICKETS_PER_ROW = 1024
 # Jeffreys' prior, so that no value is impossible under either outcome.
 _PRIOR_COUNT = 0.5
 
+# With more draws than this in one piece of generated code, the JVM would interpret it instead of compiling it.
+_DRAWS_TOGETHER = 3
+# Coalescing to more partitions than there are moves no rows, and only starts a new piece of generated code.
+_ALL_PARTITIONS = 2**24
+
 
 def _reweighted(patterns: Sequence[Pattern], fold_weights: np.ndarray) -> list[Pattern]:
     """Merge the folds of each pattern under the given weights."""
@@ -105,7 +110,7 @@ class Imputer:
         rules: Per completion, the ``_measurement_rules``.
         lotteries: Per category that has values, completion and outcome: the tickets in all and per block.
         evidence: Per ``variable``, completion and value, its log likelihood ratio for disease.
-        holders: Per ``variable``, completion, outcome and block, the values that hold its tickets.
+        holders: Per ``variable`` and ``_slot``, the values that hold its tickets.
     """
 
     outcome: str
@@ -157,7 +162,7 @@ class Imputer:
             "category AS _drawn",
             "first AS _first",
             "first + tickets - 1 AS _last",
-        )
+        ).select("variable", _slot(F.col("_block"), F.col("_outcome"), completions), "_drawn", "_first", "_last")
         tables = Lookup.computed(evidence), Lookup.stored(holders)
         return cls(outcome, tuple(measurements), row_key, seed, rules, lotteries, *tables)
 
@@ -174,9 +179,10 @@ class Imputer:
         known = column(self.outcome).isNotNull()
         rows = self._draw_measurements(rows.where(known).unionByName(self._draw_outcome(rows.where(~known))))
         rows = rows.select(*frame.drop(*unwanted).columns, "completion")
-        for name in self.lotteries:
-            if name not in unwanted:
-                rows = self._draw_category(rows, name, uniform_draw(*self._keys(name)))
+        for place, name in enumerate((name for name in self.lotteries if name not in unwanted), start=1):
+            rows = self._draw_category(rows, name, uniform_draw(*self._keys(name)))
+            if place % _DRAWS_TOGETHER == 0:
+                rows = rows.coalesce(_ALL_PARTITIONS)
         return rows
 
     def _keys(self, name: str) -> tuple[Column, ...]:
@@ -205,10 +211,13 @@ class Imputer:
         }
         inputs = [column(self.outcome), *map(F.col, noisy)]
         filled = {
-            name: F.coalesce(column(name), _linear(F.col("_draws")[place], inputs))
+            name: F.coalesce(column(name), _linear(F.col(f"_draws_{place}"), inputs))
             for place, name in enumerate(self.measurements)
         }
-        return rows.withColumns({**noisy, "_draws": self._rule("draws", "array<array<double>>")}).withColumns(filled)
+        rule = self._rule("draws", "array<array<double>>")
+        weights = F.struct(*[rule[place].alias(f"_draws_{place}") for place in range(len(self.measurements))])
+        # Unlike a projection, a generator looks the rule up once per row, and not again for every weight.
+        return rows.withColumns(noisy).select("*", F.inline(F.array(weights))).withColumns(filled)
 
     def _add_evidence(self, rows: DataFrame, name: str) -> DataFrame:
         """Add to ``_all_evidence`` the log likelihood ratio for disease that a recorded category carries."""
@@ -219,17 +228,26 @@ class Imputer:
         """Fill a category's gaps: each draws a ticket, and finds its holder among those of its block."""
         lottery = literal(self.lotteries[name], "array<array<array<long>>>")[F.col("completion")][column(self.outcome)]
         ticket = F.when(column(name).isNull(), F.least(F.floor(draw * lottery[0]), lottery[0] - 1))
-        drawn = rows.withColumns({"_ticket": ticket, "_size": lottery[1]})
-        drawn = drawn.withColumn("_block", F.expr("_ticket DIV _size"))
-        holders = self.holders.of_variable(name, {"_outcome": self.outcome})
+        block = F.call_function("div", F.col("_ticket"), lottery[1])
+        drawn = rows.withColumn("_ticket", ticket).select("*", _slot(block, column(self.outcome), len(self.rules)))
+        holders = self.holders.of_variable(name, {})
+        if holders.small:
+            # Plain equality on one number is an array lookup, which a row without a ticket skips.
+            met = drawn.join(F.broadcast(holders.table), "_slot", "left")
+        else:
+            met = _joined(holders, drawn, ["_slot"])
         return (
-            _joined(holders, drawn, ["completion", self.outcome, "_block"])
-            .where("_ticket IS NULL OR _ticket BETWEEN _first AND _last")
+            met.where("_ticket IS NULL OR _ticket BETWEEN _first AND _last")
             .withColumn(name, F.coalesce(column(name), "_drawn"))
             .select(*rows.columns)
         )
 
 
+def _slot(block: Column, outcome: Column, completions: int) -> Column:
+    """One number for a block of tickets in a row's ``completion`` under an outcome."""
+    return ((block * completions + F.col("completion")) * 2 + outcome).alias("_slot")
+
+
 def _linear(weights: Column, inputs: Sequence[Column]) -> Column:
     """The first weight, plus the others times the inputs. Unlike a loop over arrays, this is compiled."""
     return add_all(weights[place] * value for place, value in enumerate([F.lit(1.0), *inputs]))

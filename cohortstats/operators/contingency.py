@@ -20,15 +20,22 @@ from cohortstats.sources.workspace import checkpoint
 CHI_SQUARE_TEST = "Chi-Square"
 
 
-def category_counts(frame: DataFrame, columns: Sequence[str], outcome: str, by: Sequence[str] = ()) -> DataFrame:
+def category_counts(
+    frame: DataFrame, columns: Sequence[str], outcome: str, by: Sequence[str] = (), repetitive: bool = False
+) -> DataFrame:
     """Per group, ``variable`` and ``category``, the ``healthy`` and ``diseased`` rows. Null is a category.
 
-    The counts are computed at once, because everything that is made from them reads them twice.
+    The counts are computed at once, because everything that is made from them reads them twice. If
+    the rows are ``repetitive``, equal ones are merged first, which gives the same counts sooner.
     """
+    rows = frame.withColumn("_rows", F.lit(1))
+    if repetitive:
+        rows = frame.groupBy(*map(column, dict.fromkeys([*by, outcome, *columns]))).agg(F.count("*").alias("_rows"))
+    healthy, diseased = (F.sum(F.when(column(outcome) == code, F.col("_rows")).otherwise(0)) for code in (0, 1))
     return checkpoint(
-        melt(frame, columns, [*by, outcome], "string")
+        melt(rows, columns, [*by, outcome, "_rows"], "string")
         .groupBy(*by, "variable", F.col("value").alias("category"))
-        .agg(F.count_if(column(outcome) == 0).alias("healthy"), F.count_if(column(outcome) == 1).alias("diseased"))
+        .agg(healthy.alias("healthy"), diseased.alias("diseased"))
     )
 
 

@@ -110,7 +110,9 @@ def multiple_imputation_tests(spark: SparkSession, data_dir: str, completions: i
         spark,
         [
             lambda: checkpoint(cohort_moments(imputer.complete(records, measured), measured, outcome, ["completion"])),
-            lambda: category_counts(imputer.complete(records, categories), categories, outcome, ["completion"]),
+            lambda: category_counts(
+                imputer.complete(records, categories), categories, outcome, ["completion"], repetitive=True
+            ),
         ],
     )
     means = pool_t_tests(t_tests(moments)).withColumn("test_type", F.lit(T_TEST))

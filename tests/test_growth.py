@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortstats.heart import HEART
 from cohortstats.operators import lookup
+from cohortstats.operators.contingency import category_counts
+from cohortstats.plans.catalog import jobs
 from cohortstats.plans.dashboard import consolidation
 from cohortstats.plans.inputs import raw_patients
 from cohortstats.session import BROADCAST_BYTES, settings
@@ -54,3 +56,24 @@ def test_consolidation_broadcasts_no_keys_beyond_the_limit(spark, odd_dir, no_br
     watch(consolidation, "stage", lambda frame: frame.explain())
     consolidation.current_records(raw, uploaded, read_table(spark, odd_dir, "patient_changes"), HEART).explain()
     assert not re.search("BroadcastHashJoin.*LeftAnti", capsys.readouterr().out)
+
+
+def test_the_draws_of_many_categories_are_short_enough_to_be_compiled(spark, odd_dir, watch):
+    def longest_method(frame) -> int:
+        pieces = frame._jdf.queryExecution().debug().codegenToSeq()
+        stages = [pieces.apply(place) for place in range(pieces.size())]
+        # Only the few rows without an outcome pass through the stage that weighs evidence.
+        return max((stage._3().maxMethodCodeSize() for stage in stages if weighs_nothing(stage._1())), default=0)
+
+    def weighs_nothing(plan: str) -> bool:
+        return not re.search(re.escape(plan.split()[0]) + ".*_evidence", plan)
+
+    sizes = watch(type(spark.range(0)), "checkpoint", longest_method)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        jobs()["multiple_imputation_tests"](spark, odd_dir)
+    assert 0 < max(sizes) <= 8000
+
+
+def test_merging_equal_rows_first_changes_no_count(spark):
+    frame = spark.range(99).selectExpr("id % 2 AS part", "nullif(id % 3, 2) AS ill", "nullif(id % 4, 0) AS a", "'x' b")
+    assert_same_rows(*(category_counts(frame, ["a", "b"], "ill", ["part"], merge) for merge in (True, False)))
