@@ -7,7 +7,7 @@ withdrawal stays as a marker, so that an older change that comes late is still r
 """
 
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,13 +94,19 @@ class StudyTable:
         )
         offers = Lookup.stored(incoming.select(self.key, *[F.col(name).alias(f"_{name}") for name in CHANGE_ORDER]))
         is_stale = F.expr("struct(changed_at, change_id) >= struct(_changed_at AS changed_at, _change_id AS change_id)")
-        current = self._rows(version, self._touched(incoming))
-        met = checkpoint(offers.join(current, [self.key], "inner").select(*current.columns, is_stale.alias("_stale")))
-        added = incoming.join(met.where("_stale"), self.key, "left_anti").select(*current.columns, F.lit(1))
-        return added.union(met.where("NOT _stale").select(*current.columns, F.lit(-1))).toDF(*current.columns, "weight")
+        written = self._written(version, self._touched(incoming))
+        reached = offers.sparse_join(written, [self.key], "inner").select(*written.columns, is_stale.alias("_stale"))
+        # Without the checkpoint, Spark would look for the removed rows first, among all that were written.
+        met = self._still_there(checkpoint(reached), version, Lookup.join)
+        added = incoming.join(met.where("_stale"), self.key, "left_anti").select(*written.columns, F.lit(1))
+        return added.union(met.where("NOT _stale").select(*written.columns, F.lit(-1))).toDF(*written.columns, "weight")
 
     def _rows(self, version: int, parts: Collection[int] | None = None) -> DataFrame:
         """The rows and markers of a version, in the given parts or in all."""
+        return self._still_there(self._written(version, parts), version, Lookup.sparse_join)
+
+    def _written(self, version: int, parts: Collection[int] | None) -> DataFrame:
+        """``_rows``, and those that were removed since the last fold."""
         layout = self._layout(version)
         folders = [
             files.child(self._parts.folder(owner), f"{_PART}={part}")
@@ -112,9 +118,14 @@ class StudyTable:
         rows = reader.parquet(*folders).select(schema.names)
         if not (unfolded := self._unfolded(version)):
             return rows
-        recent = self._differences.read(unfolded)
-        removed = Lookup.stored(recent.where("weight < 0").select(self.key, "change_id").distinct())
-        return removed.join(rows.union(recent.where("weight > 0").drop("weight")), [self.key, "change_id"], "left_anti")
+        return rows.union(self._differences.read(unfolded).where("weight > 0").drop("weight"))
+
+    def _still_there(self, written: DataFrame, version: int, join: Callable[..., DataFrame]) -> DataFrame:
+        """Leave out the rows that were removed since the last fold, by one of the joins of a ``Lookup``."""
+        if not (unfolded := self._unfolded(version)):
+            return written
+        removed = self._differences.read(unfolded).where("weight < 0").select(self.key, "change_id").distinct()
+        return join(Lookup.stored(removed), written, removed.columns, "left_anti")
 
     def _write_parts(self, rows: DataFrame, version: int, parts: int, owners: Mapping[str, int]) -> None:
         """Store whole parts, and note for every part the version that holds its newest copy."""

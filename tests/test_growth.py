@@ -12,6 +12,7 @@ from cohortstats.plans.catalog import jobs
 from cohortstats.plans.dashboard import consolidation
 from cohortstats.plans.inputs import raw_patients
 from cohortstats.session import BROADCAST_BYTES, settings
+from cohortstats.sources.study_table import StudyTable
 from cohortstats.sources.tables import read_table
 from cohortstats.sources.uploads import UPLOAD_ORDER
 from tests.support import assert_same_rows
@@ -77,3 +78,30 @@ def test_the_draws_of_many_categories_are_short_enough_to_be_compiled(spark, odd
 def test_merging_equal_rows_first_changes_no_count(spark):
     frame = spark.range(99).selectExpr("id % 2 AS part", "nullif(id % 3, 2) AS ill", "nullif(id % 4, 0) AS a", "'x' b")
     assert_same_rows(*(category_counts(frame, ["a", "b"], "ill", ["part"], merge) for merge in (True, False)))
+
+
+def corrections(spark, version: int):
+    """Changes to 50 keys, half of which the version before changed too."""
+    order = f"id + {100 * version} AS change_id", f"{version} AS changed_at"
+    record = f"id + {25 * version} AS id", f"'version {version}' AS text"
+    return spark.range(0, 50, 1, 1).selectExpr(*order, "false AS is_delete", *record)
+
+
+def test_a_large_batch_shuffles_only_the_records_that_it_reaches(spark, no_broadcast, watch, tmp_path):
+    table, shuffled = StudyTable(spark, str(tmp_path), "id", ["id", "text"]), watch(lookup, "salted_join")
+    table.create(spark.range(4000).selectExpr("id", "'original' AS text"))
+    for version in (1, 2, 3):
+        table.apply(corrections(spark, version), version)
+    counts = dict(table.read().groupBy("text").count().collect())
+    assert counts == {"original": 3900, "version 1": 25, "version 2": 25, "version 3": 50} and max(shuffled) < 250
+
+
+def test_a_small_batch_after_a_large_one_shuffles_no_stored_records(spark, watch, capsys, tmp_path):
+    table = StudyTable(spark, str(tmp_path), "id", ["id", "text"])
+    table.create(spark.range(400).selectExpr("id", "'original' AS text"))
+    table.apply(corrections(spark, 1), 1)
+    watch(type(spark.range(0)), "checkpoint", lambda frame: frame.explain())
+    with settings(spark, {BROADCAST_BYTES: "1000"}):
+        table.apply(corrections(spark, 2).where("id = 60"), 2)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert dict(table.difference(2).select("text", "weight").collect()) == {"version 1": -1, "version 2": 1}
