@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortstats.functions.columns import column, quoted
-from cohortstats.operators.lookup import Lookup
+from cohortstats.operators.lookup import Lookup, split_by_keys
 
 
 def drop_redeliveries(feed: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -28,12 +28,12 @@ def _best_per_key(records: DataFrame, key: str, columns: Sequence[str], *extras:
 def _split_off_repeats(records: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The keyed records that are known to be alone with their key, and those that must be compared.
 
-    While the repeated keys fit a broadcast, all other records are spared the shuffle.
+    The former are spared the shuffle. If the repeated keys outgrow a broadcast, a few lone records are compared too.
     """
     keyed = records.dropna(subset=key).select(key, *records.drop(key).columns)
     repeated = Lookup.computed(keyed.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key))
     if not repeated.small:
-        return keyed.limit(0), keyed
+        return split_by_keys(keyed, repeated.table, [key])
     return repeated.join(keyed, [key], "left_anti"), repeated.join(keyed, [key], "left_semi")
 
 

@@ -6,16 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortstats.heart import HEART
-from cohortstats.operators import lookup
+from cohortstats.operators import lookup, records
 from cohortstats.operators.contingency import category_counts
-from cohortstats.plans.catalog import jobs
+from cohortstats.plans.catalog import jobs, statement
 from cohortstats.plans.dashboard import consolidation
 from cohortstats.plans.inputs import raw_patients
 from cohortstats.session import BROADCAST_BYTES, settings
 from cohortstats.sources.study_table import StudyTable
 from cohortstats.sources.tables import read_table
 from cohortstats.sources.uploads import UPLOAD_ORDER
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -105,3 +105,9 @@ def test_a_small_batch_after_a_large_one_shuffles_no_stored_records(spark, watch
         table.apply(corrections(spark, 2).where("id = 60"), 2)
     assert "SortMergeJoin" not in capsys.readouterr().out
     assert dict(table.difference(2).select("text", "weight").collect()) == {"version 1": -1, "version 2": 1}
+
+
+def test_lone_records_are_not_compared_when_many_keys_repeat(spark, sample_dir, no_broadcast, watch):
+    compared, name = watch(records, "_best_per_key"), "deduplicate_patients"
+    assert_same_rows(jobs()[name](spark, sample_dir), run_sql(statement(name), sample_dir))
+    assert max(compared) < 300
