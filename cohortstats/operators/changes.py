@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortstats.operators.lookup import split_by_keys
 from cohortstats.operators.records import drop_redeliveries
 from cohortstats.operators.running import largest, running, smallest, total
 from cohortstats.sources.workspace import stage
@@ -55,13 +56,15 @@ def with_record_in_force(
     That is the latest change up to then, as a struct of its time, id, ``is_delete`` and ``columns``,
     or else the key's one row in ``originals``, with a null time and id. It is null if there is neither,
     or if the event lacks a key or a time. Events and records are laid out on one timeline per key, so
-    no event is ever paired with all the changes of its key.
+    no event is ever paired with all the changes of its key. Keys without events need no timeline.
     """
     unchanged = originals.select(key, *columns, F.lit(False).alias("is_delete"))
     versions = drop_redeliveries(changes, "change_id", [key, "changed_at", "is_delete", *columns])
     records = versions.unionByName(unchanged, allowMissingColumns=True).select(
         key, F.col("changed_at").alias(time), F.struct(*CHANGE_ORDER, "is_delete", *columns).alias("_record")
     )
+    events = stage(events)
+    _, records = split_by_keys(records, events, [key])
     timeline, is_event = stage(events.unionByName(records, allowMissingColumns=True)), F.col("_record").isNull()
     adrift = is_event & (F.col(key).isNull() | F.col(time).isNull())
     # Events of the same moment are ordered too, so that very many of them can be split between tasks.

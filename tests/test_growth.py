@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortstats.heart import HEART
-from cohortstats.operators import lookup, records
+from cohortstats.operators import changes, lookup, records
 from cohortstats.operators.contingency import category_counts
 from cohortstats.plans.catalog import jobs, statement
 from cohortstats.plans.dashboard import consolidation
@@ -111,3 +111,12 @@ def test_lone_records_are_not_compared_when_many_keys_repeat(spark, sample_dir,
     compared, name = watch(records, "_best_per_key"), "deduplicate_patients"
     assert_same_rows(jobs()[name](spark, sample_dir), run_sql(statement(name), sample_dir))
     assert max(compared) < 300
+
+
+def test_records_without_events_stay_off_the_timeline(spark, watch):
+    events, originals = spark.range(9).selectExpr("id", "5 AS time"), spark.range(4000).selectExpr("id", "id AS score")
+    change = spark.sql("SELECT 1L AS change_id, 3L AS id, 2 AS changed_at, false AS is_delete, 99L AS score")
+    staged = watch(changes, "stage")
+    linked = changes.with_record_in_force(events, "time", originals, change, "id", ["score"])
+    assert dict(linked.select("id", "record.score").collect()) == {key: key for key in range(9)} | {3: 99}
+    assert max(staged) < 50
