@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortstats.operators.changes import CHANGE_ORDER, deciding_changes
-from cohortstats.operators.lookup import Lookup
-from cohortstats.session import rows_per_task
+from cohortstats.operators.lookup import Lookup, split_by_keys
+from cohortstats.session import rows_per_task, settings
 from cohortstats.sources import files
 from cohortstats.sources.batches import BatchTable
 from cohortstats.sources.workspace import checkpoint, releasing
 
 _PART = "part"
+# A task writes to so many parts side by side before it has to sort its rows by part.
+_OPEN_PARTS = 32
+# A fold that leaves rows in place adds a file to each part, until they have so many and are gathered anew.
+_FILES_PER_PART = 8
 
 
 class StudyTable:
@@ -41,7 +45,8 @@ class StudyTable:
             # No change can reach a record without a key, so those may lie anywhere.
             part = F.when(F.col(self.key).isNull(), F.spark_partition_id() % parts).otherwise(self._part_of_key(parts))
             unchanged = "bigint(NULL) AS changed_at", "bigint(NULL) AS change_id", "false AS is_delete"
-            self._write_parts(records.select(*self.columns, *map(F.expr, unchanged), part.alias(_PART)), 0, parts, {})
+            rows = records.select(*self.columns, *map(F.expr, unchanged), part.alias(_PART))
+            self._write_parts(rows.hint("rebalance", _PART) if parts > 1 else rows, 0, parts, {})
 
     def version(self, before: float = math.inf) -> int:
         """The newest version, or the newest one before a given one."""
@@ -82,8 +87,22 @@ class StudyTable:
         """Rewrite the parts that have changed, so that reading the newest version is a plain scan."""
         version = self.version()
         if unfolded := self._unfolded(version):
-            layout, touched = self._layout(version), self._touched(self._differences.read(unfolded))
-            self._write_parts(self._rows(version, touched), version, layout["parts"], layout["owners"])
+            layout = self._layout(version)
+            rows = self._folded(version, self._differences.read(unfolded), layout["parts"])
+            self._write_parts(rows, version, layout["parts"], layout["owners"])
+
+    def _folded(self, version: int, recent: DataFrame, parts: int) -> DataFrame:
+        """The rows and markers of the parts that the ``recent`` differences touch, each part in a few tasks only."""
+        touched = self._touched(recent)
+        if parts == 1:
+            return self._rows(version, touched)
+        written = self._written(version, touched)
+        scattered = len(written.inputFiles()) - len(recent.inputFiles()) >= _FILES_PER_PART * len(touched)
+        if scattered or written.count() <= rows_per_task(self.spark):
+            return self._rows(version, touched).hint("rebalance", _PART)
+        # Rows that no change has reached lie together already.
+        unchanged, reached = split_by_keys(written, recent, [self.key])
+        return unchanged.union(self._still_there(reached, version, Lookup.join).hint("rebalance", _PART))
 
     def _effect(self, changes: DataFrame, version: int) -> DataFrame:
         """The rows and markers that some changes would add to a version and remove from it, with their ``weight``."""
@@ -130,8 +149,8 @@ class StudyTable:
     def _write_parts(self, rows: DataFrame, version: int, parts: int, owners: Mapping[str, int]) -> None:
         """Store whole parts, and note for every part the version that holds its newest copy."""
         folder = self._parts.folder(version)
-        clustered = rows.hint("rebalance", _PART) if parts > 1 else rows
-        clustered.write.parquet(folder, mode="overwrite", partitionBy=_PART)
+        with settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_PARTS)}):
+            rows.write.parquet(folder, mode="overwrite", partitionBy=_PART)
         written = [name.partition("=")[2] for name in files.list_names(self.spark, folder) if name.startswith(_PART)]
         self._parts.commit(version, rows.schema, parts=parts, owners={**owners, **dict.fromkeys(written, version)})
 

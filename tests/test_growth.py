@@ -11,7 +11,7 @@ from cohortstats.operators.contingency import category_counts
 from cohortstats.plans.catalog import jobs, statement
 from cohortstats.plans.dashboard import consolidation
 from cohortstats.plans.inputs import raw_patients
-from cohortstats.session import BROADCAST_BYTES, settings
+from cohortstats.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
 from cohortstats.sources.study_table import StudyTable
 from cohortstats.sources.tables import read_table
 from cohortstats.sources.uploads import UPLOAD_ORDER
@@ -120,3 +120,15 @@ def test_records_without_events_stay_off_the_timeline(spark, watch):
     linked = changes.with_record_in_force(events, "time", originals, change, "id", ["score"])
     assert dict(linked.select("id", "record.score").collect()) == {key: key for key in range(9)} | {3: 99}
     assert max(staged) < 50
+
+
+def test_folding_a_large_table_leaves_unchanged_records_in_place(spark, watch, tmp_path):
+    table = StudyTable(spark, str(tmp_path), "id", ["id", "text"])
+    with settings(spark, {ROWS_PER_TASK: "1000"}):
+        table.create(spark.range(4000).selectExpr("IF(id < 3990, id, NULL) AS id", "'original' AS text"))
+        moved = watch(type(spark.range(0)), "hint", lambda frame, *_: frame.count())
+        for version in (1, 2):
+            table.apply(corrections(spark, version), version)
+            table.compact()
+    assert dict(table.read().groupBy("text").count().collect()) == {"original": 3925, "version 1": 25, "version 2": 50}
+    assert max(moved) < 100
