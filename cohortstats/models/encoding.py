@@ -5,7 +5,7 @@ bounds the size of a model without leaving any out: the few that collide share a
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -60,6 +60,18 @@ def _levels(frame: DataFrame, categories: Sequence[str]) -> list[tuple[int, str]
     return [(code, name) for code, name, _ in sorted(counted.collect(), key=lambda row: (-row[2], row[0]))]
 
 
+def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join a task's batches into ones of about so many rows, in which more rows are alike."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting = []
+    if any(map(len, waiting)):
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
 @dataclass(frozen=True)
 class Layout:
     """What a task needs to know about an encoding.

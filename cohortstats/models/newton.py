@@ -2,12 +2,15 @@
 
 A pass sums the loss, its gradient and its curvature inside each task, for several models at once, so
 only a few thousand numbers per task are shuffled. Models that differ in which fold they leave out
-therefore share their passes, and nothing is cached.
+therefore share their passes, and nothing is cached. Rows with equal category values share the work
+on those, and a large training set is encoded only once.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -16,7 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortstats.models.encoding import Layout
+from cohortstats.models.encoding import Layout, gathered
+from cohortstats.session import rows_per_task
+from cohortstats.sources.workspace import checkpoint, releasing
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +30,57 @@ _RIDGE = 2.0
 # A far smaller one keeps the intercept of a class that never occurs finite.
 _INTERCEPT_RIDGE = 0.1
 _REMEMBERED_STEPS = 10
+# So many rows are sorted into runs at a time, and then cut into blocks that fit a processor's cache.
+_SORTED_ROWS, _BLOCK_ROWS = 2**17, 2**13
+
+
+@dataclass(frozen=True)
+class Block:
+    """Encoded rows, in runs with equal category values.
+
+    Attributes:
+        numbers: A column per row, with a 1 and the standardised numbers.
+        labels: The label of each row.
+        folds: Per row, the place of its fold among those that some model leaves out, or -1.
+        starts: The first row of each run.
+        features: Per run and category, the feature that is 1, as in ``Layout.unpack``.
+    """
+
+    numbers: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    starts: np.ndarray
+    features: np.ndarray
+
+
+BlockReader = Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]
+
+
+def _encoded(layout: Layout, left_out: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in gathered(batches, _SORTED_ROWS):
+        numbers, features = layout.unpack(batch["inputs"])
+        labels, folds = batch["label"].to_numpy(), np.full(len(batch), -1, np.int32)
+        if left_out:
+            folds = pc.index_in(batch["fold"], pa.array(left_out, batch["fold"].type)).fill_null(-1).to_numpy()
+        keys = features.T.astype(np.min_scalar_type(layout.width), order="C")
+        order = np.lexsort(keys) if layout.categories else np.arange(len(batch))
+        for rows in np.split(order, range(_BLOCK_ROWS, len(order), _BLOCK_ROWS)):
+            standardised, kinds = np.ones((1 + len(layout.unit), len(rows))), features[rows]
+            standardised[1:] = ((numbers[rows] - layout.centre) / layout.unit).T
+            starts = np.flatnonzero(np.append(True, (kinds[1:] != kinds[:-1]).any(axis=1)))
+            yield Block(standardised, labels[rows], folds[rows], starts, kinds[starts])
+
+
+def _packed(read: BlockReader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in read(batches):
+        content = pickle.dumps(vars(block))
+        yield pa.record_batch([[pa.compress(content, "zstd", asbytes=True)], [len(content)]], ["content", "size"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for content, size in zip(*batch.columns):
+            yield Block(**pickle.loads(pa.decompress(content.as_buffer(), size.as_py(), "zstd")))
 
 
 @dataclass(frozen=True)
@@ -51,41 +107,54 @@ class Objective:
         """How many weights of an output share their curvature."""
         return self.shape[1] - max(len(self.layout.codes) - self.coupled_levels, 0)
 
-    def design(self, inputs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-        """The coupled features as a matrix, and per category the place of its weight among the others or past them."""
-        numbers, features = self.layout.unpack(inputs)
-        centre, unit = self.layout.centre, self.layout.unit
-        matrix = np.zeros((len(numbers), self.coupled + 1))
-        matrix[:, 0], matrix[:, 1 : 1 + len(unit)] = 1, (numbers - centre) / unit
+    @property
+    def size(self) -> int:
+        """The length of the ``sums``."""
+        outputs, width = self.shape
+        return 1 + outputs * width + (outputs * self.coupled) ** 2 + outputs * (width - self.coupled)
+
+    def design(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The coupled values as a matrix, and per category the place of its weight among the others or past them."""
+        matrix = np.zeros((len(features), self.coupled + 1))
         np.put_along_axis(matrix, np.minimum(features + 1, self.coupled), 1, axis=1)
-        return matrix[:, :-1], np.where(features + 1 < self.coupled, self.shape[1], features + 1) - self.coupled
+        others = np.where(features + 1 < self.coupled, self.shape[1], features + 1) - self.coupled
+        return matrix[:, 1 + len(self.layout.unit) : -1], others
 
-    def sums(self, weights: np.ndarray, matrix: np.ndarray, others: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Loss, gradient, coupled curvature and the others' curvature over some rows, end to end."""
+    def sums(self, weights: np.ndarray, block: Block, used: np.ndarray) -> np.ndarray:
+        """Loss, gradient, coupled curvature and the others' curvature over a block's ``used`` rows, end to end."""
         outputs, loose = len(weights), self.shape[1] - self.coupled
-        scores = weights[:, : self.coupled] @ matrix.T
-        if loose:
-            scores += np.pad(weights[:, self.coupled :], ((0, 0), (0, 1)))[:, others].sum(axis=2)
+        numbers, (levels, others) = block.numbers, self.design(block.features)
+        of_runs = np.hstack([weights, np.zeros((outputs, 1))])[:, block.features + 1].sum(axis=2)
+        scores = weights[:, : len(numbers)] @ numbers + of_runs.repeat(np.diff(block.starts, append=len(used)), axis=1)
         if self.classes:
-            truth = labels == np.arange(1, self.classes)[:, None]
-            normaliser = np.logaddexp.reduce(scores, axis=0, initial=0)
-            chances = np.exp(scores - normaliser)
-            loss, errors = normaliser.sum() - scores[truth].sum(), chances - truth
-            bends = chances[:, None] * (np.eye(outputs)[:, :, None] - chances)
+            truth = block.labels == np.arange(1, self.classes)[:, None]
+            top = scores.max(axis=0, initial=0)
+            odds = np.exp(scores - top)
+            all_odds = np.exp(-top) + odds.sum(axis=0)
+            chances = odds / all_odds
+            loss, errors = (top + np.log(all_odds) - (scores * truth).sum(axis=0)) @ used, (chances - truth) * used
+            bends = (chances * used)[:, None] * (np.eye(outputs)[:, :, None] - chances)
         else:
-            errors = scores - labels
-            loss, bends = (errors**2).sum() / 2, np.ones((1, 1, len(labels)))
+            errors = (scores - block.labels) * used
+            loss, bends = (errors**2).sum() / 2, np.ones((1, 1, 1)) * used
+
+        def per_run(amounts: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(amounts, block.starts, axis=1)
 
         def per_loose_weight(amounts: np.ndarray) -> np.ndarray:
             if not loose:
                 return np.zeros((outputs, 0))
-            spread = amounts.repeat(others.shape[1], axis=1)
+            spread = per_run(amounts).repeat(others.shape[1], axis=1)
             return np.array([np.bincount(others.ravel(), row, loose + 1)[:-1] for row in spread])
 
         curvature = np.zeros((outputs, self.coupled, outputs, self.coupled))
         for a, b in combinations_with_replacement(range(outputs), 2):
-            curvature[a, :, b] = curvature[b, :, a] = (matrix.T * bends[a, b]) @ matrix
-        gradient = np.hstack([errors @ matrix, per_loose_weight(errors)])
+            bent = numbers * bends[a, b]
+            runs = per_run(bent)
+            mixed = runs @ levels
+            quarters = [[bent @ numbers.T, mixed], [mixed.T, (levels.T * runs[0]) @ levels]]
+            curvature[a, :, b] = curvature[b, :, a] = np.block(quarters)
+        gradient = np.hstack([errors @ numbers.T, per_run(errors) @ levels, per_loose_weight(errors)])
         return np.concatenate([[loss], gradient, curvature, per_loose_weight(bends.diagonal().T)], axis=None)
 
 
@@ -138,18 +207,16 @@ class Fit:
         return weights
 
 
-def _one_pass(examples: DataFrame, objective: Objective, fits: Sequence[Fit]) -> np.ndarray:
+def _one_pass(examples: DataFrame, read: BlockReader, fits: Sequence[Fit], folds: Sequence[str]) -> np.ndarray:
     """The ``Objective.sums`` of each fit at its trial weights, over all rows outside the fold that it leaves out."""
-    trials = [(fit.trial, fit.left_out) for fit in fits]
-    size = len(objective.sums(fits[0].trial, np.zeros((0, objective.coupled)), np.zeros((0, 0), int), np.zeros(0)))
+    trials = [(fit.trial, [*folds, None].index(fit.left_out)) for fit in fits]
+    objective, size = fits[0].objective, fits[0].objective.size
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(trials), size))
-        for batch in batches:
-            rows = (*objective.design(batch["inputs"]), batch["label"].to_numpy())
+        for block in read(batches):
             for total, (weights, left_out) in zip(totals, trials):
-                used = slice(None) if left_out is None else np.asarray(pc.not_equal(batch["fold"], left_out))
-                total += objective.sums(weights, *(part[used] for part in rows))
+                total += objective.sums(weights, block, block.folds != left_out)
         places = np.flatnonzero(totals)
         yield pa.record_batch([places, totals.ravel()[places]], ["place", "amount"])
 
@@ -165,16 +232,25 @@ def minimise(
     left_out: Sequence[str | None] = (None,),
     tolerance: float = 1e-9,
     give_up_after: int = 500,
+    rows: int | None = None,
 ) -> list[Fit]:
     """Fit one model per fold that is ``left_out``, on ``inputs``, a double ``label`` and, if need be, a ``fold``.
 
     A fit has converged when a further step would gain under ``tolerance`` of the loss, usually after
-    about ten. One that has not after ``give_up_after`` steps says so, and a warning is logged.
+    about ten. One that has not after ``give_up_after`` steps says so, and a warning is logged. The
+    examples are counted first, unless the number of their ``rows`` is given.
     """
-    fits = [Fit(objective, fold) for fold in left_out]
-    while pending := [fit for fit in fits if not fit.converged and fit.iterations < give_up_after]:
-        for fit, sums in zip(pending, _one_pass(examples, objective, pending)):
-            fit.advance(sums, tolerance)
+    fits, folds = [Fit(objective, fold) for fold in left_out], [fold for fold in left_out if fold is not None]
+
+    @releasing
+    def descend(source: DataFrame, read: BlockReader) -> None:
+        if (source.count() if rows is None else rows) > rows_per_task(source.sparkSession):
+            source, read = checkpoint(source.mapInArrow(partial(_packed, read), "content binary, size long")), _unpacked
+        while pending := [fit for fit in fits if not fit.converged and fit.iterations < give_up_after]:
+            for fit, sums in zip(pending, _one_pass(source, read, pending, folds)):
+                fit.advance(sums, tolerance)
+
+    descend(examples, partial(_encoded, objective.layout, folds))
     if not all(fit.converged for fit in fits):
         log.warning("a linear model had not converged after %d steps", give_up_after)
     return fits

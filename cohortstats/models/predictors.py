@@ -108,10 +108,11 @@ def fit_across_folds(
     overall = sum(own.values())
     testable = sorted(name for name, counts in own.items() if (overall - counts).all())
     examples = _examples(frame, encoding, column(outcome).cast("double"), column(fold).alias("fold"))
+    objective = Objective(encoding.layout(), 2)
     return {
         fit.left_out: _classifier(encoding, fit)
         for first in range(0, len(testable), together)
-        for fit in minimise(examples, Objective(encoding.layout(), 2), testable[first : first + together])
+        for fit in minimise(examples, objective, testable[first : first + together], rows=overall.sum())
     }
 
 

@@ -2,10 +2,13 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cohortstats.heart import HEART
+from cohortstats.models.encoding import Encoding
+from cohortstats.models.predictors import fit_classifier
 from cohortstats.operators import changes, lookup, records
 from cohortstats.operators.contingency import category_counts
 from cohortstats.plans.catalog import jobs, statement
@@ -132,3 +135,22 @@ def test_folding_a_large_table_leaves_unchanged_records_in_place(spark, watch, t
             table.compact()
     assert dict(table.read().groupBy("text").count().collect()) == {"original": 3925, "version 1": 25, "version 2": 50}
     assert max(moved) < 100
+
+
+@pytest.fixture
+def training(spark):
+    """Six hundred labelled rows, their encoding, and an accumulator of the rows that were read."""
+    columns = "string(id % 7) AS fold", "double(id % 5) AS x", "string(nullif(id % 4, 0)) AS kind"
+    frame = spark.range(0, 600, 1, 2).selectExpr(*columns, "int(id % 5 + id % 4 > id % 9) AS ill", "id % 6 % 4 grade")
+    reads = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()()
+    return frame.where(seen), Encoding.fit(frame, ["x"], ["kind"]), reads
+
+
+@pytest.mark.parametrize("label, classes", [("grade", 4)])
+def test_a_large_training_set_is_encoded_once_and_gives_the_same_model(spark, training, label, classes):
+    frame, encoding, reads = training
+    with settings(spark, {ROWS_PER_TASK: "100"}):
+        model = fit_classifier(frame, encoding, label, classes)
+    assert model.converged and model.iterations > 2 and reads.value == 2 * 600
+    assert np.allclose(model.weights, fit_classifier(frame, encoding, label, classes).weights)
