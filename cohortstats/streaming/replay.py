@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortstats.operators.lookup import Lookup
 from cohortstats.operators.running import running, total
-from cohortstats.session import SHUFFLE_PARTITIONS, rows_per_task, settings
+from cohortstats.session import SHUFFLE_PARTITIONS, few_listing_tasks, rows_per_task, settings
 from cohortstats.sources import files
 from cohortstats.sources.workspace import scratch_folder
 
@@ -48,7 +48,9 @@ def deliver(spark: SparkSession, staging: str, inbox: str, start: Callable[[], S
     names = [name for name in files.list_names(spark, staging) if not name.startswith(("_", "."))]
     for name in sorted(names, key=len):
         files.move(spark, files.child(staging, name), files.child(inbox, name))
-        start().awaitTermination()
+        # A stream lists its whole inbox whenever it starts, under the settings of the session that defined it.
+        with few_listing_tasks(spark):
+            start().awaitTermination()
 
 
 def _state_partitions(spark: SparkSession, rows: int) -> int:

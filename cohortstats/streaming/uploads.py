@@ -18,7 +18,7 @@ def ingest_uploads(
     """Append the records of every new file below ``inbox`` to the Parquet table ``output``, exactly once.
 
     Fields are stored as text, so nothing that a site sent is lost, together with ``file_id`` and
-    ``file_path``. Files must appear whole.
+    ``file_path``. Files must appear whole. If there are many, run the stream within ``few_listing_tasks``.
     """
     source = F.col("_metadata.file_path")
     records = (

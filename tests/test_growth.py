@@ -1,6 +1,7 @@
 """Large inputs take plans whose shuffles, broadcasts and passes stay in proportion, with the same results."""
 
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,6 +19,8 @@ from cohortstats.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
 from cohortstats.sources.study_table import StudyTable
 from cohortstats.sources.tables import read_table
 from cohortstats.sources.uploads import UPLOAD_ORDER
+from cohortstats.streaming.replay import deliver
+from cohortstats.streaming.uploads import ingest_uploads
 from tests.support import assert_same_rows, run_sql
 
 
@@ -154,3 +157,16 @@ def test_a_large_training_set_is_encoded_once_and_gives_the_same_model(spark, tr
         model = fit_classifier(frame, encoding, label, classes)
     assert model.converged and model.iterations > 2 and reads.value == 2 * 600
     assert np.allclose(model.weights, fit_classifier(frame, encoding, label, classes).weights)
+
+
+def test_an_inbox_of_many_folders_is_listed_by_few_tasks(spark, tmp_path):
+    for number in range(300):
+        folder = Path(tmp_path, "staging", "first", f"upload={number}_0")
+        folder.mkdir(parents=True)
+        (folder / "lines.csv").write_text("x\n1\n")
+    inbox, output, tracker = str(tmp_path / "inbox"), str(tmp_path / "raw"), spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    deliver(spark, str(tmp_path / "staging"), inbox, lambda: ingest_uploads(spark, inbox, ["x"], output))
+    stages = [stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) <= spark.sparkContext.defaultParallelism
+    assert sorted(row.file_id for row in spark.read.parquet(output).collect()) == list(range(300))
