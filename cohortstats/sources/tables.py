@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from cohortstats.session import settings
 from cohortstats.sources import files
 
 
@@ -21,7 +22,9 @@ def write_routed(
     one pass and one commit, so a row is never in two of them, and a rerun replaces them all.
     """
     spark = frame.sparkSession
-    frame.withColumn("table", route).write.parquet(path, mode="overwrite", partitionBy="table")
+    # A task that may keep a file open for every table does not have to sort its rows by table first.
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 1)}):
+        frame.withColumn("table", route).write.parquet(path, mode="overwrite", partitionBy="table")
     stored = {}
     for name, columns in tables.items():
         folder = files.child(path, f"table={name}")

@@ -1,6 +1,7 @@
 """Large inputs take plans whose shuffles, broadcasts and passes stay in proportion, with the same results."""
 
 import re
+import time
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from cohortstats.plans.dashboard import consolidation
 from cohortstats.plans.inputs import raw_patients
 from cohortstats.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
 from cohortstats.sources.study_table import StudyTable
-from cohortstats.sources.tables import read_table
+from cohortstats.sources.tables import read_table, write_routed
 from cohortstats.sources.uploads import UPLOAD_ORDER
 from cohortstats.streaming.replay import deliver
 from cohortstats.streaming.uploads import ingest_uploads
@@ -170,3 +171,17 @@ def test_an_inbox_of_many_folders_is_listed_by_few_tasks(spark, tmp_path):
     stages = [stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds]
     assert max(tracker.getStageInfo(stage).numTasks for stage in stages) <= spark.sparkContext.defaultParallelism
     assert sorted(row.file_id for row in spark.read.parquet(output).collect()) == list(range(300))
+
+
+def test_routed_rows_are_written_as_they_come_without_a_sort(spark, tmp_path):
+    def wait_for_files(batches):
+        yield from batches
+        deadline = time.monotonic() + 30
+        while len(list(tmp_path.rglob("*.parquet"))) < 2:
+            if time.monotonic() > deadline:
+                raise TimeoutError("nothing was written before the last row")
+            time.sleep(0.1)
+
+    rows = spark.range(0, 100_000, 1, 1).mapInArrow(wait_for_files, "id long")
+    stored = write_routed(rows, str(tmp_path), F.expr("IF(id % 4 = 0, 'a', 'b')"), {"a": ["id"], "b": ["id"]})
+    assert (stored["a"].count(), stored["b"].count()) == (25_000, 75_000)
