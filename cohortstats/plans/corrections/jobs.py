@@ -83,7 +83,7 @@ def risk_level_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     decided = stage(deciding_changes(read_table(spark, data_dir, "patient_changes"), HEART.key, HEART.fields))
     changed = Lookup.stored(decided.select(HEART.key, F.lit(True).alias("changed")))
-    originals = changed.join(raw_patients(spark, data_dir), [HEART.key]).selectExpr(
+    originals = changed.sparse_join(raw_patients(spark, data_dir), [HEART.key]).selectExpr(
         HEART.key, *HEART.fields, "IF(changed, array('before'), array('before', 'after')) AS sides"
     )
     additions = decided.where("NOT is_delete").selectExpr(HEART.key, *HEART.fields, "array('after') AS sides")

@@ -185,3 +185,9 @@ def test_routed_rows_are_written_as_they_come_without_a_sort(spark, tmp_path):
     rows = spark.range(0, 100_000, 1, 1).mapInArrow(wait_for_files, "id long")
     stored = write_routed(rows, str(tmp_path), F.expr("IF(id % 4 = 0, 'a', 'b')"), {"a": ["id"], "b": ["id"]})
     assert (stored["a"].count(), stored["b"].count()) == (25_000, 75_000)
+
+
+def test_migration_joins_only_the_patients_that_may_have_changed(spark, sample_dir, no_broadcast, watch):
+    shuffled, name = watch(lookup, "salted_join"), "risk_level_migration"
+    assert_same_rows(jobs()[name](spark, sample_dir), run_sql(statement(name), sample_dir))
+    assert max(shuffled) < 500
