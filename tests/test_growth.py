@@ -20,8 +20,9 @@ from cohortstats.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
 from cohortstats.sources.study_table import StudyTable
 from cohortstats.sources.tables import read_table, write_routed
 from cohortstats.sources.uploads import UPLOAD_ORDER
-from cohortstats.streaming.replay import deliver
+from cohortstats.streaming.replay import deliver, replay
 from cohortstats.streaming.uploads import ingest_uploads
+from cohortstats.streaming.views import SiteTotals, apply_changes
 from tests.support import assert_same_rows, run_sql
 
 
@@ -120,6 +121,16 @@ def test_lone_records_are_not_compared_when_many_keys_repeat(spark, sample_dir,
     assert max(compared) < 300
 
 
+def test_a_stream_of_large_batches_never_joins_the_whole_table(spark, sample_dir, no_broadcast, watch, tmp_path):
+    table = StudyTable(spark, str(tmp_path / "table"), HEART.key, HEART.columns)
+    totals, shuffled = SiteTotals(spark, str(tmp_path / "totals"), HEART, "chol"), watch(lookup, "salted_join")
+    table.create(raw_patients(spark, sample_dir))
+    archive = read_table(spark, sample_dir, "patient_changes")
+    replay(archive, lambda stream: apply_changes(stream, table, totals, str(tmp_path)), count=2, stateful=False)
+    assert_same_rows(totals.published.latest(), run_sql(statement("stream_apply_changes"), sample_dir))
+    assert max(shuffled) < 500
+
+
 def test_records_without_events_stay_off_the_timeline(spark, watch):
     events, originals = spark.range(9).selectExpr("id", "5 AS time"), spark.range(4000).selectExpr("id", "id AS score")
     change = spark.sql("SELECT 1L AS change_id, 3L AS id, 2 AS changed_at, false AS is_delete, 99L AS score")
