@@ -140,6 +140,22 @@ def test_records_without_events_stay_off_the_timeline(spark, watch):
     assert max(staged) < 50
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "propensity_matched_effect",
+    ],
+)
+def test_jobs_on_one_record_per_patient_compare_only_the_repeats(spark, sample_dir, no_broadcast, watch, name):
+    def stop(frame, *_):
+        raise InterruptedError(frame.count())
+
+    watch(records, "_best_per_key", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        jobs()[name](spark, sample_dir)
+    assert stopped.value.args[0] < 300
+
+
 def test_folding_a_large_table_leaves_unchanged_records_in_place(spark, watch, tmp_path):
     table = StudyTable(spark, str(tmp_path), "id", ["id", "text"])
     with settings(spark, {ROWS_PER_TASK: "1000"}):
