@@ -146,6 +146,7 @@ def test_records_without_events_stay_off_the_timeline(spark, watch):
         "propensity_matched_effect",
         "matched_case_controls",
         "similar_patients",
+        "export_deidentified_extract",
     ],
 )
 def test_jobs_on_one_record_per_patient_compare_only_the_repeats(spark, sample_dir, no_broadcast, watch, name):
