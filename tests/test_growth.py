@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortstats.heart import HEART
 from cohortstats.models.encoding import Encoding
-from cohortstats.models.predictors import fit_classifier
+from cohortstats.models.predictors import fit_across_folds, fit_classifier
 from cohortstats.operators import changes, lookup, records
 from cohortstats.operators.contingency import category_counts
 from cohortstats.plans.catalog import jobs, statement
@@ -190,6 +190,14 @@ def test_a_large_training_set_is_encoded_once_and_gives_the_same_model(spark, tr
     assert np.allclose(model.weights, fit_classifier(frame, encoding, label, classes).weights)
 
 
+def test_the_folds_of_a_large_training_set_share_one_encoding(spark, training):
+    frame, encoding, reads = training
+    with settings(spark, {ROWS_PER_TASK: "100"}):
+        models = fit_across_folds(frame, encoding, "ill", "fold")
+    assert reads.value == 2 * 600
+    assert np.allclose(models["3"].weights, fit_classifier(frame.where("fold != '3'"), encoding, "ill").weights)
+
+
 def test_an_inbox_of_many_folders_is_listed_by_few_tasks(spark, tmp_path):
     for number in range(300):
         folder = Path(tmp_path, "staging", "first", f"upload={number}_0")
