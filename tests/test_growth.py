@@ -181,7 +181,7 @@ def training(spark):
     return frame.where(seen), Encoding.fit(frame, ["x"], ["kind"]), reads
 
 
-@pytest.mark.parametrize("label, classes", [("grade", 4)])
+@pytest.mark.parametrize("label, classes", [("grade", 4), ("ill", 2)])
 def test_a_large_training_set_is_encoded_once_and_gives_the_same_model(spark, training, label, classes):
     frame, encoding, reads = training
     with settings(spark, {ROWS_PER_TASK: "100"}):
