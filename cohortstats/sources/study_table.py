@@ -8,11 +8,13 @@ withdrawal stays as a marker, so that an older change that comes late is still r
 
 import math
 from collections.abc import Callable, Collection, Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortstats.operators.bundles import rebalanced
 from cohortstats.operators.changes import CHANGE_ORDER, deciding_changes
 from cohortstats.operators.lookup import Lookup, split_by_keys
 from cohortstats.session import rows_per_task, settings
@@ -46,7 +48,8 @@ class StudyTable:
             part = F.when(F.col(self.key).isNull(), F.spark_partition_id() % parts).otherwise(self._part_of_key(parts))
             unchanged = "bigint(NULL) AS changed_at", "bigint(NULL) AS change_id", "false AS is_delete"
             rows = records.select(*self.columns, *map(F.expr, unchanged), part.alias(_PART))
-            self._write_parts(rows.hint("rebalance", _PART) if parts > 1 else rows, 0, parts, {})
+            with rebalanced(rows, _PART) if parts > 1 else nullcontext(rows) as placed:
+                self._write_parts(placed, 0, parts, {})
 
     def version(self, before: float = math.inf) -> int:
         """The newest version, or the newest one before a given one."""

@@ -229,3 +229,23 @@ def test_migration_joins_only_the_patients_that_may_have_changed(spark, sample_d
     shuffled, name = watch(lookup, "salted_join"), "risk_level_migration"
     assert_same_rows(jobs()[name](spark, sample_dir), run_sql(statement(name), sample_dir))
     assert max(shuffled) < 500
+
+
+def shuffled_by(spark, action) -> tuple[int, int]:
+    """The rows and the bytes that an action writes to shuffles."""
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    earlier = set(tracker.getJobIdsForGroup())
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds}
+    done = [context.statusStore().lastStageAttempt(stage) for stage in stages]
+    return sum(stage.shuffleWriteRecords() for stage in done), sum(stage.shuffleWriteBytes() for stage in done)
+
+
+def test_a_table_of_many_parts_is_created_by_a_small_shuffle(spark, sample_dir, tmp_path):
+    table, raw = StudyTable(spark, str(tmp_path), HEART.key, HEART.columns), raw_patients(spark, sample_dir)
+    with settings(spark, {ROWS_PER_TASK: "1000"}):
+        _, size = shuffled_by(spark, lambda: table.create(raw))
+    assert_same_rows(table.read().drop("change_id"), raw)
+    assert len(table.read().inputFiles()) == 5 and size < 40 * 5000
