@@ -2,32 +2,55 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortstats.functions.columns import column
+from cohortstats.operators.lookup import HeavyKeys, Lookup
 from cohortstats.operators.running import numbered
 from cohortstats.sources.workspace import stage
 
 
-def match_in_order(
-    people: DataFrame, strata: Sequence[str], is_case: Column, order: Sequence[str], carry: Sequence[str]
-) -> DataFrame:
-    """Pair each stratum's k-th case with its k-th control. The surplus stays unmatched.
+def _placed_by_stratum(sides: DataFrame, strata: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number both sides of each stratum in one task, which can then pair them without another shuffle."""
+    place = F.row_number().over(Window.partitionBy(*strata, "_is_case").orderBy(*order))
+    return sides.repartition(*strata or [1]).withColumn("_place", place)
 
-    Returns the strata and two structs of the ``carry`` columns, ``case`` and ``control``.
-    """
-    needed = dict.fromkeys([*strata, *order, *carry])
-    sides = stage(people.select(*needed, is_case.alias("_is_case")).dropna(subset="_is_case"))
 
+def _placed_in_ranges(sides: DataFrame, strata: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number both sides of strata of any size, and bring together only the rows that have a partner."""
+    pairs = F.least(F.count_if("_is_case"), F.count_if(~F.col("_is_case")))
+    sizes = Lookup.computed(sides.groupBy(*strata).agg(pairs.alias("_pairs")))
+    placed = numbered(sides, [*strata, "_is_case"], order, "_place")
+    sized = sizes.join(placed, strata) if strata else placed.withColumn("_pairs", sizes.table.scalar())
+    return sized.where("_place < _pairs").drop("_pairs").repartition(*strata, "_place")
+
+
+def _paired(placed: DataFrame, strata: Sequence[str], carry: Sequence[str]) -> DataFrame:
     def member(side: Column) -> Column:
         return F.struct(*[F.max(F.when(side, column(name))).alias(name) for name in carry])
 
     case = F.col("_is_case")
     return (
-        numbered(sides, [*strata, "_is_case"], order, "_place")
-        .groupBy(*strata, "_place")
+        placed.groupBy(*strata, "_place")
         .agg(member(case).alias("case"), member(~case).alias("control"), F.count("*").alias("_members"))
         .where(F.col("_members") == 2)
         .drop("_place", "_members")
     )
+
+
+def match_in_order(
+    people: DataFrame, strata: Sequence[str], is_case: Column, order: Sequence[str], carry: Sequence[str]
+) -> DataFrame:
+    """Pair each stratum's k-th case with its k-th control. The surplus stays unmatched.
+
+    Returns the strata and two structs of the ``carry`` columns, ``case`` and ``control``.
+    """
+    needed = dict.fromkeys([*strata, *order, *carry])
+    sides = stage(people.select(*needed, is_case.alias("_is_case")).dropna(subset="_is_case"))
+    heavy = HeavyKeys.of(sides, strata)
+    if heavy is None:
+        return _paired(_placed_by_stratum(sides, strata, order), strata, carry)
+    small, large = (heavy.with_tasks(sides).where(f"_tasks {size}").drop("_tasks") for size in ("= 1", "> 1"))
+    in_ranges = _paired(_placed_in_ranges(large, strata, order), strata, carry)
+    return _paired(_placed_by_stratum(small, strata, order), strata, carry).union(in_ranges)

@@ -13,6 +13,7 @@ from cohortstats.models.encoding import Encoding
 from cohortstats.models.predictors import fit_across_folds, fit_classifier
 from cohortstats.operators import changes, lookup, records
 from cohortstats.operators.contingency import category_counts
+from cohortstats.operators.matching import match_in_order
 from cohortstats.plans.catalog import jobs, statement
 from cohortstats.plans.dashboard import consolidation
 from cohortstats.plans.inputs import raw_patients
@@ -249,3 +250,20 @@ def test_a_table_of_many_parts_is_created_by_a_small_shuffle(spark, sample_dir,
         _, size = shuffled_by(spark, lambda: table.create(raw))
     assert_same_rows(table.read().drop("change_id"), raw)
     assert len(table.read().inputFiles()) == 5 and size < 40 * 5000
+
+
+def matched_ids(spark, strata: int) -> tuple[list, int]:
+    """The pairs among 4000 people of whom the first 200 are cases, and the rows that matching them shuffles."""
+    people, pairs = spark.range(0, 4000, 1, 2).selectExpr("id", f"nullif(id % {strata}, 0) AS stratum"), []
+
+    def match() -> None:
+        pairs.extend(match_in_order(people, ["stratum"], F.col("id") < 200, ["id"], ["id"]).collect())
+
+    rows, _ = shuffled_by(spark, match)
+    return sorted((pair.case.id, pair.control.id) for pair in pairs), rows
+
+
+def test_the_surplus_of_large_strata_is_not_shuffled_to_be_paired(spark):
+    with settings(spark, {ROWS_PER_TASK: "1000"}):
+        pairs, rows = matched_ids(spark, strata=2)
+    assert pairs == [(case, case + 200) for case in range(200)] and rows < 2.3 * 4000
