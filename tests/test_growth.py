@@ -267,3 +267,9 @@ def test_the_surplus_of_large_strata_is_not_shuffled_to_be_paired(spark):
     with settings(spark, {ROWS_PER_TASK: "1000"}):
         pairs, rows = matched_ids(spark, strata=2)
     assert pairs == [(case, case + 200) for case in range(200)] and rows < 2.3 * 4000
+
+
+def test_small_strata_are_numbered_and_paired_in_one_shuffle(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pairs, rows = matched_ids(spark, strata=10)
+    assert pairs == [(case, case + 200) for case in range(200)] and rows < 1.1 * 4000
