@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from cohortstats.functions.columns import literal
 from cohortstats.functions.draws import uniform_draw
-from cohortstats.operators.lookup import Lookup
+from cohortstats.operators.lookup import Lookup, split_by_keys
 from cohortstats.operators.reshape import small_table
-from cohortstats.sources.workspace import stage
+from cohortstats.sources.workspace import checkpoint, stage
 
 BOX_POINTS = 20_000
 
@@ -160,8 +160,8 @@ def fit_boxes(
 class _BoxIndex:
     """Candidates by box, with the searches that Spark runs on them box by box."""
 
-    def __init__(self, candidates: DataFrame, axes: Sequence[str], k: int, box_points: int) -> None:
-        self.axes, self.k, self.box_points = list(axes), k, box_points
+    def __init__(self, candidates: DataFrame, axes: Sequence[str], key: str, k: int, box_points: int) -> None:
+        self.axes, self.key, self.k, self.box_points = list(axes), key, k, box_points
         self.carried = [name for name in candidates.columns if name not in axes]
         self.tree = fit_boxes(candidates, axes, max(box_points, k))
         self.boxed = self.at_home(candidates)
@@ -185,11 +185,13 @@ class _BoxIndex:
 
     def search(self, queries: DataFrame) -> DataFrame:
         """For each routed query, its k nearest candidates in that box that lie within its radius."""
-        axes, carried, k = self.axes, self.carried, self.k
+        axes, carried, key, k = self.axes, self.carried, self.key, self.k
 
         def search_box(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
             if visitors.empty or residents.empty:
                 return pd.DataFrame()
+            # Which of equally near candidates are found must not depend on the order in which they arrive.
+            residents = residents.sort_values([*axes, key])
             distances, found = _nearest_in_box(
                 visitors[axes].to_numpy(), visitors["_radius"].to_numpy(), residents[axes].to_numpy(), k
             )
@@ -216,6 +218,17 @@ class _BoxIndex:
         )
 
 
+def _first_copies(candidates: DataFrame, axes: Sequence[str], key: str, k: int) -> DataFrame:
+    """Of identical candidates only k can matter. Counting hashes first spares all others the sort and the shuffle."""
+    hashed = candidates.withColumn("_point", F.hash(*axes))
+    crowded = checkpoint(hashed.groupBy("_point").count().where(F.col("count") > k).select("_point"))
+    uncontested, contested = split_by_keys(hashed, crowded, ["_point"])
+    # Spark applies this limit before it shuffles.
+    copy_number = F.row_number().over(Window.partitionBy(*axes).orderBy(key))
+    first = contested.withColumn("_copy", copy_number).where(F.col("_copy") <= k).drop("_copy")
+    return uncontested.union(first).drop("_point")
+
+
 def nearest_neighbours(
     seekers: DataFrame, candidates: DataFrame, axes: Sequence[str], key: str, k: int, box_points: int = BOX_POINTS
 ) -> DataFrame:
@@ -224,10 +237,7 @@ def nearest_neighbours(
     Both sides have the non-null double columns ``axes`` and no other column in common. ``key``
     identifies a candidate.
     """
-    # Of identical candidates only k can matter. Spark applies that limit before it shuffles.
-    copy_number = F.row_number().over(Window.partitionBy(*axes).orderBy(key))
-    useful = stage(candidates.withColumn("_copy", copy_number).where(F.col("_copy") <= k).drop("_copy"))
-    index = _BoxIndex(useful, axes, k, box_points)
+    index = _BoxIndex(stage(_first_copies(candidates, axes, key, k)), axes, key, k, box_points)
 
     queries = seekers.select(*axes).distinct().withColumn("_radius", F.lit(float("inf")))
     at_home = stage(index.search(index.at_home(queries)))

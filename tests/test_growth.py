@@ -14,6 +14,7 @@ from cohortstats.models.predictors import fit_across_folds, fit_classifier
 from cohortstats.operators import changes, lookup, records
 from cohortstats.operators.contingency import category_counts
 from cohortstats.operators.matching import match_in_order
+from cohortstats.operators.neighbours import nearest_neighbours
 from cohortstats.plans.catalog import jobs, statement
 from cohortstats.plans.dashboard import consolidation
 from cohortstats.plans.inputs import raw_patients
@@ -273,3 +274,10 @@ def test_small_strata_are_numbered_and_paired_in_one_shuffle(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         pairs, rows = matched_ids(spark, strata=10)
     assert pairs == [(case, case + 200) for case in range(200)] and rows < 1.1 * 4000
+
+
+def test_only_crowded_points_are_sorted_to_drop_their_copies(spark, watch):
+    candidates = spark.range(0, 4000, 1, 2).selectExpr("id AS other", "double(greatest(id, 99)) AS x")
+    ranked = watch(type(candidates), "withColumn", lambda frame, name, _: frame.count() if name == "_copy" else 0)
+    found = nearest_neighbours(spark.sql("SELECT 0D AS x"), candidates, ["x"], "other", 3)
+    assert dict(found.select("rank", "other").collect()) == {1: 0, 2: 1, 3: 2} and 100 <= max(ranked) < 150
