@@ -5,7 +5,7 @@ bounds the size of a model without leaving any out: the few that collide share a
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -60,16 +60,8 @@ def _levels(frame: DataFrame, categories: Sequence[str]) -> list[tuple[int, str]
     return [(code, name) for code, name, _ in sorted(counted.collect(), key=lambda row: (-row[2], row[0]))]
 
 
-def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Join a task's batches into ones of about so many rows, in which more rows are alike."""
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= rows:
-            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
-            waiting = []
-    if any(map(len, waiting)):
-        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+def _side_by_side(columns: Sequence[np.ndarray | pa.Array], rows: int, kind: type) -> np.ndarray:
+    return np.array(list(map(np.asarray, columns)), kind).reshape(len(columns), rows).T.copy()
 
 
 @dataclass(frozen=True)
@@ -78,12 +70,14 @@ class Layout:
 
     The features of the numbers come first; ``centre`` and ``unit`` bring each to about the scale of a
     0/1 feature. Then come those of the values of the ``categories``, in the order of their ``codes``.
+    ``bounds`` holds each number's lower clamp, median, upper clamp and cut-offs.
     """
 
     centre: np.ndarray
     unit: np.ndarray
     categories: int
     codes: pa.Array
+    bounds: Sequence[Sequence[float]]
 
     @property
     def width(self) -> int:
@@ -92,9 +86,14 @@ class Layout:
 
     def unpack(self, inputs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
         """From ``Encoding.inputs``: the numbers, and per category the feature that is 1, or ``width`` for none."""
-        numbers = inputs.field("numbers").flatten().to_numpy().reshape(len(inputs), len(self.unit))
-        ranks = pc.index_in(inputs.field("codes").flatten(), self.codes).fill_null(len(self.codes)).to_numpy()
-        return numbers, ranks.reshape(len(inputs), self.categories) + len(self.unit)
+        values, numbers = inputs.flatten(), []
+        for value, (low, median, high, *cutoffs) in zip(values, self.bounds):
+            known, filled = value.is_valid().to_numpy(zero_copy_only=False), value.fill_null(median).to_numpy()
+            # As in Spark, NaN lies above every number.
+            steps = [known & ~(filled < cutoff) for cutoff in cutoffs]
+            numbers += [np.fmin(np.maximum(filled, low), high), ~known, *steps]
+        ranks = [pc.index_in(codes, self.codes).fill_null(len(self.codes)) for codes in values[len(self.bounds) :]]
+        return _side_by_side(numbers, len(inputs), float), _side_by_side(ranks, len(inputs), np.int32) + len(self.unit)
 
 
 @dataclass(frozen=True)
@@ -174,16 +173,19 @@ class Encoding:
         for name, (low, median, high) in self.ranges.items():
             pairs += [(median, (high - low) / 5 or 1.0), *[(0.0, 1.0)] * (1 + len(self.cutoffs[name]))]
         codes = pa.array([code for code, _ in self.levels], pa.int64())
-        return Layout(*np.array(pairs).reshape(-1, 2).T, len(self.categories), codes)
+        bounds = [[*limits, *self.cutoffs[name]] for name, limits in self.ranges.items()]
+        return Layout(*np.array(pairs).reshape(-1, 2).T, len(self.categories), codes, bounds)
 
     def inputs(self) -> Column:
-        """A row in compact form: its ``numbers``, and the ``codes`` of its category values."""
-        numbers = F.array(*[feature.value for feature in self.number_features()]).cast("array<double>")
-        codes = F.array(*[_code(F.lit(place), column(name)) for place, name in enumerate(self.categories)])
-        return F.struct(numbers.alias("numbers"), codes.cast("array<long>").alias("codes"))
+        """A row in compact form, one value per field: its numbers, then the codes of its category values."""
+        values = [*[column(name).cast("double") for name in self.ranges], *self._codes()]
+        return F.struct(*[value.alias(f"field_{place}") for place, value in enumerate(values)])
+
+    def _codes(self) -> list[Column]:
+        return [_code(F.lit(place), column(name)) for place, name in enumerate(self.categories)]
 
     def examples(self, frame: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFrame:
-        """The labelled rows as MLlib's sparse ``features`` and ``label``.
+        """The labelled rows as MLlib's ``features`` and ``label``.
 
         MLlib seeds its sampling per partition, so the rows are dealt and ordered by their content
         alone. The same rows then give the same model on any cluster.
@@ -195,9 +197,13 @@ class Encoding:
         content = row_hash(frame)
         numbers = {f"_number_{place}": feature.value for place, feature in enumerate(self.number_features())}
         dealt = rows.repartition(parts, content).sortWithinPartitions(content).withColumns(numbers)
+        dealt = self._with_sparse(dealt, list(numbers))
+        return dealt.select("features", column(label).cast("double").alias("label"), *keep)
+
+    def _with_sparse(self, rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
         if self.levels:
             one_hot = CountVectorizerModel.from_vocabulary([str(code) for code, _ in self.levels], "_codes", "_levels")
-            codes = F.array_compact(self.inputs()["codes"]).cast("array<string>")
-            dealt = one_hot.transform(dealt.withColumn("_codes", codes))
+            codes = F.array_compact(F.array(*self._codes())).cast("array<string>")
+            rows = one_hot.transform(rows.withColumn("_codes", codes))
         assembler = VectorAssembler(inputCols=[*numbers, *["_levels"] * bool(self.levels)], outputCol="features")
-        return assembler.transform(dealt).select("features", column(label).cast("double").alias("label"), *keep)
+        return assembler.transform(rows)

@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortstats.models.encoding import Layout, gathered
+from cohortstats.models.encoding import Layout
+from cohortstats.operators.bundles import gathered
 from cohortstats.session import rows_per_task
 from cohortstats.sources.workspace import checkpoint, releasing
 

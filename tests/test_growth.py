@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortstats.heart import HEART
 from cohortstats.models.encoding import Encoding
-from cohortstats.models.predictors import fit_across_folds, fit_classifier
+from cohortstats.models.predictors import fit_across_folds, fit_classifier, predict_across_folds
 from cohortstats.operators import changes, lookup, records
 from cohortstats.operators.contingency import category_counts
 from cohortstats.operators.matching import match_in_order
@@ -281,3 +281,14 @@ def test_only_crowded_points_are_sorted_to_drop_their_copies(spark, watch):
     ranked = watch(type(candidates), "withColumn", lambda frame, name, _: frame.count() if name == "_copy" else 0)
     found = nearest_neighbours(spark.sql("SELECT 0D AS x"), candidates, ["x"], "other", 3)
     assert dict(found.select("rank", "other").collect()) == {1: 0, 2: 1, 3: 2} and 100 <= max(ranked) < 150
+
+
+def test_folds_are_fitted_and_scored_without_building_arrays_of_features(spark, training, watch):
+    frame, encoding, _ = training
+    sent = watch(type(frame), "mapInArrow", lambda rows, *_: rows.schema.simpleString())
+    models = fit_across_folds(frame, encoding, "ill", "fold")
+    features = F.array(F.lit(1.0), *[feature.value for feature in encoding.features()])
+    scored = predict_across_folds(frame, models, "fold")
+    for fold, row, chance in scored.select("fold", features, "probability").collect():
+        assert chance == pytest.approx(1 / (1 + np.exp(-np.dot(models[fold].weights[1], row))))
+    assert sent and not any("array" in schema for schema in sent)
