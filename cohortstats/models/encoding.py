@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ _CODES_PER_FIELD = 2**16
 _NAME_CHARACTERS = 80
 # A small training set is still cut into this many parts, if each gets the rows that make a task worthwhile.
 _FEWEST_PARTS, _WORTHWHILE_ROWS = 8, 20_000
+# Up to so many features, a dense vector is cheaper to build and to read than a sparse one.
+_DENSE_FEATURES = 128
 
 
 class Feature(NamedTuple):
@@ -197,8 +200,13 @@ class Encoding:
         content = row_hash(frame)
         numbers = {f"_number_{place}": feature.value for place, feature in enumerate(self.number_features())}
         dealt = rows.repartition(parts, content).sortWithinPartitions(content).withColumns(numbers)
-        dealt = self._with_sparse(dealt, list(numbers))
-        return dealt.select("features", column(label).cast("double").alias("label"), *keep)
+        with_vector = self._with_dense if len(self.feature_fields) <= _DENSE_FEATURES else self._with_sparse
+        return with_vector(dealt, list(numbers)).select("features", column(label).cast("double").alias("label"), *keep)
+
+    def _with_dense(self, rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
+        coded = rows.withColumns({f"_code_{place}": code for place, code in enumerate(self._codes())})
+        levels = [F.expr(f"double(_code_{code // _CODES_PER_FIELD} <=> {code})") for code, _ in self.levels]
+        return coded.withColumn("features", array_to_vector(F.array(*numbers, *levels)))
 
     def _with_sparse(self, rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
         if self.levels:

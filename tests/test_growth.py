@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
 from cohortstats.heart import HEART
@@ -292,3 +293,11 @@ def test_folds_are_fitted_and_scored_without_building_arrays_of_features(spark,
     for fold, row, chance in scored.select("fold", features, "probability").collect():
         assert chance == pytest.approx(1 / (1 + np.exp(-np.dot(models[fold].weights[1], row))))
     assert sent and not any("array" in schema for schema in sent)
+
+
+def test_a_narrow_encoding_gives_dense_examples_with_the_same_features(spark, training):
+    frame, encoding, _ = training
+    expected = frame.withColumn("expected", F.array(*[feature.value for feature in encoding.features()]))
+    examples = encoding.examples(expected, "ill", keep=["expected"]).collect()
+    assert len(examples) == 600
+    assert all(isinstance(row.features, DenseVector) and list(row.features) == row.expected for row in examples)
