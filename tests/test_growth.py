@@ -295,6 +295,17 @@ def test_folds_are_fitted_and_scored_without_building_arrays_of_features(spark,
     assert sent and not any("array" in schema for schema in sent)
 
 
+def test_a_row_is_sent_as_one_value_per_field_and_unpacks_to_its_features(spark):
+    readings = [None, float("nan"), float("inf"), -5.0, 2.0, 3.0, 99.0]
+    frame = spark.createDataFrame([(x, "a" if x else None) for x in readings], "x double, kind string")
+    encoding = Encoding({"x": [0.0, 4.0, 9.0]}, {"x": [1, 3]}, ["kind"], Encoding.fit(frame, ["x"], ["kind"]).levels)
+    expected = F.array(*[feature.value for feature in encoding.features()])
+    inputs, features = (values.combine_chunks() for values in frame.select(encoding.inputs(), expected).toArrow())
+    numbers, present = encoding.layout().unpack(inputs)
+    assert [str(field.type) for field in inputs.type] == ["double", "int64"]
+    assert np.hstack([numbers, present == 4]).tolist() == features.to_pylist()
+
+
 def test_a_narrow_encoding_gives_dense_examples_with_the_same_features(spark, training):
     frame, encoding, _ = training
     expected = frame.withColumn("expected", F.array(*[feature.value for feature in encoding.features()]))
