@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from cohortstats.functions.columns import add_all, labelled
 from cohortstats.models.encoding import Encoding
+from cohortstats.operators.bundles import gathered
 from cohortstats.sources.files import child, read_json, write_json
 
 # MLlib shows a tree's nodes only in its saved form, whose layout is known for these versions of Spark.
 _KNOWN_LAYOUTS = ("3.", "4.0.", "4.1.")
+# So many rows are explained at a time, and told apart by so many conditions at a time.
+_EXPLAINED_ROWS, _CONDITION_BITS = 2**16, 32
 
 
 @dataclass(frozen=True)
@@ -80,6 +83,27 @@ def _add_contributions(
     _add_contributions(node.right, feature, failed | goes_left * node.bit, totals)
 
 
+def _conditions(node: Split | Leaf) -> set[tuple[int, float]]:
+    if isinstance(node, Leaf):
+        return set()
+    return {(node.feature, node.threshold)} | _conditions(node.left) | _conditions(node.right)
+
+
+def _contributions(tree: Split | Leaf, feature: Callable[[int], np.ndarray], fields: int, rows: int) -> np.ndarray:
+    """What a tree gives each field of each row. Rows that meet the same of its conditions are worked out once."""
+    kinds, conditions = np.zeros(rows, dtype=np.int64), sorted(_conditions(tree))
+    for first in range(0, len(conditions), _CONDITION_BITS):
+        for n, threshold in conditions[first : first + _CONDITION_BITS]:
+            kinds <<= 1
+            kinds |= feature(n) <= threshold
+        kinds = pa.array(kinds).dictionary_encode().indices.to_numpy().astype(np.int64)
+    examples = np.zeros(kinds.max() + 1, dtype=np.intp)
+    examples[kinds] = np.arange(rows)
+    amounts = np.zeros((fields, len(examples)))
+    _add_contributions(tree, lambda n: feature(n)[examples], np.zeros_like(examples), amounts)
+    return amounts.take(kinds, axis=1)
+
+
 def _feature_reader(numbers: np.ndarray, present: np.ndarray) -> Callable[[int], np.ndarray]:
     """The values of any one feature in an unpacked batch. Only those that a tree asks for are spelled out."""
     return cache(lambda n: numbers[:, n].copy() if n < numbers.shape[1] else (present == n).any(axis=1))
@@ -139,11 +163,11 @@ class Forest:
         names = [f"{name}_effect" for name in self.encoding.fields]
 
         def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in gathered(batches, _EXPLAINED_ROWS):
                 feature = _feature_reader(*layout.unpack(batch["_inputs"]))
                 totals = np.zeros((len(names), len(batch)))
                 for tree in trees:
-                    _add_contributions(tree, feature, np.zeros(len(batch), dtype=np.intp), totals)
+                    totals += _contributions(tree, feature, *totals.shape)
                 yield pa.record_batch([*batch.columns[:-1], *(totals / len(trees))], names=[*keep, *names])
 
         schema = frame.select(*keep, *[F.lit(0.0).alias(name) for name in names]).schema

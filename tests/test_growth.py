@@ -10,6 +10,7 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
 from cohortstats.heart import HEART
+from cohortstats.models import attribution
 from cohortstats.models.encoding import Encoding
 from cohortstats.models.predictors import fit_across_folds, fit_classifier, predict_across_folds
 from cohortstats.operators import changes, lookup, records
@@ -312,3 +313,13 @@ def test_a_narrow_encoding_gives_dense_examples_with_the_same_features(spark, tr
     examples = encoding.examples(expected, "ill", keep=["expected"]).collect()
     assert len(examples) == 600
     assert all(isinstance(row.features, DenseVector) and list(row.features) == row.expected for row in examples)
+
+
+def test_rows_that_a_tree_cannot_tell_apart_are_explained_once(watch):
+    tree, values = attribution._leaf(1.0, {0: 0.5}), np.arange(4100.0) % 41
+    for threshold in range(40):
+        tree = attribution.Split(0, threshold, 1, attribution._leaf(threshold, {0: 0.01}), tree)
+    expected = np.zeros((1, len(values)))
+    attribution._add_contributions(tree, lambda _: values, np.zeros(len(values), dtype=np.intp), expected)
+    walked = watch(attribution, "_add_contributions", lambda _node, _feature, failed, _totals: len(failed))
+    assert (attribution._contributions(tree, lambda _: values, *expected.shape) == expected).all() and max(walked) == 41
