@@ -1,13 +1,18 @@
 """CSV extracts with a folder of its own for each site."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortstats.functions.columns import column
+from cohortstats.operators.bundles import rebalanced
 from cohortstats.operators.lookup import Lookup
+from cohortstats.session import rows_per_task
 from cohortstats.sources.csv import read_written_csv, write_csv
 from cohortstats.sources.files import child
+from cohortstats.sources.workspace import checkpoint
 
 _FOLDER = "extract"
 
@@ -21,9 +26,12 @@ def _folder_name(site: Column) -> Column:
 
 def write_site_extracts(frame: DataFrame, site: str, path: str) -> None:
     """Replace ``path`` with one folder of headed CSV files per site. Null and empty names share one."""
-    folders = Lookup.computed(frame.select(site).distinct().withColumn(_FOLDER, _folder_name(column(site))))
+    sizes = checkpoint(frame.groupBy(site).agg(F.count("*").alias("_rows"), _folder_name(column(site)).alias(_FOLDER)))
+    named = Lookup.stored(sizes.drop("_rows")).join(frame, [site])
+    large = (sizes.agg(F.sum("_rows")).first()[0] or 0) > rows_per_task(frame.sparkSession)
     # Rebalancing gathers a small site into one file and splits a large one over several tasks.
-    write_csv(folders.join(frame, [site]).hint("rebalance", _FOLDER), path, folder_by=_FOLDER)
+    with rebalanced(named, _FOLDER) if large else nullcontext(named.hint("rebalance", _FOLDER)) as placed:
+        write_csv(placed, path, folder_by=_FOLDER)
 
 
 def read_site_extract(spark: SparkSession, path: str, site: str | None, schema: StructType | None = None) -> DataFrame:

@@ -19,8 +19,10 @@ from cohortstats.operators.matching import match_in_order
 from cohortstats.operators.neighbours import nearest_neighbours
 from cohortstats.plans.catalog import jobs, statement
 from cohortstats.plans.dashboard import consolidation
-from cohortstats.plans.inputs import raw_patients
+from cohortstats.plans.inputs import raw_patients, scored_patients
 from cohortstats.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
+from cohortstats.sources.csv import read_written_csv
+from cohortstats.sources.extracts import write_site_extracts
 from cohortstats.sources.study_table import StudyTable
 from cohortstats.sources.tables import read_table, write_routed
 from cohortstats.sources.uploads import UPLOAD_ORDER
@@ -323,3 +325,13 @@ def test_rows_that_a_tree_cannot_tell_apart_are_explained_once(watch):
     attribution._add_contributions(tree, lambda _: values, np.zeros(len(values), dtype=np.intp), expected)
     walked = watch(attribution, "_add_contributions", lambda _node, _feature, failed, _totals: len(failed))
     assert (attribution._contributions(tree, lambda _: values, *expected.shape) == expected).all() and max(walked) == 41
+
+
+def test_large_extracts_are_gathered_by_a_small_shuffle_and_read_back_intact(spark, sample_dir, tmp_path):
+    site = F.expr("get(array('Zörn/B', 'O\\'Neil, East'), int(id % 3))")
+    frame, paths = scored_patients(spark, sample_dir).withColumn("site", site), [tmp_path / "small", tmp_path / "large"]
+    write_site_extracts(frame, "site", str(paths[0]))
+    with settings(spark, {ROWS_PER_TASK: "4000"}):
+        _, size = shuffled_by(spark, lambda: write_site_extracts(frame, "site", str(paths[1])))
+    assert_same_rows(*(read_written_csv(spark, str(path), frame.schema) for path in paths))
+    assert len(list(paths[1].glob("*/*.csv"))) == 3 and size < 40 * 5000
