@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortstats.functions.columns import column
 from cohortstats.operators.lookup import HeavyKeys, Lookup
 from cohortstats.operators.running import numbered
+from cohortstats.session import tasks_sized_by_rows
 from cohortstats.sources.workspace import stage
 
 
@@ -39,18 +40,24 @@ def _paired(placed: DataFrame, strata: Sequence[str], carry: Sequence[str]) -> D
     )
 
 
+def _all_pairs(sides: DataFrame, strata: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    heavy = HeavyKeys.of(sides, strata)
+    if heavy is None:
+        return _paired(_placed_by_stratum(sides, strata, order), strata, carry)
+    small, large = (heavy.with_tasks(sides).where(f"_tasks {size}").drop("_tasks") for size in ("= 1", "> 1"))
+    in_ranges = _paired(_placed_in_ranges(large, strata, order), strata, carry)
+    return _paired(_placed_by_stratum(small, strata, order), strata, carry).union(in_ranges)
+
+
 def match_in_order(
     people: DataFrame, strata: Sequence[str], is_case: Column, order: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
     """Pair each stratum's k-th case with its k-th control. The surplus stays unmatched.
 
-    Returns the strata and two structs of the ``carry`` columns, ``case`` and ``control``.
+    Returns the strata and two structs of the ``carry`` columns, ``case`` and ``control``. The pairs
+    are formed at once, in tasks whose size does not grow with the number of people.
     """
     needed = dict.fromkeys([*strata, *order, *carry])
     sides = stage(people.select(*needed, is_case.alias("_is_case")).dropna(subset="_is_case"))
-    heavy = HeavyKeys.of(sides, strata)
-    if heavy is None:
-        return _paired(_placed_by_stratum(sides, strata, order), strata, carry)
-    small, large = (heavy.with_tasks(sides).where(f"_tasks {size}").drop("_tasks") for size in ("= 1", "> 1"))
-    in_ranges = _paired(_placed_in_ranges(large, strata, order), strata, carry)
-    return _paired(_placed_by_stratum(small, strata, order), strata, carry).union(in_ranges)
+    with tasks_sized_by_rows(sides.sparkSession, sides.count()):
+        return stage(_all_pairs(sides, strata, order, carry))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortstats.functions.columns import column, quoted
 from cohortstats.operators.lookup import Lookup, split_by_keys
+from cohortstats.session import tasks_sized_by_rows
 
 
 def drop_redeliveries(feed: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -31,7 +32,8 @@ def _split_off_repeats(records: DataFrame, key: str) -> tuple[DataFrame, DataFra
     The former are spared the shuffle. If the repeated keys outgrow a broadcast, a few lone records are compared too.
     """
     keyed = records.dropna(subset=key).select(key, *records.drop(key).columns)
-    repeated = Lookup.computed(keyed.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key))
+    with tasks_sized_by_rows(records.sparkSession, records.count()):
+        repeated = Lookup.computed(keyed.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key))
     if not repeated.small:
         return split_by_keys(keyed, repeated.table, [key])
     return repeated.join(keyed, [key], "left_anti"), repeated.join(keyed, [key], "left_semi")

@@ -1,5 +1,6 @@
 """Session defaults, and the two limits at which operators switch to their skew-proof plans."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -15,6 +16,10 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROWS_PER_TASK = "spark.cohortstats.rowsPerTask"
 BROADCAST_BYTES = "spark.cohortstats.broadcastBytes"
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# About what a narrow row takes in a file or a shuffle, and the least of a file that is worth a task.
+_COMPRESSED_ROW_BYTES, _SMALLEST_SPLIT_BYTES = 16, 2**20
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -70,6 +75,22 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
+def tasks_sized_by_rows(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Within a block, scan and shuffle a table of so many narrow ``rows`` in tasks of about ``rows_per_task``.
+
+    Spark sizes tasks by compressed bytes. That gives each millions of such rows, which spill when sorted or grouped.
+    """
+    limit = rows_per_task(spark)
+    task_bytes = limit * _COMPRESSED_ROW_BYTES
+    partitions = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS))
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": str(max(task_bytes, _SMALLEST_SPLIT_BYTES)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        _INITIAL_PARTITIONS: str(max(partitions, math.ceil(rows / limit))),
+    }
+    return settings(spark, sizes if rows > limit else {})
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a table is still broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))

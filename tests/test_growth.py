@@ -20,7 +20,7 @@ from cohortstats.operators.neighbours import nearest_neighbours
 from cohortstats.plans.catalog import jobs, statement
 from cohortstats.plans.dashboard import consolidation
 from cohortstats.plans.inputs import raw_patients, scored_patients
-from cohortstats.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
+from cohortstats.session import BROADCAST_BYTES, ROWS_PER_TASK, SHUFFLE_PARTITIONS, settings
 from cohortstats.sources.csv import read_written_csv
 from cohortstats.sources.extracts import write_site_extracts
 from cohortstats.sources.study_table import StudyTable
@@ -237,15 +237,20 @@ def test_migration_joins_only_the_patients_that_may_have_changed(spark, sample_d
     assert max(shuffled) < 500
 
 
-def shuffled_by(spark, action) -> tuple[int, int]:
-    """The rows and the bytes that an action writes to shuffles."""
+def stages_of(spark, action) -> list:
+    """The metrics of the stages that an action runs."""
     tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     earlier = set(tracker.getJobIdsForGroup())
     action()
     context.listenerBus().waitUntilEmpty()
     stages = {stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds}
-    done = [context.statusStore().lastStageAttempt(stage) for stage in stages]
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def shuffled_by(spark, action) -> tuple[int, int]:
+    """The rows and the bytes that an action writes to shuffles."""
+    done = stages_of(spark, action)
     return sum(stage.shuffleWriteRecords() for stage in done), sum(stage.shuffleWriteBytes() for stage in done)
 
 
@@ -280,6 +285,32 @@ def test_small_strata_are_numbered_and_paired_in_one_shuffle(spark):
     assert pairs == [(case, case + 200) for case in range(200)] and rows < 1.1 * 4000
 
 
+def rows_per_reducer(spark, action) -> float:
+    """The most shuffled rows per task in any stage, where a task should get 2000 and the session plans only two."""
+    finely = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    with settings(spark, {ROWS_PER_TASK: "2000", SHUFFLE_PARTITIONS: "2", **finely}):
+        before, done = spark.conf.getAll, stages_of(spark, action)
+        assert spark.conf.getAll == before
+    return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in done)
+
+
+@pytest.mark.parametrize("strata", [2, 400])
+def test_many_people_are_paired_in_tasks_of_bounded_size(spark, strata):
+    people, pairs = spark.range(0, 40_000, 1, 2).selectExpr("id", f"nullif(id % {strata}, 0) AS stratum"), []
+
+    def match() -> None:
+        pairs.extend(match_in_order(people, ["stratum"], F.col("id") < 20_000, ["id"], ["id"]).collect())
+
+    assert rows_per_reducer(spark, match) < 8000
+    assert sorted((pair.case.id, pair.control.id) for pair in pairs) == [(n, n + 20_000) for n in range(20_000)]
+
+
+def test_many_keys_are_searched_for_repeats_in_tasks_of_bounded_size(spark):
+    table, kept = spark.range(0, 40_000, 1, 2).selectExpr("greatest(id, 9) AS key", "nullif(id, 0) AS reading"), []
+    assert rows_per_reducer(spark, lambda: kept.extend(records.most_complete(table, "key").collect())) < 8000
+    assert sorted(kept) == [(9, 1), *[(key, key) for key in range(10, 40_000)]]
+
+
 def test_only_crowded_points_are_sorted_to_drop_their_copies(spark, watch):
     candidates = spark.range(0, 4000, 1, 2).selectExpr("id AS other", "double(greatest(id, 99)) AS x")
     ranked = watch(type(candidates), "withColumn", lambda frame, name, _: frame.count() if name == "_copy" else 0)
