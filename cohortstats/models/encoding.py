@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortstats.functions.columns import column, quoted
+from cohortstats.functions.columns import add_all, column, literal, quoted
 from cohortstats.operators.quantiles import exact_quantiles
 from cohortstats.operators.records import row_hash
 from cohortstats.operators.reshape import melt
@@ -52,19 +52,22 @@ def _levels(frame: DataFrame, categories: Sequence[str]) -> list[tuple[int, str]
     if not categories:
         return []
     place = F.array_position(F.lit(list(categories)), F.col("variable")) - 1
+    # Rows that agree in all categories are counted together first, so that far fewer are melted.
+    texts = [column(name).cast("string").alias(name) for name in categories]
+    kinds = frame.groupBy(*texts).agg(F.count("*").alias("_rows"))
     counted = (
-        melt(frame, categories, [], "string")
+        melt(kinds, categories, ["_rows"], "string")
         .dropna()
         .groupBy("variable", "value")
-        .count()
+        .agg(F.sum("_rows").alias("count"))
         .groupBy(_code(place, F.col("value")))
         .agg(F.min(F.substring("value", 1, _NAME_CHARACTERS)), F.sum("count"))
     )
     return [(code, name) for code, name, _ in sorted(counted.collect(), key=lambda row: (-row[2], row[0]))]
 
 
-def _side_by_side(columns: Sequence[np.ndarray | pa.Array], rows: int, kind: type) -> np.ndarray:
-    return np.array(list(map(np.asarray, columns)), kind).reshape(len(columns), rows).T.copy()
+def _side_by_side(columns: Sequence[np.ndarray | pa.Array], rows: int, kind: type, order: str = "C") -> np.ndarray:
+    return np.asarray(np.array(list(map(np.asarray, columns)), kind).reshape(len(columns), rows).T, order=order)
 
 
 @dataclass(frozen=True)
@@ -87,8 +90,11 @@ class Layout:
         """The number of features."""
         return len(self.unit) + len(self.codes)
 
-    def unpack(self, inputs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-        """From ``Encoding.inputs``: the numbers, and per category the feature that is 1, or ``width`` for none."""
+    def unpack(self, inputs: pa.StructArray, order: str = "C") -> tuple[np.ndarray, np.ndarray]:
+        """From ``Encoding.inputs``: the numbers, and per category the feature that is 1, or ``width`` for none.
+
+        The numbers lie row by row in memory, or feature by feature if ``order`` is "F", which saves a copy.
+        """
         values, numbers = inputs.flatten(), []
         for value, (low, median, high, *cutoffs) in zip(values, self.bounds):
             known, filled = value.is_valid().to_numpy(zero_copy_only=False), value.fill_null(median).to_numpy()
@@ -96,7 +102,8 @@ class Layout:
             steps = [known & ~(filled < cutoff) for cutoff in cutoffs]
             numbers += [np.fmin(np.maximum(filled, low), high), ~known, *steps]
         ranks = [pc.index_in(codes, self.codes).fill_null(len(self.codes)) for codes in values[len(self.bounds) :]]
-        return _side_by_side(numbers, len(inputs), float), _side_by_side(ranks, len(inputs), np.int32) + len(self.unit)
+        features = _side_by_side(ranks, len(inputs), np.int32) + len(self.unit)
+        return _side_by_side(numbers, len(inputs), float, order), features
 
 
 @dataclass(frozen=True)
@@ -170,6 +177,18 @@ class Encoding:
             features.append(Feature(name, f"{name} = {value}", present.cast("double")))
         return features
 
+    def weighted_sum(self, slopes: Sequence[float]) -> Column:
+        """The sum of all features times their ``slopes``. A category's values are searched, the most frequent first."""
+        numbers = self.number_features()
+        terms = [feature.value * slope for feature, slope in zip(numbers, slopes) if slope]
+        of_levels = [(code, slope) for (code, _), slope in zip(self.levels, slopes[len(numbers) :]) if slope]
+        for place, found in enumerate(self._codes()):
+            own = [{"code": code, "slope": slope} for code, slope in of_levels if code // _CODES_PER_FIELD == place]
+            if own:
+                table = F.map_from_entries(literal(own, "array<struct<code: bigint, slope: double>>"))
+                terms.append(F.coalesce(table[found], F.lit(0.0)))
+        return add_all(terms)
+
     def layout(self) -> Layout:
         """The order and scale of the features."""
         pairs = []

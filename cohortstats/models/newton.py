@@ -7,6 +7,7 @@ on those, and a large training set is encoded only once.
 """
 
 import logging
+import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ _INTERCEPT_RIDGE = 0.1
 _REMEMBERED_STEPS = 10
 # So many rows are sorted into runs at a time, and then cut into blocks that fit a processor's cache.
 _SORTED_ROWS, _BLOCK_ROWS = 2**17, 2**13
+# A task over stored blocks takes at most the rows of so many ordinary tasks.
+_TASKS_MERGED = 8
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,7 @@ BlockReader = Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]
 
 def _encoded(layout: Layout, left_out: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in gathered(batches, _SORTED_ROWS):
-        numbers, features = layout.unpack(batch["inputs"])
+        numbers, features = layout.unpack(batch["inputs"], order="F")
         labels, folds = batch["label"].to_numpy(), np.full(len(batch), -1, np.int32)
         if left_out:
             folds = pc.index_in(batch["fold"], pa.array(left_out, batch["fold"].type)).fill_null(-1).to_numpy()
@@ -67,21 +70,44 @@ def _encoded(layout: Layout, left_out: Sequence[str], batches: Iterator[pa.Recor
         order = np.lexsort(keys) if layout.categories else np.arange(len(batch))
         for rows in np.split(order, range(_BLOCK_ROWS, len(order), _BLOCK_ROWS)):
             standardised, kinds = np.ones((1 + len(layout.unit), len(rows))), features[rows]
-            standardised[1:] = ((numbers[rows] - layout.centre) / layout.unit).T
+            for row, values, centre, unit in zip(standardised[1:], numbers.T, layout.centre, layout.unit):
+                row[:] = (values.take(rows) - centre) / unit
             starts = np.flatnonzero(np.append(True, (kinds[1:] != kinds[:-1]).any(axis=1)))
             yield Block(standardised, labels[rows], folds[rows], starts, kinds[starts])
 
 
+def _tabulated(values: np.ndarray) -> tuple[np.ndarray | None, np.ndarray]:
+    """The distinct values and each one's place among them, mostly in a byte. Zeros and ones need no such table."""
+    ones = values == 1
+    if (values == ones).all():
+        return None, ones
+    coded = pa.array(values.astype(float, copy=False)).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
+
+
 def _packed(read: BlockReader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in read(batches):
-        content = pickle.dumps(vars(block))
+        tables = [_tabulated(values) for values in (block.labels, *block.numbers)]
+        content = pickle.dumps((tables, block.folds, block.starts, block.features))
         yield pa.record_batch([[pa.compress(content, "zstd", asbytes=True)], [len(content)]], ["content", "size"])
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for content, size in zip(*batch.columns):
-            yield Block(**pickle.loads(pa.decompress(content.as_buffer(), size.as_py(), "zstd")))
+            tables, folds, starts, features = pickle.loads(pa.decompress(content.as_buffer(), size.as_py(), "zstd"))
+            values = np.empty((len(tables), len(folds)))
+            for row, (distinct, places) in zip(values, tables):
+                row[:] = places if distinct is None else distinct.take(places)
+            yield Block(values[1:], values[0], folds, starts, features)
+
+
+def _kept(examples: DataFrame, read: BlockReader, rows: int) -> DataFrame:
+    """The examples as stored blocks. A pass does little per row, so it takes them in few and full waves of tasks."""
+    spark = examples.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(rows / (cores * _TASKS_MERGED * rows_per_task(spark)))
+    return checkpoint(examples.mapInArrow(partial(_packed, read), "content binary, size long")).coalesce(cores * waves)
 
 
 @dataclass(frozen=True)
@@ -245,8 +271,9 @@ def minimise(
 
     @releasing
     def descend(source: DataFrame, read: BlockReader) -> None:
-        if (source.count() if rows is None else rows) > rows_per_task(source.sparkSession):
-            source, read = checkpoint(source.mapInArrow(partial(_packed, read), "content binary, size long")), _unpacked
+        count = source.count() if rows is None else rows
+        if count > rows_per_task(source.sparkSession):
+            source, read = _kept(source, read, count), _unpacked
         while pending := [fit for fit in fits if not fit.converged and fit.iterations < give_up_after]:
             for fit, sums in zip(pending, _one_pass(source, read, pending, folds)):
                 fit.advance(sums, tolerance)

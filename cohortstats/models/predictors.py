@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cohortstats.functions.columns import column, labelled
+from cohortstats.functions.columns import add_all, column, labelled
 from cohortstats.models.encoding import Encoding, Layout
 from cohortstats.models.newton import Fit, Objective, minimise
 from cohortstats.operators.ranks import rank_sum_tests
 from cohortstats.operators.strata import totals
 
+# Up to so many category values, searching them for each row is cheaper than sending the row to Python.
+_SEARCHED_LEVELS = 1024
+
 
 def held_out(key: Column, one_in: int = 5) -> Column:
     """Whether a record belongs to the test set. Going by key keeps a person's repeats on one side."""
@@ -34,8 +37,8 @@ def _scores(layout: Layout, inputs: pa.StructArray, weights: np.ndarray, output:
 class LinearModel:
     """An encoding, for each output an intercept followed by a slope per feature, and how the fit ended.
 
-    Rows are scored per Arrow batch. Spelled out as column arithmetic, the sums make a generated
-    method too long for the JVM to compile, which is several times slower.
+    Probabilities are column arithmetic, unless the categories have very many values. Those models, and
+    plain scores, are computed per Arrow batch.
     """
 
     encoding: Encoding
@@ -64,9 +67,14 @@ class LinearModel:
 
     def with_probabilities(self, frame: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add the probability of each class under its name."""
-        top = F.greatest(*names)
-        odds = self.with_scores(frame, names).withColumns({name: F.exp(F.col(name) - top) for name in names})
-        return odds.withColumns({name: F.col(name) / F.expr(" + ".join(names)) for name in names})
+        if len(self.encoding.levels) <= _SEARCHED_LEVELS:
+            scores = [intercept + self.encoding.weighted_sum(slopes) for intercept, *slopes in self.weights]
+        else:
+            frame, scores = self.with_scores(frame, names), [column(name) for name in names]
+        # Used twice in one column, each score gets a generated method of its own, short enough for the JVM to compile.
+        scored = frame.withColumn("_scores", F.array(F.greatest(*scores), *scores))
+        odds = {name: F.expr(f"exp(_scores[{place}] - _scores[0])") for place, name in enumerate(names, start=1)}
+        return scored.withColumns({name: own / add_all(odds.values()) for name, own in odds.items()}).drop("_scores")
 
 
 def _examples(frame: DataFrame, encoding: Encoding, label: Column, *more: Column) -> DataFrame:

@@ -19,6 +19,7 @@ from cohortstats.operators.records import most_complete
 from cohortstats.operators.reshape import rounded, small_table
 from cohortstats.operators.sites import with_region
 from cohortstats.plans.inputs import observed_patients, raw_patients
+from cohortstats.session import rows_per_task, tasks_sized_by_rows
 from cohortstats.sources.csv import write_csv
 from cohortstats.sources.files import child, read_json, write_json
 from cohortstats.sources.tables import read_table
@@ -40,10 +41,16 @@ def _clinical_encoding(training: DataFrame, *unknown: str) -> Encoding:
     return Encoding.fit(training, numbers, [name for name in fields if name not in numbers], cutoffs)
 
 
-def _training_set(records: DataFrame, target: Column) -> DataFrame:
-    """The key, clinical fields and ``target`` of the rows to learn from, parsed once for the passes of a fit."""
+def _training_rows(records: DataFrame, target: Column) -> DataFrame:
+    """The key, clinical fields and ``target`` of the rows to learn from."""
     rows = records.where("NOT held_out").select(HEART.key, *CLINICAL_FIELDS, target.alias("target"))
-    return stage(rows.dropna(subset="target"))
+    return rows.dropna(subset="target")
+
+
+def _training_set(records: DataFrame, target: Column) -> DataFrame:
+    """``_training_rows`` for a linear model. Few are parsed once for its passes; of many it keeps its own copy."""
+    rows = _training_rows(records, target)
+    return rows if rows.count() > rows_per_task(rows.sparkSession) else stage(rows)
 
 
 def _known_outcome() -> Column:
@@ -71,15 +78,17 @@ def disease_classifier(spark: SparkSession, data_dir: str, output: str | None =
     whose squared error is taken on its share of the highest possible score.
     """
     output, grade, outcome = output or new_folder(spark, "disease-model"), HEART.risk.grade, HEART.outcome
-    scored = _classify(raw_patients(spark, data_dir), _known_outcome(), ["p_healthy", "probability"], output)
-    columns = [HEART.key, grade, "risk_score", "held_out", "probability"]
-    predictions = store(scored.select(*columns, outcome), child(output, "predictions"))
-
-    tested = predictions.where("held_out").dropna(subset=grade)
-    areas = predictors.areas_under_curve(tested, ["probability", "risk_score"], outcome)
-    guesses = {"probability": F.col("probability"), "risk_score": F.col("risk_score") / HEART.risk.top_score}
-    quality = areas.join(predictors.squared_errors(tested, guesses, outcome), "predictor")
-    write_csv(quality, child(output, "quality"), single_file=True)
+    raw = raw_patients(spark, data_dir)
+    with tasks_sized_by_rows(spark, raw.count()):
+        scored = _classify(raw, _known_outcome(), ["p_healthy", "probability"], output)
+        columns = [HEART.key, grade, "risk_score", "held_out", "probability"]
+        predictions = store(scored.select(*columns, outcome), child(output, "predictions"))
+
+        tested = predictions.where("held_out").dropna(subset=grade)
+        areas = predictors.areas_under_curve(tested, ["probability", "risk_score"], outcome)
+        guesses = {"probability": F.col("probability"), "risk_score": F.col("risk_score") / HEART.risk.top_score}
+        quality = areas.join(predictors.squared_errors(tested, guesses, outcome), "predictor")
+        write_csv(quality, child(output, "quality"), single_file=True)
     return predictions.select(*columns)
 
 
@@ -161,7 +170,7 @@ def _explained(spark: SparkSession, data_dir: str, output: str | None, model: st
     if model:
         forest = Forest.load(spark, model)
     else:
-        training, output = _training_set(records, _known_outcome()), output or new_folder(spark, "attribution")
+        training, output = stage(_training_rows(records, _known_outcome())), output or new_folder(spark, "attribution")
         forest = Forest.train(training, _clinical_encoding(training), "target", child(output, "model"))
     return forest.explain(records, [HEART.key, HEART.risk.grade, "held_out"])
 

@@ -10,7 +10,8 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
 from cohortstats.heart import HEART
-from cohortstats.models import attribution
+from cohortstats.models import attribution, newton, predictors
+from cohortstats.models import encoding as encodings
 from cohortstats.models.encoding import Encoding
 from cohortstats.models.predictors import fit_across_folds, fit_classifier, predict_across_folds
 from cohortstats.operators import changes, lookup, records
@@ -20,6 +21,7 @@ from cohortstats.operators.neighbours import nearest_neighbours
 from cohortstats.plans.catalog import jobs, statement
 from cohortstats.plans.dashboard import consolidation
 from cohortstats.plans.inputs import raw_patients, scored_patients
+from cohortstats.plans.learning import jobs as learning
 from cohortstats.session import BROADCAST_BYTES, ROWS_PER_TASK, SHUFFLE_PARTITIONS, settings
 from cohortstats.sources.csv import read_written_csv
 from cohortstats.sources.extracts import write_site_extracts
@@ -340,6 +342,49 @@ def test_a_row_is_sent_as_one_value_per_field_and_unpacks_to_its_features(spark)
     assert np.hstack([numbers, present == 4]).tolist() == features.to_pylist()
 
 
+@pytest.mark.parametrize("label, classes", [("grade", 4), ("ill", 2)])
+def test_probabilities_need_no_python_and_equal_those_from_batches(training, monkeypatch, capsys, label, classes):
+    frame, encoding, _ = training
+    model, names = fit_classifier(frame, encoding, label, classes), [f"p_{n}" for n in range(classes)]
+    readings, kinds = [None, float("nan"), float("inf"), -5.0, 2.5], [None, "1", "3", "unseen"]
+    rows = frame.sparkSession.createDataFrame([(f"{x} {kind}", x, kind) for x in readings for kind in kinds])
+    rows = rows.toDF("name", "x", "kind")
+    scored = model.with_probabilities(rows, names)
+    scored.explain()
+    assert "EvalPython" not in capsys.readouterr().out
+    monkeypatch.setattr(predictors, "_SEARCHED_LEVELS", 0)
+    assert_same_rows(scored, model.with_probabilities(rows, names))
+
+
+def test_a_large_study_is_classified_without_a_parsed_copy_by_code_that_compiles(spark, sample_dir, watch):
+    def longest_method(frame, _) -> int:
+        pieces = frame._jdf.queryExecution().debug().codegenToSeq()
+        return max(pieces.apply(place)._3().maxMethodCodeSize() for place in range(pieces.size()))
+
+    expected = learning.disease_classifier(spark, sample_dir)
+    staged, sizes = watch(learning, "stage"), watch(learning, "store", longest_method)
+    with settings(spark, {ROWS_PER_TASK: "2000"}):
+        assert_same_rows(learning.disease_classifier(spark, sample_dir), expected)
+    assert not staged and 0 < max(sizes) <= 8000
+
+
+def test_a_stored_block_takes_about_a_byte_per_value_and_comes_back_unchanged():
+    rows = np.arange(5000)
+    numbers = np.array([rows % 1000 / 7, rows % 256 / 3, *[rows % step == 0 for step in range(1, 19)]])
+    block = newton.Block(numbers, rows % 4 * 1.0, np.full(5000, -1, np.int32), np.array([0]), np.array([[20]]))
+    (packed,) = newton._packed(iter, [block])
+    (restored,) = newton._unpacked([packed])
+    assert all(np.array_equal(value, getattr(restored, name)) for name, value in vars(block).items())
+    assert packed["size"][0].as_py() < 2 * numbers.size
+
+
+def test_alike_rows_are_counted_together_before_their_categories_are_melted(spark, watch):
+    frame = spark.range(0, 900, 1, 2).selectExpr("id AS x", "id % 3 = 0 AS flag", "double(IF(id < 100, '-0', '0')) z")
+    melted = watch(encodings, "melt")
+    levels = Encoding.fit(frame, ["x"], ["flag", "z"]).levels
+    assert [name for _, name in levels] == ["0.0", "false", "true", "-0.0"] and melted == [4]
+
+
 def test_a_narrow_encoding_gives_dense_examples_with_the_same_features(spark, training):
     frame, encoding, _ = training
     expected = frame.withColumn("expected", F.array(*[feature.value for feature in encoding.features()]))
